@@ -14,7 +14,7 @@ from tracewright.streaming.tasks import EvictionRates, TaskStates
 def stream_shard_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Good and bad lines per delivered file, after loading the shards of all logs as they land."""
     job = ShardIngest(spark, scratch_folder(spark))
-    job.start(stream_shards(spark, restore_delivery(spark, folder))).awaitTermination()
+    job.catch_up(stream_shards(spark, restore_delivery(spark, folder)))
     return job.result_by_archived_file(read_archived_lines(spark, folder))
 
 

@@ -54,7 +54,12 @@ class StreamJob(ABC):
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process everything that has arrived so far and return the result."""
         self.start(*feeds).awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # Nothing has ever arrived, so no batch has created the tables.
+            self.store(self.spark.createDataFrame([], self.prepare(*feeds).schema), "no-batch")
+            return self.result()
 
 
 class UpsertJob(StreamJob):
