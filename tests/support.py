@@ -1,17 +1,24 @@
 """Building small logs and comparing results."""
 
+import io
+import itertools
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tracewright.definitions import sql_definitions
+from tracewright.sources import files
 from tracewright.sources.logs import Log
 
 SQL = sql_definitions()
@@ -30,6 +37,12 @@ def make_log(spark: SparkSession, log: Log, columns: str, *rows: Sequence) -> Da
     return spark.createDataFrame(arrow_log(log, columns, rows))
 
 
+def make_frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame with columns such as 'key long, name string'."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def write_trace(folder: Path, tables: Mapping[str, pa.Table]) -> str:
     """Write the tables as a trace folder."""
     for name, table in tables.items():
@@ -70,6 +83,35 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str | Path, ordered
         assert_rows(result, expected.fetchall(), ordered)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """No cross join, no Python on the executors and no window over a single partition."""
+    plan = plan_of(frame)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
+        assert operator not in plan
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
+@contextmanager
+def failing_writes(path_part: str, after: int = 0):
+    """Let `after` writes to matching tables complete, and stop the later ones just before they would."""
+    publish, attempts = files.publish_text, itertools.count()
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if path_part in path and next(attempts) >= after:
+            raise InterruptedError("stopped by the test")
+        publish(spark, path, text)
+
+    with mock.patch.object(files, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     """Change session settings for the length of a block."""

@@ -11,7 +11,7 @@ from tracewright.operators.frames import stack
 from tracewright.plans.capacity import machine_readings
 from tracewright.session import run_together
 from tracewright.sources.logs import MACHINE_EVENTS, Log
-from tracewright.sources.scratch import materialize
+from tracewright.sources.scratch import checkpoint, materialize
 from tracewright.sources.tables import KeyedTable, Table
 from tracewright.sources.validation import good_rows
 from tracewright.trace import ADD
@@ -25,18 +25,14 @@ def shard_inventory(lines: DataFrame) -> DataFrame:
     A file FOLDER/shard-N-of-M.csv announces shards 0 to M - 1 of that folder. Other files are ignored.
     """
     folder, shard_no, n_shards = (F.regexp_extract("file_path", _SHARD_PATH, group) for group in (1, 2, 3))
-    found = (
-        lines.groupBy("file_path")
-        .agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("raw_text") + 1).alias("n_bytes"))
-        .select(
-            folder.alias("folder"),
-            n_shards.try_cast("int").alias("n_shards"),
-            shard_no.try_cast("int").alias("shard_no"),
-            "n_lines",
-            "n_bytes",
+    sizes = checkpoint(
+        lines.groupBy("file_path").agg(
+            F.count("*").alias("n_lines"), F.sum(F.octet_length("raw_text") + 1).alias("n_bytes")
         )
-        .where(F.col("n_shards").isNotNull())
     )
+    found = sizes.withColumns(
+        {"folder": folder, "n_shards": n_shards.try_cast("int"), "shard_no": shard_no.try_cast("int")}
+    ).where(F.col("n_shards").isNotNull())
     expected = (
         found.select("folder", "n_shards")
         .where(F.col("n_shards") > 0)

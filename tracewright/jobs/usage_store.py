@@ -15,7 +15,7 @@ def store_usage_by_day(task_usage: DataFrame, path: str) -> DataFrame:
     removes repeats hashes whole rows, so a busy day is written by many tasks.
     """
     dated = task_usage.withColumn("day", period("start_us", DAY_US))
-    table = Table(task_usage.sparkSession, path, partition_by="day", sort_by=["start_us"])
+    table = Table(task_usage.sparkSession, path, partition_by="day")
     table.replace_partitions(dated.distinct())
 
     stored = (

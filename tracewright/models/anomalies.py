@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tracewright.functions.events import is_event
 from tracewright.functions.time import during_trace, period
 from tracewright.operators.frames import record, stack
+from tracewright.operators.groups import groups_of
 from tracewright.operators.intervals import split_by_period
 from tracewright.plans.incidents import machine_interruptions
 from tracewright.plans.usage import usage_windows
@@ -21,6 +22,7 @@ _FLEET_WEIGHT_HOURS = 24
 
 # The distance from the median to the 90th percentile of a normal distribution, in standard deviations.
 _NORMAL_P90 = 1.2816
+_PERCENTILES = {"median": 0.5, "upper": 0.9}
 
 
 def machine_anomalies(
@@ -33,12 +35,19 @@ def machine_anomalies(
     `signal` that departs most, its `expected` value and the `score`. A `min_score` of 0 lists every hour.
     """
     hours = materialize(machine_hours(task_usage, task_events, machine_events))
-    percentiles = record(**{name: F.percentile_approx(F.sqrt(name), [0.5, 0.9], 1000) for name in _SIGNALS})
-    machines = hours.groupBy("machine_id").agg(F.count("*").alias("n_hours"), percentiles.alias("own"))
-    judged = hours.join(machines.withColumn("fleet", hours.agg(percentiles).scalar()), "machine_id")
+    shares = list(_PERCENTILES.values())
+    percentiles = record(**{name: F.percentile_approx(F.sqrt(name), shares, 1000) for name in _SIGNALS})
+    normals = (
+        hours.groupBy("machine_id")
+        .agg(F.count("*").alias("n_hours"), percentiles.alias("own"))
+        .withColumn("fleet", hours.agg(percentiles).scalar())
+        .withColumns({f"{name}_{part}": _blended(name, part) for name in _SIGNALS for part in _PERCENTILES})
+        .drop("n_hours", "own", "fleet")
+    )
     return (
-        judged.withColumn("finding", F.greatest(*(_departure(name, least) for name, least in _SIGNALS.items())))
-        .where(F.col("finding.score") >= min_score)
+        hours.join(normals, "machine_id")
+        .where(F.greatest(*map(_score, _SIGNALS)) >= min_score)
+        .withColumn("finding", F.greatest(*map(_finding, _SIGNALS)))
         .select(*hours.columns, "finding.signal", "finding.expected", "finding.score")
     )
 
@@ -49,15 +58,14 @@ def machine_hours(task_usage: DataFrame, task_events: DataFrame, machine_events:
     CPU and memory are shares of the machine's greatest capacity, or of the largest machine's if unknown.
     """
     rates = {"cpu_load": "mean_cpu", "mem_load": "assigned_mem", "disk_load": "mean_disk_time"}
-    loads = split_by_period(usage_windows(task_usage, *rates.values()), HOUR_US, "hour").select(
-        "machine_id", "hour", *((F.col(rate) * F.col("overlap_us") / HOUR_US).alias(name) for name, rate in rates.items())
-    )
+    machines = groups_of([task_usage, task_events], "machine_id")
+    windows = split_by_period(usage_windows(machines.gather(task_usage), *rates.values()), HOUR_US, "hour")
+    parts = [windows.withColumns({name: F.col(rate) * F.col("overlap_us") / HOUR_US for name, rate in rates.items()})]
     removals = machine_events.where(is_event(REMOVE)).select("machine_id", "ts_us")
-    counts = (
-        events.where(during_trace()).distinct().select("machine_id", period("ts_us", HOUR_US).alias("hour"), F.lit(1).alias(name))
-        for name, events in (("n_interruptions", machine_interruptions(task_events)), ("n_removals", removals))
-    )
-    hours = stack(loads, *counts).groupBy("machine_id", "hour")
+    for name, events in (("n_interruptions", machine_interruptions(task_events)), ("n_removals", removals)):
+        distinct = machines.gather(events.where(during_trace())).distinct()
+        parts.append(distinct.withColumns({"hour": period("ts_us", HOUR_US), name: F.lit(1)}))
+    hours = stack(*parts).groupBy("machine_id", "hour")
     hours = hours.agg(*(F.greatest(F.sum(name), F.lit(0)).alias(name) for name in _SIGNALS))
 
     sizes = {"cpu_load": "cpu_capacity", "mem_load": "mem_capacity"}
@@ -66,8 +74,16 @@ def machine_hours(task_usage: DataFrame, task_events: DataFrame, machine_events:
     return hours.join(capacities, "machine_id", "left").withColumns(relative).drop(*sizes.values())
 
 
-def _departure(signal: str, least_spread: float) -> Column:
+def _blended(signal: str, part: str) -> Column:
     trust = F.col("n_hours") / (F.col("n_hours") + _FLEET_WEIGHT_HOURS)
-    median, upper = (trust * F.col("own")[signal][place] + (1 - trust) * F.col("fleet")[signal][place] for place in (0, 1))
-    spread = F.greatest((upper - median) / _NORMAL_P90, F.lit(least_spread))
-    return record(score=F.abs(F.sqrt(signal) - median) / spread, signal=signal, expected=median * median)
+    own, fleet = (F.get(F.col(source)[signal], list(_PERCENTILES).index(part)) for source in ("own", "fleet"))
+    return fleet + trust * (own - fleet)
+
+
+def _score(signal: str) -> Column:
+    median, upper = (F.col(f"{signal}_{part}") for part in _PERCENTILES)
+    return F.abs(F.sqrt(signal) - median) / F.greatest((upper - median) / _NORMAL_P90, F.lit(_SIGNALS[signal]))
+
+
+def _finding(signal: str) -> Column:
+    return record(score=_score(signal), signal=signal, expected=F.pow(f"{signal}_median", 2))

@@ -1,7 +1,12 @@
-"""Workload types, found by k-means on the tasks' usage profiles."""
+"""Workload types, found by k-means on the tasks' usage profiles.
+
+Spark ML starts k-means from a random sample that depends on the partitioning. This one starts from
+equally large groups by mean CPU, so it is repeatable and can only improve on that simple cut.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,74 +14,87 @@ from tracewright.functions.statistics import varies
 from tracewright.plans.usage import PROFILE_MEASURES, task_usage_profile
 from tracewright.sources.scratch import materialize
 
-# Centres are rounded, so that the order in which Spark adds numbers cannot change the grouping.
+# Means are rounded, so that the order in which Spark adds numbers cannot change the grouping.
 _DECIMALS = 9
 
-_Centre = tuple[float, ...]
+# The coarse grid has 16 cells per axis, which widen towards the long upper tail.
+_LOWEST_CELL, _HIGHEST_CELL = -4, 11
+
+_MAX_STEPS = 100
 
 
-def task_usage_clusters(
-    task_usage: DataFrame, n_clusters: int = 5, max_unsettled: float = 0.02, max_steps: int = 100
-) -> DataFrame:
+def task_usage_clusters(task_usage: DataFrame, n_clusters: int = 5, max_unsettled: float = 0.02) -> DataFrame:
     """Every task that has a full usage profile, with the cluster_id of its workload type.
 
-    The four means are scaled to variance 1. Spark ML starts k-means from a random sample that depends
-    on the partitioning; this starts from equally large groups by mean CPU, so it is repeatable and
-    can only improve on that simple cut. It stops once at most `max_unsettled` of the tasks lie nearer
-    to another cluster's mean than to their own.
+    The four means are scaled to variance 1, and constant ones ignored. In the end, at most
+    `max_unsettled` of the tasks lie nearer to another cluster's mean than to their own.
     """
     measures = [f"avg_{name}" for name in PROFILE_MEASURES]
     profiles = materialize(task_usage_profile(task_usage).dropna())
     shape = profiles.agg(
         F.percentile_approx(measures[0], [place / n_clusters for place in range(1, n_clusters + 1)]).alias("cuts"),
-        *(F.when(varies(F.floor(F.col(name) * 10**_DECIMALS + 0.5)), F.stddev_pop(name)).alias(name) for name in measures),
+        *(F.when(varies(_rounded(F.col(name))), F.array(F.avg(name), F.stddev_pop(name))).alias(name) for name in measures),
     ).first()
-    scaled = {f"scaled_{name}": F.col(name) / shape[name] for name in measures if shape[name]}
+    scaled = {f"scaled_{name}": (F.col(name) - shape[name][0]) / shape[name][1] for name in measures if shape[name]}
     if not scaled:
         return profiles.withColumn("cluster_id", F.lit(0))
 
     points, axes = profiles.withColumns(scaled), list(scaled)
     by_cpu = sum(((F.col(measures[0]) > cut).cast("int") for cut in shape["cuts"]), F.lit(0))
-    centres, _ = _means(points, axes, by_cpu, by_cpu)
-    grouping = None
-    for _ in range(max_steps):
-        regrouping = _nearest(axes, _filled_up(points, axes, centres, n_clusters))["cluster_id"]
-        centres, moved = _means(points, axes, regrouping, F.lit(-1) if grouping is None else grouping)
-        if grouping is not None and moved <= max_unsettled:
+    grouping = _nearest(axes, _coarse_centres(points, axes, by_cpu, n_clusters))
+    centres, _ = _means(points, axes, grouping, grouping)
+    for _ in range(_MAX_STEPS):
+        regrouping = _nearest(axes, centres)
+        centres, moved = _means(points, axes, regrouping, grouping)
+        if moved <= max_unsettled:
             break
         grouping = regrouping
     return points.select(*profiles.columns, grouping.alias("cluster_id"))
 
 
-def _nearest(axes: Sequence[str], centres: Sequence[_Centre]) -> Column:
-    """A struct (distance, cluster_id) for the nearest centre, with the squared distance."""
-    distances = (
-        " + ".join(f"pow({axis} - {coordinate!r}D, 2)" for axis, coordinate in zip(axes, centre)) for centre in centres
-    )
-    candidates = (f"named_struct('distance', {distance}, 'cluster_id', {place})" for place, distance in enumerate(distances))
-    return F.expr(f"array_min(array({', '.join(candidates)}))")
+def _rounded(value: Column) -> Column:
+    return F.rint(value * 10**_DECIMALS) / 10**_DECIMALS
+
+
+def _centre(axes: Sequence[str]) -> Column:
+    return F.array(*(_rounded(F.avg(axis)) for axis in axes)).alias("centre")
+
 
+def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    offsets = ([f"({axis} - {coordinate!r}D)" for axis, coordinate in zip(axes, centre)] for centre in centres)
+    distances = F.array(*(F.expr(" + ".join(f"{offset} * {offset}" for offset in centre)) for centre in offsets))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
-def _means(points: DataFrame, axes: Sequence[str], grouping: Column, before: Column) -> tuple[list[_Centre], float]:
-    """The mean of each group that has points, and the share of points that were grouped otherwise before."""
+
+def _means(points: DataFrame, axes: Sequence[str], grouping: Column, before: Column) -> tuple[list, float]:
+    """One pass over all points: the mean of each group, and the share of points grouped otherwise before."""
     groups = sorted(
-        points.groupBy(grouping.alias("cluster_id"))
-        .agg(
-            F.array(*map(F.avg, axes)).alias("centre"),
-            F.count("*").alias("n"),
-            F.count_if(grouping != before).alias("moved"),
-        )
+        points.withColumns({"cluster_id": grouping, "before": before})
+        .groupBy("cluster_id")
+        .agg(_centre(axes), F.count("*").alias("n"), F.count_if(F.col("cluster_id") != F.col("before")).alias("moved"))
         .collect()
     )
-    centres = [tuple(round(coordinate, _DECIMALS) for coordinate in group.centre) for group in groups]
-    return centres, sum(group.moved for group in groups) / sum(group.n for group in groups)
+    return [group.centre for group in groups], sum(group.moved for group in groups) / sum(group.n for group in groups)
+
+
+def _coarse_centres(points: DataFrame, axes: Sequence[str], start: Column, n_clusters: int) -> list:
+    """Nearly final centres, from one pass that counts the points on a grid of fixed size.
+
+    The many early steps of k-means then move whole cells and need no further pass. A cluster that
+    is left empty restarts from the cell farthest from all others.
+    """
+    cell = [F.least(F.greatest(F.floor(4 * F.asinh(axis)), F.lit(_LOWEST_CELL)), F.lit(_HIGHEST_CELL)) for axis in axes]
+    grid = points.groupBy(start.alias("start"), *cell).agg(_centre(axes), F.count("*").alias("n"))
+    labels, cells, weights = map(np.array, zip(*sorted(grid.select("start", "centre", "n").collect())))
 
+    def distances(centres: list) -> np.ndarray:
+        return ((cells[:, None, :] - np.array(centres)) ** 2).sum(axis=2)
 
-def _filled_up(points: DataFrame, axes: Sequence[str], centres: list[_Centre], n_clusters: int) -> list[_Centre]:
-    """Replace the centres of empty clusters by the points that lie farthest from all others."""
-    while len(centres) < n_clusters:
-        distance, farthest = points.agg(F.max(F.struct(_nearest(axes, centres)["distance"], F.array(*axes)))).first()[0]
-        if round(distance, _DECIMALS) == 0:
+    for _ in range(_MAX_STEPS):
+        centres = [np.average(cells[labels == label], 0, weights[labels == label]) for label in np.unique(labels)]
+        while len(centres) < min(n_clusters, len(cells)):
+            centres.append(cells[distances(centres).min(axis=1).argmax()])
+        labels, before = distances(centres).argmin(axis=1), labels
+        if np.array_equal(labels, before):
             break
-        centres = [*centres, tuple(round(coordinate, _DECIMALS) for coordinate in farthest)]
-    return centres
+    return sorted(np.round(centres, _DECIMALS).tolist())

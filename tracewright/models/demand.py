@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewright.functions.time import period
-from tracewright.sources.scratch import checkpoint_with
+from tracewright.sources.scratch import materialize_with
 from tracewright.trace import HOUR_US
 
 _HOURS_PER_DAY = 24
@@ -18,7 +18,7 @@ def forecast_cluster_demand(task_usage: DataFrame) -> DataFrame:
     noisy. The weight stays within 0 to 1, so the blend is never worse than the worse of its parts.
     """
     length = F.col("end_us") - F.col("start_us")
-    hourly, extent = checkpoint_with(
+    hourly, extent = materialize_with(
         task_usage.where(length > 0)
         .groupBy(period("start_us", HOUR_US).alias("hour"))
         .agg(

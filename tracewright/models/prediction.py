@@ -16,7 +16,7 @@ from tracewright.functions.events import is_event
 from tracewright.functions.time import before_trace_end, during_trace
 from tracewright.models.backoff import BackoffMeans
 from tracewright.plans.usage import task_usage_profile
-from tracewright.sources.scratch import checkpoint_with, materialize
+from tracewright.sources.scratch import materialize, materialize_with
 from tracewright.trace import EVICT, FINISH, SCHEDULE, SUBMIT, TASK
 
 # Resource amounts are raised by this much before taking logarithms, since they may be 0.
@@ -38,7 +38,7 @@ def predict_task_eviction(task_events: DataFrame, train_share: float = 0.75) ->
     training, later = _split(tasks.withColumns(categories), "ts_us", train_share)
 
     # Tasks that declare the same are one weighted example, so the solver's passes run over few rows.
-    examples, seen = checkpoint_with(
+    examples, seen = materialize_with(
         training.groupBy(*features, F.col("evicted").cast("double").alias("label")).count(),
         tasks=sum_if("count", F.lit(True)),
         evicted=sum_if("count", F.col("label") == 1),

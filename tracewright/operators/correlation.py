@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.statistics import pearson, varies
@@ -17,47 +17,37 @@ from tracewright.sources.scratch import materialize
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(measure_a, measure_b, n_rows, correlation) for each two columns, over the rows that have both.
 
-    One pass takes centred moments per pattern of missing columns. Each pair then pools the patterns
-    in which both its columns are present, so the rows are never repeated per pair.
+    Values are centred on their means, which keeps the sums of their products accurate. Those sums are
+    taken per pattern of missing columns, and each pair then adds up the patterns in which both its
+    columns are present. So the rows are never repeated per pair.
     """
     pairs = list(combinations(columns, 2))
-    moments = rows.groupBy(*(F.col(name).isNotNull().alias(f"has_{name}") for name in columns)).agg(
+    means = rows.agg(record(**{name: F.avg(name) for name in columns})).scalar()
+    centred = rows.select(*((F.col(name) - means[name]).alias(name) for name in columns))
+
+    def product(a: str, b: str) -> Column:
+        return F.sum(F.col(a) * F.col(b))
+
+    patterns = centred.groupBy(*(F.col(name).isNull() for name in columns)).agg(
         F.count("*").alias("n"),
-        *(
-            record(mean=F.avg(name), variance=F.var_pop(name), low=F.min(name), high=F.max(name)).alias(name)
-            for name in columns
-        ),
-        *(F.covar_pop(a, b).alias(f"covariance_{place}") for place, (a, b) in enumerate(pairs)),
+        *(record(sum=F.sum(a), squares=product(a, a), low=F.min(a), high=F.max(a)).alias(a) for a in columns),
+        *(product(a, b).alias(f"{a}:{b}") for a, b in pairs),
     )
-    parts = moments.select(
-        "n",
-        one_row_each(
-            *(
-                record(measure_a=a, measure_b=b, a=F.col(a), b=F.col(b), covariance=F.col(f"covariance_{place}"))
-                for place, (a, b) in enumerate(pairs)
-            )
-        ),
-    ).where(F.col("covariance").isNotNull())
+    sums = (record(measure_a=a, measure_b=b, a=F.col(a), b=F.col(b), products=F.col(f"{a}:{b}")) for a, b in pairs)
+    parts = patterns.select("n", one_row_each(*sums)).where(F.col("products").isNotNull())
     every_pair = rows.sparkSession.range(1).select(one_row_each(*(record(measure_a=a, measure_b=b) for a, b in pairs)))
 
-    n, patterns = F.col("n"), Window.partitionBy("measure_a", "measure_b")
-    offsets = {
-        f"{side}_offset": F.col(f"{side}.mean") - F.sum(n * F.col(f"{side}.mean")).over(patterns) / F.sum(n).over(patterns)
-        for side in "ab"
-    }
-
-    def pooled(within: str, first: str, second: str) -> Column:
-        return F.sum(n * (F.col(within) + F.col(f"{first}_offset") * F.col(f"{second}_offset")))
+    def moment(products: str, first: str, second: str) -> Column:
+        return F.sum(products) - F.sum(f"{first}.sum") * F.sum(f"{second}.sum") / F.sum("n")
 
-    spread = F.sqrt(pooled("a.variance", "a", "a")) * F.sqrt(pooled("b.variance", "b", "b"))
+    spread = F.sqrt(moment("a.squares", "a", "a")) * F.sqrt(moment("b.squares", "b", "b"))
     both_vary = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
     return (
         stack(parts, every_pair)
-        .withColumns(offsets)
         .groupBy("measure_a", "measure_b")
         .agg(
-            F.coalesce(F.sum(n), F.lit(0)).alias("n_rows"),
-            F.when(both_vary, F.try_divide(pooled("covariance", "a", "b"), spread)).alias("correlation"),
+            F.zeroifnull(F.sum("n")).alias("n_rows"),
+            F.when(both_vary, F.try_divide(moment("products", "a", "b"), spread)).alias("correlation"),
         )
     )
 
@@ -68,7 +58,7 @@ def pair_correlations(rows: DataFrame, keys: Sequence[str], pairs: Pairs, decima
     `keys` identify a row. Values are ranked at the given number of decimals, so that noise in the
     last digits does not break a tie. A coefficient is null if either side is constant at that precision.
     """
-    levels = {f"{axis}_level": F.round(axis, decimals) for axis in "xy"}
+    levels = {f"{axis}_level": F.rint(F.col(axis) * 10**decimals) for axis in "xy"}
     points = materialize(pair_points(rows, pairs, keys).dropna(subset=["x", "y"]).withColumns(levels))
     charts = groups_of(points, "pair")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.operators.groups import groups_of
-from tracewright.sources.scratch import checkpoint, checkpoint_with, materialize
+from tracewright.sources.scratch import materialize, materialize_with
 
 
 def two_way_effects(
@@ -48,7 +48,7 @@ def two_way_effects(
         (F.col("amount") - F.col("explained")).alias("residual"),
         *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
     )
-    state = checkpoint(state)
+    state = materialize(state)
 
     guess = F.col("residual") / F.col("diagonal")
     last_energy = last_stride = None
@@ -57,7 +57,7 @@ def two_way_effects(
         imaged = state.join(explained_by_other(spread), factor).select(
             *state.columns, ((F.col("n") + penalty) * guess - F.col("explained")).alias("image")
         )
-        imaged, sums = checkpoint_with(
+        imaged, sums = materialize_with(
             imaged,
             energy=F.sum(guess * F.col("residual")),
             curvature=F.sum(guess * F.col("image")),

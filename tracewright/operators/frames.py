@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracewright.sources.scratch import checkpoint
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -24,7 +26,8 @@ def one_row_each(*records: Column) -> Column:
 def with_shares(rows: DataFrame, **shares: str) -> DataFrame:
     """Add, under each given name, a column's value over its total in all rows; null if that is 0.
 
-    The totals come from a subquery, so the rows never meet in one task as under a global window.
+    The rows are computed once and read twice, so they never meet in one task as under a global window.
     """
-    totals = rows.agg(record(**{name: F.sum(column) for name, column in shares.items()})).scalar()
-    return rows.withColumns({name: F.try_divide(column, totals[name]) for name, column in shares.items()})
+    stored = checkpoint(rows)
+    totals = stored.agg(record(**{name: F.sum(column) for name, column in shares.items()})).scalar()
+    return stored.withColumns({name: F.try_divide(column, totals[name]) for name, column in shares.items()})

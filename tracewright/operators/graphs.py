@@ -1,6 +1,6 @@
 """Following chains and connecting components in a logarithmic number of passes.
 
-Every pass ends in a reliable checkpoint. Its joins are between plain shuffles, which adaptive
+Every pass ends in a scratch table. Its joins are between plain shuffles, which adaptive
 execution splits when many nodes point at the same one.
 """
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.operators.frames import stack
-from tracewright.sources.scratch import checkpoint_with
+from tracewright.sources.scratch import materialize
+
+_MAX_DOUBLINGS = 48
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -19,18 +21,15 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     state = links.withColumnsRenamed({"parent": "root", "parent_is_root": "_done"})
     state = state.withColumn("hops", F.lit(1).cast("long"))
-    unfinished = None
-    while True:
-        state, counts = checkpoint_with(state, unfinished=F.count_if(~F.col("_done")))
-        if not counts["unfinished"]:
+    done = F.col("_done")
+    for _ in range(_MAX_DOUBLINGS):
+        state = materialize(state)
+        if state.where(~done).isEmpty():
             return state.drop("_done")
-        if counts["unfinished"] == unfinished:
-            raise ValueError("the parent links contain a cycle")
-        unfinished = counts["unfinished"]
         ancestors = state.select(F.col("node").alias("root"), F.struct("root", "hops", "_done").alias("_next"))
         jump = {"root": F.col("_next.root"), "hops": F.col("hops") + F.col("_next.hops"), "_done": F.col("_next._done")}
-        moved = state.where(~F.col("_done")).join(ancestors, "root").withColumns(jump).drop("_next")
-        state = stack(state.where("_done"), moved)
+        state = stack(state.where(done), state.where(~done).join(ancestors, "root").withColumns(jump).drop("_next"))
+    raise ValueError("the parent links contain a cycle")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,8 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = find_roots(links.withColumn("parent_is_root", F.col("parent") == F.col("node"))).select("node", "root")
         labels = roots.toDF("node", "component") if labels is None else _rename(labels, "component", roots)
         shrunk = _rename(_rename(edges, "a", roots), "b", roots).where(F.col("a") != F.col("b"))
-        edges, counts = checkpoint_with(shrunk.select(low.alias("a"), high.alias("b")).distinct(), n=F.count("*"))
-        if not counts["n"]:
+        edges = materialize(shrunk.select(low.alias("a"), high.alias("b")).distinct())
+        if edges.isEmpty():
             return labels
 
 

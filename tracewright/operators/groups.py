@@ -5,18 +5,20 @@ thin sample of the key columns. The estimate only chooses between plans: every p
 and gives the same result.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.operators.frames import stack
+from tracewright.sources.scratch import materialize
 
 # A group with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tracewright.minHotGroupRows"
 _DEFAULT_MIN_HOT_ROWS = 250_000
 
-# Slices are a fraction of a shuffle partition, so that hashing spreads them evenly.
+# Slices are a fraction of a shuffle partition, so that they spread evenly.
 SLICES_PER_PARTITION = 4
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
@@ -37,18 +39,22 @@ def min_hot_rows(spark: SparkSession) -> int:
 class Groups:
     """A grouping key, with what is known about its hot values.
 
-    `hot` has a row (_hash, _slices) for each value of `measured_keys` that holds more rows than an
-    average shuffle partition. It is thus shorter than the number of partitions and safe to
-    broadcast. It is None if there is no such value.
+    `hot` maps the hash of each value of `measured_keys` that holds more rows than an average shuffle
+    partition to the number of slices it needs. It is thus shorter than the number of partitions,
+    however large the data, and safe to broadcast.
     """
 
     keys: tuple[str, ...]
     measured_keys: tuple[str, ...]
-    hot: DataFrame | None
+    hot: Mapping[int, int]
 
     @property
     def skewed(self) -> bool:
-        return self.hot is not None
+        return bool(self.hot)
+
+    def is_hot(self) -> Column:
+        """True for the rows of hot groups. As a filter, Spark pushes it down to the scans."""
+        return F.xxhash64(*self.measured_keys).isin(list(self.hot))
 
     def subdivided(self, *more_keys: str) -> "Groups":
         """A finer grouping, which can be hot only where this one is."""
@@ -61,8 +67,12 @@ class Groups:
         """
         return rows if self.skewed else rows.repartition(*self.keys)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows if there are hot groups, which are read apart from the others."""
+        return materialize(rows) if self.skewed else rows
+
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a table with few rows per group to `rows`, as an inner, left, semi or anti join.
+        """Join a table to `rows` on the keys, as an inner, left, semi or anti join.
 
         A hot group's rows are salted by their content, which a retried task reproduces, and only that
         group's part of the table is copied to each salt.
@@ -75,8 +85,10 @@ class Groups:
         return salted.drop("_slices").join(copied.drop("_slices"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
+        entries = ", ".join(f"({key_hash}L, {slices}L)" for key_hash, slices in self.hot.items())
+        hot = rows.sparkSession.sql(f"VALUES {entries} AS hot(_hash, _slices)")
         hashed = rows.withColumn("_hash", F.xxhash64(*self.measured_keys))
-        return hashed.join(F.broadcast(self.hot), "_hash", "left").drop("_hash")
+        return hashed.join(F.broadcast(hot), "_hash", "left").drop("_hash")
 
 
 def groups_of(rows: DataFrame | list[DataFrame], *keys: str) -> Groups:
@@ -86,11 +98,9 @@ def groups_of(rows: DataFrame | list[DataFrame], *keys: str) -> Groups:
     from them. Rows with a null key are not counted. Small inputs are not even read.
     """
     frames = rows if isinstance(rows, list) else [rows]
-    spark = frames[0].sparkSession
-    floor = min_hot_rows(spark)
-    if sum(map(_estimated_bytes, frames)) < floor * _STORED_BYTES_PER_ROW:
-        return Groups(keys, keys, None)
-
+    floor = min_hot_rows(frames[0].sparkSession)
+    if sum(map(_source_bytes, frames)) < floor * _STORED_BYTES_PER_ROW:
+        return Groups(keys, keys, {})
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / floor)
     sample = stack(*(frame.select(*keys) for frame in frames)).sample(fraction, seed=0)
     return _measure(sample, keys, size=F.count("*") / fraction)
@@ -106,10 +116,11 @@ def _measure(rows: DataFrame, keys: tuple[str, ...], size: Column) -> Groups:
     spark = rows.sparkSession
     sizes = rows.dropna(subset=keys).groupBy(F.xxhash64(*keys).alias("_hash")).agg(size.alias("size"))
     limit = sizes.agg(F.greatest(F.sum("size") / shuffle_partitions(spark), F.lit(min_hot_rows(spark)))).scalar()
-    slices = F.ceil(F.col("size") * SLICES_PER_PARTITION / limit).alias("_slices")
-    hot = sizes.where(F.col("size") > limit).select("_hash", slices).toArrow()
-    return Groups(keys, keys, spark.createDataFrame(hot) if hot.num_rows else None)
+    slices = F.ceil(F.col("size") * SLICES_PER_PARTITION / limit)
+    return Groups(keys, keys, dict(sizes.where(F.col("size") > limit).select("_hash", slices).collect()))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind a frame, as Spark knows it from listing their files."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracewright.functions.time import period
 from tracewright.operators.frames import one_row_each, record, stack
 from tracewright.operators.groups import Groups
-from tracewright.operators.ordered import group_sum, in_order, running_count, running_max, running_sum
+from tracewright.operators.ordered import following, group_sum, in_order, running_count, running_max, running_sum
 
 
 def split_by_period(intervals: DataFrame, length_us: int, name: str) -> DataFrame:
@@ -27,35 +27,32 @@ def split_by_period(intervals: DataFrame, length_us: int, name: str) -> DataFram
     return intervals.where(end > start).withColumn(name, F.explode(periods)).withColumn("overlap_us", overlap)
 
 
-def count_points_inside(intervals: DataFrame, points: DataFrame, groups: Groups, **counts: Column) -> DataFrame:
+def count_points_inside(
+    intervals: DataFrame, points: DataFrame, groups: Groups, keep_empty: bool = True, **counts: Column
+) -> DataFrame:
     """Add to each interval, per named condition, the number of points strictly inside it that meet it.
 
-    The intervals of a group must be distinct. Empty and reversed ones get 0.
+    That is the running count just before its end less the one at its start. Intervals without any
+    point, reversed ones among them, get 0, or are left out if not `keep_empty`.
     """
-    start, end = F.col("start_us"), F.col("end_us")
-    identity = [*groups.keys, "start_us", "end_us"]
-    details = [name for name in intervals.columns if name not in identity]
-
-    # At equal times an end comes before the points (side 0) and a start after them.
-    ends = intervals.select("*", one_row_each(record(_at=start, _side=1), record(_at=end, _side=-1)))
-    marks = points.select(
-        *groups.keys,
-        F.col("ts_us").alias("_at"),
-        F.lit(0).alias("_side"),
-        *(condition.alias(name) for name, condition in counts.items()),
-    )
-    so_far = in_order(
-        stack(ends, marks), groups, ["_at", "_side"], **{name: running_count(F.col(name)) for name in counts}
+    is_point = F.col("ts_us").isNotNull()
+    marks = points.select(*groups.keys, "ts_us", *(condition.alias(name) for name, condition in counts.items()))
+    at_start = in_order(
+        stack(intervals, marks),
+        groups,
+        [F.coalesce("start_us", "ts_us"), ~is_point],
+        _next_us=following("ts_us"),
+        **{f"_{name}_before": running_count(F.col(name)) for name in counts},
     )
-    between = {name: F.when(end > start, -F.sum(F.col("_side") * F.col(name))).otherwise(0) for name in counts}
-    return (
-        so_far.where(F.col("_side") != 0)
-        .groupBy(*identity)
-        .agg(
-            *(F.first(name).alias(name) for name in details),
-            *(count.alias(name) for name, count in between.items()),
-        )
+    holds_any = F.col("_next_us") < F.col("end_us")
+    at_end = in_order(
+        at_start if keep_empty else at_start.where(is_point | holds_any),
+        groups,
+        [F.coalesce("end_us", "ts_us"), is_point],
+        **{name: running_count(F.col(name)) for name in counts},
     )
+    inside = (F.when(holds_any, F.col(name) - F.col(f"_{name}_before")).otherwise(0).alias(name) for name in counts)
+    return at_end.where(~is_point).select(*intervals.columns, *inside)
 
 
 def level_changes(intervals: DataFrame, keys: Sequence[str], **amounts: Column) -> DataFrame:
@@ -98,7 +95,7 @@ def peaks_at(points: DataFrame, intervals: DataFrame, groups: Groups, *measures:
     looked up in both directions on each grid in use. Times that no interval holds have no row.
     """
     first, last = F.col("start_us") + 1, F.col("end_us") - 1
-    holding = intervals.where(F.col("end_us") - F.col("start_us") > 1)
+    holding = groups.gather(intervals).where(F.col("end_us") - F.col("start_us") > 1)
     graded = holding.withColumn("_grid", F.length(F.bin(last - F.col("start_us"))) - 1)
 
     def cell_of(time: Column) -> Column:
@@ -116,10 +113,9 @@ def peaks_at(points: DataFrame, intervals: DataFrame, groups: Groups, *measures:
     )
 
     time = F.col("ts_us")
-    grids_in_use = graded.agg(F.collect_set("_grid")).scalar()
+    times = groups.gather(points.select(*groups.keys, "ts_us")).distinct()
     probes = (
-        points.select(*groups.keys, "ts_us", grids_in_use.alias("_grids"))
-        .select(*groups.keys, "ts_us", F.explode("_grids").alias("_grid"))
+        groups.lookup(times, graded.select(*groups.keys, "_grid").distinct())
         .withColumn("_cell", cell_of(time))
         .select("*", one_row_each(record(_forward=True, _at=time), record(_forward=False, _at=-time)))
     )
@@ -127,7 +123,7 @@ def peaks_at(points: DataFrame, intervals: DataFrame, groups: Groups, *measures:
     cells = groups.subdivided("_grid", "_cell", "_forward")
     steps = {name: running_max(name) for name in (*measures, "_held")}
     return (
-        in_order(groups.gather(stack(probes, pieces)), cells, ["_at", "ts_us"], **steps)
+        in_order(stack(probes, pieces), cells, ["_at", "ts_us"], **steps)
         .where(time.isNotNull() & F.col("_held"))
         .groupBy(*groups.keys, "ts_us")
         .agg(*(F.max(name).alias(name) for name in measures))

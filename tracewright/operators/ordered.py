@@ -2,7 +2,7 @@
 
     in_order(events, machines, ["ts_us"], down_us=previous("ts_us"), n=running_count())
 
-Without hot groups this is a plain window. Otherwise each large group is cut along its order into
+For ordinary groups this is a plain window. A hot group is stored and cut along its order into
 slices of about equal size. The window runs inside each slice, and one summary row per slice hands
 on what the other slices contribute. The result is the same wherever the cuts fall.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tracewright.functions.aggregates import as_column
+from tracewright.operators.frames import stack
 from tracewright.operators.groups import SLICES_PER_PARTITION, Groups, min_hot_rows, shuffle_partitions
 from tracewright.sources.scratch import checkpoint, materialize
 
@@ -83,50 +84,59 @@ def in_order(rows: DataFrame, groups: Groups, order: Sequence[Column | str], **s
 
     The order is ascending with nulls first; rows that tie in it come in any order.
     """
-    inputs = rows.withColumns({f"_in_{name}": step.value for name, step in steps.items()})
-    if groups.skewed:
-        result = _slice_by_slice(inputs, groups.keys, order, steps)
-    else:
-        window = Window.partitionBy(*groups.keys).orderBy(*order)
-        result = inputs.withColumns({name: step.within(f"_in_{name}", window) for name, step in steps.items()})
-    return result.select(*dict.fromkeys([*rows.columns, *steps]))
+    columns = list(dict.fromkeys([*rows.columns, *steps]))
+    window = Window.partitionBy(*groups.keys).orderBy(*order)
+    plain = {name: step.within(f"_in_{name}", window) for name, step in steps.items()}
+    if not groups.skewed:
+        return _with_inputs(rows, steps).withColumns(plain).select(columns)
+    return stack(
+        _with_inputs(rows.where(~groups.is_hot()), steps).withColumns(plain).select(columns),
+        _slice_by_slice(rows.where(groups.is_hot()), groups.keys, order, steps).select(columns),
+    )
+
+
+def _with_inputs(rows: DataFrame, steps: dict[str, Step]) -> DataFrame:
+    return rows.withColumns({f"_in_{name}": step.value for name, step in steps.items()})
 
 
 def _slice_by_slice(
-    inputs: DataFrame, keys: Sequence[str], order: Sequence[Column | str], steps: dict[str, Step]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], steps: dict[str, Step]
 ) -> DataFrame:
-    # A serial number lets a cut fall between equal rows. Storing it fixes it for every later read.
-    parts = [*map(as_column, order), F.monotonically_increasing_id()]
-    position = F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
-    sliced = _with_slice(materialize(inputs.withColumn("_position", position)), keys)
+    # A stored row's place in its file lets a cut fall between equal rows, and is the same on every read.
+    place = F.shiftright(F.xxhash64("_metadata.file_name"), 1) + F.col("_metadata.row_index")
+    order = [*order, "_place"]
+    sliced = _with_inputs(_with_slice(materialize(rows).withColumn("_place", place), keys, order), steps)
 
     summaries = (
-        sliced.where("_is_cut")
-        .groupBy(F.struct(*keys).alias("_group"), "_slice")
+        sliced.where(F.col("_cuts").isNotNull())
+        .groupBy("_slice", *keys)
         .agg(*(step.summary(f"_in_{name}").alias(f"_in_{name}") for name, step in steps.items()))
     )
-    slices = Window.partitionBy("_group").orderBy("_slice")
+    all_slices = Window.partitionBy(*keys).orderBy("_slice")
     handed_on = summaries.select(
-        "_group",
-        "_slice",
-        *(step.across(f"_in_{name}", slices).alias(f"_across_{name}") for name, step in steps.items()),
+        *(F.col(key).alias(f"_to_{key}") for key in ("_slice", *keys)),
+        *(step.across(f"_in_{name}", all_slices).alias(f"_across_{name}") for name, step in steps.items()),
     )
+    same_slice = [F.col("_slice") == F.col("_to__slice"), *(F.col(key).eqNullSafe(F.col(f"_to_{key}")) for key in keys)]
 
-    one_slice = Window.partitionBy(*keys, "_slice").orderBy(
-        *(f"_position.part_{place}" for place in range(len(parts)))
-    )
+    # Slices are dealt out to the partitions in turn. Hashing so few of them would load some twice as much.
+    partitions = shuffle_partitions(rows.sparkSession)
+    turn = F.pmod(F.shiftright("_hash", 1) + F.zeroifnull("_slice"), F.lit(partitions)).cast("int")
+    # Sorting compares the first key cheaply and the rest slowly, so the first should tell slices apart.
+    one_slice = Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice", "_turn").orderBy(*order)
     return (
-        sliced.withColumns({f"_within_{name}": step.within(f"_in_{name}", one_slice) for name, step in steps.items()})
-        .withColumn("_group", F.struct(*keys))
-        .join(F.broadcast(handed_on), ["_group", "_slice"], "left")
+        sliced.withColumn("_turn", turn)
+        .repartitionById(partitions, "_turn")
+        .withColumns({f"_within_{name}": step.within(f"_in_{name}", one_slice) for name, step in steps.items()})
+        .join(F.broadcast(handed_on), same_slice, "left")
         .withColumns(
             {name: step.merge(F.col(f"_within_{name}"), F.col(f"_across_{name}")) for name, step in steps.items()}
         )
     )
 
 
-def _with_slice(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add _slice, the number of cuts of the row's group at or before its position, and _is_cut.
+def _with_slice(stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add _position and _slice, the number of its group's cuts at or before the row; null in an uncut group.
 
     There are about SLICES_PER_PARTITION cuts per shuffle partition, however large the input. That
     bounds both the cuts and the slice summaries, which are broadcast.
@@ -136,22 +146,23 @@ def _with_slice(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     slice_rows = max(min_hot_rows(spark), stored.count() // partitions) // SLICES_PER_PARTITION + 1
     sampled_per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
 
-    hashed = stored.withColumn("_hash", F.xxhash64(*keys))
+    group = F.xxhash64(*keys).alias("_hash")
+    position = F.struct(*(as_column(part).alias(f"part_{place}") for place, part in enumerate(order))).alias("_position")
     cuts = checkpoint(
-        hashed.select("_hash", "_position")
-        .sample(sampled_per_slice / slice_rows, seed=0)
+        stored.sample(sampled_per_slice / slice_rows, seed=0)
+        .select(group, position)
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_hash").orderBy("_position")))
         .where(F.col("_rank") % sampled_per_slice == 0)
         .groupBy("_hash")
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"), F.lit(0).alias("_slice"))
     )
 
-    sliced = hashed.join(F.broadcast(cuts), "_hash", "left").withColumn("_slice", F.lit(0))
+    sliced = stored.select("*", group).join(F.broadcast(cuts), "_hash", "left").select("*", position)
     for bit in reversed(range((partitions * SLICES_PER_PARTITION).bit_length())):
         further = F.col("_slice") + (1 << bit)
         reached = F.get("_cuts", further - 1) <= F.col("_position")
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_hash", "_cuts")
+    return sliced
 
 
 def _over(function: Callable[[str], Column], frame: tuple[int, int]) -> _Windowed:

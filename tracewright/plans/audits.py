@@ -79,10 +79,17 @@ def task_transition_audit(task_events: DataFrame) -> DataFrame:
 
 
 def _check_rows(log_name: str, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Count repeats and, in the same pass, the rows that break each rule."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    n_rows = F.zeroifnull(F.sum("copies"))
-    failures = {"repeated_row": n_rows - F.count("*")} | {rule: sum_if("copies", bad) for rule, bad in rules.items()}
+    """Count repeats and, in the same pass, the rows that break each rule.
+
+    Rows are compared by a 128-bit fingerprint, which is a tenth of a usage row to shuffle. The chance
+    that two different rows among a trillion share one is below 1e-14.
+    """
+    # Spark's hashes skip nulls, so which columns are null is hashed as well.
+    content = [*rows.columns, *(F.col(name).isNull() for name in rows.columns)]
+    fingerprint = (F.xxhash64(F.lit(half), *content).alias(f"half_{half}") for half in (1, 2))
+    distinct = rows.groupBy(*fingerprint, *(bad.alias(rule) for rule, bad in rules.items())).count()
+    n_rows = F.zeroifnull(F.sum("count"))
+    failures = {"repeated_row": n_rows - F.count("*")} | {rule: sum_if("count", F.col(rule)) for rule in rules}
     findings = (record(log_name=log_name, rule=rule, n_rows=n_rows, n_failed=n) for rule, n in failures.items())
     return distinct.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 

@@ -146,14 +146,14 @@ def outage_impact(machine_events: DataFrame, task_events: DataFrame) -> DataFram
     """
     machines = groups_of([machine_events, task_events], "machine_id")
     removals = machine_events.where(before_trace_end() & is_event(REMOVE)).select("machine_id", "ts_us")
+    placed = runs(task_events, "machine_id").where(F.col("machine_id").isNotNull())
     exposed = (
-        runs(task_events, "machine_id")
-        .where(F.col("machine_id").isNotNull())
+        machines.gather(machines.keep(placed.select("machine_id", "job_id", "start_us", "end_us")))
         .withColumn("began_us", F.col("start_us").cast("decimal(20, 0)"))
         .withColumns({bound: F.col(bound) + 1 for bound in ("start_us", "end_us")})
     )
     changes = level_changes(exposed, ["machine_id", "job_id"], n_tasks=F.lit(1), began_us=F.col("began_us"))
-    changes = with_presence_changes(machines.gather(changes), machines.subdivided("job_id"), "n_tasks", "n_jobs")
+    changes = with_presence_changes(changes, machines.subdivided("job_id"), "n_tasks", "n_jobs")
     hits = levels_at(machines.gather(removals).distinct(), changes, machines, "n_tasks", "n_jobs", "began_us")
     lost = F.col("ts_us").cast("decimal(20, 0)") * F.col("n_tasks") - F.col("began_us")
     return hits.withColumn("lost_run_us", lost.cast("long")).drop("began_us")

@@ -64,5 +64,5 @@ def eviction_context(task_events: DataFrame, task_usage: DataFrame) -> DataFrame
     changes = level_changes(inside, ["machine_id", *TASK], n_windows=F.lit(1))
     changes = with_presence_changes(changes, machines.subdivided(*TASK), "n_windows", "n_tasks")
     counted = levels_at(evictions, changes, machines, "n_tasks")
-    peaks = peaks_at(evictions, near, machines, "peak_cpu", "peak_mem")
+    peaks = peaks_at(events, near, machines, "peak_cpu", "peak_mem")
     return machines.subdivided("ts_us").lookup(counted, peaks).select(*counted.columns, "peak_cpu", "peak_mem")

@@ -26,21 +26,19 @@ def events_per_usage_window(task_usage: DataFrame, task_events: DataFrame, keep_
     An event counts whichever task it belongs to. n_pairs is the events times the window's usage
     rows. Windows without an event are left out unless `keep_quiet`.
     """
-    windows = _window_activity(task_usage, task_events)
-    if not keep_quiet:
-        windows = windows.where(F.col("n_events") > 0)
+    windows = _window_activity(task_usage, task_events, keep_quiet)
     return windows.orderBy(F.desc("n_pairs"), "machine_id", "start_us", "end_us")
 
 
 def usage_by_event_count(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
     """Mean peak load of machine windows by their number of (usage row, event) pairs, quiet ones left out."""
-    windows = _window_activity(task_usage, task_events).withColumnRenamed("n_pairs", "event_count")
-    return mean_by(windows.where(F.col("event_count") > 0), "event_count", _PEAKS, count="n_windows")
+    windows = _window_activity(task_usage, task_events, keep_quiet=False)
+    return mean_by(windows.withColumnRenamed("n_pairs", "event_count"), "event_count", _PEAKS, count="n_windows")
 
 
 def usage_by_eviction_count(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
     """Mean peak load of machine windows by the number of evictions inside them, from 0 upwards."""
-    windows = _window_activity(task_usage, task_events.where(is_event(EVICT)))
+    windows = _window_activity(task_usage, task_events.where(is_event(EVICT)), keep_quiet=True)
     return mean_by(windows, "n_evictions", _PEAKS, count="n_windows")
 
 
@@ -50,10 +48,11 @@ def machine_overcommit(task_events: DataFrame, machine_events: DataFrame) -> Dat
     A run holds the requests it was scheduled with until it ends, or until the log's last event.
     """
     machines = groups_of(task_events, "machine_id")
-    held = (
+    held = machines.keep(
         runs(task_events, "machine_id", "cpu_request", "mem_request")
         .where(F.col("machine_id").isNotNull())
         .withColumn("end_us", F.coalesce("end_us", horizon(task_events).scalar()))
+        .select("machine_id", "start_us", "end_us", "cpu_request", "mem_request")
     )
     amounts = {"tasks": F.lit(1), "cpu_request": F.zeroifnull("cpu_request"), "mem_request": F.zeroifnull("mem_request")}
     levels = in_order(
@@ -133,7 +132,7 @@ def eviction_rate_by_load(task_usage: DataFrame, machine_events: DataFrame, task
     )
 
 
-def _window_activity(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
+def _window_activity(task_usage: DataFrame, task_events: DataFrame, keep_quiet: bool) -> DataFrame:
     events = task_events.where(F.col("machine_id").isNotNull())
     machines = groups_of([task_usage, events], "machine_id")
     windows = (
@@ -142,7 +141,7 @@ def _window_activity(task_usage: DataFrame, task_events: DataFrame) -> DataFrame
         .agg(F.count("*").alias("n_rows"), F.avg("max_cpu").alias("avg_max_cpu"), F.avg("max_mem").alias("avg_max_mem"))
     )
     counted = count_points_inside(
-        windows, machines.gather(events), machines, n_events=F.lit(True), n_evictions=is_event(EVICT)
+        windows, machines.gather(events), machines, keep_quiet, n_events=F.lit(True), n_evictions=is_event(EVICT)
     )
     n_pairs = (F.col("n_rows") * F.col("n_events")).alias("n_pairs")
     return counted.select("machine_id", "start_us", "end_us", n_pairs, *_PEAKS, "n_events", "n_evictions")

@@ -11,7 +11,7 @@ from tracewright.operators.ranks import distribution, percentile
 from tracewright.operators.timeline import totals_over_time
 from tracewright.plans.capacity import horizon
 from tracewright.plans.lifecycle import runs
-from tracewright.trace import EVICT, LIFE_CYCLE_ORDER, PENDING_EVENTS, RUNNING_EVENTS, SLOT_US, TASK
+from tracewright.trace import EVICT, LIFE_CYCLE_ORDER, PENDING_EVENTS, RUNNING_EVENTS, SCHEDULE, SLOT_US, TASK
 
 _ENDED, _PENDING, _RUNNING = _STATES = range(3)
 
@@ -42,8 +42,9 @@ def scheduling_class_distribution(job_events: DataFrame, task_events: DataFrame)
 
 def scheduling_delay(task_events: DataFrame) -> DataFrame:
     """Per priority, the mean, exact percentiles and maximum of the wait from submission to placement."""
-    placements = runs(task_events.where(during_trace()), "priority", with_waits=True)
-    waits = distribution(placements.dropna(subset="wait_us"), groups_of(task_events, "priority"), "wait_us")
+    priorities = groups_of(task_events.where(is_event(SCHEDULE)), "priority")
+    placements = runs(task_events.where(during_trace()), "priority", with_waits=True).select("priority", "wait_us")
+    waits = distribution(priorities.keep(placements.dropna()), priorities, "wait_us")
     return waits.groupBy("priority").agg(
         F.sum("n").alias("n_waits"),
         (F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n")).alias("avg_us"),

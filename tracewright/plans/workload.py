@@ -89,8 +89,8 @@ def recurring_jobs(job_events: DataFrame, min_jobs: int = 3) -> DataFrame:
         .agg(F.min(F.struct("ts_us", name)).alias("first"))
         .select("job_id", "first.*")
     )
-    programs = groups_of(job_events, name)
-    ordered = in_order(submissions, programs, ["ts_us"], before_us=previous("ts_us"))
+    programs = groups_of(job_events.where(is_event(SUBMIT)), name)
+    ordered = in_order(programs.keep(submissions), programs, ["ts_us"], before_us=previous("ts_us"))
     jobs = materialize(ordered.withColumn("gap_us", F.col("ts_us") - F.col("before_us")).drop("before_us"))
     gaps = distribution(programs.gather(jobs), programs, "gap_us")
     medians = gaps.groupBy(name).agg(percentile(50).alias("median_gap_us"))

@@ -12,6 +12,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the steps of a job, and the batches of a stream, reuse each other's generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -29,8 +29,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows as a scratch table and read them back.
 
-    For costly results that several plans read: each prunes its own columns, and the optimizer
-    knows the true size when it chooses a join.
+    For large results that several plans read, and for every pass of a loop: each reader prunes its
+    own columns, and the optimizer knows the true size when it chooses a join.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
@@ -38,14 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """`materialize` the rows and take aggregates over the stored copy, as a loop's stop test needs."""
+    # An Observation would save the second read, but leaves Spark 4.1 unable to serialize ML models.
+    stored = materialize(rows)
+    return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage with a reliable checkpoint."""
+    """Compute a small result now and cut its lineage with a reliable checkpoint.
+
+    Not for loops: a checkpoint inherits its plan's size estimate, which joins square in every pass.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def checkpoint_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint the rows and take aggregates over the stored copy, as a loop's stop test needs."""
-    # An Observation would save the second read, but leaves Spark 4.1 unable to serialize ML models.
-    stored = checkpoint(rows)
-    return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict()

@@ -35,19 +35,16 @@ def _partition_of(folder: str) -> str:
 
 
 class Table:
-    """A stored table, optionally with one folder per value of a column and sorted within files.
+    """A stored table, optionally with one folder per value of a column.
 
     A write may carry a `tag` that names its input, such as a stream batch. It is skipped if the
     table's last write had the same tag, which makes a replayed step harmless.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self.sort_by = sort_by
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -115,12 +112,10 @@ class Table:
     def _write_files(self, rows: DataFrame, write_id: str) -> list[str]:
         leaf = f"{_WRITE}={write_id}"
         if self.partition_by is None:
-            ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-            ordered.write.parquet(f"{self.path}/{leaf}")
+            rows.write.parquet(f"{self.path}/{leaf}")
             return [leaf]
-        folders = (self.partition_by, _WRITE)
-        ordered = rows.withColumn(_WRITE, F.lit(write_id)).sortWithinPartitions(*folders, *self.sort_by)
-        ordered.write.mode("append").partitionBy(*folders).parquet(self.path)
+        writer = rows.withColumn(_WRITE, F.lit(write_id)).write
+        writer.mode("append").partitionBy(self.partition_by, _WRITE).parquet(self.path)
         return files.glob(self.spark, self.path, f"{self.partition_by}=*/{leaf}")
 
 

@@ -17,8 +17,8 @@ from tracewright.trace import DAY_US
 class StreamJob(ABC):
     """A stream with its outputs and saved progress in one folder.
 
-    Spark repeats the last batch after a stop. Every write carries the batch number as its tag, so
-    the writes that had already been completed are skipped.
+    Spark repeats the last batch after a stop. Appends carry the batch number as their tag, so those
+    that had already been completed are skipped.
     """
 
     output_mode = "append"
@@ -73,7 +73,8 @@ class UpsertJob(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/result", self.keys)
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        self.table.upsert(batch, tag=tag)
+        # A repeated batch must be read again for Spark to commit its state. Upserting it twice is harmless.
+        self.table.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracewright.operators.frames import stack
 from tracewright.session import run_together
 from tracewright.sources.logs import LOGS, Log
+from tracewright.sources.scratch import checkpoint
 from tracewright.sources.shards import shard_id, unpacked_shard_id
 from tracewright.sources.tables import Table
 from tracewright.sources.validation import bad_lines, good_rows
@@ -57,9 +58,9 @@ class ShardIngest(StreamJob):
 
     def result_by_archived_file(self, archive: DataFrame) -> DataFrame:
         """`result` for shards that were unpacked from a table of lines, under the names recorded there."""
-        names = archive.select("file_path", "log_name").distinct().withColumn("shard", shard_id())
-        parts = self.result().withColumn("shard", unpacked_shard_id("file_path")).drop("file_path", "log_name")
-        return _totals_per_file(parts.join(names, "shard"))
+        names = checkpoint(archive.select("file_path", "log_name").distinct()).withColumn("shard", shard_id())
+        parts = checkpoint(self.result()).withColumn("shard", unpacked_shard_id("file_path"))
+        return _totals_per_file(parts.drop("file_path", "log_name").join(names, "shard"))
 
 
 def _totals_per_file(parts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tracewright.functions.events import is_event
 from tracewright.functions.statistics import TOLERANCE
 from tracewright.functions.time import before_trace_end, period
 from tracewright.operators.frames import stack
+from tracewright.operators.groups import groups_of
 from tracewright.plans.capacity import greatest_capacity
 from tracewright.plans.downtime import machine_outages
 from tracewright.plans.incidents import eviction_context, interruption_bursts, machine_interruptions
@@ -106,7 +107,7 @@ class OverloadAlerts(RevisingJob):
 
     def derive(self, rows: DataFrame) -> DataFrame:
         slots = (
-            usage_windows(rows, "mean_cpu")
+            usage_windows(groups_of(rows, "machine_id").gather(rows), "mean_cpu")
             .groupBy("machine_id", _slot())
             .agg(F.count("*").alias("n_windows"), resource_seconds("mean_cpu").alias("cpu_seconds"))
         )
