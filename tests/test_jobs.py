@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, failing_writes, plan_of
+from tests.support import assert_matches_sql, assert_rows, failing_writes
 from tracewright.cli import main
 from tracewright.jobs.deliveries import MachineState, merge_delivery
 from tracewright.jobs.ingest import BadLineError, ingest_log, quarantine_bad_lines
@@ -99,7 +99,7 @@ def test_rewriting_one_day_leaves_the_others_untouched(spark, tangled, tmp_path)
 
     assert files_in(tmp_path / "day=0") | files_in(tmp_path / "day=2") == others
     assert_rows(read_usage_days(spark, str(tmp_path), 0, 2), usage.where(~on_day_one).union(corrected).distinct().collect())
-    assert "PartitionFilters: [isnotnull(day" in plan_of(read_usage_days(spark, str(tmp_path), 1, 1))
+    assert all("day=1" in path for path in read_usage_days(spark, str(tmp_path), 1, 1).inputFiles())
 
 
 def test_report_rejects_unknown_analyses_before_any_work(spark, tmp_path):

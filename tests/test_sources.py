@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_rows, failing_writes, make_frame, settings
+from tracewright.sources import files
 from tracewright.sources.logs import MACHINE_EVENTS, MACHINE_META
 from tracewright.sources.readers import read_csv, read_log
-from tracewright.sources.scratch import CHECKPOINT_SETTING, materialize
+from tracewright.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tracewright.sources.shards import read_shards
 from tracewright.sources.tables import KeyedTable, Table
 from tracewright.sources.validation import bad_lines
@@ -126,3 +127,12 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
         stored = materialize(spark.range(3))
     assert all(str(tmp_path) in path for path in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+        assert files.exists(spark, inside)
+    after = scratch_folder(spark)
+    assert [files.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]

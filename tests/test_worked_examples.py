@@ -3,9 +3,20 @@
 import pytest
 
 from tests.support import assert_rows, make_log
-from tracewright.plans import capacity, downtime, lifecycle, load, placement, preemption, requests, usage
+from tracewright.plans import (
+    capacity,
+    downtime,
+    evictions,
+    lifecycle,
+    load,
+    placement,
+    preemption,
+    requests,
+    scheduling,
+    usage,
+)
 from tracewright.queries import catalog
-from tracewright.sources.logs import MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
+from tracewright.sources.logs import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
 from tracewright.sources.readers import read_log, read_logs
 from tracewright.trace import AFTER_TRACE, EVICT, FAIL, FINISH, SCHEDULE, SECOND_US
 
@@ -106,6 +117,12 @@ def test_density_closes_the_last_bin_and_widens_a_constant_column(spark, trace):
     )
 
 
+def test_class_figures_need_only_one_log(spark, trace):
+    jobs, tasks = read_logs(spark, trace, JOB_EVENTS, TASK_EVENTS)
+    assert_rows(scheduling.scheduling_class_distribution(jobs, None), EXPECTED["scheduling_class_distribution"][:2])
+    assert_rows(evictions.eviction_rate_by_class(None, tasks), EXPECTED["eviction_rate_by_class"][2:])
+
+
 def test_quiet_windows_can_be_kept(spark, trace):
     windows = load.events_per_usage_window(*read_logs(spark, trace, TASK_USAGE, TASK_EVENTS), keep_quiet=True)
     assert_rows(windows, [*EXPECTED["events_per_usage_window"], (1, 1200, 1500, 0, 0.5, 0.5, 0, 0)], ordered=True)

@@ -37,4 +37,4 @@ def store_usage_by_day(task_usage: DataFrame, path: str) -> DataFrame:
 
 def read_usage_days(spark: SparkSession, path: str, first_day: int, last_day: int) -> DataFrame:
     """The stored usage rows of the days first_day to last_day. Files of other days are not opened."""
-    return Table(spark, path).read().where(F.col("day").between(first_day, last_day)).drop("day")
+    return Table(spark, path).read_partitions(lambda day: first_day <= int(day) <= last_day).drop("day")

@@ -17,6 +17,7 @@ from tracewright.sources.scratch import materialize
 # A group with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tracewright.minHotGroupRows"
 _DEFAULT_MIN_HOT_ROWS = 250_000
+_MODERATE_MULTIPLE = 8
 
 # Slices are a fraction of a shuffle partition, so that they spread evenly.
 SLICES_PER_PARTITION = 4
@@ -115,7 +116,10 @@ def join_groups(left: DataFrame, right: DataFrame, *keys: str) -> Groups:
 def _measure(rows: DataFrame, keys: tuple[str, ...], size: Column) -> Groups:
     spark = rows.sparkSession
     sizes = rows.dropna(subset=keys).groupBy(F.xxhash64(*keys).alias("_hash")).agg(size.alias("size"))
-    limit = sizes.agg(F.greatest(F.sum("size") / shuffle_partitions(spark), F.lit(min_hot_rows(spark)))).scalar()
+    total, floor = F.sum("size"), min_hot_rows(spark)
+    # With many partitions per core, a moderate group delays nothing as long as it is below a core's share.
+    harmless = F.least(total / spark.sparkContext.defaultParallelism, F.lit(_MODERATE_MULTIPLE * floor))
+    limit = sizes.agg(F.greatest(total / shuffle_partitions(spark), harmless, F.lit(floor))).scalar()
     slices = F.ceil(F.col("size") * SLICES_PER_PARTITION / limit)
     return Groups(keys, keys, dict(sizes.where(F.col("size") > limit).select("_hash", slices).collect()))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.functions.aggregates import earliest_value, min_if, sum_if
+from tracewright.functions.aggregates import earliest_value, latest_value, min_if, sum_if
 from tracewright.functions.events import is_event
 from tracewright.functions.statistics import percent
 from tracewright.functions.time import before_trace_end, during_trace, period
@@ -139,6 +139,28 @@ def machine_availability(machine_events: DataFrame) -> DataFrame:
     )
 
 
+def platform_reliability(machine_events: DataFrame) -> DataFrame:
+    """`machine_availability` pooled by hardware platform, to show which kind of machine is down most.
+
+    A machine belongs to the platform last logged for it; an unknown platform is a group of its own.
+    """
+    platforms = machine_events.groupBy("machine_id").agg(latest_value("platform_id").alias("platform_id"))
+    uptime, downtime, failures = F.sum("uptime_us"), F.sum("downtime_us"), F.sum("n_failures")
+    return (
+        machine_availability(machine_events)
+        .withColumns({name: F.col(name).cast("double") for name in ("uptime_us", "downtime_us")})
+        .join(platforms, "machine_id")
+        .groupBy("platform_id")
+        .agg(
+            F.count("*").alias("n_machines"),
+            F.count_if(F.col("n_failures") > 0).alias("n_failed_machines"),
+            failures.alias("n_failures"),
+            F.try_divide(uptime, uptime + downtime).alias("availability"),
+            F.try_divide(uptime, failures).alias("mtbf_us"),
+        )
+    )
+
+
 def outage_impact(machine_events: DataFrame, task_events: DataFrame) -> DataFrame:
     """For every machine removal, the runs and jobs that it hit and the run time they had put in.
 

@@ -14,8 +14,11 @@ from tracewright.plans.scheduling import class_counts
 from tracewright.trace import EVICT, FINISH, MINUTE_US, SCHEDULE, TASK
 
 
-def eviction_rate_by_class(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
-    """Per level and scheduling class, the share of events that are evictions and of entities ever evicted."""
+def eviction_rate_by_class(job_events: DataFrame | None, task_events: DataFrame | None) -> DataFrame:
+    """Per level and scheduling class, the share of events that are evictions and of entities ever evicted.
+
+    One log is enough; pass None for the other.
+    """
     return (
         class_counts(job_events, task_events)
         .withColumn("probability", F.col("n_evictions") / F.col("n_events"))
@@ -30,38 +33,17 @@ def eviction_rate_by_priority(task_events: DataFrame) -> DataFrame:
 
     A task whose class or priority changes counts in each of its groups, but only once per group.
     """
-    breakdowns = {
-        "both": ["scheduling_class", "priority"],
-        "class": ["scheduling_class"],
-        "priority": ["priority"],
-        "all": [],
-    }
-    sums = [F.sum("n_events").alias("n_events"), F.sum("n_evictions").alias("n_evictions")]
-    finest = task_events.groupBy(*TASK, *breakdowns["both"]).agg(
-        F.count("*").alias("n_events"), F.count_if(is_event(EVICT)).alias("n_evictions")
-    )
+    dimensions = ["scheduling_class", "priority"]
+    sums = [F.sum(name).alias(name) for name in ("n_events", "n_evictions")]
+    by_class, by_priority = (F.grouping(name) == 0 for name in dimensions)
+    breakdown = F.when(by_class & by_priority, "both").when(by_class, "class").when(by_priority, "priority")
     per_task = (
-        groups_of(task_events, *TASK)
-        .gather(finest)
-        .select(
-            *TASK,
-            "n_events",
-            "n_evictions",
-            *breakdowns["both"],
-            F.explode(F.lit(list(breakdowns))).alias("breakdown"),
-        )
-        .withColumns(
-            {
-                column: F.when(
-                    F.col("breakdown").isin([name for name, kept in breakdowns.items() if column in kept]), F.col(column)
-                )
-                for column in breakdowns["both"]
-            }
-        )
-        .groupBy(*TASK, "breakdown", *breakdowns["both"])
-        .agg(*sums)
+        task_events.groupBy(*TASK, *dimensions)
+        .agg(F.count("*").alias("n_events"), F.count_if(is_event(EVICT)).alias("n_evictions"))
+        .groupingSets([[*TASK, *kept] for kept in (dimensions, dimensions[:1], dimensions[1:], [])], *TASK, *dimensions)
+        .agg(breakdown.otherwise("all").alias("breakdown"), *sums)
     )
-    return per_task.groupBy("breakdown", *breakdowns["both"]).agg(
+    return per_task.groupBy("breakdown", *dimensions).agg(
         *sums,
         (F.sum("n_evictions") / F.sum("n_events")).alias("probability"),
         F.count("*").alias("n_tasks"),

@@ -8,6 +8,7 @@ from tracewright.operators.charts import density_histogram
 from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
 from tracewright.operators.ordered import following, group_sum, in_order, previous, running_count
+from tracewright.sources.scratch import materialize
 
 _ZONE, _RACK = "failure_domain_1", "failure_domain_2"
 
@@ -19,9 +20,8 @@ def machine_size_density(machine_meta: DataFrame, bins: int = 100) -> DataFrame:
 
 def failure_domain_capacity(machine_meta: DataFrame) -> DataFrame:
     """Machines, cores and memory by rack, by zone and overall, from each machine's latest known values."""
-    machines = machine_meta.groupBy("machine_id").agg(
-        *(latest_value(name, "ts").alias(name) for name in (_ZONE, _RACK, "cpu_count", "mem_size"))
-    )
+    latest = (latest_value(name, "ts").alias(name) for name in (_ZONE, _RACK, "cpu_count", "mem_size"))
+    machines = materialize(machine_meta.groupBy("machine_id").agg(*latest))
     figures = [
         F.count("*").alias("n_machines"),
         F.sum("cpu_count").alias("total_cpus"),

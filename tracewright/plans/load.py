@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracewright.functions.aggregates import latest_value, sum_if
 from tracewright.functions.events import is_event
-from tracewright.functions.statistics import TOLERANCE
+from tracewright.functions.statistics import TOLERANCE, pearson
 from tracewright.functions.time import period
 from tracewright.operators.charts import mean_by
 from tracewright.operators.frames import stack
@@ -15,6 +15,7 @@ from tracewright.operators.ordered import following, in_order, running_sum
 from tracewright.plans.capacity import greatest_capacity, horizon
 from tracewright.plans.lifecycle import runs
 from tracewright.plans.usage import usage_windows
+from tracewright.sources.scratch import materialize
 from tracewright.trace import EVICT, HOUR_US, SLOT_US, TASK
 
 _PEAKS = ("avg_max_cpu", "avg_max_mem")
@@ -26,7 +27,8 @@ def events_per_usage_window(task_usage: DataFrame, task_events: DataFrame, keep_
     An event counts whichever task it belongs to. n_pairs is the events times the window's usage
     rows. Windows without an event are left out unless `keep_quiet`.
     """
-    windows = _window_activity(task_usage, task_events, keep_quiet)
+    # A global sort reads its input twice, first to find the range boundaries.
+    windows = materialize(_window_activity(task_usage, task_events, keep_quiet))
     return windows.orderBy(F.desc("n_pairs"), "machine_id", "start_us", "end_us")
 
 
@@ -42,6 +44,19 @@ def usage_by_eviction_count(task_usage: DataFrame, task_events: DataFrame) -> Da
     return mean_by(windows, "n_evictions", _PEAKS, count="n_windows")
 
 
+def eviction_load_correlation(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
+    """One row: how the number of evictions in a machine window correlates with its peak CPU and memory.
+
+    Quiet windows count too, or there would be nothing to compare the eventful ones with.
+    """
+    return _window_activity(task_usage, task_events.where(is_event(EVICT)), keep_quiet=True).agg(
+        F.count("*").alias("n_windows"),
+        F.count_if(F.col("n_evictions") > 0).alias("n_with_eviction"),
+        pearson("n_evictions", "avg_max_cpu").alias("corr_cpu"),
+        pearson("n_evictions", "avg_max_mem").alias("corr_mem"),
+    )
+
+
 def machine_overcommit(task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
     """Per machine, the most tasks and requests it held at once, and the time its CPU was promised more than once.
 
@@ -149,22 +164,19 @@ def _window_activity(task_usage: DataFrame, task_events: DataFrame, keep_quiet:
 
 def _slot_loads(task_usage: DataFrame, machine_events: DataFrame, task_events: DataFrame) -> DataFrame:
     """(machine_id, slot, load, n_evictions). The load is the sum of the tasks' CPU peaks over the capacity."""
-    machines = groups_of([task_usage, task_events], "machine_id")
+    evictions = task_events.where(is_event(EVICT) & F.col("machine_id").isNotNull())
+    machines = groups_of([task_usage, evictions], "machine_id")
     peaks = (
         machines.gather(task_usage.where(F.col("max_cpu").isNotNull()))
         .groupBy("machine_id", period("start_us", SLOT_US).alias("slot"), *TASK)
         .agg(F.max("max_cpu").alias("peak"))
-        .groupBy("machine_id", "slot")
-        .agg(F.sum("peak").alias("peak"))
-    )
-    evictions = (
-        task_events.where(is_event(EVICT))
-        .groupBy("machine_id", period("ts_us", SLOT_US).alias("slot"))
-        .agg(F.count_distinct(*TASK, "ts_us").alias("n_evictions"))
     )
+    distinct_evictions = machines.gather(evictions.select("machine_id", *TASK, "ts_us")).distinct()
     return (
-        peaks.join(greatest_capacity(machine_events).where(F.col("cpu_capacity") > 0), "machine_id")
-        .select("machine_id", "slot", F.try_divide("peak", "cpu_capacity").alias("load"))
-        .join(evictions, ["machine_id", "slot"], "left")
-        .fillna({"n_evictions": 0})
+        stack(peaks, distinct_evictions.withColumn("slot", period("ts_us", SLOT_US)))
+        .groupBy("machine_id", "slot")
+        .agg(F.sum("peak").alias("peak"), F.count("ts_us").alias("n_evictions"))
+        .join(greatest_capacity(machine_events).where(F.col("cpu_capacity") > 0), "machine_id")
+        .where(F.col("peak").isNotNull())
+        .select("machine_id", "slot", F.try_divide("peak", "cpu_capacity").alias("load"), "n_evictions")
     )

@@ -8,10 +8,13 @@ from tracewright.operators.charts import scatter_points
 from tracewright.operators.correlation import pair_correlations
 from tracewright.operators.frames import one_row_each, record, stack
 from tracewright.operators.groups import groups_of
+from tracewright.operators.intervals import split_by_period
 from tracewright.operators.ordered import carried_forward, in_order
 from tracewright.operators.ranks import distribution, reaches
-from tracewright.plans.usage import profile_pairs, task_usage_profile
-from tracewright.trace import TASK
+from tracewright.plans.capacity import horizon
+from tracewright.plans.lifecycle import runs
+from tracewright.plans.usage import profile_pairs, task_usage_profile, usage_windows
+from tracewright.trace import HOUR_US, TASK
 
 REQUESTS = ("cpu_request", "mem_request")
 REQUEST_USAGE_PAIRS = profile_pairs(
@@ -29,6 +32,20 @@ def requested_vs_used(task_events: DataFrame, task_usage: DataFrame) -> DataFram
     return requests.join(task_usage_profile(task_usage), list(TASK))
 
 
+def requested_vs_used_hourly(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """Per hour, the CPU and memory that running tasks held across the cluster, and how much of it they used.
+
+    The gap between the two is the capacity that tighter requests, or more overcommitment, could free.
+    A run holds the requests it was scheduled with until it ends, or until the log's last event.
+    """
+    amounts = {"cpu_requested": "cpu_request", "cpu_used": "mean_cpu", "mem_requested": "mem_request", "mem_used": "assigned_mem"}
+    held = runs(task_events, *REQUESTS).withColumn("end_us", F.coalesce("end_us", horizon(task_events).scalar()))
+    pieces = split_by_period(stack(held, usage_windows(task_usage, "mean_cpu", "assigned_mem")), HOUR_US, "hour")
+    means = (F.sum(F.zeroifnull(rate) * F.col("overlap_us") / HOUR_US).alias(name) for name, rate in amounts.items())
+    shares = {f"{kind}_used_share": F.try_divide(f"{kind}_used", f"{kind}_requested") for kind in ("cpu", "mem")}
+    return pieces.groupBy("hour").agg(*means).withColumns(shares)
+
+
 def request_usage_scatter(task_events: DataFrame, task_usage: DataFrame, max_tasks: int = 1000) -> DataFrame:
     """A repeatable sample of tasks as points for the four charts of requested against used resources."""
     return scatter_points(requested_vs_used(task_events, task_usage), TASK, REQUEST_USAGE_PAIRS, max_tasks)

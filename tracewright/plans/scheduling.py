@@ -16,14 +16,15 @@ from tracewright.trace import EVICT, LIFE_CYCLE_ORDER, PENDING_EVENTS, RUNNING_E
 _ENDED, _PENDING, _RUNNING = _STATES = range(3)
 
 
-def class_counts(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
+def class_counts(job_events: DataFrame | None, task_events: DataFrame | None) -> DataFrame:
     """Per level ('job' or 'task') and scheduling class: events and entities, in all and evicted.
 
-    An entity logged under several classes counts in each. Filtering the result on one level
-    drops the scan of the other log.
+    An entity logged under several classes counts in each. A level whose log is None is left out.
     """
-    events = stack(job_events.withColumn("level", F.lit("job")), task_events.withColumn("level", F.lit("task")))
-    entities = events.groupBy("level", "scheduling_class", *TASK).agg(
+    logs = {"job": job_events, "task": task_events}
+    events = stack(*(log.withColumn("level", F.lit(level)) for level, log in logs.items() if log is not None))
+    entity = [name for name in TASK if name in events.columns]
+    entities = events.groupBy("level", "scheduling_class", *entity).agg(
         F.count("*").alias("n_events"), F.count_if(is_event(EVICT)).alias("n_evictions")
     )
     return entities.groupBy("level", "scheduling_class").agg(
@@ -34,8 +35,8 @@ def class_counts(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
     )
 
 
-def scheduling_class_distribution(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
-    """How jobs and tasks, and their events, are distributed over the scheduling classes."""
+def scheduling_class_distribution(job_events: DataFrame | None, task_events: DataFrame | None) -> DataFrame:
+    """How jobs and tasks, and their events, are distributed over the scheduling classes. One log is enough."""
     counts = class_counts(job_events, task_events)
     return counts.select("level", "scheduling_class", "n_events", "n_entities").orderBy("level", "scheduling_class")
 

@@ -37,6 +37,11 @@ def machine_availability(spark: SparkSession, folder: str) -> DataFrame:
     return downtime.machine_availability(read_log(spark, folder, MACHINE_EVENTS))
 
 
+def platform_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Availability and failures by hardware platform."""
+    return downtime.platform_reliability(read_log(spark, folder, MACHINE_EVENTS))
+
+
 def outage_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The tasks, jobs and run time hit by each machine removal."""
     return downtime.outage_impact(*read_logs(spark, folder, MACHINE_EVENTS, TASK_EVENTS))
@@ -77,6 +82,11 @@ def usage_by_eviction_count(spark: SparkSession, folder: str) -> DataFrame:
     return load.usage_by_eviction_count(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS))
 
 
+def eviction_load_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether evictions go with peaks of CPU or memory use, as coefficients."""
+    return load.eviction_load_correlation(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS))
+
+
 def machine_overcommit(spark: SparkSession, folder: str) -> DataFrame:
     """How far and how long the running tasks' requests exceeded each machine."""
     return load.machine_overcommit(*read_logs(spark, folder, TASK_EVENTS, MACHINE_EVENTS))

@@ -37,6 +37,11 @@ def requested_vs_used(spark: SparkSession, folder: str) -> DataFrame:
     return requests.requested_vs_used(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE))
 
 
+def requested_vs_used_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster's requested and used CPU and memory, hour by hour."""
+    return requests.requested_vs_used_hourly(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE))
+
+
 def request_usage_scatter(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of tasks for charts of requests against use."""
     return requests.request_usage_scatter(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE))

@@ -1,13 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tracewright.sources import files
+from tracewright.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may go without that setting."""
@@ -22,8 +27,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    return files.make_session_folder(spark, shared_folder(spark))
+    """A new, empty folder that lasts until the end of the enclosing `scratch_scope`, or of the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so a long-lived job does not pile them up.
+
+    Frames built inside the block must have been written or collected by then.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

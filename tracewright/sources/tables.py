@@ -8,6 +8,7 @@ job what may go. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -31,7 +32,7 @@ class _Manifest:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("/")[0]
+    return folder.rpartition("/")[0].partition("=")[2]
 
 
 class Table:
@@ -59,6 +60,12 @@ class Table:
         manifest = self._manifest()
         return self._load(manifest, manifest.folders).drop(_WRITE)
 
+    def read_partitions(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the partitions whose value, as text, is wanted. The others are not even listed."""
+        manifest = self._manifest()
+        folders = [folder for folder in manifest.folders if wanted(_partition_of(folder))]
+        return self._load(manifest, folders).drop(_WRITE)
+
     def read_last_write(self) -> DataFrame:
         """Only the rows that the last completed write brought."""
         manifest = self._manifest()
@@ -83,11 +90,22 @@ class Table:
         found = {folder for pattern in patterns for folder in files.glob(self.spark, self.path, pattern)}
         return [f"{self.path}/{folder}" for folder in sorted(found.difference(self._manifest().folders))]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:010d}.json"
+
     def _manifest(self) -> _Manifest:
-        names = files.glob(self.spark, self.path, "_manifests/*.json")
-        if not names:
+        """The newest manifest. Versions have no gaps, so a few probes find it without listing them all."""
+
+        def is_unwritten(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        bound = 1
+        while not is_unwritten(bound):
+            bound *= 2
+        if bound == 1:
             return _Manifest()
-        return _Manifest(**json.loads(files.read_text(self.spark, f"{self.path}/{names[-1]}")))
+        newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unwritten) - 1
+        return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(newest))))
 
     def _load(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
         if manifest.schema is None:
@@ -106,8 +124,7 @@ class Table:
         written = {_partition_of(folder) for folder in added}
         kept = [folder for folder in before.folders if keep(_partition_of(folder), written)]
         manifest = _Manifest(version, write_id, tag, rows.schema.jsonValue(), kept + added)
-        target = f"{self.path}/_manifests/{version:010d}.json"
-        files.publish_text(self.spark, target, json.dumps(asdict(manifest)))
+        files.publish_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
 
     def _write_files(self, rows: DataFrame, write_id: str) -> list[str]:
         leaf = f"{_WRITE}={write_id}"

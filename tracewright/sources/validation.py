@@ -39,10 +39,10 @@ def good_rows(lines: DataFrame, log: Log, *keep: str, strict: bool = False) -> D
         .where(accepted)
         .select(_fields().alias("fields"), *keep)
     )
-    typed = [
-        F.nullif(F.get("fields", place), F.lit("")).try_cast(kind).alias(name)
+    typed = (
+        F.expr(f"try_cast(nullif(get(fields, {place}), '') AS {kind.simpleString()}) AS {name}")
         for place, (name, kind) in enumerate(log.columns.items())
-    ]
+    )
     return split.select(*typed, *keep)
 
 
@@ -80,27 +80,24 @@ def _fault(log: Log) -> Column:
 
     One pattern match clears nearly all lines. Only the rest are examined field by field.
     """
-    names = list(log.columns)
-    types = [kind.simpleString() for kind in log.columns.values()]
-    required = [name in log.required for name in names]
-    patterns = [_SURELY_GOOD[kind] if must else f"(?:{_SURELY_GOOD[kind]})?+" for kind, must in zip(types, required)]
-
-    first_bad = F.array_position(F.zip_with(_fields(), F.lit(types), _fits), False)
-    first_missing = F.array_position(F.zip_with(_fields(), F.lit(required), _is_missing), True)
-
-    def name_at(place: Column) -> Column:
-        return F.element_at(F.lit(names), place.cast("int"))
-
+    types = {name: kind.simpleString() for name, kind in log.columns.items()}
+    surely_good = ",".join(
+        _SURELY_GOOD[kind] if name in log.required else f"(?:{_SURELY_GOOD[kind]})?+" for name, kind in types.items()
+    )
+    fields, names, required = _fields(), _texts(types), _texts(log.required)
+    missing = F.zip_with(fields, names, lambda field, name: (field == "") & F.array_contains(required, name))
+    first_missing = F.array_position(missing, True).cast("int")
+    first_bad = F.array_position(F.zip_with(fields, _texts(types.values()), _fits), False).cast("int")
     return (
-        F.when(F.col("raw_text").rlike(rf"\A{','.join(patterns)}\z"), None)
-        .when(F.size(_fields()) != len(names), _finding("field_count"))
-        .when(first_bad > 0, _finding("bad_number", name_at(first_bad)))
-        .when(first_missing > 0, _finding("missing_required", name_at(first_missing)))
+        F.when(F.col("raw_text").rlike(rf"\A{surely_good}\z"), None)
+        .when(F.size(fields) != len(types), _finding("field_count"))
+        .when(first_bad > 0, _finding("bad_number", F.element_at(names, first_bad)))
+        .when(first_missing > 0, _finding("missing_required", F.element_at(names, first_missing)))
     )
 
 
-def _is_missing(field: Column, required: Column) -> Column:
-    return required & (field == "")
+def _texts(values: Iterable[str]) -> Column:
+    return F.split(F.lit(",".join(values)), ",")
 
 
 def _fits(field: Column, kind: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracewright.functions.time import period
 from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
-from tracewright.sources.scratch import materialize
+from tracewright.sources.scratch import materialize, scratch_scope
 from tracewright.sources.tables import KeyedTable, Table
 from tracewright.trace import DAY_US
 
@@ -45,7 +45,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*feeds)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
+            .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -61,6 +61,10 @@ class StreamJob(ABC):
             self.store(self.spark.createDataFrame([], self.prepare(*feeds).schema), "no-batch")
             return self.result()
 
+    def _process(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.store(batch, f"batch-{number}")
+
 
 class UpsertJob(StreamJob):
     """A streaming aggregate, held in Spark's state store, whose changed rows are upserted by `keys`."""
@@ -111,7 +115,7 @@ class RevisingJob(UpsertJob):
         arrivals = self.history.read_last_write()
         if not self.table.exists():
             self.table.upsert(self.derive(arrivals), tag=tag)
-        elif self.table.last_tag() != tag:
+        elif self.table.last_tag() != tag and not arrivals.isEmpty():
             doubted, revised = self.revise(arrivals)
             revised = materialize(revised)
             self.table.upsert(revised, removed=doubted.join(revised, list(self.keys), "left_anti"), tag=tag)
@@ -143,6 +147,6 @@ class ReplayingJob(RevisingJob):
             .agg(F.min(since).alias("since_us"))
         )
         first_day = starts.agg(period(F.min(since), DAY_US)).first()[0]
-        recent = self.history.read().where(F.col("day") >= F.lit(first_day))
+        recent = self.history.read_partitions(lambda day: int(day) >= first_day)
         replayed = groups_of(recent, "machine_id").lookup(recent, starts).where(self.filed_under() >= since)
         return doubted, self.derive(materialize(replayed))

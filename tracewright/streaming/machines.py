@@ -126,8 +126,8 @@ class OverloadAlerts(RevisingJob):
     def revise(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         touched = materialize(arrivals.select("machine_id", _slot()).distinct())
         needed = _shifted(touched, 1 - _SLOTS_PER_PERIOD, _SLOTS_PER_PERIOD - 1)
-        days = [day for (day,) in needed.select(period("slot", DAY_US // SLOT_US)).distinct().collect()]
-        rows = self.history.read().where(F.col("day").isin(days)).select("*", _slot())
+        days = {day for (day,) in needed.select(period("slot", DAY_US // SLOT_US)).distinct().collect()}
+        rows = self.history.read_partitions(lambda day: int(day) in days).select("*", _slot())
         alerts = self.derive(rows.join(needed, ["machine_id", "slot"], "left_semi"))
 
         periods = _shifted(touched, 1 - _SLOTS_PER_PERIOD, 0).withColumn("from_us", F.col("slot") * SLOT_US)
