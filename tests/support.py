@@ -79,7 +79,7 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str | Path, ordered
     with connect(folder) as connection:
         expected = connection.sql(SQL[name])
         types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} against {expected.columns} {types}"
+        assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall(), ordered)
 
 
@@ -108,8 +108,9 @@ def failing_writes(path_part: str, after: int = 0):
             raise InterruptedError("stopped by the test")
         publish(spark, path, text)
 
-    with mock.patch.object(files, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
-        yield
+    with mock.patch.object(files, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 @contextmanager
@@ -135,4 +136,5 @@ def _same(got: object, wanted: object) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(0,) if value is None else (1, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
+    coarse = (float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
+    return [(0,) if value is None else (1, value) for value in coarse]

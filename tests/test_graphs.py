@@ -25,7 +25,8 @@ def test_roots_and_distances_of_a_random_forest(spark):
     found = {root: (root, 0) for root in range(3)}
     for node, parent in parents.items():
         found[node] = found[parent][0], found[parent][1] + 1
-    links = make_frame(spark, "node long, parent long, parent_is_root boolean", [(n, p, p < 3) for n, p in parents.items()])
+    rows = [(node, parent, parent < 3) for node, parent in parents.items()]
+    links = make_frame(spark, "node long, parent long, parent_is_root boolean", rows)
     assert_rows(find_roots(links), [(node, *found[node]) for node in parents])
 
 
@@ -57,4 +58,5 @@ def test_members_that_all_share_items_are_not_paired(spark):
     """Listing the links would take ten billion rows."""
     items = F.array(F.lit(-1), F.lit(-2), F.col("id") % 50)
     memberships = spark.range(100_000).select(F.col("id").alias("member"), F.explode(items).alias("item"))
-    assert_rows(overlap_groups(memberships, 2).groupBy("group_id", "group_size", "n_links").count(), [(0, 100_000, 99_999, 100_000)])
+    kinds = overlap_groups(memberships, 2).groupBy("group_id", "group_size", "n_links").count()
+    assert_rows(kinds, [(0, 100_000, 99_999, 100_000)])

@@ -77,4 +77,5 @@ def test_intervals_are_split_at_period_boundaries(spark):
 def test_totals_are_carried_through_a_long_quiet_clock(spark):
     states = make_frame(spark, "id long, tick long, size long", [(1, 2, 10), (2, 1024, 5), (1, 3000, 1), (2, 9999, 7)])
     totals = totals_over_time(states, ["id"], 10, 40_005, total=F.col("size"))
-    assert_rows(totals, [(10 * tick, 10 * (tick >= 2) + 5 * (tick >= 1024) - 9 * (tick >= 3000)) for tick in range(4001)])
+    levels = [10 * (tick >= 2) + 5 * (tick >= 1024) - 9 * (tick >= 3000) for tick in range(4001)]
+    assert_rows(totals, zip(range(0, 40_005, 10), levels))

@@ -98,7 +98,8 @@ def test_rewriting_one_day_leaves_the_others_untouched(spark, tangled, tmp_path)
     assert [row.day for row in store_usage_by_day(corrected, str(tmp_path)).collect()] == [1]
 
     assert files_in(tmp_path / "day=0") | files_in(tmp_path / "day=2") == others
-    assert_rows(read_usage_days(spark, str(tmp_path), 0, 2), usage.where(~on_day_one).union(corrected).distinct().collect())
+    expected = usage.where(~on_day_one).union(corrected).distinct()
+    assert_rows(read_usage_days(spark, str(tmp_path), 0, 2), expected.collect())
     assert all("day=1" in path for path in read_usage_days(spark, str(tmp_path), 1, 1).inputFiles())
 
 

@@ -163,7 +163,9 @@ def test_forecast_is_no_worse_than_simple_rules(spark, sample):
     )
     hourly = hourly.df().set_index("hour")
     hourly = hourly.reindex(range(hourly.index.max() + 1)).fillna(0)
-    for name, result in learning.forecast_cluster_demand(spark, sample).toPandas().sort_values("hour").groupby("series"):
+    forecasts = learning.forecast_cluster_demand(spark, sample).toPandas().sort_values("hour")
+    assert len(forecasts) == 48
+    for name, result in forecasts.groupby("series"):
         series = hourly[name].to_numpy()
         assert list(result.hour) == list(hourly.index[-24:])
         np.testing.assert_allclose(result.actual, series[-24:])
@@ -191,7 +193,7 @@ def test_planted_anomalies_are_flagged_and_habits_are_not(spark):
     usage = make_log(spark, TASK_USAGE, "start_us end_us job_id task_index machine_id mean_cpu mean_disk_time", *rows)
     failures = [(70 * HOUR_US + n, 1, n, 4, FAIL) for n in range(9)] + [(HOUR_US, 1, 0, 5, EVICT)] * 30
     events = make_log(spark, TASK_EVENTS, "ts_us job_id task_index machine_id event_type", *failures)
-    machines = make_log(spark, MACHINE_EVENTS, "ts_us machine_id event_type cpu_capacity", (0, 1, 0, 1.0), (0, 2, 0, 0.0))
+    machines = make_log(spark, MACHINE_EVENTS, "machine_id cpu_capacity", (1, 1.0), (2, 0.0))
     found = machine_anomalies(usage, events, machines).select("machine_id", "hour", "signal")
     assert_rows(found, [(2, 50, "cpu_load"), (3, 60, "disk_load"), (4, 70, "n_interruptions")])
 

@@ -14,11 +14,11 @@ from tracewright.operators.groups import MIN_HOT_ROWS_SETTING, groups_of, join_g
 
 def skewed_rows(seed: int) -> list[tuple]:
     """(key, time, value) with one large group, a null key and long stretches of null values."""
-    dice = random.Random(seed)
-    return [
-        (dice.choice([1, 1, 1, None, dice.randrange(40)]), time, None if 100 < time < 300 else dice.choice([None, time % 17]))
-        for time in dice.sample(range(500), 500)
-    ]
+    dice, rows = random.Random(seed), []
+    for time in dice.sample(range(500), 500):
+        value = None if 100 < time < 300 else dice.choice([None, time % 17])
+        rows.append((dice.choice([1, 1, 1, None, dice.randrange(40)]), time, value))
+    return rows
 
 
 def test_only_groups_larger_than_a_partition_are_hot(spark, split_hot_groups):

@@ -52,7 +52,8 @@ def test_slowdown_factors_solve_the_normal_equations(spark, request, data_dir, t
     observed = np.log(usage.cpi).groupby([usage.job_id, usage.machine_id]).mean().reset_index()
     machines, jobs = pd.get_dummies(observed.machine_id), pd.get_dummies(observed.job_id)
     design = np.hstack([machines, jobs]).astype(float)
-    effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (observed.cpi - observed.cpi.mean()))
+    penalised = design.T @ design + np.eye(design.shape[1])
+    effects = np.linalg.solve(penalised, design.T @ (observed.cpi - observed.cpi.mean()))
 
     result = resources.machine_slowdown_factors(spark, trace).toPandas().set_index("machine_id").sort_index()
     assert result.n_jobs.to_dict() == machines.sum().to_dict()

@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report)
     report.add_argument("delivery")
     report.add_argument("output")
-    report.add_argument("--only", nargs="+", choices=ANALYSES, default=(), metavar="analysis", help="any of %(choices)s")
+    report.add_argument("--only", nargs="+", choices=ANALYSES, default=(), metavar="NAME", help="any of %(choices)s")
 
     command("inventory", _inventory).add_argument("delivery")
 

@@ -25,7 +25,9 @@ def ingest_log(spark: SparkSession, log: Log, paths: Paths, output_dir: str, str
     return ingest_lines(read_shards(spark, paths, log), log, output_dir, strict)
 
 
-def ingest_lines(lines: DataFrame, log: Log, output_dir: str, strict: bool = False, tag: str | None = None) -> DataFrame:
+def ingest_lines(
+    lines: DataFrame, log: Log, output_dir: str, strict: bool = False, tag: str | None = None
+) -> DataFrame:
     """`ingest_log` for the log's part of a frame of lines. Outputs last written under `tag` are kept."""
     spark = lines.sparkSession
     table = Table(spark, f"{output_dir}/{log.name}")

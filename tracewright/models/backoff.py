@@ -48,5 +48,6 @@ class BackoffMeans:
             key = F.struct(*keys)
             table = sums.dropna(subset=list(keys)).withColumn("_key", key).drop(*keys)
             groups = groups_of(rows.withColumn("_key", key), "_key")
-            estimates = groups.lookup(estimates.withColumn("_key", key), table, "left").withColumns(narrowed).select(*columns)
+            matched = groups.lookup(estimates.withColumn("_key", key), table, "left")
+            estimates = matched.withColumns(narrowed).select(columns)
         return estimates

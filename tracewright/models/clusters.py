@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.statistics import varies
+from tracewright.operators.frames import record
 from tracewright.plans.usage import PROFILE_MEASURES, task_usage_profile
 from tracewright.sources.scratch import materialize
 
@@ -31,11 +32,11 @@ def task_usage_clusters(task_usage: DataFrame, n_clusters: int = 5, max_unsettle
     """
     measures = [f"avg_{name}" for name in PROFILE_MEASURES]
     profiles = materialize(task_usage_profile(task_usage).dropna())
-    shape = profiles.agg(
-        F.percentile_approx(measures[0], [place / n_clusters for place in range(1, n_clusters + 1)]).alias("cuts"),
-        *(F.when(varies(_rounded(F.col(name))), F.array(F.avg(name), F.stddev_pop(name))).alias(name) for name in measures),
-    ).first()
-    scaled = {f"scaled_{name}": (F.col(name) - shape[name][0]) / shape[name][1] for name in measures if shape[name]}
+    cuts = F.percentile_approx(measures[0], [place / n_clusters for place in range(1, n_clusters + 1)])
+    shape = profiles.agg(cuts.alias("cuts"), *map(_mean_and_spread, measures)).first()
+    scaled = {
+        f"scaled_{name}": (F.col(name) - shape[name].mean) / shape[name].spread for name in measures if shape[name]
+    }
     if not scaled:
         return profiles.withColumn("cluster_id", F.lit(0))
 
@@ -56,6 +57,11 @@ def _rounded(value: Column) -> Column:
     return F.rint(value * 10**_DECIMALS) / 10**_DECIMALS
 
 
+def _mean_and_spread(name: str) -> Column:
+    """Aggregate: a struct (mean, spread), or null for a constant column."""
+    return F.when(varies(_rounded(F.col(name))), record(mean=F.avg(name), spread=F.stddev_pop(name))).alias(name)
+
+
 def _centre(axes: Sequence[str]) -> Column:
     return F.array(*(_rounded(F.avg(axis)) for axis in axes)).alias("centre")
 

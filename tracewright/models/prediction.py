@@ -15,6 +15,7 @@ from tracewright.functions.aggregates import min_if, sum_if
 from tracewright.functions.events import is_event
 from tracewright.functions.time import before_trace_end, during_trace
 from tracewright.models.backoff import BackoffMeans
+from tracewright.plans.requests import REQUESTS
 from tracewright.plans.usage import task_usage_profile
 from tracewright.sources.scratch import materialize, materialize_with
 from tracewright.trace import EVICT, FINISH, SCHEDULE, SUBMIT, TASK
@@ -22,6 +23,9 @@ from tracewright.trace import EVICT, FINISH, SCHEDULE, SUBMIT, TASK
 # Resource amounts are raised by this much before taking logarithms, since they may be 0.
 _SMALL_AMOUNT = 1e-4
 
+# Hashing needs no vocabulary pass and accepts unseen values. This is ample for some forty categories.
+_HASHED_FEATURES = 2048
+
 
 def predict_task_eviction(task_events: DataFrame, train_share: float = 0.75) -> DataFrame:
     """Each later task's chance of ever being evicted, by logistic regression on its first submission."""
@@ -46,7 +50,9 @@ def predict_task_eviction(task_events: DataFrame, train_share: float = 0.75) ->
     if not 0 < seen["evicted"] < seen["tasks"]:
         return later.select(*TASK, "evicted", F.lit((seen["evicted"] + 1) / (seen["tasks"] + 2)).alias("score"))
 
-    encoder = FeatureHasher(numFeatures=2048, inputCols=features, categoricalCols=list(categories), outputCol="features")
+    encoder = FeatureHasher(
+        numFeatures=_HASHED_FEATURES, inputCols=features, categoricalCols=list(categories), outputCol="features"
+    )
     classifier = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4)
     model = Pipeline(stages=[encoder, classifier]).fit(examples)
     return model.transform(later).select(*TASK, "evicted", vector_to_array("probability")[1].alias("score"))
@@ -56,29 +62,32 @@ def predict_task_usage(task_events: DataFrame, task_usage: DataFrame, train_shar
     """Each later task's mean CPU and memory use, from its requests and its owner's habits.
 
     The model learns which part of a request gets used: per user, and per user and exact request,
-    which usually stands for one program. Where a request is missing or 0, it learns the use itself.
+    which usually stands for one program. A request that is missing or 0 is taken as the typical one.
     """
-    resources = {"cpu": ("cpu_request", "avg_mean_cpu"), "mem": ("mem_request", "avg_assigned_mem")}
-    outcomes = [used for _, used in resources.values()]
-    submissions = _first_submissions(task_events, ("user_name", "cpu_request", "mem_request"))
+    outcomes = ["avg_mean_cpu", "avg_assigned_mem"]
+    submissions = _first_submissions(task_events, ("user_name", *REQUESTS))
     tasks = submissions.join(task_usage_profile(task_usage).select(*TASK, *outcomes), list(TASK), "left")
     training, later = (part.dropna(subset=outcomes) for part in _split(tasks, "ts_us", train_share))
 
-    typical = training.agg(*(F.exp(F.avg(F.ln(request))) for request, _ in resources.values())).first()
-    scales = {
-        name: F.when(F.col(request) > 0, F.col(request)).otherwise(fallback or _SMALL_AMOUNT)
-        for (name, (request, _)), fallback in zip(resources.items(), typical)
-    }
-    shares_used = {
-        name: F.ln((F.greatest(used, F.lit(0.0)) + _SMALL_AMOUNT) / scales[name]) for name, (_, used) in resources.items()
-    }
-    levels = [["user_name"], ["user_name", "cpu_request", "mem_request"]]
-    model = BackoffMeans.fit(training.withColumns(shares_used), list(resources), levels)
-    predictions = (
-        F.greatest(scale * F.exp(f"expected_{name}") - _SMALL_AMOUNT, F.lit(0.0)).alias(f"predicted_{name}")
-        for name, scale in scales.items()
+    typical = training.agg(*(F.exp(F.avg(F.ln(name))).alias(name) for name in REQUESTS)).first()
+
+    def asked(request: str) -> Column:
+        return F.when(F.col(request) > 0, F.col(request)).otherwise(typical[request] or _SMALL_AMOUNT)
+
+    def log_share(used: str, request: str) -> Column:
+        return F.ln((F.greatest(used, F.lit(0.0)) + _SMALL_AMOUNT) / asked(request))
+
+    def amount(expected_log_share: str, request: str) -> Column:
+        return F.greatest(asked(request) * F.exp(expected_log_share) - _SMALL_AMOUNT, F.lit(0.0))
+
+    targets = {"cpu": log_share("avg_mean_cpu", "cpu_request"), "mem": log_share("avg_assigned_mem", "mem_request")}
+    model = BackoffMeans.fit(training.withColumns(targets), list(targets), [["user_name"], ["user_name", *REQUESTS]])
+    return model.predict(later).select(
+        *TASK,
+        *outcomes,
+        amount("expected_cpu", "cpu_request").alias("predicted_cpu"),
+        amount("expected_mem", "mem_request").alias("predicted_mem"),
     )
-    return model.predict(later).select(*TASK, *outcomes, *predictions)
 
 
 def predict_job_runtime(job_events: DataFrame, train_share: float = 0.75) -> DataFrame:
@@ -94,8 +103,9 @@ def predict_job_runtime(job_events: DataFrame, train_share: float = 0.75) -> Dat
         )
         .where(F.col("finish_us") > F.col("start_us"))
     )
-    known_at_start = (F.when(F.col(name)["ts_us"] <= F.col("start_us"), F.col(name)[name]).alias(name) for name in features)
-    runtime = (F.col("finish_us") - F.col("start_us")).alias("runtime_us")
+    start = F.col("start_us")
+    known_at_start = (F.when(F.col(name)["ts_us"] <= start, F.col(name)[name]).alias(name) for name in features)
+    runtime = (F.col("finish_us") - start).alias("runtime_us")
     training, later = _split(jobs.select("job_id", "start_us", runtime, *known_at_start), "start_us", train_share)
 
     examples = training.withColumn("log_runtime", F.ln("runtime_us"))
@@ -104,7 +114,7 @@ def predict_job_runtime(job_events: DataFrame, train_share: float = 0.75) -> Dat
 
 
 def _first_submissions(task_events: DataFrame, declared: tuple[str, ...], *outcomes: Column) -> DataFrame:
-    """Per submitted task: ts_us and the declared columns of its first submission, and aggregates over all its events."""
+    """Per submitted task: ts_us and the declared columns of its first submission, and the outcomes."""
     first = min_if(F.struct("ts_us", *declared), is_event(SUBMIT) & before_trace_end())
     tasks = task_events.groupBy(*TASK).agg(first.alias("first"), *outcomes)
     return tasks.where(F.col("first").isNotNull()).select("*", "first.*").drop("first")

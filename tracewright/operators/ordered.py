@@ -147,7 +147,8 @@ def _with_slice(stored: DataFrame, keys: Sequence[str], order: Sequence[Column |
     sampled_per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
 
     group = F.xxhash64(*keys).alias("_hash")
-    position = F.struct(*(as_column(part).alias(f"part_{place}") for place, part in enumerate(order))).alias("_position")
+    parts = (as_column(part).alias(f"part_{place}") for place, part in enumerate(order))
+    position = F.struct(*parts).alias("_position")
     cuts = checkpoint(
         stored.sample(sampled_per_slice / slice_rows, seed=0)
         .select(group, position)

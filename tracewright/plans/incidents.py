@@ -44,8 +44,10 @@ def eviction_context(task_events: DataFrame, task_usage: DataFrame) -> DataFrame
     are left out.
     """
     events = machine_interruptions(task_events).where(is_event(EVICT)).drop("event_type")
-    windows = task_usage.where(F.col("end_us") - F.col("start_us") > 1).select(
-        *TASK, "machine_id", "start_us", "end_us", F.col("max_cpu").alias("peak_cpu"), F.col("max_mem").alias("peak_mem")
+    windows = (
+        task_usage.where(F.col("end_us") - F.col("start_us") > 1)
+        .withColumnsRenamed({"max_cpu": "peak_cpu", "max_mem": "peak_mem"})
+        .select(*TASK, "machine_id", "start_us", "end_us", "peak_cpu", "peak_mem")
     )
     machines = groups_of([events, windows], "machine_id")
     evictions = machines.gather(events).distinct()

@@ -16,9 +16,8 @@ def cpi_by_colocation(task_usage: DataFrame) -> DataFrame:
     Programs differ widely in CPI, so `slowdown` is the geometric mean of each row's CPI relative to
     its own job's geometric mean.
     """
-    rows = task_usage.select(
-        "machine_id", period("start_us", SLOT_US).alias("slot"), *TASK, F.when(F.col("cpi") > 0, F.col("cpi")).alias("cpi")
-    )
+    measured_cpi = F.when(F.col("cpi") > 0, F.col("cpi")).alias("cpi")
+    rows = task_usage.select("machine_id", period("start_us", SLOT_US).alias("slot"), *TASK, measured_cpi)
     places = groups_of(rows, "machine_id", "slot")
     tasks = (
         places.gather(rows)

@@ -11,6 +11,7 @@ from tracewright.functions.aggregates import max_if, min_if
 from tracewright.functions.events import is_event
 from tracewright.functions.statistics import percent
 from tracewright.functions.time import before_trace_end, during_trace
+from tracewright.operators.frames import record
 from tracewright.operators.groups import Groups, groups_of
 from tracewright.operators.ordered import carried_forward, following, in_order, previous, running_count
 from tracewright.operators.ranks import distribution, median
@@ -95,7 +96,7 @@ def crash_loops(task_events: DataFrame, min_failures: int = 3) -> DataFrame:
         task_events.where(is_event(*ENDINGS)), tasks, event_type=F.max("event_type"), machine_id=F.min("machine_id")
     )
     # The failures of one series are those that the same other ending follows.
-    other_ending = F.when(~is_event(FAIL), F.struct(F.col("ts_us").alias("next_us"), F.col("event_type").alias("next_type")))
+    other_ending = F.when(~is_event(FAIL), record(next_us=F.col("ts_us"), next_type=F.col("event_type")))
     failures = in_order(endings, tasks, ["ts_us"], after=following(other_ending)).where(is_event(FAIL))
     return (
         failures.select(*TASK, "ts_us", "machine_id", "after.*")

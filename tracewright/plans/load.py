@@ -69,7 +69,7 @@ def machine_overcommit(task_events: DataFrame, machine_events: DataFrame) -> Dat
         .withColumn("end_us", F.coalesce("end_us", horizon(task_events).scalar()))
         .select("machine_id", "start_us", "end_us", "cpu_request", "mem_request")
     )
-    amounts = {"tasks": F.lit(1), "cpu_request": F.zeroifnull("cpu_request"), "mem_request": F.zeroifnull("mem_request")}
+    amounts = {"tasks": F.lit(1)} | {name: F.zeroifnull(name) for name in ("cpu_request", "mem_request")}
     levels = in_order(
         level_changes(machines.gather(held), ["machine_id"], **amounts),
         machines,

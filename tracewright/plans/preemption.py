@@ -33,7 +33,9 @@ def eviction_causes(
     )
     evictions = materialize(_evictions(task_events))
     sequence = stack(_with_displacer(evictions, task_events, machines, preemption_span_us), removals.distinct())
-    nearest = in_order(sequence, machines, ["ts_us"], before_us=previous("removal_us"), after_us=following("removal_us"))
+    nearest = in_order(
+        sequence, machines, ["ts_us"], before_us=previous("removal_us"), after_us=following("removal_us")
+    )
     distance = F.least(F.col("ts_us") - F.col("before_us"), F.col("after_us") - F.col("ts_us"))
     cause = F.when(distance <= removal_span_us, "machine_removed").when(F.col("by").isNotNull(), "preempted")
     placed = nearest.where(F.col("removal_us").isNull()).select(*_EVICTION, cause.alias("cause"))

@@ -38,7 +38,12 @@ def requested_vs_used_hourly(task_events: DataFrame, task_usage: DataFrame) -> D
     The gap between the two is the capacity that tighter requests, or more overcommitment, could free.
     A run holds the requests it was scheduled with until it ends, or until the log's last event.
     """
-    amounts = {"cpu_requested": "cpu_request", "cpu_used": "mean_cpu", "mem_requested": "mem_request", "mem_used": "assigned_mem"}
+    amounts = {
+        "cpu_requested": "cpu_request",
+        "cpu_used": "mean_cpu",
+        "mem_requested": "mem_request",
+        "mem_used": "assigned_mem",
+    }
     held = runs(task_events, *REQUESTS).withColumn("end_us", F.coalesce("end_us", horizon(task_events).scalar()))
     pieces = split_by_period(stack(held, usage_windows(task_usage, "mean_cpu", "assigned_mem")), HOUR_US, "hour")
     means = (F.sum(F.zeroifnull(rate) * F.col("overlap_us") / HOUR_US).alias(name) for name, rate in amounts.items())

@@ -40,14 +40,18 @@ def approx_usage_quantiles(
         .groupingSets([["day", "measure"], ["measure"]], "day", "measure")
         .agg(F.sum("n").alias("n_values"), F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
-    estimates = (record(pct=pct, estimate=F.kll_sketch_get_quantile_double("sketch", F.lit(pct / 100))) for pct in percents)
+    estimates = (
+        record(pct=pct, estimate=F.kll_sketch_get_quantile_double("sketch", F.lit(pct / 100))) for pct in percents
+    )
     return merged.select("*", one_row_each(*estimates)).select("day", "measure", "pct", "n_values", "estimate")
 
 
 def approx_active_entities(task_usage: DataFrame) -> DataFrame:
     """Distinct tasks, jobs and machines on each day and up to each day, from HyperLogLog sketches."""
     entities = {"task": F.xxhash64(*TASK), "job": F.col("job_id"), "machine": F.col("machine_id")}
-    sketches = (record(entity=name, sketch=F.hll_sketch_agg(key, _DISTINCT_SKETCH_BITS)) for name, key in entities.items())
+    sketches = (
+        record(entity=name, sketch=F.hll_sketch_agg(key, _DISTINCT_SKETCH_BITS)) for name, key in entities.items()
+    )
     days = (
         task_usage.select(_day(), _fan(), *TASK, "machine_id")
         .groupBy("day", "fan")

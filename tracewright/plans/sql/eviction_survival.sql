@@ -10,7 +10,9 @@ WITH lengths AS (
 ),
 steps AS (
     SELECT scheduling_class, minute, (
-        SELECT count(*) FROM lengths o WHERE o.scheduling_class IS NOT DISTINCT FROM l.scheduling_class AND o.minute >= l.minute
+        SELECT count(*)
+        FROM lengths o
+        WHERE o.scheduling_class IS NOT DISTINCT FROM l.scheduling_class AND o.minute >= l.minute
     ) AS n_at_risk, count(*) AS n_evicted
     FROM lengths l
     WHERE evicted

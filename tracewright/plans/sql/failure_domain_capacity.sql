@@ -1,6 +1,8 @@
 WITH machines AS (
-    SELECT first(failure_domain_1 ORDER BY ts DESC, failure_domain_1) FILTER (failure_domain_1 IS NOT NULL) AS zone_name,
-           first(failure_domain_2 ORDER BY ts DESC, failure_domain_2) FILTER (failure_domain_2 IS NOT NULL) AS rack_name,
+    SELECT first(failure_domain_1 ORDER BY ts DESC, failure_domain_1)
+               FILTER (failure_domain_1 IS NOT NULL) AS zone_name,
+           first(failure_domain_2 ORDER BY ts DESC, failure_domain_2)
+               FILTER (failure_domain_2 IS NOT NULL) AS rack_name,
            first(cpu_count ORDER BY ts DESC, cpu_count) FILTER (cpu_count IS NOT NULL) AS cpus,
            first(mem_size ORDER BY ts DESC, mem_size) FILTER (mem_size IS NOT NULL) AS mem
     FROM machine_meta

@@ -10,7 +10,8 @@ ranked AS (
     FROM points
 ),
 pairs AS (
-    SELECT unnest(['cpu_request:mean_cpu', 'cpu_request:max_cpu', 'mem_request:assigned_mem', 'mem_request:max_mem']) AS pair
+    SELECT unnest(['cpu_request:mean_cpu', 'cpu_request:max_cpu', 'mem_request:assigned_mem', 'mem_request:max_mem'])
+        AS pair
 )
 SELECT pair, count(x) AS n_tasks,
        if(min(rx) < max(rx) AND min(ry) < max(ry), corr(x, y), NULL) AS pearson,

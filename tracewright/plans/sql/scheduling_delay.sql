@@ -14,7 +14,8 @@ waits AS (
     GROUP BY job_id, task_index, p.ts_us, p.priority
 ),
 ranked AS (
-    SELECT *, count(*) OVER (PARTITION BY priority ORDER BY wait_us) AS up_to, count(*) OVER (PARTITION BY priority) AS n
+    SELECT *, count(*) OVER (PARTITION BY priority ORDER BY wait_us) AS up_to,
+           count(*) OVER (PARTITION BY priority) AS n
     FROM waits
 )
 SELECT priority, count(*) AS n_waits, avg(wait_us) AS avg_us,

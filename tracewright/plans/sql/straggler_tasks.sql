@@ -8,5 +8,7 @@ timed AS (
 )
 SELECT *, duration_us / median_us AS slowdown
 FROM timed
-JOIN (SELECT job_id, median(duration_us::DOUBLE) AS median_us FROM timed GROUP BY ALL HAVING count(*) >= 5) USING (job_id)
+JOIN (
+    SELECT job_id, median(duration_us::DOUBLE) AS median_us FROM timed GROUP BY ALL HAVING count(*) >= 5
+) USING (job_id)
 WHERE duration_us > 1.5 * median_us

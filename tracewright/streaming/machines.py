@@ -25,7 +25,8 @@ class MachineOutages(ReplayingJob):
     keys = ("machine_id", "down_us")
 
     def prepare(self, machine_events: DataFrame) -> DataFrame:
-        return machine_events.where(before_trace_end() & is_event(ADD, REMOVE)).select("machine_id", "ts_us", "event_type")
+        events = machine_events.where(before_trace_end() & is_event(ADD, REMOVE))
+        return events.select("machine_id", "ts_us", "event_type")
 
     def derive(self, rows: DataFrame) -> DataFrame:
         return machine_outages(rows)

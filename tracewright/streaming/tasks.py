@@ -34,7 +34,7 @@ class TaskStates(UpsertJob):
         event = record(
             ts_us=F.col("ts_us"), rank=life_cycle_rank(), type=F.col("event_type"), machine=F.bitwise_not("machine_id")
         )
-        state = F.when(is_event(*PENDING_EVENTS), "pending").when(is_event(*RUNNING_EVENTS), "running").otherwise("ended")
+        state = F.when(is_event(*PENDING_EVENTS), "pending").when(is_event(*RUNNING_EVENTS), "running")
         return (
             task_events.where(before_trace_end() & is_event(*LIFE_CYCLE_ORDER))
             .groupBy(*TASK)
@@ -46,5 +46,5 @@ class TaskStates(UpsertJob):
                 F.col("latest.type").alias("event_type"),
                 F.bitwise_not("latest.machine").alias("machine_id"),
             )
-            .withColumn("state", state)
+            .withColumn("state", state.otherwise("ended"))
         )
