@@ -28,7 +28,8 @@ def plan(spark, data_dir):
         ("machine_utilization_hourly", 2, 2),
         ("job_rightsizing", 2, 2),
         ("usage_over_request", 2, 3),
-        ("events_per_usage_window", 2, 3),
+        ("eviction_load_correlation", 2, 3),
+        ("usage_by_event_count", 2, 4),
     ],
 )
 def test_each_log_is_scanned_once_and_shuffles_are_shared(plan, name, scans, shuffles):
