@@ -4,79 +4,88 @@ Spark ML keeps a model's coefficients in one process, which rules out one coeffi
 the coefficients are rows, and each step of the solver is two joins.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
 from tracewright.sources.scratch import materialize, materialize_with
 
+_MAX_STEPS = 1000
+
 
 def two_way_effects(
-    observations: DataFrame,
-    factor: str,
-    other: str,
-    value: str,
-    penalty: float = 1.0,
-    tolerance: float = 1e-8,
-    max_steps: int = 1000,
+    observations: DataFrame, factor: str, other: str, value: str, penalty: float = 1.0, tolerance: float = 1e-8
 ) -> DataFrame:
     """(factor, n, effect) for value = mean + effect + effect of `other`, with a ridge penalty on both.
 
     The other factor's effects follow from this one's in closed form. Eliminating them leaves a
-    positive definite system S x = b, which conjugate gradients solve with a diagonal preconditioner.
-    The recurrence is that of Chronopoulos and Gear (1989), whose inner products all come from the
-    pass that applies S. Each row of S exceeds its off-diagonal entries by at least the penalty, so
-    the stop test on the residual bounds the error of every effect by `tolerance`.
+    positive definite system with one unknown per level. Each diagonal entry of it exceeds the rest of
+    its row by at least the penalty, so a small residual proves every effect to be within `tolerance`.
     """
-    table = materialize(observations.select(factor, other, value))
+    table, overall = materialize_with(observations.select(factor, other, value), mean=F.zeroifnull(F.avg(value)))
     by_factor, by_other = groups_of(table, factor), groups_of(table, other)
-    links = table.select(factor, other)
+    # Kept partitioned, the observations are not shuffled again while Spark finds the effects small enough to broadcast.
+    kept = by_other.gather(table).persist()
+    links = kept.select(factor, other)
 
-    def explained_by_other(amounts: DataFrame) -> DataFrame:
-        """Fit the other factor to one amount per observation; sum the fit and its leverage per level."""
-        weight = 1 / (F.count("*") + penalty)
-        fits = amounts.groupBy(other).agg((F.sum("amount") * weight).alias("explained"), weight.alias("leverage"))
-        sums = (F.sum(name).alias(name) for name in ("explained", "leverage"))
-        return by_other.lookup(links, fits).groupBy(factor).agg(*sums)
+    def fit_of_other(amounts: DataFrame) -> DataFrame:
+        """Fit the other factor to one `amount` per observation: (factor, fitted, leverage) per observation."""
+        leverage = 1 / (F.count("*") + penalty)
+        fits = amounts.groupBy(other).agg((F.sum("amount") * leverage).alias("fitted"), leverage.alias("leverage"))
+        return by_other.lookup(links, fits.hint("merge")).drop(other)
 
-    centred = table.withColumn("amount", F.col(value) - table.agg(F.avg(value)).scalar())
-    totals = centred.groupBy(factor).agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
-    state = totals.join(explained_by_other(centred), factor).select(
-        factor,
-        "n",
-        (F.col("n") + penalty - F.col("leverage")).alias("diagonal"),
-        (F.col("amount") - F.col("explained")).alias("residual"),
-        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
-    )
-    state = materialize(state)
+    def with_image(state: DataFrame) -> DataFrame:
+        amounts = by_factor.lookup(links, state.select(factor, F.col("guess").alias("amount")))
+        image = (F.sum("n") + penalty) * F.sum("guess") - F.sum("fitted")
+        unchanged = (F.sum(name).alias(name) for name in state.columns if name != factor)
+        return stack(state, fit_of_other(amounts)).groupBy(factor).agg(*unchanged, image.alias("image"))
 
-    guess = F.col("residual") / F.col("diagonal")
-    last_energy = last_stride = None
-    for _ in range(max_steps):
-        spread = by_factor.lookup(links, state.select(factor, guess.alias("amount")))
-        imaged = state.join(explained_by_other(spread), factor).select(
-            *state.columns, ((F.col("n") + penalty) * guess - F.col("explained")).alias("image")
+    centred = kept.withColumn("amount", F.col(value) - overall["mean"])
+    equations = (
+        stack(centred, fit_of_other(centred))
+        .groupBy(factor)
+        .agg(
+            F.count("amount").alias("n"),
+            (F.count("amount") + penalty - F.sum("leverage")).alias("diagonal"),
+            (F.sum("amount") - F.sum("fitted")).alias("residual"),
         )
-        imaged, sums = materialize_with(
-            imaged,
-            energy=F.sum(guess * F.col("residual")),
-            curvature=F.sum(guess * F.col("image")),
-            worst=F.max(F.abs("residual")),
-        )
-        if (sums["worst"] or 0.0) <= tolerance * penalty:
-            return imaged.select(factor, "n", "effect")
+    )
+    try:
+        solved = _conjugate_gradients(materialize(equations), with_image, tolerance * penalty)
+    finally:
+        kept.unpersist()
+    return solved.select(factor, "n", F.col("solution").alias("effect"))
 
-        momentum = sums["energy"] / last_energy if last_energy else 0.0
-        overlap = momentum * sums["energy"] / last_stride if last_stride else 0.0
-        last_energy, last_stride = sums["energy"], sums["energy"] / (sums["curvature"] - overlap)
+
+def _conjugate_gradients(
+    equations: DataFrame, with_image: Callable[[DataFrame], DataFrame], max_residual: float
+) -> DataFrame:
+    """Add the `solution` to rows that hold a system's `diagonal` and, as `residual`, its right-hand side.
+
+    `with_image` multiplies the column `guess` by the matrix. The recurrence is that of Chronopoulos
+    and Gear (1989), which takes all inner products of a step from the one pass that multiplies.
+    """
+    residual, guess, image = F.col("residual"), F.col("guess"), F.col("image")
+    products = {"energy": F.sum(guess * residual), "curvature": F.sum(guess * image), "worst": F.max(F.abs(residual))}
+    state = equations.withColumns(dict.fromkeys(("solution", "direction", "direction_image"), F.lit(0.0)))
+    energy = stride = float("inf")
+    for _ in range(_MAX_STEPS):
+        state, sums = materialize_with(with_image(state.withColumn("guess", residual / F.col("diagonal"))), **products)
+        if (sums["worst"] or 0.0) <= max_residual:
+            return state
+        momentum, energy = sums["energy"] / energy, sums["energy"]
+        stride = energy / (sums["curvature"] - momentum * energy / stride)
         direction = guess + momentum * F.col("direction")
-        direction_image = F.col("image") + momentum * F.col("direction_image")
-        state = imaged.withColumns(
+        direction_image = image + momentum * F.col("direction_image")
+        state = state.withColumns(
             {
-                "effect": F.col("effect") + last_stride * direction,
-                "residual": F.col("residual") - last_stride * direction_image,
+                "solution": F.col("solution") + stride * direction,
+                "residual": residual - stride * direction_image,
                 "direction": direction,
                 "direction_image": direction_image,
             }
         ).drop("image")
-    raise RuntimeError(f"the effects did not converge in {max_steps} steps")
+    raise RuntimeError(f"no convergence in {_MAX_STEPS} steps")
