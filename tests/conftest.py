@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, Phase
 from hypothesis import settings as hypothesis_settings
 
 from tests.support import settings, write_trace
-from tests.synthetic import empty_trace, tangled_trace
+from tests.synthetic import empty_trace, hollow_trace, tangled_trace
 from tracewright.operators.groups import MIN_HOT_ROWS_SETTING
 from tracewright.session import build_session
 
@@ -32,7 +32,8 @@ def spark():
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,11 @@ def tangled(tmp_path_factory) -> str:
     return write_trace(tmp_path_factory.mktemp("tangled"), tangled_trace(seed=1))
 
 
+@pytest.fixture(scope="session")
+def hollow(tmp_path_factory) -> str:
+    return write_trace(tmp_path_factory.mktemp("hollow"), hollow_trace())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_trace(tmp_path_factory.mktemp("empty"), empty_trace())

@@ -1,11 +1,10 @@
 """Building small logs and comparing results."""
 
-import io
 import itertools
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -85,9 +84,7 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str | Path, ordered
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scalable_plan(frame: DataFrame) -> None:

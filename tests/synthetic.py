@@ -89,6 +89,15 @@ def tangled_trace(seed: int) -> dict[str, pa.Table]:
     return tables
 
 
+def hollow_trace() -> dict[str, pa.Table]:
+    """A tangled trace in which every column that may be null is."""
+    tables = tangled_trace(seed=3)
+    for name, log in LOGS.items():
+        rows = (row.values() for row in tables[name].select(log.required).to_pylist())
+        tables[name] = arrow_log(log, log.required, rows)
+    return tables
+
+
 def empty_trace() -> dict[str, pa.Table]:
     """All tables, without rows."""
     return {name: arrow_log(log, "", []) for name, log in LOGS.items()} | {"shard_lines": archived_lines([])}

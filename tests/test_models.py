@@ -40,14 +40,27 @@ JOBS_SQL = """
     WHERE finish_us > start_us
 """
 
+HOURS_SQL = """
+    SELECT start_us // 3600000000 AS hour, count(DISTINCT job_id) AS jobs,
+           sum(mean_cpu * (end_us - start_us) / 3600000000) AS cpu
+    FROM task_usage
+    WHERE end_us > start_us
+    GROUP BY ALL
+"""
+
 
 @pytest.fixture
 def sample(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
+def run_sql(trace: str, sql: str) -> pd.DataFrame:
+    with connect(trace) as connection:
+        return connection.sql(sql).df()
+
+
 def earlier_and_later(trace: str, sql: str) -> tuple[pd.DataFrame, pd.DataFrame]:
-    rows = connect(trace).sql(sql).df()
+    rows = run_sql(trace, sql)
     return rows[~rows.is_later], rows[rows.is_later]
 
 
@@ -154,14 +167,7 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, sizes):
 
 
 def test_forecast_is_no_worse_than_simple_rules(spark, sample):
-    hourly = connect(sample).sql(
-        """
-        SELECT start_us // 3600000000 AS hour, count(DISTINCT job_id) AS jobs,
-               sum(mean_cpu * (end_us - start_us) / 3600000000) AS cpu
-        FROM task_usage WHERE end_us > start_us GROUP BY ALL
-        """
-    )
-    hourly = hourly.df().set_index("hour")
+    hourly = run_sql(sample, HOURS_SQL).set_index("hour")
     hourly = hourly.reindex(range(hourly.index.max() + 1)).fillna(0)
     forecasts = learning.forecast_cluster_demand(spark, sample).toPandas().sort_values("hour")
     assert len(forecasts) == 48

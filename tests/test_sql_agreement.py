@@ -1,8 +1,11 @@
 """Every exact query against its plain SQL restatement in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import SQL, assert_matches_sql, assert_scalable_plan
+from tests.support import SQL, assert_matches_sql, assert_scalable_plan, settings
+from tracewright.operators.groups import MIN_HOT_ROWS_SETTING
 from tracewright.queries import catalog
 
 QUERIES = catalog()
@@ -27,18 +30,39 @@ SKEW_AWARE = """
 """.split()
 
 
-@pytest.mark.parametrize("trace", ["sample", "tangled", "empty"])
+def compare_side_by_side(spark, request, folder: str) -> dict[str, Future]:
+    """Run the comparisons that the selected tests will ask a fixture for. Tiny queries leave most cores idle."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, folder)
+        assert_scalable_plan(result)
+        assert_matches_sql(result, name, folder, ordered=name in ORDERED)
+
+    names = {test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(names)}
+
+
+@pytest.fixture(scope="module", params=["sample", "tangled", "hollow", "empty"])
+def comparisons(spark, request, data_dir) -> dict[str, Future]:
+    folder = str(data_dir / "sf0.01") if request.param == "sample" else request.getfixturevalue(request.param)
+    return compare_side_by_side(spark, request, folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons_under_skew(spark, request, tangled) -> dict[str, Future]:
+    with settings(spark, {MIN_HOT_ROWS_SETTING: 8}):
+        return compare_side_by_side(spark, request, tangled)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, request, name, trace):
-    folder = request.getfixturevalue("data_dir") / "sf0.01" if trace == "sample" else request.getfixturevalue(trace)
-    result = QUERIES[name](spark, str(folder))
-    assert_scalable_plan(result)
-    assert_matches_sql(result, name, folder, ordered=name in ORDERED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)
-def test_splitting_hot_groups_changes_no_result(spark, split_hot_groups, tangled, name):
-    assert_matches_sql(QUERIES[name](spark, tangled), name, tangled, ordered=name in ORDERED)
+def test_splitting_hot_groups_changes_no_result(comparisons_under_skew, name):
+    comparisons_under_skew[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))

@@ -14,7 +14,7 @@ from tracewright.sources.shards import stream_shards
 from tracewright.streaming.ingest import ShardIngest
 from tracewright.streaming.machines import EvictionContext, InterruptionBursts, MachineOutages, OverloadAlerts
 from tracewright.streaming.tasks import EvictionRates, TaskStates
-from tracewright.trace import ADD, DAY_US, FAIL, REMOVE
+from tracewright.trace import ADD, AFTER_TRACE, DAY_US, EVICT, FAIL, REMOVE
 
 JOBS = {
     "stream_eviction_rate": (EvictionRates, [TASK_EVENTS]),
@@ -106,6 +106,22 @@ def test_a_late_event_completes_a_burst_and_bridges_two(spark, tmp_path):
     assert_rows(after(40), [(10, 70)])
 
 
+def test_an_eviction_meets_its_windows_whichever_arrives_first(spark, tmp_path):
+    def after(evictions, windows):
+        rows = [(1, 1, 0, EVICT, time) for time in evictions]
+        deliver(tmp_path, TASK_EVENTS, arrow_log(TASK_EVENTS, "machine_id job_id task_index event_type ts_us", rows))
+        rows = [(1, 2, *window) for window in windows]
+        deliver(tmp_path, TASK_USAGE, arrow_log(TASK_USAGE, "machine_id job_id task_index start_us end_us", rows))
+        feeds = (stream_log(spark, str(tmp_path), log) for log in (TASK_EVENTS, TASK_USAGE))
+        return EvictionContext(spark, f"{tmp_path}/job").catch_up(*feeds).select("ts_us", "n_tasks")
+
+    later = 5 * DAY_US
+    assert_rows(after([50], []), [])
+    assert_rows(after([], [(0, 0, AFTER_TRACE), (1, 50, 60)]), [(50, 1)])
+    assert_rows(after([later], []), [(50, 1), (later, 1)])
+    assert_rows(after([], [(0, 40, 60), (2, 49, 51)]), [(50, 2), (later, 1)])
+
+
 def test_shards_are_loaded_once_although_a_batch_stops_between_tables(spark, tmp_path):
     def land(name: str, text: str) -> None:
         path = tmp_path / "landing" / name

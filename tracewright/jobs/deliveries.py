@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tracewright.functions.time import before_trace_end
 from tracewright.jobs.ingest import set_aside
-from tracewright.operators.frames import stack
 from tracewright.plans.capacity import machine_readings
 from tracewright.session import run_together
 from tracewright.sources.logs import MACHINE_EVENTS, Log
@@ -86,11 +85,11 @@ class MachineState:
             .agg(F.max("ts_us").alias("last_us"), *(reading.alias(name) for name, reading in readings.items()))
         )
         if self.table.exists():
-            known = self.table.read().join(changes, "machine_id", "left_semi")
-            changes = (
-                stack(known, changes)
-                .groupBy("machine_id")
-                .agg(F.max("last_us").alias("last_us"), *(F.min(name).alias(name) for name in readings))
+            stored = self.table.read().select("machine_id", F.struct("last_us", *readings).alias("stored"))
+            changes = changes.join(stored, "machine_id", "left").select(
+                "machine_id",
+                F.greatest("last_us", "stored.last_us").alias("last_us"),
+                *(F.least(name, f"stored.{name}").alias(name) for name in readings),
             )
         self.table.upsert(changes)
 

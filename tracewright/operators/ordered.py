@@ -113,9 +113,11 @@ def _slice_by_slice(
         .agg(*(step.summary(f"_in_{name}").alias(f"_in_{name}") for name, step in steps.items()))
     )
     all_slices = Window.partitionBy(*keys).orderBy("_slice")
-    handed_on = summaries.select(
-        *(F.col(key).alias(f"_to_{key}") for key in ("_slice", *keys)),
-        *(step.across(f"_in_{name}", all_slices).alias(f"_across_{name}") for name, step in steps.items()),
+    handed_on = checkpoint(
+        summaries.select(
+            *(F.col(key).alias(f"_to_{key}") for key in ("_slice", *keys)),
+            *(step.across(f"_in_{name}", all_slices).alias(f"_across_{name}") for name, step in steps.items()),
+        )
     )
     same_slice = [F.col("_slice") == F.col("_to__slice"), *(F.col(key).eqNullSafe(F.col(f"_to_{key}")) for key in keys)]
 

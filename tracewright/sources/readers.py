@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracewright.sources import files
 from tracewright.sources.logs import Log
 from tracewright.sources.scratch import scratch_folder
-from tracewright.sources.shards import Paths, read_shards, stream_shards, unpack_shards
+from tracewright.sources.shards import FILES_PER_BATCH, Paths, read_shards, stream_shards, unpack_shards
 from tracewright.sources.tables import Table
 from tracewright.sources.validation import good_rows
 
@@ -39,7 +39,7 @@ def read_logs(spark: SparkSession, folder: str, *logs: Log) -> list[DataFrame]:
     return [read_log(spark, folder, log) for log in logs]
 
 
-def stream_log(spark: SparkSession, folder: str, log: Log, files_per_batch: int | None = None) -> DataFrame:
+def stream_log(spark: SparkSession, folder: str, log: Log, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow one log of a trace folder as Parquet files or CSV shards are added to it.
 
     Bad CSV lines are skipped, since one of them would otherwise stop the stream for good.
@@ -47,9 +47,7 @@ def stream_log(spark: SparkSession, folder: str, log: Log, files_per_batch: int
     # File streams refuse the path of a single file. A pattern matches a file or a folder alike.
     pattern = f"{folder}/{{{log.name}}}"
     if files.exists(spark, f"{folder}/{log.name}.parquet"):
-        reader = spark.readStream.schema(log.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{pattern}.parquet")
     if Table(spark, f"{folder}/{log.name}").exists():
         raise ValueError(f"{folder}/{log.name} is an ingested table; follow the shards it is loaded from")

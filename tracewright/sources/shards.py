@@ -13,6 +13,9 @@ from tracewright.sources.logs import LOGS, Log
 
 Paths = str | Sequence[str]
 
+# A stream works off a backlog in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 1000
+
 # Only a line feed ends a line. Spark's default would also cut a name at a stray carriage return.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -28,12 +31,10 @@ def read_shards(spark: SparkSession, paths: Paths, log: Log | None = None) -> Da
 
 
 def stream_shards(
-    spark: SparkSession, folder: str, log: Log | None = None, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, log: Log | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Like `read_shards`, but as a stream that picks up each file once, as it lands."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Like `read_shards`, but as a stream that picks up each file once. Move files in only when complete."""
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return _as_lines(reader.text(folder), log)
 
 

@@ -1,6 +1,7 @@
 """How a streaming job runs, and how it corrects stored results when late rows arrive."""
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracewright.functions.time import period
 from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
-from tracewright.sources.scratch import materialize, scratch_scope
+from tracewright.sources.scratch import materialize, materialize_with, scratch_scope
 from tracewright.sources.tables import KeyedTable, Table
 from tracewright.trace import DAY_US
 
@@ -58,7 +59,7 @@ class StreamJob(ABC):
             return self.result()
         except FileNotFoundError:
             # Nothing has ever arrived, so no batch has created the tables.
-            self.store(self.spark.createDataFrame([], self.prepare(*feeds).schema), "no-batch")
+            self.store(self.spark.read.schema(self.prepare(*feeds).schema).parquet(), "no-batch")
             return self.result()
 
     def _process(self, batch: DataFrame, number: int) -> None:
@@ -84,6 +85,13 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
 
+class Revision(NamedTuple):
+    """Results derived again, and the stored results that no longer hold unless they are among them."""
+
+    results: DataFrame
+    withdrawn: DataFrame | None = None
+
+
 class RevisingJob(UpsertJob):
     """A job whose results a late row can split, join or withdraw.
 
@@ -107,8 +115,8 @@ class RevisingJob(UpsertJob):
         """The results that follow from some rows of the history."""
 
     @abstractmethod
-    def revise(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored results that the new rows put in doubt, and the results that take their place."""
+    def revise(self, arrivals: DataFrame) -> Revision:
+        """What the new rows of a batch, which are already in the history, do to the stored results."""
 
     def store(self, batch: DataFrame, tag: str) -> None:
         self.history.append(batch.withColumn("day", period(self.filed_under(), DAY_US)), tag)
@@ -116,37 +124,42 @@ class RevisingJob(UpsertJob):
         if not self.table.exists():
             self.table.upsert(self.derive(arrivals), tag=tag)
         elif self.table.last_tag() != tag and not arrivals.isEmpty():
-            doubted, revised = self.revise(arrivals)
-            revised = materialize(revised)
-            self.table.upsert(revised, removed=doubted.join(revised, list(self.keys), "left_anti"), tag=tag)
+            results, withdrawn = self.revise(arrivals)
+            if withdrawn is not None:
+                results = materialize(results)
+                withdrawn = withdrawn.join(results, list(self.keys), "left_anti")
+            self.table.upsert(results, removed=withdrawn, tag=tag)
+
+    def history_since(self, time_us: int) -> DataFrame:
+        """The rows filed under the day of that time or a later one."""
+        return self.history.read_partitions(lambda day: int(day) >= time_us // DAY_US)
 
 
 class ReplayingJob(RevisingJob):
-    """A revising job that replays each affected machine from the earliest result in doubt onwards.
+    """A revising job that replays each affected machine's events from the earliest result in doubt onwards.
 
-    The last of `keys` is the time at which a result begins. A row of the history must have no
-    bearing on results that begin after the time it is filed under.
+    The last of `keys` is the time at which a result begins.
     """
 
     def affects_from(self) -> Column:
-        """For a new row: the time before which it changes nothing, stored results that reach it aside."""
+        """For a new event: the time before which it changes nothing, stored results that reach it aside."""
         return F.col("ts_us")
 
     @abstractmethod
     def reach(self) -> Column:
-        """For a stored result: the latest time at which a new row could still change it."""
+        """For a stored result: the latest time at which a new event could still change it."""
 
-    def revise(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def revise(self, arrivals: DataFrame) -> Revision:
         since = F.col("since_us")
         earliest = arrivals.groupBy("machine_id").agg(F.min(self.affects_from()).alias("since_us"))
         stored = self.table.read()
         doubted = materialize(groups_of(stored, "machine_id").lookup(stored, earliest).where(self.reach() >= since))
-        starts = materialize(
+        starts, overall = materialize_with(
             stack(earliest, doubted.select("machine_id", F.col(self.keys[-1]).alias("since_us")))
             .groupBy("machine_id")
-            .agg(F.min(since).alias("since_us"))
+            .agg(F.min(since).alias("since_us")),
+            since_us=F.min(since),
         )
-        first_day = starts.agg(period(F.min(since), DAY_US)).first()[0]
-        recent = self.history.read_partitions(lambda day: int(day) >= first_day)
-        replayed = groups_of(recent, "machine_id").lookup(recent, starts).where(self.filed_under() >= since)
-        return doubted, self.derive(materialize(replayed))
+        recent = self.history_since(overall["since_us"])
+        replayed = groups_of(recent, "machine_id").lookup(recent, starts).where(F.col("ts_us") >= since)
+        return Revision(self.derive(materialize(replayed)), withdrawn=doubted)

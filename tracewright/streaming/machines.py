@@ -8,12 +8,13 @@ from tracewright.functions.statistics import TOLERANCE
 from tracewright.functions.time import before_trace_end, period
 from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
+from tracewright.operators.intervals import level_changes, levels_at
 from tracewright.plans.capacity import greatest_capacity
 from tracewright.plans.downtime import machine_outages
 from tracewright.plans.incidents import eviction_context, interruption_bursts, machine_interruptions
 from tracewright.plans.usage import resource_seconds, usage_windows
 from tracewright.sources.scratch import materialize
-from tracewright.streaming.base import ReplayingJob, RevisingJob
+from tracewright.streaming.base import ReplayingJob, RevisingJob, Revision
 from tracewright.trace import ADD, AFTER_TRACE, DAY_US, EVICT, REMOVE, SECOND_US, SLOT_US, TASK
 
 _SLOTS_PER_PERIOD = 3
@@ -59,7 +60,7 @@ class InterruptionBursts(ReplayingJob):
         return F.coalesce(F.try_add("last_us", F.lit(self.gap_us)), F.lit(AFTER_TRACE))
 
 
-class EvictionContext(ReplayingJob):
+class EvictionContext(RevisingJob):
     """Evictions with what was running on the machine. Both feeds share one history, so either may come first."""
 
     keys = (*TASK, "machine_id", "ts_us")
@@ -71,18 +72,26 @@ class EvictionContext(ReplayingJob):
             windows.select(*TASK, "machine_id", "start_us", "end_us", "max_cpu", "max_mem"),
         )
 
-    def derive(self, rows: DataFrame) -> DataFrame:
-        is_eviction = F.col("ts_us").isNotNull()
-        return eviction_context(rows.where(is_eviction), rows.where(~is_eviction))
-
     def filed_under(self) -> Column:
+        # Filed under its end, a window of any length is found from every time that it holds.
         return F.coalesce("ts_us", "end_us")
 
-    def affects_from(self) -> Column:
-        return F.coalesce("ts_us", "start_us")
+    def derive(self, rows: DataFrame) -> DataFrame:
+        return eviction_context(*self._evictions_and_windows(rows))
 
-    def reach(self) -> Column:
-        return F.col("ts_us")
+    def revise(self, arrivals: DataFrame) -> Revision:
+        """Match the new evictions, and the stored ones that a new window holds. A match is never lost."""
+        since_us = arrivals.agg(F.min(F.coalesce("ts_us", "start_us"))).first()[0]
+        evictions, windows = self._evictions_and_windows(self.history_since(since_us))
+        new_evictions, new_windows = self._evictions_and_windows(arrivals)
+        openings = level_changes(new_windows, ["machine_id"], n_new=F.lit(1))
+        covered = levels_at(evictions, openings, groups_of([evictions, new_windows], "machine_id"), "n_new")
+        touched = materialize(stack(new_evictions, covered.where(F.col("n_new") > 0)))
+        return Revision(eviction_context(touched, windows))
+
+    @staticmethod
+    def _evictions_and_windows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.where(F.col("ts_us").isNotNull()), rows.where(F.col("ts_us").isNull())
 
 
 class OverloadAlerts(RevisingJob):
@@ -124,7 +133,8 @@ class OverloadAlerts(RevisingJob):
             .where(F.col("cpu_load") - self.threshold > TOLERANCE)
         )
 
-    def revise(self, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def revise(self, arrivals: DataFrame) -> Revision:
+        """Sum again the periods that a new window starts in, from the slots around it."""
         touched = materialize(arrivals.select("machine_id", _slot()).distinct())
         needed = _shifted(touched, 1 - _SLOTS_PER_PERIOD, _SLOTS_PER_PERIOD - 1)
         days = {day for (day,) in needed.select(period("slot", DAY_US // SLOT_US)).distinct().collect()}
@@ -133,7 +143,7 @@ class OverloadAlerts(RevisingJob):
 
         periods = _shifted(touched, 1 - _SLOTS_PER_PERIOD, 0).withColumn("from_us", F.col("slot") * SLOT_US)
         keys = list(self.keys)
-        return self.table.read().join(periods, keys, "left_semi"), alerts.join(periods, keys, "left_semi")
+        return Revision(alerts.join(periods, keys, "left_semi"), self.table.read().join(periods, keys, "left_semi"))
 
 
 def _slot() -> Column:
