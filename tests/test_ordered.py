@@ -22,7 +22,7 @@ def skewed_rows(seed: int) -> list[tuple]:
 
 
 def test_only_groups_larger_than_a_partition_are_hot(spark, split_hot_groups):
-    rows = make_frame(spark, "key long", [(1,)] * 100 + [(2,)] * 20 + [(None,)] * 100 + [(n,) for n in range(3, 200)])
+    rows = make_frame(spark, "key long", [(1,)] * 200 + [(2,)] * 40 + [(None,)] * 200 + [(n,) for n in range(3, 400)])
     groups = groups_of(rows, "key")
     assert_rows(rows.where(groups.is_hot()).distinct(), [(1,)])
     assert not groups_of(rows.where("key > 2"), "key").skewed

@@ -65,7 +65,7 @@ def predict_task_usage(task_events: DataFrame, task_usage: DataFrame, train_shar
     which usually stands for one program. A request that is missing or 0 is taken as the typical one.
     """
     outcomes = ["avg_mean_cpu", "avg_assigned_mem"]
-    submissions = _first_submissions(task_events, ("user_name", *REQUESTS))
+    submissions = _first_submissions(task_events.where(is_event(SUBMIT)), ("user_name", *REQUESTS))
     tasks = submissions.join(task_usage_profile(task_usage).select(*TASK, *outcomes), list(TASK), "left")
     training, later = (part.dropna(subset=outcomes) for part in _split(tasks, "ts_us", train_share))
 

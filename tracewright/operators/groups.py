@@ -5,7 +5,7 @@ thin sample of the key columns. The estimate only chooses between plans: every p
 and gives the same result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,19 +16,24 @@ from tracewright.sources.scratch import materialize
 
 # A group with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tracewright.minHotGroupRows"
-_DEFAULT_MIN_HOT_ROWS = 250_000
-_MODERATE_MULTIPLE = 8
+_DEFAULT_MIN_HOT_ROWS = 100_000
+
+# In multiples of that size: inputs too small to measure, and groups that one task sorts in a few seconds.
+_SMALL_INPUT = 4
+_MODERATE_GROUP = 20
 
 # Slices are a fraction of a shuffle partition, so that they spread evenly.
 SLICES_PER_PARTITION = 4
 
+# Bounds the number of hot groups and of their slices, and with it everything that is broadcast about them.
+_MAX_SPREAD_WIDTH = 16_384
+
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
-_STORED_BYTES_PER_ROW = 32
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def spread_width(spark: SparkSession) -> int:
+    """The number of partitions that hot groups are spread over: the session's, up to a fixed bound."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SPREAD_WIDTH)
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -41,8 +46,8 @@ class Groups:
     """A grouping key, with what is known about its hot values.
 
     `hot` maps the hash of each value of `measured_keys` that holds more rows than an average shuffle
-    partition to the number of slices it needs. It is thus shorter than the number of partitions,
-    however large the data, and safe to broadcast.
+    partition to the number of slices it needs, a power of two. It is thus shorter than `spread_width`,
+    however large the data.
     """
 
     keys: tuple[str, ...]
@@ -55,7 +60,7 @@ class Groups:
 
     def is_hot(self) -> Column:
         """True for the rows of hot groups. As a filter, Spark pushes it down to the scans."""
-        return F.xxhash64(*self.measured_keys).isin(list(self.hot))
+        return self._hashes_to(self.hot)
 
     def subdivided(self, *more_keys: str) -> "Groups":
         """A finer grouping, which can be hot only where this one is."""
@@ -80,16 +85,17 @@ class Groups:
         """
         if not self.skewed:
             return rows.join(table, list(self.keys), how)
-        slices = F.coalesce("_slices", F.lit(1))
-        salted = self._with_slices(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), slices))
-        copied = self._with_slices(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return salted.drop("_slices").join(copied.drop("_slices"), [*self.keys, "_salt"], how).drop("_salt")
+        slices = F.lit(1)
+        for count in set(self.hot.values()):
+            needs_count = self._hashes_to(key_hash for key_hash, needed in self.hot.items() if needed == count)
+            slices = F.when(needs_count, count).otherwise(slices)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        entries = ", ".join(f"({key_hash}L, {slices}L)" for key_hash, slices in self.hot.items())
-        hot = rows.sparkSession.sql(f"VALUES {entries} AS hot(_hash, _slices)")
-        hashed = rows.withColumn("_hash", F.xxhash64(*self.measured_keys))
-        return hashed.join(F.broadcast(hot), "_hash", "left").drop("_hash")
+    def _hashes_to(self, hashes: Iterable[int]) -> Column:
+        values = ", ".join(f"{key_hash}L" for key_hash in hashes)
+        return F.expr(f"xxhash64({', '.join(self.measured_keys)}) IN ({values})")
 
 
 def groups_of(rows: DataFrame | list[DataFrame], *keys: str) -> Groups:
@@ -100,7 +106,7 @@ def groups_of(rows: DataFrame | list[DataFrame], *keys: str) -> Groups:
     """
     frames = rows if isinstance(rows, list) else [rows]
     floor = min_hot_rows(frames[0].sparkSession)
-    if sum(map(_source_bytes, frames)) < floor * _STORED_BYTES_PER_ROW:
+    if sum(map(_rough_source_rows, frames)) < _SMALL_INPUT * floor:
         return Groups(keys, keys, {})
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / floor)
     sample = stack(*(frame.select(*keys) for frame in frames)).sample(fraction, seed=0)
@@ -118,13 +124,14 @@ def _measure(rows: DataFrame, keys: tuple[str, ...], size: Column) -> Groups:
     sizes = rows.dropna(subset=keys).groupBy(F.xxhash64(*keys).alias("_hash")).agg(size.alias("size"))
     total, floor = F.sum("size"), min_hot_rows(spark)
     # With many partitions per core, a moderate group delays nothing as long as it is below a core's share.
-    harmless = F.least(total / spark.sparkContext.defaultParallelism, F.lit(_MODERATE_MULTIPLE * floor))
-    limit = sizes.agg(F.greatest(total / shuffle_partitions(spark), harmless, F.lit(floor))).scalar()
-    slices = F.ceil(F.col("size") * SLICES_PER_PARTITION / limit)
+    harmless = F.least(total / spark.sparkContext.defaultParallelism, F.lit(_MODERATE_GROUP * floor))
+    limit = sizes.agg(F.greatest(total / spread_width(spark), harmless, F.lit(floor))).scalar()
+    slices = F.pow(2, F.ceil(F.log2(F.col("size") * SLICES_PER_PARTITION / limit))).cast("int")
     return Groups(keys, keys, dict(sizes.where(F.col("size") > limit).select("_hash", slices).collect()))
 
 
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of the tables behind a frame, as Spark knows it from listing their files."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+def _rough_source_rows(rows: DataFrame) -> int:
+    """The rows of the tables behind a frame, guessed from their file sizes at one byte per stored value."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(int(str(source.stats().sizeInBytes())) // max(source.output().size(), 1) for source in sources)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracewright.functions.aggregates import as_column
 from tracewright.operators.frames import stack
-from tracewright.operators.groups import SLICES_PER_PARTITION, Groups, min_hot_rows, shuffle_partitions
+from tracewright.operators.groups import SLICES_PER_PARTITION, Groups, min_hot_rows, spread_width
 from tracewright.sources.scratch import checkpoint, materialize
 
 _SAMPLED_ROWS_PER_SLICE = 64
@@ -122,7 +122,7 @@ def _slice_by_slice(
     same_slice = [F.col("_slice") == F.col("_to__slice"), *(F.col(key).eqNullSafe(F.col(f"_to_{key}")) for key in keys)]
 
     # Slices are dealt out to the partitions in turn. Hashing so few of them would load some twice as much.
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = spread_width(rows.sparkSession)
     turn = F.pmod(F.shiftright("_hash", 1) + F.zeroifnull("_slice"), F.lit(partitions)).cast("int")
     # Sorting compares the first key cheaply and the rest slowly, so the first should tell slices apart.
     one_slice = Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice", "_turn").orderBy(*order)
@@ -140,11 +140,11 @@ def _slice_by_slice(
 def _with_slice(stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add _position and _slice, the number of its group's cuts at or before the row; null in an uncut group.
 
-    There are about SLICES_PER_PARTITION cuts per shuffle partition, however large the input. That
+    There are about SLICES_PER_PARTITION times `spread_width` cuts, however large the input. That
     bounds both the cuts and the slice summaries, which are broadcast.
     """
     spark = stored.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions = spread_width(spark)
     slice_rows = max(min_hot_rows(spark), stored.count() // partitions) // SLICES_PER_PARTITION + 1
     sampled_per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
 

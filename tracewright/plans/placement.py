@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.aggregates import min_if
+from tracewright.functions.events import is_event
 from tracewright.functions.statistics import percent
 from tracewright.functions.time import period
 from tracewright.operators.frames import one_row_each, record
@@ -12,7 +13,7 @@ from tracewright.operators.intervals import count_nested
 from tracewright.operators.ordered import following, in_order, running_count
 from tracewright.plans.lifecycle import runs
 from tracewright.sources.scratch import materialize
-from tracewright.trace import AFTER_TRACE, SLOT_US, TASK
+from tracewright.trace import AFTER_TRACE, ENDINGS, SCHEDULE, SLOT_US, TASK
 
 _SLOTS_PER_MASK = 64
 
@@ -89,7 +90,7 @@ def placement_violations(task_events: DataFrame) -> DataFrame:
     came back while the run lasted.
     """
     placed = materialize(
-        runs(task_events, "machine_id", "has_constraint")
+        runs(_events_of_constrained_jobs(task_events), "machine_id", "has_constraint")
         .where(F.col("machine_id").isNotNull())
         .select(*TASK, "machine_id", "has_constraint", "start_us", F.nvl("end_us", F.lit(AFTER_TRACE)).alias("end_us"))
     )
@@ -118,6 +119,13 @@ def _spread(task_events: DataFrame) -> DataFrame:
     )
 
 
+def _events_of_constrained_jobs(task_events: DataFrame) -> DataFrame:
+    """Few jobs have constraints. If their ids are too many to broadcast, adaptive execution splits a hot one."""
+    events = task_events.select(*TASK, "ts_us", "event_type", "machine_id", "has_constraint")
+    jobs = materialize(events.where(is_event(SCHEDULE) & (F.col("has_constraint") == 1)).select("job_id").distinct())
+    return materialize(events.where(is_event(SCHEDULE, *ENDINGS)).join(jobs, "job_id", "left_semi"))
+
+
 def _overlaps_of_constrained_runs(placed: DataFrame, sites: Groups) -> DataFrame:
     """Per constrained run, n_other_runs that overlap it at its site and, if any do, first_overlap_us."""
     start, is_start = F.col("start_us"), F.col("is_start")
