@@ -38,17 +38,16 @@ def requested_vs_used_hourly(task_events: DataFrame, task_usage: DataFrame) -> D
     The gap between the two is the capacity that tighter requests, or more overcommitment, could free.
     A run holds the requests it was scheduled with until it ends, or until the log's last event.
     """
-    amounts = {
-        "cpu_requested": "cpu_request",
-        "cpu_used": "mean_cpu",
-        "mem_requested": "mem_request",
-        "mem_used": "assigned_mem",
-    }
     held = runs(task_events, *REQUESTS).withColumn("end_us", F.coalesce("end_us", horizon(task_events).scalar()))
-    pieces = split_by_period(stack(held, usage_windows(task_usage, "mean_cpu", "assigned_mem")), HOUR_US, "hour")
-    means = (F.sum(F.zeroifnull(rate) * F.col("overlap_us") / HOUR_US).alias(name) for name, rate in amounts.items())
-    shares = {f"{kind}_used_share": F.try_divide(f"{kind}_used", f"{kind}_requested") for kind in ("cpu", "mem")}
-    return pieces.groupBy("hour").agg(*means).withColumns(shares)
+    windows = usage_windows(task_usage, "mean_cpu", "assigned_mem")
+    return (
+        _hourly_means(held, cpu_requested="cpu_request", mem_requested="mem_request")
+        .join(_hourly_means(windows, cpu_used="mean_cpu", mem_used="assigned_mem"), "hour", "full")
+        .fillna(0.0)
+        .select("hour", "cpu_requested", "cpu_used", "mem_requested", "mem_used")
+        .withColumn("cpu_used_share", F.try_divide("cpu_used", "cpu_requested"))
+        .withColumn("mem_used_share", F.try_divide("mem_used", "mem_requested"))
+    )
 
 
 def request_usage_scatter(task_events: DataFrame, task_usage: DataFrame, max_tasks: int = 1000) -> DataFrame:
@@ -118,3 +117,9 @@ def job_rightsizing(
         F.try_divide("suggested_cpu", "cpu_request").alias("cpu_ratio"),
         F.try_divide("suggested_mem", "mem_request").alias("mem_ratio"),
     )
+
+
+def _hourly_means(intervals: DataFrame, **rates: str) -> DataFrame:
+    """Per hour, under each given name, the time-weighted sum of a rate over all intervals."""
+    means = ((F.sum(F.col(rate) * F.col("overlap_us")) / HOUR_US).alias(name) for name, rate in rates.items())
+    return split_by_period(intervals, HOUR_US, "hour").groupBy("hour").agg(*means)
