@@ -1,8 +1,10 @@
 """The command line: one subcommand per kind of job."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.jobs.deliveries import MachineState, merge_delivery, shard_inventory
@@ -37,10 +39,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in catalog().items():
             print(f"{name:32}{query.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tracewright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         args.run(spark, args).show(args.rows, truncate=False)
-    except (BadLineError, FileNotFoundError) as error:
+    except (AnalysisException, BadLineError, FileNotFoundError) as error:
         raise SystemExit(f"tracewright: {error}") from error
 
 

@@ -1,5 +1,6 @@
 """The standard report: ten analyses, from raw CSV shards to saved result tables."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,8 @@ from tracewright.sources.readers import read_log
 from tracewright.sources.shards import fingerprints, read_shards
 from tracewright.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -65,6 +68,7 @@ def run_report(spark: SparkSession, input_dir: str, output_dir: str, analyses: S
     results = {name: Table(spark, f"{output_dir}/results/{name}") for name in names}
     tags = {name: "+".join(shards[log.name] for log in ANALYSES[name].logs) for name in names}
     unfinished = [name for name in names if results[name].last_tag() != tags[name]]
+    _log.info("%d of %d analyses are left to do", len(unfinished), len(names))
     lines, logs_dir = read_shards(spark, input_dir), f"{output_dir}/logs"
 
     def analyse(name: str) -> None:

@@ -35,15 +35,7 @@ def machine_anomalies(
     `signal` that departs most, its `expected` value and the `score`. A `min_score` of 0 lists every hour.
     """
     hours = materialize(machine_hours(task_usage, task_events, machine_events))
-    shares = list(_PERCENTILES.values())
-    percentiles = record(**{name: F.percentile_approx(F.sqrt(name), shares, 1000) for name in _SIGNALS})
-    normals = (
-        hours.groupBy("machine_id")
-        .agg(F.count("*").alias("n_hours"), percentiles.alias("own"))
-        .withColumn("fleet", hours.agg(percentiles).scalar())
-        .withColumns({f"{name}_{part}": _blended(name, part) for name in _SIGNALS for part in _PERCENTILES})
-        .drop("n_hours", "own", "fleet")
-    )
+    normals = _normal_behaviour(hours)
     return (
         hours.join(normals, "machine_id")
         .where(F.greatest(*map(_score, _SIGNALS)) >= min_score)
@@ -74,10 +66,20 @@ def machine_hours(task_usage: DataFrame, task_events: DataFrame, machine_events:
     return hours.join(capacities, "machine_id", "left").withColumns(relative).drop(*sizes.values())
 
 
-def _blended(signal: str, part: str) -> Column:
-    trust = F.col("n_hours") / (F.col("n_hours") + _FLEET_WEIGHT_HOURS)
-    own, fleet = (F.get(F.col(source)[signal], list(_PERCENTILES).index(part)) for source in ("own", "fleet"))
-    return fleet + trust * (own - fleet)
+def _normal_behaviour(hours: DataFrame) -> DataFrame:
+    """Per machine, SIGNAL_median and SIGNAL_upper, drawn towards the fleet's mean of those if it has few hours."""
+    levels = {
+        f"{name}_{part}": F.percentile_approx(F.sqrt(name), list(_PERCENTILES.values()))[place]
+        for name in _SIGNALS
+        for place, part in enumerate(_PERCENTILES)
+    }
+    own = materialize(
+        hours.groupBy("machine_id").agg(F.count("*").alias("n"), *(level.alias(name) for name, level in levels.items()))
+    )
+    n_hours = F.col("n")
+    fleet = own.agg(*((F.sum(F.col(name) * n_hours) / F.sum(n_hours)).alias(name) for name in levels)).first()
+    trust = n_hours / (n_hours + _FLEET_WEIGHT_HOURS)
+    return own.withColumns({name: trust * F.col(name) + (1 - trust) * fleet[name] for name in levels}).drop("n")
 
 
 def _score(signal: str) -> Column:

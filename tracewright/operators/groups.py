@@ -5,6 +5,7 @@ thin sample of the key columns. The estimate only chooses between plans: every p
 and gives the same result.
 """
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tracewright.operators.frames import stack
 from tracewright.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 # A group with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tracewright.minHotGroupRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
@@ -127,7 +130,10 @@ def _measure(rows: DataFrame, keys: tuple[str, ...], size: Column) -> Groups:
     harmless = F.least(total / spark.sparkContext.defaultParallelism, F.lit(_MODERATE_GROUP * floor))
     limit = sizes.agg(F.greatest(total / spread_width(spark), harmless, F.lit(floor))).scalar()
     slices = F.pow(2, F.ceil(F.log2(F.col("size") * SLICES_PER_PARTITION / limit))).cast("int")
-    return Groups(keys, keys, dict(sizes.where(F.col("size") > limit).select("_hash", slices).collect()))
+    hot = dict(sizes.where(F.col("size") > limit).select("_hash", slices).collect())
+    if hot:
+        _log.info("splitting %d hot groups by %s", len(hot), ", ".join(keys))
+    return Groups(keys, keys, hot)
 
 
 def _rough_source_rows(rows: DataFrame) -> int:

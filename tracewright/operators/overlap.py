@@ -19,7 +19,8 @@ def overlap_groups(memberships: DataFrame, min_common: int) -> DataFrame:
 
     Returns (member, group_id, group_size, n_links) for each member with a link, where a group holds
     all members connected through links and is named by its smallest member. Members with few items
-    meet through their subsets; those with too many subsets are matched item by item.
+    meet through their subsets; those with too many subsets are matched item by item. A member's
+    distinct items are held as one array, so they must come from a bounded domain, such as minutes.
     """
     if min_common < 1:
         raise ValueError("members must have at least one item in common")
@@ -85,17 +86,23 @@ def _links_by_subset(sets: DataFrame, size: int) -> DataFrame:
 
 
 def _links_by_item(sets: DataFrame, min_common: int) -> DataFrame:
-    """(member, neighbour, n_links = 1), in both directions, for every link that involves a large set."""
-    member, neighbour = F.col("member"), F.col("neighbour")
-    large = sets.where("large").select("member", F.explode("items").alias("item"))
+    """(member, neighbour, n_links = 1), in both directions, for every link that involves a large set.
+
+    A large set's `min_common` - 1 most popular items cannot make a link on their own. So neighbours are
+    sought through its other items, and only then checked for the popular ones.
+    """
+    member, neighbour, large = F.col("member"), F.col("neighbour"), sets.where("large")
+    rare = F.explode(F.slice("items", F.lit(min_common), F.size("items"))).alias("item")
+    seekers = large.select("member", F.slice("items", 1, min_common - 1).alias("popular"), rare)
     everyone = sets.select(member.alias("neighbour"), "large", F.explode("items").alias("item"))
     links = (
-        join_groups(everyone, large, "item")
-        .lookup(everyone, large)
-        .where(member != neighbour)
-        .groupBy("member", "neighbour", "large")
+        join_groups(everyone, seekers, "item")
+        .lookup(everyone, seekers)
+        .where(~F.col("large") | (member < neighbour))
+        .groupBy("member", "popular", "neighbour")
         .count()
-        .where((F.col("count") >= min_common) & (~F.col("large") | (member < neighbour)))
+        .join(sets.select(member.alias("neighbour"), "items"), "neighbour")
+        .where(F.col("count") + F.size(F.array_intersect("popular", "items")) >= min_common)
     )
     both_ways = one_row_each(record(member=member, neighbour=neighbour), record(member=neighbour, neighbour=member))
     return links.select(both_ways, F.lit(1).cast("long").alias("n_links"))

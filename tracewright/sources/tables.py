@@ -7,6 +7,7 @@ job what may go. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from tracewright.sources import files
 
+_log = logging.getLogger(__name__)
+
 _WRITE = "write"
 _REMOVED = "_removed"
 
@@ -117,6 +120,7 @@ class Table:
     def _write(self, rows: DataFrame, tag: str | None, keep: Callable[[str, set[str]], bool]) -> None:
         before = self._manifest()
         if tag is not None and tag == before.tag:
+            _log.info("%s already holds %s", self.path, tag)
             return
         version = before.version + 1
         write_id = f"{version:010d}-{uuid.uuid4().hex[:12]}"
@@ -125,6 +129,7 @@ class Table:
         kept = [folder for folder in before.folders if keep(_partition_of(folder), written)]
         manifest = _Manifest(version, write_id, tag, rows.schema.jsonValue(), kept + added)
         files.publish_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
+        _log.info("wrote version %d of %s", version, self.path)
 
     def _write_files(self, rows: DataFrame, write_id: str) -> list[str]:
         leaf = f"{_WRITE}={write_id}"
