@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, make_frame
+from tests.support import assert_rows, make_frame, rows_of
 from tracewright.operators import intervals as operators
 from tracewright.operators.groups import groups_of
 from tracewright.operators.timeline import totals_over_time
@@ -34,6 +34,21 @@ def test_points_inside_are_counted(spark, either_plan, intervals, points):
     assert_rows(operators.count_points_inside(*frames(spark, intervals, points), **counts), expected)
 
 
+@given(intervals=INTERVALS, points=POINTS)
+def test_no_interval_with_a_point_is_filtered_out(spark, either_plan, intervals, points):
+    points = points[:8]
+    holding = {span for span in intervals if any(key == span[0] and span[1] < time < span[2] for key, time in points)}
+    kept = rows_of(operators.near_points(*frames(spark, intervals, points), cell_us=8))
+    assert holding <= set(kept) <= set(intervals)
+    assert len(kept) == len(set(kept))
+
+
+def test_intervals_in_quiet_cells_are_filtered_out(spark):
+    spans = [(1, 0, 10, None), (1, 630, 640, None), (1, 640, 650, None), (1, 5, 15, None), (2, 0, 900, None)]
+    kept = operators.near_points(*frames(spark, spans, [(1, 635)]), cell_us=10)
+    assert_rows(kept, [(1, 630, 640, None), (1, 5, 15, None)])
+
+
 @given(intervals=INTERVALS, points=POINTS)
 def test_peaks_come_from_the_intervals_around_a_time(spark, either_plan, intervals, points):
     expected = []

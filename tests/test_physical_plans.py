@@ -10,9 +10,16 @@ from tracewright.queries import catalog
 
 @pytest.fixture
 def plan(spark, data_dir):
-    """The plan of a query as it would be on tables too large to broadcast."""
+    """The plan that a query really ran, as on tables too large to broadcast. Reused shuffles are left out."""
+
+    def executed(name: str) -> str:
+        result = catalog()[name](spark, str(data_dir / "sf0.01"))
+        result.collect()
+        final = plan_of(result).partition("== Initial Plan ==")[0]
+        return "\n".join(line for line in final.splitlines() if "ReusedExchange" not in line)
+
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}):
-        yield lambda name: plan_of(catalog()[name](spark, str(data_dir / "sf0.001")))
+        yield executed
 
 
 @pytest.mark.parametrize(

@@ -12,11 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracewright.functions.bits import WORD_BITS, highest_bit, single_bit
 from tracewright.functions.time import period
 from tracewright.operators.frames import one_row_each, record, stack
 from tracewright.operators.groups import Groups
 from tracewright.operators.ordered import following, group_sum, in_order, running_count, running_max, running_sum
 
+_BITMAP_WORDS = 256
+
 
 def split_by_period(intervals: DataFrame, length_us: int, name: str) -> DataFrame:
     """One row per interval and period that it overlaps for a positive time, which is added as overlap_us."""
@@ -27,6 +30,32 @@ def split_by_period(intervals: DataFrame, length_us: int, name: str) -> DataFram
     return intervals.where(end > start).withColumn(name, F.explode(periods)).withColumn("overlap_us", overlap)
 
 
+def near_points(intervals: DataFrame, points: DataFrame, groups: Groups, cell_us: int) -> DataFrame:
+    """The intervals that may hold a point. A cheap way to spare most of the others from being sorted.
+
+    Each group marks the cells of its points in a bitmap of fixed size, which wraps around. An interval
+    is left out only if its group has no points, or if it lies within one cell and that cell is unmarked.
+    """
+
+    def word_and_bit(time: str) -> tuple[Column, Column]:
+        cell = period(time, cell_us)
+        return period(cell, WORD_BITS) % _BITMAP_WORDS, single_bit(cell)
+
+    word, bit = word_and_bit("ts_us")
+    bitmaps = (
+        groups.gather(points)
+        .groupBy(*groups.keys, word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_bits"))
+        .groupBy(*groups.keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_bitmap"))
+    )
+    word, bit = word_and_bit("start_us")
+    marked = F.try_element_at("_bitmap", word).bitwiseAND(bit) != 0
+    spans_cells = period(F.col("end_us") - 1, cell_us) > period("start_us", cell_us)
+    matched = groups.lookup(intervals, bitmaps.hint("shuffle_hash"))
+    return matched.where(marked | spans_cells).select(intervals.columns)
+
+
 def count_points_inside(
     intervals: DataFrame, points: DataFrame, groups: Groups, keep_empty: bool = True, **counts: Column
 ) -> DataFrame:
@@ -96,7 +125,7 @@ def peaks_at(points: DataFrame, intervals: DataFrame, groups: Groups, *measures:
     """
     first, last = F.col("start_us") + 1, F.col("end_us") - 1
     holding = groups.gather(intervals).where(F.col("end_us") - F.col("start_us") > 1)
-    graded = holding.withColumn("_grid", F.length(F.bin(last - F.col("start_us"))) - 1)
+    graded = holding.withColumn("_grid", highest_bit(last - F.col("start_us")))
 
     def cell_of(time: Column) -> Column:
         return F.call_function("shiftright", time, F.col("_grid"))
@@ -152,7 +181,7 @@ def count_nested(outer: DataFrame, inner: DataFrame, groups: Groups, name: str)
     ).withColumn("_rank", F.col("_rank") - is_inner.cast("long"))
 
     # An outer row reads a block where its digit is 1; the inner rows of that block have a 0 there.
-    digits = F.sequence(F.lit(0), F.length(F.bin("_size")) - 1)
+    digits = F.sequence(F.lit(0), highest_bit("_size"))
     wanted = F.filter(digits, lambda digit: (F.getbit("_rank", digit) == 0) == is_inner)
     in_blocks = numbered.withColumn("_digit", F.explode_outer(wanted)).where(~is_inner | F.col("_digit").isNotNull())
     block = F.call_function("shiftright", F.col("_rank"), F.col("_digit") + 1)

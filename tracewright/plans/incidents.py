@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.events import is_event
-from tracewright.functions.time import before_trace_end, period
+from tracewright.functions.time import before_trace_end
 from tracewright.operators.groups import groups_of
-from tracewright.operators.intervals import level_changes, levels_at, peaks_at, with_presence_changes
+from tracewright.operators.intervals import level_changes, levels_at, near_points, peaks_at, with_presence_changes
 from tracewright.operators.ordered import carried_forward, in_order, previous
 from tracewright.sources.scratch import materialize
 from tracewright.trace import EVICT, INTERRUPTIONS, SLOT_US, TASK
@@ -51,16 +51,7 @@ def eviction_context(task_events: DataFrame, task_usage: DataFrame) -> DataFrame
     )
     machines = groups_of([events, windows], "machine_id")
     evictions = machines.gather(events).distinct()
-
-    # Most windows lie within one slot in which nothing was evicted, and need not be sorted at all.
-    slot = period("start_us", SLOT_US)
-    eventful = events.select("machine_id", period("ts_us", SLOT_US).alias("slot"), F.lit(True).alias("eventful"))
-    near = materialize(
-        machines.subdivided("slot")
-        .lookup(windows.withColumn("slot", slot), eventful.distinct(), "left")
-        .where(F.col("eventful") | (period(F.col("end_us") - 1, SLOT_US) > slot))
-        .drop("slot", "eventful")
-    )
+    near = materialize(near_points(windows, events, machines, SLOT_US))
 
     inside = machines.gather(near).withColumn("start_us", F.col("start_us") + 1)
     changes = level_changes(inside, ["machine_id", *TASK], n_windows=F.lit(1))

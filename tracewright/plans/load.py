@@ -10,7 +10,7 @@ from tracewright.functions.time import period
 from tracewright.operators.charts import mean_by
 from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
-from tracewright.operators.intervals import count_points_inside, level_changes, split_by_period
+from tracewright.operators.intervals import count_points_inside, level_changes, near_points, split_by_period
 from tracewright.operators.ordered import following, in_order, running_sum
 from tracewright.plans.capacity import greatest_capacity, horizon
 from tracewright.plans.lifecycle import runs
@@ -150,9 +150,11 @@ def eviction_rate_by_load(task_usage: DataFrame, machine_events: DataFrame, task
 def _window_activity(task_usage: DataFrame, task_events: DataFrame, keep_quiet: bool) -> DataFrame:
     events = task_events.where(F.col("machine_id").isNotNull())
     machines = groups_of([task_usage, events], "machine_id")
+    rows = machines.gather(task_usage.select("machine_id", "start_us", "end_us", "max_cpu", "max_mem"))
+    if not keep_quiet:
+        rows = near_points(rows, events, machines, SLOT_US)
     windows = (
-        machines.gather(task_usage)
-        .groupBy("machine_id", "start_us", "end_us")
+        rows.groupBy("machine_id", "start_us", "end_us")
         .agg(F.count("*").alias("n_rows"), F.avg("max_cpu").alias("avg_max_cpu"), F.avg("max_mem").alias("avg_max_mem"))
     )
     counted = count_points_inside(

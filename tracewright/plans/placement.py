@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.aggregates import min_if
+from tracewright.functions.bits import WORD_BITS, single_bit
 from tracewright.functions.events import is_event
 from tracewright.functions.statistics import percent
 from tracewright.functions.time import period
@@ -15,8 +16,6 @@ from tracewright.plans.lifecycle import runs
 from tracewright.sources.scratch import materialize
 from tracewright.trace import AFTER_TRACE, ENDINGS, SCHEDULE, SLOT_US, TASK
 
-_SLOTS_PER_MASK = 64
-
 
 def job_spread(task_events: DataFrame) -> DataFrame:
     """Each job's tasks and the machines they touched, in the order of job ids.
@@ -57,10 +56,9 @@ def job_colocation(task_usage: DataFrame) -> DataFrame:
     meet are emitted, and the comparisons of a crowded machine are spread over many tasks.
     """
     slot = period("start_us", SLOT_US)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % _SLOTS_PER_MASK).cast("int"))
     stays = materialize(
-        task_usage.groupBy("machine_id", period(slot, _SLOTS_PER_MASK).alias("block"), "job_id").agg(
-            F.bit_or(bit).alias("slots")
+        task_usage.groupBy("machine_id", period(slot, WORD_BITS).alias("block"), "job_id").agg(
+            F.bit_or(single_bit(slot)).alias("slots")
         )
     )
     first, second = (stays.toDF("machine_id", "block", f"job_{side}", f"slots_{side}") for side in "ab")

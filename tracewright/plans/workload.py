@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.aggregates import earliest_value, max_if, min_if
+from tracewright.functions.bits import highest_bit
 from tracewright.functions.events import is_event
 from tracewright.functions.time import before_trace_end, during_trace
 from tracewright.operators.frames import with_shares
@@ -60,7 +61,7 @@ def job_size_distribution(task_events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_tasks"), F.count_if("interrupted").alias("n_interrupted"))
     )
     spreads = task_events.groupBy("job_id").agg(F.count_distinct("machine_id").alias("n_machines"))
-    size_from = F.pow(2, F.length(F.bin("n_tasks")) - 1).cast("long")
+    size_from = F.pow(2, highest_bit("n_tasks")).cast("long")
     classes = (
         sizes.join(spreads, "job_id")
         .groupBy(size_from.alias("size_from"))
