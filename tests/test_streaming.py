@@ -81,6 +81,23 @@ def test_a_batch_that_was_stored_but_not_marked_done_is_not_applied_twice(spark,
     assert_matches_sql(kind(spark, f"{tmp_path}/job").catch_up(feed), name, tmp_path)
 
 
+def test_a_running_job_picks_up_csv_shards_as_they_land(spark, tmp_path):
+    shards = tmp_path / "machine_events"
+    shards.mkdir()
+    job = MachineOutages(spark, f"{tmp_path}/job")
+    query = job.start(stream_log(spark, str(tmp_path), MACHINE_EVENTS), every="100 milliseconds")
+    try:
+        for name, line, outage in (("a.csv", "5,1,1,,,", (1, 5, None, None)), ("b.csv", "9,1,0,,,", (1, 5, 9, 4))):
+            (tmp_path / name).write_text(line)
+            (tmp_path / name).rename(shards / name)
+            # The first wait can end on a look at the folder that was taken before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(job.result(), [outage])
+    finally:
+        query.stop()
+
+
 def test_a_late_add_splits_an_outage_and_a_late_remove_moves_it(spark, tmp_path):
     def after(*events):
         deliver(tmp_path, MACHINE_EVENTS, arrow_log(MACHINE_EVENTS, "machine_id ts_us event_type", events))
