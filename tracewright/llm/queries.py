@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tracewright.llm.language import fit_context_trees, identify_language
 from tracewright.llm.lattice import score_documents
+from tracewright.llm.main_text import extract_main_text
 from tracewright.llm.merge_dropout import encode_texts
 from tracewright.llm.minhash import Similarity, near_duplicate_groups
+from tracewright.llm.mixing import fit_domain_classifier, plan_mix
+from tracewright.llm.multi_index import near_duplicate_vectors
 from tracewright.llm.quality import Measures, judge_quality
 from tracewright.llm.text import fold_of
 from tracewright.llm.vocabulary import load_vocabulary
@@ -44,3 +47,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").withColumn("held_out", fold_of("doc_id", 4).eqNullSafe(2))
     trees = fit_context_trees(documents.where(~F.col("held_out")))
     return identify_language(documents, trees, keep=["doc_id", "held_out"])
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's soft language membership, and the rate and copies that give all languages equal tokens."""
+    documents = read_table(spark, folder, "documents")
+    return plan_mix(documents, fit_domain_classifier(documents, "lang"), keep=["doc_id", "source"])
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, folder, "pages"), keep=["page_id", "url"])
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
