@@ -50,11 +50,11 @@ class SortedHashArray:
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, default: float | tuple):
-        hashes = mix(keys)
+        hashes = self._hash(keys)
         order = np.argsort(hashes)
         self._hashes = np.append(hashes[order], ~np.uint64(0))
         self._values = np.concatenate([values[order], np.array([default], values.dtype)])
-        bits = len(keys).bit_length() + 1
+        bits = len(keys).bit_length() + 2
         self._shift = np.uint64(64 - bits)
         slots = np.bincount((hashes >> self._shift).view(np.int64), minlength=1 << bits)
         self._first_in_slot = offsets_of(slots).astype(np.int32)
@@ -63,10 +63,20 @@ class SortedHashArray:
         return len(self._hashes) - 1
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        hashes = mix(keys)
+        hashes = self._hash(keys)
         places = self._first_in_slot.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
-        behind = np.flatnonzero(self._hashes.take(places) < hashes)
+        met = self._hashes.take(places)
+        behind = np.flatnonzero(met < hashes)
         while len(behind):
             places[behind] += 1
-            behind = behind[self._hashes.take(places[behind]) < hashes[behind]]
-        return self._values.take(np.where(self._hashes.take(places) == hashes, places, len(self)), axis=0)
+            met[behind] = self._hashes.take(places[behind])
+            behind = behind[met[behind] < hashes[behind]]
+        # A miss is pushed beyond the end, where clipping turns it into the default.
+        return self._values.take(places + (met != hashes) * len(self), axis=0, mode="clip")
+
+    @staticmethod
+    def _hash(keys: np.ndarray) -> np.ndarray:
+        hashes = keys.astype(np.uint64) * _MULTIPLIERS[0]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= GOLDEN_GAMMA
+        return hashes
