@@ -82,6 +82,16 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str | Path, ordered
         assert_rows(result, expected.fetchall(), ordered)
 
 
+def components_of(edges: Iterable[tuple[int, int]]) -> dict[int, set[int]]:
+    """For each node of some edges, all nodes connected to it."""
+    members = {}
+    for a, b in edges:
+        if b not in members.get(a, ()):
+            joined = members.get(a, {a}) | members.get(b, {b})
+            members.update(dict.fromkeys(joined, joined))
+    return members
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

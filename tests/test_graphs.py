@@ -6,19 +6,11 @@ from itertools import pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, make_frame
+from tests.support import assert_rows, components_of, make_frame
 from tracewright.operators.graphs import connected_components, find_roots
 from tracewright.operators.overlap import overlap_groups
 
 
-def components_of(edges: list[tuple[int, int]]) -> dict[int, set[int]]:
-    members = {}
-    for a, b in edges:
-        joined = members.get(a, {a}) | members.get(b, {b})
-        members.update(dict.fromkeys(joined, joined))
-    return members
-
-
 def test_roots_and_distances_of_a_random_forest(spark):
     dice = random.Random(0)
     parents = {node: dice.randrange(max(0, node - 6), node) for node in range(3, 150)}
