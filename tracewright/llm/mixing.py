@@ -188,21 +188,23 @@ def _memberships(rows: DataFrame, classifier: DomainClassifier) -> DataFrame:
     """
     words = rows.select(_KEY, F.posexplode(split_words(F.col("text"))).alias("place", "word"))
     words = words.select(f"{_KEY}.*", "place", F.when(F.col("word") != "", _bucket()).alias("bucket"))
-    numbers = range(len(classifier.domains))
-    evidence = F.array(*(F.zeroifnull(F.sum(F.col("log_likelihoods")[number])) for number in numbers))
+    numbers, n_rows = range(len(classifier.domains)), F.count_if(F.col("place") == 0)
+    evidence = F.array(*(F.zeroifnull(F.sum(F.col("log_likelihoods")[number])) / n_rows for number in numbers))
     summed = (
         words.join(F.broadcast(classifier.weights), "bucket", "left")
         .groupBy("id", "version")
         .agg(
-            F.count_if(F.col("place") == 0).alias("n_rows"),
-            F.count("bucket").alias("n_tokens"),
+            n_rows.alias("n_rows"),
+            (F.count("bucket") / n_rows).cast("long").alias("n_tokens"),
             evidence.cast("array<double>").alias("evidence"),
         )
     )
-    priors, temperature = F.lit(list(classifier.log_priors)).cast("array<double>"), F.sqrt(F.greatest("n_tokens", F.lit(1)))
+    priors = F.lit(list(classifier.log_priors)).cast("array<double>")
+    temperature = F.sqrt(F.greatest("n_tokens", F.lit(1)))
+    total_odds = F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds)
     return (
         summed.withColumn("scores", F.zip_with("evidence", priors, lambda seen, prior: seen / temperature + prior))
         .withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
-        .withColumn("posterior", F.transform("odds", lambda odds: odds / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)))
+        .withColumn("posterior", F.transform("odds", lambda odds: odds / total_odds))
         .select(F.struct("id", "version").alias(_KEY), "n_rows", "n_tokens", "posterior")
     )
