@@ -22,6 +22,7 @@ from tracewright.sources.scratch import materialize
 
 _CELL = ["label", "width", "cell"]
 _KMEANS_STEPS = 12
+_RECALL_TRIALS = 20_000
 _ROWS_PER_PRODUCT = 1024
 
 
@@ -68,20 +69,19 @@ class MultiIndex:
 def fit_multi_index(sample: np.ndarray, n_codes: int, min_cosine: float, target_recall: float) -> MultiIndex:
     """Fit both codebooks on some unit vectors, and find the slack that reaches the target recall.
 
-    Recall is measured on the hardest pairs there can be: each vector and a neighbour placed exactly at
+    Recall is measured on the hardest pairs there can be: a vector and a neighbour placed exactly at
     `min_cosine`, in the direction of another vector. A pair is found if either visits the other's cell.
+    A target of 1 takes the slack that provably misses nothing: a link's length times the grid's diameter.
     """
     random = np.random.default_rng(0)
     index = MultiIndex(*(_kmeans(half, n_codes, random) for half in np.array_split(sample, 2, axis=1)))
-    aside = random.permutation(sample) + random.normal(scale=1e-3, size=sample.shape)
-    aside -= sample * (aside * sample).sum(axis=1, keepdims=True)
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    neighbours = min_cosine * sample + np.sqrt(1 - min_cosine**2) * aside
-
-    ours, theirs, rows = index.excess_distances(sample), index.excess_distances(neighbours), np.arange(len(sample))
-    outward = sum(own[rows, other.argmin(axis=1)] for own, other in zip(ours, theirs))
-    inward = sum(other[rows, own.argmin(axis=1)] for own, other in zip(ours, theirs))
-    return replace(index, slack=float(np.quantile(np.minimum(outward, inward), target_recall, method="higher")))
+    if target_recall >= 1:
+        books = index.first, index.second
+        squared_diameter = sum((_distances(book, book) + (book**2).sum(axis=1)[:, None]).max() for book in books)
+        return replace(index, slack=float(np.sqrt((2 - 2 * min_cosine) * max(squared_diameter, 0))) + 1e-6)
+    trials = np.array_split(random.integers(len(sample), size=(_RECALL_TRIALS, 2)), _RECALL_TRIALS // _ROWS_PER_PRODUCT)
+    needed = [_needed_slack(index, sample[pairs[:, 0]], sample[pairs[:, 1]], min_cosine, random) for pairs in trials]
+    return replace(index, slack=float(np.quantile(np.concatenate(needed), target_recall, method="higher")))
 
 
 def near_duplicate_vectors(
@@ -165,6 +165,21 @@ def _kmeans(points: np.ndarray, n_codes: int, random: np.random.Generator) -> np
     return codebook
 
 
+def _needed_slack(
+    index: MultiIndex, points: np.ndarray, towards: np.ndarray, cosine: float, random: np.random.Generator
+) -> np.ndarray:
+    """The least slack at which each point meets a neighbour that lies at that cosine in the given direction."""
+    aside = towards + random.normal(scale=1e-3, size=points.shape)
+    aside -= points * (aside * points).sum(axis=1, keepdims=True)
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    neighbours = cosine * points + np.sqrt(1 - cosine**2) * aside
+
+    ours, theirs, rows = index.excess_distances(points), index.excess_distances(neighbours), np.arange(len(points))
+    outward = sum(own[rows, other.argmin(axis=1)] for own, other in zip(ours, theirs))
+    inward = sum(other[rows, own.argmin(axis=1)] for own, other in zip(ours, theirs))
+    return np.minimum(outward, inward)
+
+
 def _fit(classes: DataFrame, min_cosine: float, target_recall: float, sample_size: int, cell_vectors: int) -> MultiIndex:
     sizes = classes.groupBy("label", F.size("vector").alias("width")).count()
     largest = sizes.agg(F.max(F.struct("count", "width"))).first()[0]
