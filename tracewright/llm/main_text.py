@@ -63,7 +63,7 @@ def features(block: Block) -> tuple[float, ...]:
 def fit_block_classifier(
     pages: DataFrame, max_pages: int = 500, max_blocks_per_page: int = 100, html_column: str = "html"
 ) -> Sequence[float]:
-    """Fit the classifier on the blocks that their markup labels as article or furniture.
+    """Fit the classifier on the blocks that their markup labels: prose in the article, and all that is outside it.
 
     It learns from a repeatable sample of at most `max_pages` pages and `max_blocks_per_page` evenly
     spaced blocks of each. With no such blocks the prior weights are returned.
@@ -73,8 +73,7 @@ def fit_block_classifier(
         for batch in batches:
             for html in batch.column(0):
                 elements, blocks = parse_page(html.as_py())
-                placed = zip(blocks, locate(elements, blocks))
-                labelled = [(block, place) for block, place in placed if place in (Place.ARTICLE, Place.FURNITURE)]
+                labelled = [pair for pair in zip(blocks, locate(elements, blocks)) if _is_clear_example(*pair)]
                 labelled = labelled[:: len(labelled) // max_blocks_per_page + 1]
                 values = [list(map(float, features(block))) for block, _ in labelled]
                 yield values, [place is Place.ARTICLE for _, place in labelled]
@@ -131,10 +130,12 @@ def locate(elements: list[Element], blocks: list[Block]) -> list[Place]:
     `main` element around it. Lacking one, what shares a close container with the headline is nearby.
     """
     furniture = _furniture(elements, blocks)
+    container_of = _containers(elements, [block for block in blocks if block.element not in furniture])
     prose, headlined = Counter(), set()
     for block in blocks:
         if block.element not in furniture:
-            containers = _containers(block.element)
+            inner = container_of[block.element]
+            containers = [inner, container_of[inner.parent]] if inner.parent else [inner]
             for container, share in zip(containers, (1, 0.5)):
                 prose[container] += share * len(block.text) * (1 - block.link_share)
             if block.element.box.tag == "h1":
@@ -149,7 +150,8 @@ def locate(elements: list[Element], blocks: list[Block]) -> list[Place]:
     core = max(prose, key=lambda one: (bool(landmarks[one] and prose[one]), prose[one] * (1 + (one in headlined))))
     marks = {landmarks[core] or core: Place.ARTICLE}
     if not landmarks[core] and core not in headlined and core.parent:
-        marks.update((outer, Place.NEARBY) for outer in _containers(core.parent)[:1] if outer in headlined)
+        outer = container_of[core.parent]
+        marks[outer] = Place.NEARBY if outer in headlined else Place.OUTSIDE
     for element in elements:
         marks.setdefault(element, marks.get(element.parent, Place.OUTSIDE))
     return [Place.FURNITURE if block.element in furniture else marks[block.element] for block in blocks]
@@ -159,14 +161,20 @@ def _is_landmark(element: Element) -> bool:
     return element.tag in ("article", "main")
 
 
-def _containers(element: Element) -> list[Element]:
-    """The two nearest elements that group blocks. An element that holds text directly acts as a paragraph."""
-    found, box = [], element.box
-    while box.parent and len(found) < 2:
-        box = box.parent.box
-        if box.tag not in _TEXT_LEVEL_TAGS:
-            found.append(box)
-    return found or [box]
+def _is_clear_example(block: Block, place: Place) -> bool:
+    return block.link_share < 0.5 if place is Place.ARTICLE else place is not Place.NEARBY
+
+
+def _containers(elements: list[Element], blocks: list[Block]) -> dict[Element, Element]:
+    """For each element, the nearest one at or above it that is a landmark or joins several parts with text."""
+    n_parts = Counter(block.element for block in blocks)
+    for element in reversed(elements):
+        n_parts[element.parent] += n_parts[element] > 0
+    container_of = {}
+    for element in elements:
+        groups = _is_landmark(element) or (n_parts[element] > 1 and element.tag not in _TEXT_LEVEL_TAGS)
+        container_of[element] = element if groups else container_of.get(element.parent, element)
+    return container_of
 
 
 def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
