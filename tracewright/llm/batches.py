@@ -5,7 +5,6 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, groupby, pairwise
-from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
@@ -30,7 +29,9 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 _SUPPLIED_CONTEXTS = WeakSet()
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns, in the order of the schema."""
     _supply_package(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -85,6 +86,27 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[Batches], Iterable[Columns]],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Stream each group of equal, non-null `keys` through `compute`. No batch mixes two values of `order`."""
+
+    def runs(batches: Batches) -> Batches:
+        for batch in batches:
+            changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in [*keys, *order])
+            yield from _cut(batch, reduce(pc.or_, changes).to_numpy(zero_copy_only=False))
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        for _, group in groupby(runs(batches), key=lambda part: [part[key][0].as_py() for key in keys]):
+            yield from compute(group)
+
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
+
+
 def visit_blocks(
     rows: DataFrame, keys: Sequence[str], compare: Callable[[pa.RecordBatch, Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -94,24 +116,16 @@ def visit_blocks(
     bounds their number; visitors stream past them. A block without residents is passed over.
     """
 
-    def runs(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-        for batch in batches:
-            changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in [*keys, "visiting"])
-            for part in _cut(batch, reduce(pc.or_, changes).to_numpy(zero_copy_only=False)):
-                yield tuple(part[key][0].as_py() for key in keys), part
+    def run(parts: Batches) -> Iterable[Columns]:
+        residents, visitors = [], iter(())
+        for part in parts:
+            if part["visiting"][0].as_py():
+                visitors = chain([part], parts)
+                break
+            residents.append(part)
+        return compare(pa.concat_batches(residents), visitors) if residents else ()
 
-    def run(batches: Batches) -> Iterator[Columns]:
-        for _, block in groupby(runs(batches), key=itemgetter(0)):
-            parts, residents, visitors = map(itemgetter(1), block), [], iter(())
-            for part in parts:
-                if part["visiting"][0].as_py():
-                    visitors = chain([part], parts)
-                    break
-                residents.append(part)
-            if residents:
-                yield from compare(pa.concat_batches(residents), visitors)
-
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, "visiting"), run, schema)
+    return map_groups(rows, keys, run, schema, order=["visiting"])
 
 
 def _cut(batch: pa.RecordBatch, differs_from_next: np.ndarray) -> Batches:

@@ -1,12 +1,16 @@
 """Counting over a whole corpus, and bringing a bounded part of the counts into a model."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.batches import Batches, Columns, map_batches, slices
+from tracewright.llm.arrays import mix
+from tracewright.llm.batches import Batches, Columns, map_batches, map_groups, slices
+from tracewright.operators.groups import spread_width
 
 # Per-language models share one table: the language's number takes the bits of a key from here upwards.
 LANGUAGE_SHIFT = 52
@@ -14,23 +18,48 @@ MAX_LANGUAGES = 2047
 LANGUAGE_BITS = MAX_LANGUAGES << LANGUAGE_SHIFT
 
 _KEYS_PER_FLUSH = 2_000_000
+_SHARDS_PER_PARTITION = 8
 _BINS_PER_DOUBLING = 16
 
+# Keys that differ only in these last bits go to one shard, which keeps their differences small.
+_NEIGHBOUR_BITS = 10
+
 
 def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray]) -> DataFrame:
-    """(key, count) for the 64-bit keys that `keys_of` finds in the columns, combined before the shuffle."""
+    """(key, count) for the 64-bit keys that `keys_of` finds in the columns.
+
+    Tasks combine equal keys and shuffle them by shard as compressed runs, at about two bytes per n-gram,
+    a quarter of what a row takes. A hot key is one entry per run, and a task sums one shard at a time.
+    """
+    n_shards = _SHARDS_PER_PARTITION * spread_width(rows.sparkSession)
+
+    def deal(found: list[np.ndarray]) -> Columns:
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        shards = (mix(keys >> _NEIGHBOUR_BITS) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+        order = np.argsort(shards, kind="stable")
+        used, firsts = np.unique(shards[order], return_index=True)
+        return used, [_pack(keys[run], counts[run]) for run in np.split(order, firsts)[1:]]
 
     def tally(batches: Batches) -> Iterator[Columns]:
-        pending = []
+        found = []
         for part in slices(batches):
-            pending.append(keys_of(*part.columns))
-            if sum(map(len, pending)) >= _KEYS_PER_FLUSH:
-                yield np.unique(np.concatenate(pending), return_counts=True)
-                pending = []
-        if pending:
-            yield np.unique(np.concatenate(pending), return_counts=True)
+            found.append(keys_of(*part.columns))
+            if sum(map(len, found)) >= _KEYS_PER_FLUSH:
+                yield deal(found)
+                found = []
+        if found:
+            yield deal(found)
 
-    return map_batches(rows, tally, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    def add_up(shard: Batches) -> Iterator[Columns]:
+        runs, n_unmerged = [], 0
+        for packed in chain.from_iterable(batch["run"] for batch in shard):
+            runs.append(_unpack(packed.as_py()))
+            n_unmerged += runs[-1].shape[1]
+            if n_unmerged >= _KEYS_PER_FLUSH:
+                runs, n_unmerged = [_merge(runs)], 0
+        yield _merge(runs)
+
+    return map_groups(map_batches(rows, tally, "shard long, run binary"), ["shard"], add_up, "key long, count long")
 
 
 def count_cutoff(counts: DataFrame, limit: int) -> int:
@@ -62,3 +91,22 @@ def category_number(value: Column, known: Sequence[str | None]) -> Column:
     place = F.array_position(F.lit(list(known)).cast("array<string>"), value)
     of_null = known.index(None) if None in known else len(known)
     return F.when(value.isNull(), of_null).when(place > 0, place - 1).otherwise(len(known)).cast("long")
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Rising keys as differences, with bytes of equal significance side by side, since most are zero."""
+    numbers = np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8")
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    differences, counts = planes.T.copy().view("<i8").reshape(2, -1)
+    return np.stack([np.cumsum(differences), counts])
+
+
+def _merge(runs: list[np.ndarray]) -> np.ndarray:
+    keys, counts = np.concatenate(runs, axis=1)
+    order = np.argsort(keys, kind="stable")
+    distinct, firsts = np.unique(keys[order], return_index=True)
+    return np.stack([distinct, np.add.reduceat(counts[order], firsts)])

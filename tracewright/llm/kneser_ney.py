@@ -24,7 +24,7 @@ from tracewright.llm.counts import (
     to_arrays,
 )
 from tracewright.llm.text import Texts, Words, text_of
-from tracewright.sources.scratch import materialize
+from tracewright.sources.scratch import materialize, scratch_scope
 
 START, END, RARE = range(3)
 _FIRST_WORD = 3
@@ -124,18 +124,20 @@ def fit_kneser_ney(
         raise ValueError(f"order must be between 1 and {LANGUAGE_SHIFT // token_bits} for so many context words")
     rows = training.select(text_of(text_column), category_number(text_of(language_column), languages))
     n_languages = len(languages) + 1
-    lexicon = _fit_lexicon(rows, n_languages, context_words, max_words, token_bits)
+    with scratch_scope():
+        lexicon = _fit_lexicon(rows, n_languages, context_words, max_words, token_bits)
     shared = rows.sparkSession.sparkContext.broadcast(lexicon)
 
     def grams_of(texts: pa.Array, numbers: pa.Array) -> np.ndarray:
         return shared.value.grams(Texts(texts).words(), numbers.to_numpy(), order)[0]
 
     counts, levels = count_keys(rows, grams_of), []
-    for length in range(order, 0, -1):
-        counts = materialize(counts)
-        levels.insert(0, _fit_level(counts, n_languages, token_bits, max_grams))
-        # A shorter n-gram counts once for each distinct token that it follows.
-        counts = counts.groupBy(F.col("key").bitwiseAND(lexicon.suffix_mask(length - 1)).alias("key")).count()
+    with scratch_scope():
+        for length in range(order, 0, -1):
+            counts = materialize(counts)
+            levels.insert(0, _fit_level(counts, n_languages, token_bits, max_grams))
+            # A shorter n-gram counts once for each distinct token that it follows.
+            counts = counts.groupBy(F.col("key").bitwiseAND(lexicon.suffix_mask(length - 1)).alias("key")).count()
     return KneserNeyModel(languages, lexicon, levels)
 
 
@@ -179,9 +181,10 @@ def _fit_level(grams: DataFrame, n_languages: int, token_bits: int, max_grams: i
     discounts = np.array([modified_discounts(row) for row in frequencies])
 
     grams = grams.withColumn("context", F.shiftright("key", token_bits))
-    totals = grams.groupBy("context").agg(F.sum("count").alias("total"))
-    kept = grams.where(F.col("count") >= count_cutoff(grams, max_grams)).join(totals, "context")
-    keys, counts, total = to_arrays(kept.select("key", "count", "total"))
+    kept = grams.where(F.col("count") >= count_cutoff(grams, max_grams))
+    siblings = grams.join(F.broadcast(kept.select("context").distinct()), "context", "semi")
+    keys, counts = to_arrays(kept.select("key", "count"))
+    total = SortedHashArray(*to_arrays(siblings.groupBy("context").sum("count")), 0)[keys >> token_bits]
 
     discounted = (counts - discounts[keys >> LANGUAGE_SHIFT, np.minimum(counts, 3) - 1]) / total
     contexts, context_of = np.unique(keys >> token_bits, return_inverse=True)
