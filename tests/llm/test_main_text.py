@@ -31,8 +31,9 @@ PAGES = {
     f"<span class='sponsored'>Buy more.</span><p hidden>Secret</p>{MENU}<footer>Filed under news</footer></article>",
     "headline apart": f"<div>{MENU}</div><div><h1>Harbour news</h1><div><p>{FIRST}<p>Yes<p>{SECOND}</div></div>",
     "line breaks": f"<div>{MENU}</div><div><h1>Harbour news</h1>{FIRST}<br>Yes<br/><br/>{SECOND}</div><p>(c) Site</p>",
-    "bare divisions": f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div><div>We use cookies on this site.</div>",
-    "sections": f"<div><h1>Harbour news</h1><section><p>{FIRST}<p>Yes</section><section><p>{SECOND}</section></div>{MENU}",
+    "bare divisions": f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div><div>We use cookies here.</div>",
+    "sections": f"<div><h1>Harbour news</h1><section><p>{FIRST}<p>Yes</section>"
+    f"<section><p>{SECOND}</section></div>{MENU}",
 }
 
 
@@ -67,18 +68,20 @@ def test_smoothness_keeps_a_lone_link_between_paragraphs():
 
 def test_markup_goes_and_references_are_decoded():
     html = f"""<script>a = "</p>" < 1</SCRIPT><style>p {{}}</style><!-- <p>no</p> --><article>
-        <P title="a > b">Fish  &amp;amp;\n<b>ch<i>ips</b> &lt;b&gt; 1 < 2 &#x1F600;&#{"9" * 5000};<svg><text>x</text></svg>"""
+        <P title="a > b">Fish  &amp;amp;
+        <b>ch<i>ips</b> &lt;b&gt; 1 < 2 &#x1F600;&#{"9" * 5000};<svg><text>x</text></svg>"""
     assert main_text(html) == "Fish &amp; chips <b> 1 < 2 \U0001f600�"
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <div </div> <a href=' > <!-- <script> <h1> <main> x &".split())))
+@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <div </div> <a b=' > <!-- <script> <h1> <main> x &".split())))
 def test_any_tag_soup_is_accepted(pieces):
     assert all(line == line.strip() for line in main_text(" ".join(pieces)).split("\n"))
 
 
 def test_whole_pages_are_extracted_however_long_deep_or_empty(spark):
-    cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), ("Plain text.", "Plain text."), *[(PAGES["no hints"], ARTICLE)] * 2]
+    cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), ("Plain text.", "Plain text.")]
+    cases += [(PAGES["no hints"], ARTICLE)] * 2
     cases += [(f"<article>{BODY * 5000}", "\n".join([ARTICLE] * 5000)), ("<div><b>" * 20_000 + FIRST, FIRST)]
     pages = with_clashes(make_frame(spark, "html string", [(html,) for html, _ in cases]), "text")
     extracted = extract_main_text(pages).select("html", "text", "n_chars")

@@ -21,7 +21,8 @@ def shingles(text: str | None) -> set[tuple]:
 def groups_by_brute_force(texts: dict[int, str | None], percent: int) -> list[tuple]:
     sets = {key: shingles(text) for key, text in texts.items()}
     pairs = combinations([key for key in sets if sets[key]], 2)
-    groups = components_of([(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    groups = components_of(links)
     return [(key, len(sets[key]), first := min(groups.get(key, {key})), first == key) for key in sets]
 
 

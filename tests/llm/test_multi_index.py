@@ -46,9 +46,11 @@ def test_counts_and_groups_match_all_cosines(spark, block_vectors):
 def test_recall_reaches_its_target_on_pairs_close_to_the_threshold(spark):
     random = np.random.default_rng(2)
     originals = random.normal(size=(2000, 64))
-    vectors, labels = np.concatenate([originals, originals + 0.19 * random.normal(size=originals.shape)]), np.zeros(4000, int)
+    vectors = np.concatenate([originals, originals + 0.19 * random.normal(size=originals.shape)])
+    labels = np.zeros(4000, int)
     degrees = links_by_brute_force(vectors, labels).sum(axis=1)
-    found = near_duplicate_vectors(frame_of(spark, vectors, labels), target_recall=0.95, sample_size=1500, cell_vectors=8)
+    rows = frame_of(spark, vectors, labels)
+    found = near_duplicate_vectors(rows, target_recall=0.95, sample_size=1500, cell_vectors=8)
     n_links = np.array([row.n_links for row in sorted(found.collect())])
     assert (n_links <= degrees).all() and n_links.sum() >= 0.93 * degrees.sum() > 2000
 
@@ -58,7 +60,7 @@ def test_odd_vectors_link_with_nothing_and_extreme_scales_do_no_harm(spark):
     rows = [(10 + key, vector, 1) for key, vector in enumerate(unusable * 2)]
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2), (33, [1.0, 0.0, 0.0], 1)]
     alone = [(key, 0, key, True) for key, _, _ in rows]
-    rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1e300, 1e298], 1), (3, [1e-300, -0.0], 1), (None, [1.0, 0.0], 1)]
+    rows += [(1, [1.0, 0.0], 1)] * 2 + [(2, [1e300, 1e298], 1), (3, [1e-300, -0.0], 1), (None, [1.0, 0.0], 1)]
     found = near_duplicate_vectors(make_frame(spark, COLUMNS, rows))
     assert_rows(found, [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *alone])
 

@@ -104,7 +104,8 @@ def test_text_that_is_too_predictable_falls_below_the_band(spark):
     training = [(key, prose(key), "aa") for key in range(100, 140)] + [(0, letter, "aa")] * 20
     model = fit_kneser_ney(documents(spark, training), ["aa"])
     rejected = judge_quality(documents(spark, [*rows, (99, letter, "aa")]), model).where("not kept").collect()
-    assert [(row.doc_id, row.base_failed, row.perplexity < row.min_perplexity) for row in rejected] == [(99, False, True)]
+    assert [(row.doc_id, row.base_failed) for row in rejected] == [(99, False)]
+    assert rejected[0].perplexity < rejected[0].min_perplexity
 
 
 def test_an_empty_table_has_no_verdicts(spark):

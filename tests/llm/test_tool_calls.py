@@ -98,7 +98,8 @@ def test_nulls_ties_and_long_texts_are_kept(formatted):
 
 
 def test_a_long_conversation_is_written_in_parts_by_hash_joins_without_python(spark):
-    rows = [row for turn in range(0, 40, 2) for row in (ask(1, turn, call(f"c{turn}")), answer(1, turn + 21, f"c{turn}"))]
+    rows = [ask(1, turn, call(f"c{turn}")) for turn in range(0, 40, 2)]
+    rows += [answer(1, turn + 21, f"c{turn}") for turn in range(0, 40, 2)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         tools = make_frame(spark, "name string, parameters string", TOOLS)
         parts = format_conversations(make_frame(spark, MESSAGES, rows), tools, turns_per_part=10)

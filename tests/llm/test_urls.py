@@ -55,7 +55,7 @@ def test_null_and_malformed_urls_have_empty_parts(spark, classifier):
     assert_rows(judged.drop("block_probability"), [("", "", None, ALLOW)] * 4)
 
 
-@pytest.mark.parametrize(("examples", "verdict"), [([], ALLOW), ([("http://a/", False)], ALLOW), ([("http://a/", True)], BLOCK)])
+@pytest.mark.parametrize(("examples", "verdict"), [([], ALLOW), ([("a", False)], ALLOW), ([("a", True)], BLOCK)])
 def test_examples_of_fewer_than_two_kinds_give_a_constant_verdict(spark, examples, verdict):
     constant = fit_url_classifier(make_frame(spark, LABELLED, examples))
     assert judge_urls(make_frame(spark, "url string", [("http://b/",)]), constant).first().verdict == verdict

@@ -104,7 +104,8 @@ class _Page:
         names, hidden = _read_attributes(attributes)
         parent = self._current
         hidden = hidden or parent.hidden or tag in _INVISIBLE_TAGS
-        self._current = Element(tag, parent, names, hidden, parent.in_link or (tag == "a" and "href" in attributes.lower()))
+        in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
+        self._current = Element(tag, parent, names, hidden, in_link)
         self._current.box = self._current if tag in _BLOCK_TAGS else parent.box
         self._open[tag] += 1
         self.elements.append(self._current)

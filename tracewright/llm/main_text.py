@@ -92,7 +92,10 @@ def fit_block_classifier(
 
 
 def extract_main_text(
-    pages: DataFrame, weights: Sequence[float] | None = None, html_column: str = "html", keep: Sequence[str] | None = None
+    pages: DataFrame,
+    weights: Sequence[float] | None = None,
+    html_column: str = "html",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add each page's main `text` and its `n_chars` in code points, with no shuffle.
 

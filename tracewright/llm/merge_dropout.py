@@ -90,7 +90,9 @@ class _Agenda:
     places, mostly words, are therefore independent, and all take their next merge in one array step.
     """
 
-    def __init__(self, codec: MergeCodec, characters: np.ndarray, offsets: np.ndarray, keys: np.ndarray, dropout: float):
+    def __init__(
+        self, codec: MergeCodec, characters: np.ndarray, offsets: np.ndarray, keys: np.ndarray, dropout: float
+    ):
         self._codec = codec
         self._threshold = np.uint64(dropout * 2**53)
         self._salts = mix(ranges(keys, np.diff(offsets)))

@@ -110,7 +110,8 @@ def plan_mix(
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), _KEY), 11) / float(1 << 53)
     names = F.lit(list(classifier.domains)).cast("array<string>")
-    rated = rated.withColumns({"posterior": F.map_from_arrays(names, "posterior"), "n_copies": F.floor(draw + F.col("rate"))})
+    rated = rated.withColumn("posterior", F.map_from_arrays(names, "posterior"))
+    rated = rated.withColumn("n_copies", F.floor(draw + F.col("rate")))
     carried = F.struct(*map(named, carried_names(documents, keep, _RESULTS))).alias("row")
     return documents.select(carried, key).join(rated, _KEY).select("row.*", *_RESULTS)
 
@@ -157,7 +158,8 @@ def fit_rates(memberships: DataFrame, shares: Sequence[float], targets: Targets)
     for step in range(1, targets.max_steps + 1):
         if all(abs(total - goal) <= allowed for total, goal in zip(totals, goals)):
             return state
-        slopes = (share * (scale * (total - goal)) for share, scale, total, goal in zip(posterior, scales, totals, goals))
+        errors = (scale * (total - goal) for scale, total, goal in zip(scales, totals, goals))
+        slopes = (share * error for share, error in zip(posterior, errors))
         projected = F.least(F.greatest(rate - step_size * reduce(add, slopes), F.lit(0.0)), F.lit(targets.max_rate))
         moved = F.when(tokens > 0, projected).otherwise(0.0)
         sums = (F.sum(moved * tokens * share) for share in posterior)

@@ -59,7 +59,8 @@ class MultiIndex:
             steps = first[rows] + np.take_along_axis(second[rows], staircase[rows], axis=1)
             near = steps.min(axis=1) <= self.slack
             rows, step = rows[near], steps.argmin(axis=1)[near]
-            visits.append([rows, first_codes[rows, step] * len(self.second) + second_codes[rows, staircase[rows, step]]])
+            codes = first_codes[rows, step], second_codes[rows, staircase[rows, step]]
+            visits.append([rows, codes[0] * len(self.second) + codes[1]])
             staircase[rows, step] += 1
         rows, cells = np.concatenate(visits, axis=1)
         offsets = offsets_of(np.bincount(rows)).astype(np.int32)
@@ -180,7 +181,9 @@ def _needed_slack(
     return np.minimum(outward, inward)
 
 
-def _fit(classes: DataFrame, min_cosine: float, target_recall: float, sample_size: int, cell_vectors: int) -> MultiIndex:
+def _fit(
+    classes: DataFrame, min_cosine: float, target_recall: float, sample_size: int, cell_vectors: int
+) -> MultiIndex:
     sizes = classes.groupBy("label", F.size("vector").alias("width")).count()
     largest = sizes.agg(F.max(F.struct("count", "width"))).first()[0]
     if largest is None:

@@ -59,7 +59,8 @@ class Rules:
 
     def is_reference(self, measures: Measures) -> np.ndarray:
         """Whether each text looks enough like prose for the model to learn from it."""
-        return ~self.fails(measures) & (100 * measures.n_symbols <= self.max_reference_symbol_percent * measures.n_words)
+        has_few_symbols = 100 * measures.n_symbols <= self.max_reference_symbol_percent * measures.n_words
+        return has_few_symbols & ~self.fails(measures)
 
 
 def judge_quality(

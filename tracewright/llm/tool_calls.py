@@ -100,7 +100,8 @@ def _checked_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "call.*",
     )
     # Stored, so that Spark knows its size: it broadcasts a small table and splits hot names for a large one.
-    schemas = materialize(tools.groupBy("name").agg(F.max("parameters").alias("parameters"), F.count("*").alias("known")))
+    schemas = tools.groupBy("name").agg(F.max("parameters").alias("parameters"), F.lit(True).alias("known"))
+    schemas = materialize(schemas)
     parsed = {"value": F.try_parse_json("arguments"), "schema": F.try_parse_json("parameters")}
     calls = calls.join(schemas, "name", "left").withColumns(parsed)
 
@@ -131,7 +132,8 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
 def _call_entries(calls: DataFrame, links: DataFrame) -> DataFrame:
     place, called = F.col("place"), F.col("called")
     linking = _those_that_hold({"reused id": called != place, "no result": (called == place) & F.isnull("answered")})
-    linked = calls.join(links, "link", "left").withColumn("problems", _about(F.col("link.id"), F.concat("faults", linking)))
+    problems = _about(F.col("link.id"), F.concat("faults", linking))
+    linked = calls.join(links, "link", "left").withColumn("problems", problems)
 
     needs = calls.select("conv_id", "place", F.col("link.id").alias("caller"), F.explode("depends_on").alias("needed"))
     unmet = needs.withColumn("link", _link(F.col("needed"))).join(links, "link", "left")

@@ -49,7 +49,8 @@ class UrlClassifier:
 def url_parts(url: Column) -> dict[str, Column]:
     """The `host`, with A to Z lower-cased, and the `path` after the first `://`; both are empty without one."""
     url = F.coalesce(url, F.lit(""))
-    return {"host": ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    return {"host": ascii_lower(host), "path": path}
 
 
 def fit_url_classifier(
