@@ -83,6 +83,15 @@ def test_a_group_of_identical_rows_is_spread_over_tasks(spark):
     assert copies.task.value_counts().max() < len(copies) / 4
 
 
+def test_a_well_compressed_table_of_one_machine_is_spread_at_default_settings(spark, tmp_path):
+    spark.range(300_000).select(F.lit(7).alias("machine_id"), F.lit(5).alias("ts_us")).write.parquet(f"{tmp_path}/log")
+    rows = spark.read.parquet(f"{tmp_path}/log")
+    numbered = ordered.in_order(rows, groups_of(rows, "machine_id"), ["ts_us"], n=ordered.running_count())
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("n").alias("n_rows"), F.sum("n").alias("total"))
+    sizes, totals = zip(*per_task.select("n_rows", "total").collect())
+    assert max(sizes) < 100_000 and sum(totals) == 300_000 * 300_001 // 2
+
+
 def test_percentiles_and_medians_are_exact(spark, either_plan):
     data = [(key, value) for key, _, value in skewed_rows(2) if key is not None] + [(77, None)]
     expected = []

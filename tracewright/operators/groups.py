@@ -6,6 +6,7 @@ and gives the same result.
 """
 
 import logging
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -21,22 +22,15 @@ _log = logging.getLogger(__name__)
 MIN_HOT_ROWS_SETTING = "spark.tracewright.minHotGroupRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 
-# In multiples of that size: inputs too small to measure, and groups that one task sorts in a few seconds.
-_SMALL_INPUT = 4
-_MODERATE_GROUP = 20
-
 # Slices are a fraction of a shuffle partition, so that they spread evenly.
 SLICES_PER_PARTITION = 4
 
-# Bounds the number of hot groups and of their slices, and with it everything that is broadcast about them.
-_MAX_SPREAD_WIDTH = 16_384
-
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 
 
 def spread_width(spark: SparkSession) -> int:
-    """The number of partitions that hot groups are spread over: the session's, up to a fixed bound."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SPREAD_WIDTH)
+    """The number of partitions that hot groups are spread over. It also bounds their number and their slices."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -105,39 +99,33 @@ def groups_of(rows: DataFrame | list[DataFrame], *keys: str) -> Groups:
     """Measure how the rows of one or several frames spread over the keys.
 
     Pass the logs themselves, which are cheap to scan, and use the answer for whatever is derived
-    from them. Rows with a null key are not counted. Small inputs are not even read.
+    from them. Rows with a null key are not counted.
     """
     frames = rows if isinstance(rows, list) else [rows]
-    floor = min_hot_rows(frames[0].sparkSession)
-    if sum(map(_rough_source_rows, frames)) < _SMALL_INPUT * floor:
-        return Groups(keys, keys, {})
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / floor)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / min_hot_rows(frames[0].sparkSession))
     sample = stack(*(frame.select(*keys) for frame in frames)).sample(fraction, seed=0)
-    return _measure(sample, keys, size=F.count("*") / fraction)
+    return _measure(sample, keys, weight=F.lit(1 / fraction))
 
 
 def join_groups(left: DataFrame, right: DataFrame, *keys: str) -> Groups:
     """Like `groups_of`, for a many-to-many join: a group's size is the number of matches it yields."""
     sides = stack(left.select(*keys, F.lit(True).alias("_left")), right.select(*keys, F.lit(True).alias("_right")))
-    return _measure(sides, keys, size=F.count("_left").cast("double") * F.count("_right"))
-
-
-def _measure(rows: DataFrame, keys: tuple[str, ...], size: Column) -> Groups:
-    spark = rows.sparkSession
-    sizes = rows.dropna(subset=keys).groupBy(F.xxhash64(*keys).alias("_hash")).agg(size.alias("size"))
-    total, floor = F.sum("size"), min_hot_rows(spark)
-    # With many partitions per core, a moderate group delays nothing as long as it is below a core's share.
-    harmless = F.least(total / spark.sparkContext.defaultParallelism, F.lit(_MODERATE_GROUP * floor))
-    limit = sizes.agg(F.greatest(total / spread_width(spark), harmless, F.lit(floor))).scalar()
-    slices = F.pow(2, F.ceil(F.log2(F.col("size") * SLICES_PER_PARTITION / limit))).cast("int")
-    hot = dict(sizes.where(F.col("size") > limit).select("_hash", slices).collect())
+    matches = sides.groupBy(*keys).agg((F.count("_left").cast("double") * F.count("_right")).alias("_matches"))
+    return _measure(matches, keys, weight=F.col("_matches"))
+
+
+def _measure(rows: DataFrame, keys: tuple[str, ...], weight: Column) -> Groups:
+    """One job: the total, which the rollup lists under a null hash, and as many of the largest groups as can be hot."""
+    floor, width = min_hot_rows(rows.sparkSession), spread_width(rows.sparkSession)
+    hashed = rows.dropna(subset=keys).withColumn("_hash", F.xxhash64(*keys))
+    sizes = hashed.rollup("_hash").agg(F.sum(weight).alias("size"))
+    largest = dict(sizes.where(F.col("size") > floor).orderBy(F.desc("size")).limit(width + 1).collect())
+    limit = max(largest.pop(None, 0) / width, floor)
+    hot = {
+        key_hash: 2 ** math.ceil(math.log2(n_rows * SLICES_PER_PARTITION / limit))
+        for key_hash, n_rows in largest.items()
+        if n_rows > limit
+    }
     if hot:
         _log.info("splitting %d hot groups by %s", len(hot), ", ".join(keys))
     return Groups(keys, keys, hot)
-
-
-def _rough_source_rows(rows: DataFrame) -> int:
-    """The rows of the tables behind a frame, guessed from their file sizes at one byte per stored value."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sources = (leaves.apply(place) for place in range(leaves.size()))
-    return sum(int(str(source.stats().sizeInBytes())) // max(source.output().size(), 1) for source in sources)
