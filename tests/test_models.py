@@ -166,6 +166,11 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, sizes):
     assert len(found) == len({row.cluster_id for row in found}) == len(set(sizes))
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark, sample):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        task_usage_clusters(read_log(spark, sample, TASK_USAGE), max_unsettled=0, max_steps=1)
+
+
 def test_forecast_is_no_worse_than_simple_rules(spark, sample):
     hourly = run_sql(sample, HOURS_SQL).set_index("hour")
     hourly = hourly.reindex(range(hourly.index.max() + 1)).fillna(0)

@@ -21,14 +21,17 @@ _DECIMALS = 9
 # The coarse grid has 16 cells per axis, which widen towards the long upper tail.
 _LOWEST_CELL, _HIGHEST_CELL = -4, 11
 
-_MAX_STEPS = 100
+_SEEDING_STEPS = 100
 
 
-def task_usage_clusters(task_usage: DataFrame, n_clusters: int = 5, max_unsettled: float = 0.02) -> DataFrame:
+def task_usage_clusters(
+    task_usage: DataFrame, n_clusters: int = 5, max_unsettled: float = 0.02, max_steps: int = 100
+) -> DataFrame:
     """Every task that has a full usage profile, with the cluster_id of its workload type.
 
     The four means are scaled to variance 1, and constant ones ignored. In the end, at most
-    `max_unsettled` of the tasks lie nearer to another cluster's mean than to their own.
+    `max_unsettled` of the tasks lie nearer to another cluster's mean than to their own. If
+    `max_steps` passes over the tasks do not achieve that, it is an error.
     """
     measures = [f"avg_{name}" for name in PROFILE_MEASURES]
     profiles = materialize(task_usage_profile(task_usage).dropna())
@@ -44,13 +47,13 @@ def task_usage_clusters(task_usage: DataFrame, n_clusters: int = 5, max_unsettle
     by_cpu = sum(((F.col(measures[0]) > cut).cast("int") for cut in shape["cuts"]), F.lit(0))
     grouping = _nearest(axes, _coarse_centres(points, axes, by_cpu, n_clusters))
     centres, _ = _means(points, axes, grouping, grouping)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         regrouping = _nearest(axes, centres)
         centres, moved = _means(points, axes, regrouping, grouping)
         if moved <= max_unsettled:
-            break
+            return points.select(*profiles.columns, grouping.alias("cluster_id"))
         grouping = regrouping
-    return points.select(*profiles.columns, grouping.alias("cluster_id"))
+    raise RuntimeError(f"the clusters did not settle in {max_steps} steps")
 
 
 def _rounded(value: Column) -> Column:
@@ -96,7 +99,7 @@ def _coarse_centres(points: DataFrame, axes: Sequence[str], start: Column, n_clu
     def distances(centres: list) -> np.ndarray:
         return ((cells[:, None, :] - np.array(centres)) ** 2).sum(axis=2)
 
-    for _ in range(_MAX_STEPS):
+    for _ in range(_SEEDING_STEPS):
         centres = [np.average(cells[labels == label], 0, weights[labels == label]) for label in np.unique(labels)]
         while len(centres) < min(n_clusters, len(cells)):
             centres.append(cells[distances(centres).min(axis=1).argmax()])
