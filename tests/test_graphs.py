@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +53,10 @@ def test_members_that_all_share_items_are_not_paired(spark):
     memberships = spark.range(100_000).select(F.col("id").alias("member"), F.explode(items).alias("item"))
     kinds = overlap_groups(memberships, 2).groupBy("group_id", "group_size", "n_links").count()
     assert_rows(kinds, [(0, 100_000, 99_999, 100_000)])
+
+
+def test_many_different_sets_of_the_same_few_items_match_a_matrix_product(spark):
+    has_item = np.random.default_rng(0).permuted(np.tile(np.arange(30) < 15, (4000, 1)), axis=1)
+    n_links = (has_item.astype(np.float32) @ has_item.T >= 2).sum(axis=1) - 1
+    memberships = make_frame(spark, "member long, item long", np.argwhere(has_item).tolist())
+    assert_rows(overlap_groups(memberships, 2), [(member, 0, 4000, n_links[member]) for member in range(4000)])

@@ -12,5 +12,5 @@ def single_bit(number: Column) -> Column:
 
 
 def highest_bit(number: Column | str) -> Column:
-    """The exponent of the greatest power of two within a positive number; exact, unlike a logarithm."""
+    """The place of the highest bit that is set in a word other than 0; exact, unlike a logarithm."""
     return F.length(F.bin(number)) - 1

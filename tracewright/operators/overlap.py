@@ -1,46 +1,43 @@
-"""Grouping members whose sets of items overlap, without listing the pairs behind a popular item."""
+"""Grouping members whose sets of items overlap, without listing the linked pairs.
 
-from math import comb
+Members are numbered so that equal sets are adjacent, and cut into blocks of 64. Each item has a bitmap
+of its members in each block, so a few bit operations compare one set with a whole block. Equal sets are
+compared once, and a set meets only the blocks that hold one of its rarer items. What remains in the worst
+case, n different sets drawn from the same few items, is n * n / 64 words per item, spread by item and block.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.functions.aggregates import sum_if
-from tracewright.operators.frames import one_row_each, record, stack
+from tracewright.functions.bits import WORD_BITS, highest_bit, single_bit
+from tracewright.functions.time import period
+from tracewright.operators.frames import record, stack
 from tracewright.operators.graphs import connected_components
 from tracewright.operators.groups import groups_of, join_groups
 from tracewright.sources.scratch import materialize
 
-_MAX_SUBSETS_PER_MEMBER = 500
-
 
 def overlap_groups(memberships: DataFrame, min_common: int) -> DataFrame:
     """For rows (member, item), link members with at least `min_common` items in common.
 
     Returns (member, group_id, group_size, n_links) for each member with a link, where a group holds
-    all members connected through links and is named by its smallest member. Members with few items
-    meet through their subsets; those with too many subsets are matched item by item. A member's
-    distinct items are held as one array, so they must come from a bounded domain, such as minutes.
+    all members connected through links and is named by its smallest member. A member's distinct
+    items are held as one array, so they must come from a bounded domain, such as minutes.
     """
     if min_common < 1:
         raise ValueError("members must have at least one item in common")
-    few = min_common
-    while comb(few + 1, min_common) <= _MAX_SUBSETS_PER_MEMBER:
-        few += 1
-    sets = _item_sets(memberships).where(F.size("items") >= min_common)
-    sets = materialize(sets.withColumn("large", F.size("items") > few))
-
-    links = _links_by_subset(sets.where(~F.col("large")), min_common)
-    if not sets.where("large").isEmpty():
-        links = stack(links, _links_by_item(sets, min_common))
-    links = materialize(links)
+    members = materialize(_item_sets(memberships).where(F.size("items") >= min_common))
+    members = materialize(members.orderBy("items", "member").withColumn("number", F.monotonically_increasing_id()))
+    sets = materialize(members.groupBy("items").agg(F.min("number").alias("first")))
+    reached = materialize(_reach(sets, members, min_common))
 
-    edges = links.where(F.col("member") != F.col("neighbour")).select("member", "neighbour").toDF("a", "b")
-    degrees = links.groupBy("member").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(edges).toDF("member", "group_id")
-    sizes = components.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    sized = groups_of(components, "group_id").lookup(components, sizes)
-    return sized.join(degrees, "member").select("member", "group_id", "group_size", "n_links")
+    # Every set reaches its own members, one of which is the member itself.
+    degrees = reached.groupBy("first").agg((F.sum(F.bit_count("linked")) - 1).alias("n_links"))
+    components = connected_components(_spanning_edges(reached)).toDF("first", "component")
+    linked = sets.join(degrees.where(F.col("n_links") > 0), "first").join(components, "first")
+    placed = materialize(groups_of(members, "items").lookup(members, linked).select("member", "component", "n_links"))
+    groups = placed.groupBy("component").agg(F.min("member").alias("group_id"), F.count("*").alias("group_size"))
+    return groups_of(placed, "component").lookup(placed, groups).select("member", "group_id", "group_size", "n_links")
 
 
 def _item_sets(memberships: DataFrame) -> DataFrame:
@@ -52,57 +49,43 @@ def _item_sets(memberships: DataFrame) -> DataFrame:
     return by_item.lookup(distinct, shared).groupBy("member").agg(ranked["item"].alias("items"))
 
 
-def _links_by_subset(sets: DataFrame, size: int) -> DataFrame:
-    """(member, neighbour, n_links) among small sets: a part of the member's links, and one of them or itself.
+def _reach(sets: DataFrame, members: DataFrame, min_common: int) -> DataFrame:
+    """(first, block, linked): the members of a block that share enough items with a set, as a bitmap.
 
-    All members that share a subset of `size` items are linked, so a star connects them. To count
-    each link once, it is counted at the two members' first common items: the subset before which
-    they skipped no common item. Members that skipped the same items are compared as one bundle,
-    and since popular items come first, the subsets with many members have few bundles.
+    A set's `min_common` - 1 most popular items cannot make a link on their own. So blocks are sought
+    through its other items, and only then checked for the popular ones.
     """
-    nothing = F.slice("items", 1, 0)
-    subsets = sets.select("member", nothing.alias("chosen"), nothing.alias("skipped"), "items")
-    for _ in range(size):
-        subsets = subsets.select("*", F.posexplode("items").alias("place", "item")).select(
-            "member",
-            F.array_append("chosen", F.col("item")).alias("chosen"),
-            F.concat("skipped", F.slice("items", F.lit(1), F.col("place"))).alias("skipped"),
-            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
-        )
-    by_subset = groups_of(subsets, "chosen")
-    subsets = by_subset.gather(subsets.drop("items"))
-
-    bundles = subsets.groupBy("chosen", "skipped").agg(F.count("*").alias("n"), F.min("member").alias("first"))
-    counted_here = ~F.arrays_overlap("skipped", "other_skipped")
-    itself = (F.size("skipped") == 0).cast("long")
-    reach = (
-        bundles.select("chosen", "skipped")
-        .join(bundles.withColumnRenamed("skipped", "other_skipped"), "chosen")
-        .groupBy("chosen", "skipped")
-        .agg((sum_if("n", counted_here) - itself).alias("n_links"), F.min("first").alias("neighbour"))
+    number = F.col("number")
+    bitmaps = materialize(
+        members.select(number, F.explode("items").alias("item"))
+        .groupBy("item", period(number, WORD_BITS).alias("block"))
+        .agg(F.bit_or(single_bit(number)).alias("bits"))
     )
-    links = by_subset.subdivided("skipped").lookup(subsets, reach).select("member", "neighbour", "n_links")
-    return links.where((F.col("n_links") > 0) | (F.col("member") != F.col("neighbour")))
+    rare = F.explode(F.slice("items", F.lit(min_common), F.size("items"))).alias("item")
+    seekers = sets.select("first", F.slice("items", 1, min_common - 1).alias("popular"), rare)
+    met = join_groups(seekers, bitmaps, "item").lookup(seekers, bitmaps)
+    met = met.groupBy("first", "block", "popular").agg(F.collect_list("bits").alias("bitmaps"))
+    for place in range(min_common - 1):
+        met = met.withColumn("item", F.col("popular")[place]).join(bitmaps, ["item", "block"], "left")
+        met = met.withColumn("bitmaps", F.array_append("bitmaps", F.zeroifnull("bits"))).drop("bits")
+    return met.select("first", "block", _set_in_at_least(min_common).alias("linked")).where(F.col("linked") != 0)
 
 
-def _links_by_item(sets: DataFrame, min_common: int) -> DataFrame:
-    """(member, neighbour, n_links = 1), in both directions, for every link that involves a large set.
+def _set_in_at_least(count: int) -> Column:
+    """The bits that are set in at least `count` of the bitmaps, from one word each for seen once, twice and so on."""
 
-    A large set's `min_common` - 1 most popular items cannot make a link on their own. So neighbours are
-    sought through its other items, and only then checked for the popular ones.
-    """
-    member, neighbour, large = F.col("member"), F.col("neighbour"), sets.where("large")
-    rare = F.explode(F.slice("items", F.lit(min_common), F.size("items"))).alias("item")
-    seekers = large.select("member", F.slice("items", 1, min_common - 1).alias("popular"), rare)
-    everyone = sets.select(member.alias("neighbour"), "large", F.explode("items").alias("item"))
-    links = (
-        join_groups(everyone, seekers, "item")
-        .lookup(everyone, seekers)
-        .where(~F.col("large") | (member < neighbour))
-        .groupBy("member", "popular", "neighbour")
-        .count()
-        .join(sets.select(member.alias("neighbour"), "items"), "neighbour")
-        .where(F.col("count") + F.size(F.array_intersect("popular", "items")) >= min_common)
-    )
-    both_ways = one_row_each(record(member=member, neighbour=neighbour), record(member=neighbour, neighbour=member))
-    return links.select(both_ways, F.lit(1).cast("long").alias("n_links"))
+    def tally(seen: Column, bits: Column) -> Column:
+        promoted = [bits, *(seen[times].bitwiseAND(bits) for times in range(count - 1))]
+        return F.array(*(seen[times].bitwiseOR(promoted[times]) for times in range(count)))
+
+    return F.aggregate("bitmaps", F.array_repeat(F.lit(0).cast("long"), count), tally)[count - 1]
+
+
+def _spanning_edges(reached: DataFrame) -> DataFrame:
+    """A set is tied to one member of each bitmap, its hub, and a hub to all members that were reached with it."""
+    start = F.col("block") * WORD_BITS
+    hubs = reached.withColumn("hub", start + highest_bit("linked"))
+    spokes = hubs.groupBy("block", "hub").agg(F.bit_or("linked").alias("linked"))
+    spokes = spokes.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+    spokes = spokes.where(F.getbit("linked", "bit") == 1).select((start + F.col("bit")).alias("first"), "hub")
+    return stack(hubs.select("first", "hub"), spokes).toDF("a", "b")
