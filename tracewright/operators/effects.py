@@ -9,8 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracewright.functions.aggregates import sum_if
 from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
+from tracewright.operators.ordered import group_sum, in_order
 from tracewright.sources.scratch import materialize, materialize_with
 
 _MAX_STEPS = 1000
@@ -27,30 +29,36 @@ def two_way_effects(
     """
     table, overall = materialize_with(observations.select(factor, other, value), mean=F.zeroifnull(F.avg(value)))
     by_factor, by_other = groups_of(table, factor), groups_of(table, other)
+    counted = in_order(table, by_other, [factor], n_alike=group_sum(F.lit(1)))
     # Kept partitioned, the observations are not shuffled again while Spark finds the effects small enough to broadcast.
-    kept = by_other.gather(table).persist()
-    links = kept.select(factor, other)
+    kept = counted.persist()
+    # A level of `other` with one observation ties no two levels together. It is folded into the diagonal once.
+    is_lone, lone_leverage = F.col("n_alike") == 1, 1 / (1 + penalty)
+    links = kept.where(~is_lone).select(factor, other)
 
     def fit_of_other(amounts: DataFrame) -> DataFrame:
         """Fit the other factor to one `amount` per observation: (factor, fitted, leverage) per observation."""
         leverage = 1 / (F.count("*") + penalty)
         fits = amounts.groupBy(other).agg((F.sum("amount") * leverage).alias("fitted"), leverage.alias("leverage"))
-        return by_other.lookup(links, fits.hint("merge")).drop(other)
+        return by_other.lookup(links, fits).drop(other)
 
     def with_image(state: DataFrame) -> DataFrame:
         amounts = by_factor.lookup(links, state.select(factor, F.col("guess").alias("amount")))
-        image = (F.sum("n") + penalty) * F.sum("guess") - F.sum("fitted")
+        image = F.sum("own_weight") * F.sum("guess") - F.zeroifnull(F.sum("fitted"))
         unchanged = (F.sum(name).alias(name) for name in state.columns if name != factor)
         return stack(state, fit_of_other(amounts)).groupBy(factor).agg(*unchanged, image.alias("image"))
 
     centred = kept.withColumn("amount", F.col(value) - overall["mean"])
+    own_weight = F.count("amount") + penalty - lone_leverage * F.count_if(is_lone)
+    fitted = F.zeroifnull(F.sum("fitted")) + lone_leverage * sum_if("amount", is_lone)
     equations = (
-        stack(centred, fit_of_other(centred))
+        stack(centred, fit_of_other(centred.where(~is_lone)))
         .groupBy(factor)
         .agg(
             F.count("amount").alias("n"),
-            (F.count("amount") + penalty - F.sum("leverage")).alias("diagonal"),
-            (F.sum("amount") - F.sum("fitted")).alias("residual"),
+            own_weight.alias("own_weight"),
+            (own_weight - F.zeroifnull(F.sum("leverage"))).alias("diagonal"),
+            (F.sum("amount") - fitted).alias("residual"),
         )
     )
     try:

@@ -52,8 +52,7 @@ def near_points(intervals: DataFrame, points: DataFrame, groups: Groups, cell_us
     word, bit = word_and_bit("start_us")
     marked = F.try_element_at("_bitmap", word).bitwiseAND(bit) != 0
     spans_cells = period(F.col("end_us") - 1, cell_us) > period("start_us", cell_us)
-    matched = groups.lookup(intervals, bitmaps.hint("shuffle_hash"))
-    return matched.where(marked | spans_cells).select(intervals.columns)
+    return groups.lookup(intervals, bitmaps).where(marked | spans_cells).select(intervals.columns)
 
 
 def count_points_inside(

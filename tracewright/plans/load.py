@@ -32,10 +32,15 @@ def events_per_usage_window(task_usage: DataFrame, task_events: DataFrame, keep_
     return windows.orderBy(F.desc("n_pairs"), "machine_id", "start_us", "end_us")
 
 
-def usage_by_event_count(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
-    """Mean peak load of machine windows by their number of (usage row, event) pairs, quiet ones left out."""
+def usage_by_event_count(task_usage: DataFrame, task_events: DataFrame, by: str = "n_pairs") -> DataFrame:
+    """Mean peak load of machine windows, quiet ones left out, by a count of `events_per_usage_window`.
+
+    `by` is n_pairs, the number of (usage row, event) pairs, or n_events or n_evictions.
+    """
+    if by not in ("n_pairs", "n_events", "n_evictions"):
+        raise ValueError(f"windows have no count named {by}")
     windows = _window_activity(task_usage, task_events, keep_quiet=False)
-    return mean_by(windows.withColumnRenamed("n_pairs", "event_count"), "event_count", _PEAKS, count="n_windows")
+    return mean_by(windows.withColumnRenamed(by, "event_count"), "event_count", _PEAKS, count="n_windows")
 
 
 def usage_by_eviction_count(task_usage: DataFrame, task_events: DataFrame) -> DataFrame:
@@ -150,16 +155,13 @@ def eviction_rate_by_load(task_usage: DataFrame, machine_events: DataFrame, task
 def _window_activity(task_usage: DataFrame, task_events: DataFrame, keep_quiet: bool) -> DataFrame:
     events = task_events.where(F.col("machine_id").isNotNull())
     machines = groups_of([task_usage, events], "machine_id")
-    rows = machines.gather(task_usage.select("machine_id", "start_us", "end_us", "max_cpu", "max_mem"))
-    if not keep_quiet:
-        rows = near_points(rows, events, machines, SLOT_US)
-    windows = (
-        rows.groupBy("machine_id", "start_us", "end_us")
-        .agg(F.count("*").alias("n_rows"), F.avg("max_cpu").alias("avg_max_cpu"), F.avg("max_mem").alias("avg_max_mem"))
-    )
-    counted = count_points_inside(
-        windows, machines.gather(events), machines, keep_quiet, n_events=F.lit(True), n_evictions=is_event(EVICT)
+    windows = task_usage.groupBy("machine_id", "start_us", "end_us").agg(
+        F.count("*").alias("n_rows"), F.avg("max_cpu").alias("avg_max_cpu"), F.avg("max_mem").alias("avg_max_mem")
     )
+    if not keep_quiet:
+        windows = near_points(windows, events, machines, SLOT_US)
+    counts = {"n_events": F.lit(True), "n_evictions": is_event(EVICT)}
+    counted = count_points_inside(windows, machines.gather(events), machines, keep_quiet, **counts)
     n_pairs = (F.col("n_rows") * F.col("n_events")).alias("n_pairs")
     return counted.select("machine_id", "start_us", "end_us", n_pairs, *_PEAKS, "n_events", "n_evictions")
 

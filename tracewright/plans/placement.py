@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.functions.aggregates import min_if
-from tracewright.functions.bits import WORD_BITS, single_bit
+from tracewright.functions.bits import WORD_BITS, highest_bit, single_bit
 from tracewright.functions.events import is_event
-from tracewright.functions.statistics import percent
+from tracewright.functions.statistics import percent, varies
 from tracewright.functions.time import period
 from tracewright.operators.frames import one_row_each, record
 from tracewright.operators.groups import Groups, groups_of, join_groups
 from tracewright.operators.intervals import count_nested
-from tracewright.operators.ordered import following, in_order, running_count
+from tracewright.operators.ordered import following, group_sum, in_order, running_count
 from tracewright.plans.lifecycle import runs
 from tracewright.sources.scratch import materialize
 from tracewright.trace import AFTER_TRACE, ENDINGS, SCHEDULE, SLOT_US, TASK
@@ -22,7 +22,13 @@ def job_spread(task_events: DataFrame) -> DataFrame:
 
     n_machines counts "not placed" as one more machine; n_placed_machines counts real ones only.
     """
-    return _spread(task_events).orderBy("job_id")
+    placed = F.count_distinct("machine_id")
+    jobs = task_events.groupBy("job_id").agg(
+        F.count_distinct("task_index").alias("n_tasks"),
+        (placed + F.bool_or(F.col("machine_id").isNull()).cast("long")).alias("n_machines"),
+        placed.alias("n_placed_machines"),
+    )
+    return jobs.orderBy("job_id")
 
 
 def job_spread_preview(task_events: DataFrame, n_jobs: int = 20) -> DataFrame:
@@ -31,29 +37,57 @@ def job_spread_preview(task_events: DataFrame, n_jobs: int = 20) -> DataFrame:
     return job_spread(task_events.join(lowest, "job_id", "left_semi")).limit(n_jobs)
 
 
+def job_shapes(task_events: DataFrame) -> DataFrame:
+    """Whether each job has several tasks, and several machines with and without counting "not placed" as one."""
+    on_several = F.coalesce(varies("machine_id"), F.lit(False))
+    return task_events.groupBy("job_id").agg(
+        varies("task_index").alias("multi_task"),
+        (on_several | varies(F.isnull("machine_id"))).alias("multi_machine"),
+        on_several.alias("multi_machine_placed"),
+    )
+
+
 def job_locality(task_events: DataFrame) -> DataFrame:
     """One row: how many jobs have several tasks on several machines. A single task that moves is not spread.
 
     The columns ending in `_placed` leave "not placed" out of the machine count.
     """
-    multi_task = F.col("n_tasks") > 1
+    multi_task = F.col("multi_task")
     figures = [F.count("*").alias("n_jobs"), F.count_if(multi_task).alias("n_multi_task")]
-    for suffix, machines in (("", "n_machines"), ("_placed", "n_placed_machines")):
-        spread = F.count_if(multi_task & (F.col(machines) > 1))
+    for suffix in ("", "_placed"):
+        spread = F.count_if(multi_task & F.col(f"multi_machine{suffix}"))
         figures += [
             spread.alias(f"n_spread{suffix}"),
             percent(spread, F.count("*")).alias(f"pct_of_jobs{suffix}"),
             percent(spread, F.count_if(multi_task)).alias(f"pct_of_multi_task{suffix}"),
         ]
-    return _spread(task_events).agg(*figures)
+    return job_shapes(task_events).agg(*figures)
+
+
+def job_cotenancy(task_usage: DataFrame) -> DataFrame:
+    """Per job: its places, those it shares, and the mean and greatest number of other jobs in them.
+
+    A place is a machine in a five-minute slot. Only the jobs per place are counted, so the cost is linear
+    however crowded a place is.
+    """
+    occupied = task_usage.select("machine_id", period("start_us", SLOT_US).alias("slot"), "job_id")
+    places = groups_of(occupied, "machine_id", "slot")
+    crowds = in_order(places.gather(occupied).distinct(), places, ["job_id"], n_jobs=group_sum(F.lit(1)))
+    others = F.col("n_jobs") - 1
+    return crowds.groupBy("job_id").agg(
+        F.count("*").alias("n_places"),
+        F.count_if(others > 0).alias("n_shared_places"),
+        F.avg(others).alias("avg_cotenants"),
+        F.max(others).alias("max_cotenants"),
+    )
 
 
 def job_colocation(task_usage: DataFrame) -> DataFrame:
-    """Jobs that share places, a place being a machine in a five-minute slot, with their Jaccard overlap.
+    """Every two jobs that share places, with their Jaccard overlap. For a whole trace, prefer `job_cotenancy`.
 
-    A job's slots on a machine are packed into bit masks before the shuffle, so one AND compares 64
-    places and a long stay together yields one match instead of one per slot. Only jobs that really
-    meet are emitted, and the comparisons of a crowded machine are spread over many tasks.
+    The result itself grows with the square of a place's crowding. The work follows it: a job's slots on a
+    machine are packed into bit masks, and two jobs are matched only in a slot that one of them enters while
+    the other is there. So jobs that never meet are never compared, and a long stay together is one match.
     """
     slot = period("start_us", SLOT_US)
     stays = materialize(
@@ -61,14 +95,20 @@ def job_colocation(task_usage: DataFrame) -> DataFrame:
             F.bit_or(single_bit(slot)).alias("slots")
         )
     )
-    first, second = (stays.toDF("machine_id", "block", f"job_{side}", f"slots_{side}") for side in "ab")
-    common = F.bit_count(F.col("slots_a").bitwiseAND(F.col("slots_b")))
+    present = stays.withColumn("bit", F.explode(F.sequence(F.lit(0), highest_bit("slots"))))
+    present = present.where(F.getbit("slots", "bit") == 1)
+    present = present.withColumn("enters", F.getbit(F.shiftleft("slots", 1), "bit") == 0)
+    entering = present.where("enters").drop("enters").withColumnsRenamed({"job_id": "other_id", "slots": "other_slots"})
+
+    # Of all matches of two masks, the one in their first common slot stands for them.
+    common = F.col("slots").bitwiseAND(F.col("other_slots"))
+    earlier = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), F.col("bit")))
     pairs = (
-        join_groups(first, second, "machine_id", "block")
-        .lookup(first, second)
-        .where((F.col("job_a") < F.col("job_b")) & (common > 0))
-        .groupBy("job_a", "job_b")
-        .agg(F.sum(common).alias("n_shared"), F.count_distinct("machine_id").alias("n_machines"))
+        join_groups(present, entering, "machine_id", "block", "bit")
+        .lookup(present, entering)
+        .where((common.bitwiseAND(earlier) == 0) & (~F.col("enters") | (F.col("job_id") < F.col("other_id"))))
+        .groupBy(F.least("job_id", "other_id").alias("job_a"), F.greatest("job_id", "other_id").alias("job_b"))
+        .agg(F.sum(F.bit_count(common)).alias("n_shared"), F.count_distinct("machine_id").alias("n_machines"))
     )
 
     jobs = groups_of(stays, "job_id")
@@ -108,15 +148,6 @@ def placement_violations(task_events: DataFrame) -> DataFrame:
     )
 
 
-def _spread(task_events: DataFrame) -> DataFrame:
-    placed = F.count_distinct("machine_id")
-    return task_events.groupBy("job_id").agg(
-        F.count_distinct("task_index").alias("n_tasks"),
-        (placed + F.bool_or(F.col("machine_id").isNull()).cast("long")).alias("n_machines"),
-        placed.alias("n_placed_machines"),
-    )
-
-
 def _events_of_constrained_jobs(task_events: DataFrame) -> DataFrame:
     """Few jobs have constraints. If their ids are too many to broadcast, adaptive execution splits a hot one."""
     events = task_events.select(*TASK, "ts_us", "event_type", "machine_id", "has_constraint")

@@ -1,11 +1,11 @@
 """Why tasks are evicted, and the chains that one displacement sets off."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewright.functions.events import is_event
 from tracewright.functions.time import before_trace_end, period
-from tracewright.operators.frames import record, stack
+from tracewright.operators.frames import one_row_each, record, stack
 from tracewright.operators.graphs import find_roots
 from tracewright.operators.groups import Groups, groups_of
 from tracewright.operators.ordered import following, in_order, previous
@@ -32,12 +32,12 @@ def eviction_causes(
         "machine_id", "ts_us", F.col("ts_us").alias("removal_us")
     )
     evictions = materialize(_evictions(task_events))
-    sequence = stack(_with_displacer(evictions, task_events, machines, preemption_span_us), removals.distinct())
+    sequence = stack(_with_preempted(evictions, task_events, machines, preemption_span_us), removals)
     nearest = in_order(
         sequence, machines, ["ts_us"], before_us=previous("removal_us"), after_us=following("removal_us")
     )
     distance = F.least(F.col("ts_us") - F.col("before_us"), F.col("after_us") - F.col("ts_us"))
-    cause = F.when(distance <= removal_span_us, "machine_removed").when(F.col("by").isNotNull(), "preempted")
+    cause = F.when(distance <= removal_span_us, "machine_removed").when(F.col("preempted"), "preempted")
     placed = nearest.where(F.col("removal_us").isNull()).select(*_EVICTION, cause.alias("cause"))
     return stack(placed, evictions.where(F.col("machine_id").isNull())).fillna({"cause": "other"})
 
@@ -88,17 +88,44 @@ def _evictions(task_events: DataFrame) -> DataFrame:
     )
 
 
+def _placements(task_events: DataFrame) -> DataFrame:
+    placed = task_events.where(before_trace_end() & is_event(SCHEDULE) & F.col("machine_id").isNotNull())
+    return placed.select(*TASK, "ts_us", "machine_id", F.col("priority").alias("level"))
+
+
+def _with_preempted(evictions: DataFrame, task_events: DataFrame, machines: Groups, span_us: int) -> DataFrame:
+    """The evictions that have a machine, and whether a more important other task was placed there in the span.
+
+    A span covers the end of its cell and the start of the next. So per cell and priority it is enough to
+    know the two tasks placed last in it and the two placed first after it; one may be the evicted task.
+    """
+    time, cell, cells = F.col("ts_us"), period("ts_us", span_us + 1), machines.subdivided("cell")
+    evictions = evictions.where(F.col("machine_id").isNotNull()).withColumn("cell", cell)
+    sides = one_row_each(
+        record(cell=cell, after=False, distance=-time), record(cell=cell - 1, after=True, distance=time)
+    )
+    placements = _placements(task_events).select("machine_id", "level", F.struct(*TASK).alias("rival"), sides)
+    queue = [*cells.keys, "after", "level"]
+    rivals = (
+        cells.gather(cells.lookup(placements, evictions.select(*cells.keys), "left_semi"))
+        .groupBy(*queue, "rival")
+        .agg(F.min("distance").alias("distance"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*queue).orderBy("distance")))
+        .where(F.col("place") <= 2)
+    )
+    in_time = (F.abs("distance") - time).between(0, span_us)
+    displaces = in_time & (F.col("level") > F.col("priority")) & (F.col("rival") != F.struct(*TASK))
+    matched = cells.lookup(evictions, rivals, "left")
+    return matched.groupBy(*_EVICTION, "cell").agg(F.bool_or(displaces).alias("preempted"))
+
+
 def _with_displacer(evictions: DataFrame, task_events: DataFrame, machines: Groups, span_us: int) -> DataFrame:
     """The evictions that have a machine, with `by`: the first more important other task placed there in the span.
 
     Evictions are not paired with placements. Each looks up the few higher priorities placed around
     its time, and takes its place in the sequence of each such priority to see who comes next.
     """
-    on_machine = F.col("machine_id").isNotNull()
-    evictions = evictions.where(on_machine)
-    placements = task_events.where(before_trace_end() & is_event(SCHEDULE) & on_machine).select(
-        *TASK, "ts_us", "machine_id", F.col("priority").alias("level")
-    )
+    evictions, placements = evictions.where(F.col("machine_id").isNotNull()), _placements(task_events)
 
     # A span touches the cell that it starts in and at most the next one.
     cell, cells = period("ts_us", span_us + 1), machines.subdivided("cell")

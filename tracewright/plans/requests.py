@@ -97,7 +97,7 @@ def job_rightsizing(
     """
     jobs = groups_of(task_usage, "job_id")
     is_cpu = F.col("is_cpu")
-    values = jobs.gather(task_usage).select(
+    values = task_usage.select(
         "job_id", one_row_each(record(is_cpu=True, used=F.col("mean_cpu")), record(is_cpu=False, used=F.col("max_mem")))
     )
     suggested = (
