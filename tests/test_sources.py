@@ -1,8 +1,10 @@
 """Reading shards, judging lines, stored tables and the scratch area."""
 
 import gzip
-from pathlib import Path
+import itertools
+from unittest import mock
 
+import pandas as pd
 import pytest
 
 from tests.support import assert_rows, failing_writes, make_frame, settings
@@ -90,16 +92,43 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path, partition_b
     assert_rows(table.read_last_write(), [(2, 3)])
 
 
-def test_replacing_a_table_removes_no_file_and_disturbs_no_reader(spark, tmp_path):
+def test_replacing_a_table_removes_no_file(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's file")
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(2))
-    snapshot, before = table.read(), set(tmp_path.rglob("*"))
+    before = {path.name for path in tmp_path.rglob("*")}
     table.replace(spark.range(5, 6))
     assert_rows(table.read(), [(5,)])
-    assert_rows(snapshot, [(0,), (1,)])
-    assert before <= set(tmp_path.rglob("*"))
-    assert [Path(folder) in before for folder in table.unused_folders()] == [True]
+    assert before <= {path.name for path in tmp_path.rglob("*")} and (tmp_path / "notes.txt").exists()
+    assert_rows(spark.read.parquet(*table.unused_folders()), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_plain_parquet_reader_sees_no_row_twice_after_a_rerun_or_a_stop(spark, tmp_path, partition_by):
+    table, rows = Table(spark, str(tmp_path), partition_by), make_frame(spark, "day long, x long", [(1, 1), (2, 2)])
+
+    def visible() -> list[int]:
+        assert spark.read.schema("x long").parquet(table.path).count() == len(found := pd.read_parquet(tmp_path))
+        return sorted(found.get("x", []))
+
+    table.replace(rows)
+    table.replace(rows)
+    with failing_writes(table.path):
+        table.replace(rows)
+    assert visible() == [1, 2]
+
+    move, attempts = files.move, itertools.count()
+
+    def move_once(*arguments) -> None:
+        if next(attempts):
+            raise InterruptedError("stopped by the test")
+        move(*arguments)
+
+    with mock.patch.object(files, "move", move_once), pytest.raises(InterruptedError):
+        table.replace(rows)
+    assert visible() in ([], [2])
+    assert_rows(table.read(), [(1, 1), (2, 2)])
+    assert visible() == [1, 2]
 
 
 def test_a_write_with_the_last_tag_is_skipped(spark, tmp_path):
@@ -118,6 +147,7 @@ def test_keyed_table_keeps_the_newest_row_through_compactions(spark, tmp_path):
         )
         expected = {key: value for key, value in expected.items() if key not in removed} | dict.fromkeys(keys, step)
         assert_rows(table.read(), expected.items())
+        assert pd.read_parquet(tmp_path).key.is_unique
     assert len(table.unused_folders()) == 4
 
 

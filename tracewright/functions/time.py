@@ -16,6 +16,11 @@ def next_tick(time: Column | str, step: int) -> Column:
     return period(time, step) + (F.pmod(time, F.lit(step)) > 0).cast("long")
 
 
+def later_by(time: Column | str, duration_us: int) -> Column:
+    """A time moved forward, but no further than the mark for "after the trace ended"."""
+    return F.least(time, F.lit(AFTER_TRACE - duration_us)) + duration_us
+
+
 def before_trace_end() -> Column:
     """True for events that were not stamped as happening after the trace ended."""
     return F.col("ts_us") < AFTER_TRACE

@@ -9,9 +9,9 @@ from tracewright.functions.time import before_trace_end
 from tracewright.jobs.ingest import set_aside
 from tracewright.plans.capacity import machine_readings
 from tracewright.session import run_together
-from tracewright.sources.logs import MACHINE_EVENTS, Log
-from tracewright.sources.scratch import checkpoint, materialize
-from tracewright.sources.tables import KeyedTable, Table
+from tracewright.sources.logs import MACHINE_EVENTS
+from tracewright.sources.scratch import checkpoint, materialize, scratch_scope
+from tracewright.sources.tables import KeyedTable, LogTable, Table
 from tracewright.sources.validation import good_rows
 from tracewright.trace import ADD
 
@@ -48,22 +48,28 @@ def shard_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_delivery(target: Table, lines: DataFrame, log: Log, quarantine: Table) -> DataFrame:
+def merge_delivery(target: LogTable, lines: DataFrame, quarantine: Table) -> DataFrame:
     """Add each distinct good line to the stored log unless an equal row is there, and return the whole log.
 
-    Stored files are only read, and only over the delivery's time range. Merging again adds nothing.
+    Stored files are only read, and only those of the delivered days. Merging again adds nothing.
     """
+    set_aside(lines, target.log, quarantine)
+    with scratch_scope():
+        delivered = materialize(good_rows(lines, target.log))
+        target.append(rows_not_in(target.read_days_of(delivered), delivered))
+    return target.read()
 
-    def add_new_rows() -> None:
-        delivered = materialize(good_rows(lines, log).distinct())
-        first, last = delivered.agg(F.min(log.time_column), F.max(log.time_column)).first()
-        stored = target.read().where(F.col(log.time_column).between(first, last))
-        # The stored log is the probing side, so it is not shuffled when Spark finds the delivery small.
-        known = stored.join(delivered, [stored[name].eqNullSafe(delivered[name]) for name in log.columns], "left_semi")
-        target.append(delivered.subtract(known.select(*log.columns).distinct()))
 
-    run_together(target.spark, [add_new_rows, partial(set_aside, lines, log, quarantine)])
-    return target.read()
+def rows_not_in(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The distinct delivered rows that equal no stored row, null being equal to null.
+
+    The stored log is first searched for the hashes of the delivered rows, so that at most one number
+    per stored row is shuffled. Only the rows behind the few hashes found are then compared in full.
+    """
+    row_hash = F.xxhash64(*delivered.columns).alias("_hash")
+    stored = stored.select(*delivered.columns, row_hash)
+    seen = materialize(stored.select("_hash").join(delivered.select(row_hash), "_hash", "left_semi").distinct())
+    return delivered.subtract(stored.join(seen, "_hash", "left_semi").drop("_hash"))
 
 
 class MachineState:
@@ -74,24 +80,13 @@ class MachineState:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["machine_id"])
+        self.table = KeyedTable(spark, path, ["machine_id"], max_writes=1, merge=self._merge)
 
     def apply_events(self, machine_events: DataFrame) -> None:
         """Update the machines that these events name and insert the new ones. The first call creates the table."""
-        readings = machine_readings()
-        changes = (
-            machine_events.where(before_trace_end())
-            .groupBy("machine_id")
-            .agg(F.max("ts_us").alias("last_us"), *(reading.alias(name) for name, reading in readings.items()))
-        )
-        if self.table.exists():
-            stored = self.table.read().select("machine_id", F.struct("last_us", *readings).alias("stored"))
-            changes = changes.join(stored, "machine_id", "left").select(
-                "machine_id",
-                F.greatest("last_us", "stored.last_us").alias("last_us"),
-                *(F.least(name, f"stored.{name}").alias(name) for name in readings),
-            )
-        self.table.upsert(changes)
+        readings = (reading.alias(name) for name, reading in machine_readings().items())
+        events = machine_events.where(before_trace_end())
+        self.table.upsert(events.groupBy("machine_id").agg(F.max("ts_us").alias("last_us"), *readings))
 
     def apply_delivery(self, lines: DataFrame, quarantine: Table) -> None:
         """Apply the good machine event lines of a delivery and set the bad ones aside."""
@@ -107,3 +102,8 @@ class MachineState:
             F.col("cpu.value").alias("cpu_capacity"),
             F.col("mem.value").alias("mem_capacity"),
         )
+
+    @staticmethod
+    def _merge(versions: DataFrame) -> DataFrame:
+        newest = (F.min(name).alias(name) for name in machine_readings())
+        return versions.groupBy("machine_id").agg(F.max("last_us").alias("last_us"), *newest)

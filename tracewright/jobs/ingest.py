@@ -1,5 +1,7 @@
 """Loading CSV shards into typed tables, with the bad lines set aside."""
 
+import logging
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tracewright.session import run_together
 from tracewright.sources.logs import Log
-from tracewright.sources.shards import Paths, log_folder, read_shards
-from tracewright.sources.tables import Table
+from tracewright.sources.shards import UNKNOWN_LOG, Delivery, Paths, log_folder, read_shards
+from tracewright.sources.tables import LogTable, Table
 from tracewright.sources.validation import bad_lines, describe_fault, good_rows
 
+_log = logging.getLogger(__name__)
+
 
 class BadLineError(ValueError):
     """A strict load met a line that it cannot accept."""
@@ -30,9 +34,9 @@ def ingest_lines(
 ) -> DataFrame:
     """`ingest_log` for the log's part of a frame of lines. Outputs last written under `tag` are kept."""
     spark = lines.sparkSession
-    table = Table(spark, f"{output_dir}/{log.name}")
+    table = LogTable(spark, f"{output_dir}/{log.name}", log)
     quarantine = Table(spark, f"{output_dir}/quarantine/{log.name}")
-    write_bad = partial(set_aside, lines, log, quarantine, tag)
+    write_bad = partial(quarantine.replace, bad_lines_of(lines, log), tag)
     write_good = partial(table.replace, good_rows(lines, log), tag)
     if strict:
         write_bad()
@@ -45,9 +49,30 @@ def ingest_lines(
     return table.read()
 
 
-def set_aside(lines: DataFrame, log: Log, quarantine: Table, tag: str | None = None) -> None:
-    """Make the log's bad lines the content of the quarantine table."""
-    quarantine.replace(bad_lines(lines.where(F.col("log_name") == log.name), [log]), tag)
+def bad_lines_of(lines: DataFrame, log: Log) -> DataFrame:
+    """The bad lines among those of one log."""
+    return bad_lines(lines.where(F.col("log_name") == log.name), [log])
+
+
+def set_aside(lines: DataFrame, log: Log, quarantine: Table) -> None:
+    """Add the log's bad lines to a quarantine. A file delivered again replaces its own lines and no others."""
+    rejected = bad_lines_of(lines, log)
+    if quarantine.exists():
+        delivered = lines.where(F.col("log_name") == log.name).select("file_path", "log_name").distinct()
+        earlier = quarantine.read().join(delivered, delivered.columns, "left_anti")
+        rejected = rejected.unionByName(earlier, allowMissingColumns=True)
+    quarantine.replace(rejected)
+
+
+def account_for_logs(delivery: Delivery, needed: Iterable[Log], quarantine_dir: str) -> None:
+    """Name each needed log that has no shard, and keep the lines of unknown logs in `quarantine_dir/unknown`."""
+    for name in sorted({log.name for log in needed} - delivery.fingerprints.keys()):
+        _log.warning("the delivery has no shard of %s", name)
+    if UNKNOWN_LOG in delivery.fingerprints:
+        _log.warning("some shards belong to no known log; their lines go to %s/%s", quarantine_dir, UNKNOWN_LOG)
+    strays = bad_lines(delivery.lines.where(log_folder() == UNKNOWN_LOG), logs=[])
+    quarantine = Table(delivery.lines.sparkSession, f"{quarantine_dir}/{UNKNOWN_LOG}")
+    quarantine.replace(strays, delivery.fingerprints.get(UNKNOWN_LOG, "none"))
 
 
 def quarantine_bad_lines(lines: DataFrame, quarantine_dir: str) -> DataFrame:

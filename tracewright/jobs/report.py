@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewright.jobs.ingest import ingest_lines
+from tracewright.jobs.ingest import account_for_logs, ingest_lines
 from tracewright.operators.frames import stack
 from tracewright.plans.capacity import cpu_capacity_histogram
 from tracewright.plans.downtime import capacity_loss
@@ -21,9 +21,9 @@ from tracewright.plans.requests import requested_vs_used
 from tracewright.plans.scheduling import scheduling_class_distribution
 from tracewright.plans.usage import cpu_memory_correlation
 from tracewright.session import run_together
-from tracewright.sources.logs import JOB_EVENTS, MACHINE_EVENTS, MACHINE_META, TASK_EVENTS, TASK_USAGE, Log
+from tracewright.sources.logs import JOB_EVENTS, LOGS, MACHINE_EVENTS, MACHINE_META, TASK_EVENTS, TASK_USAGE, Log
 from tracewright.sources.readers import read_log
-from tracewright.sources.shards import fingerprints, read_shards
+from tracewright.sources.shards import DeliverySource, open_delivery
 from tracewright.sources.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -52,36 +52,39 @@ ANALYSES = {
 }
 
 
-def run_report(spark: SparkSession, input_dir: str, output_dir: str, analyses: Sequence[str] = ()) -> DataFrame:
-    """Run the named analyses, or all, on a delivery folder and return (analysis, n_rows, headline).
+def run_report(spark: SparkSession, source: DeliverySource, output_dir: str, analyses: Sequence[str] = ()) -> DataFrame:
+    """Run the named analyses, or all, on a delivery folder or paths by log; return (analysis, n_rows, headline).
 
-    The logs are parsed once, into `output_dir/logs`, and each result is saved in
-    `output_dir/results/NAME`. Every output records which shards it was made from. A rerun therefore
-    does only what is unfinished or whose shards have changed.
+    The logs are parsed once, into `output_dir/logs`, where bad lines and lines of unknown logs are kept
+    under `quarantine`. A needed log without shards is named in a warning and counts as empty. Each result
+    is saved in `output_dir/results/NAME`. Every output records which shards it was made from. A rerun
+    therefore does only what is unfinished or whose shards have changed.
     """
     names = list(dict.fromkeys(analyses or ANALYSES))
     unknown = [name for name in names if name not in ANALYSES]
     if unknown:
         raise ValueError(f"unknown analyses: {', '.join(unknown)}; choose from {', '.join(ANALYSES)}")
 
-    shards = fingerprints(spark, input_dir)
+    delivery, logs_dir = open_delivery(spark, source), f"{output_dir}/logs"
+    account_for_logs(delivery, (log for name in names for log in ANALYSES[name].logs), f"{logs_dir}/quarantine")
+    shards = {name: delivery.fingerprints.get(name, "none") for name in LOGS}
     results = {name: Table(spark, f"{output_dir}/results/{name}") for name in names}
     tags = {name: "+".join(shards[log.name] for log in ANALYSES[name].logs) for name in names}
     unfinished = [name for name in names if results[name].last_tag() != tags[name]]
     _log.info("%d of %d analyses are left to do", len(unfinished), len(names))
-    lines, logs_dir = read_shards(spark, input_dir), f"{output_dir}/logs"
 
     def analyse(name: str) -> None:
         logs = (read_log(spark, logs_dir, log) for log in ANALYSES[name].logs)
         results[name].replace(ANALYSES[name].compute(*logs), tags[name])
 
     needed = {log for name in unfinished for log in ANALYSES[name].logs}
-    run_together(spark, [partial(ingest_lines, lines, log, logs_dir, tag=shards[log.name]) for log in needed])
+    run_together(spark, [partial(ingest_lines, delivery.lines, log, logs_dir, tag=shards[log.name]) for log in needed])
     run_together(spark, [partial(analyse, name) for name in unfinished])
-    return stack(*(_summary(name, table.read()) for name, table in results.items()))
+    return stack(*(summarise(name, table.read()) for name, table in results.items()))
 
 
-def _summary(name: str, result: DataFrame) -> DataFrame:
+def summarise(name: str, result: DataFrame) -> DataFrame:
+    """One row (analysis, n_rows, headline) for the result of an analysis."""
     return result.agg(
         F.lit(name).alias("analysis"),
         F.count("*").alias("n_rows"),

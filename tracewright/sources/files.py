@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -52,6 +52,17 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, unless it is at the target already."""
+    system, origin = _locate(spark, source)
+    destination = _locate(spark, target)[1]
+    if system.exists(destination):
+        return
+    system.mkdirs(destination.getParent())
+    if not system.rename(origin, destination) and not system.exists(destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class TemporaryFolder:
     """A folder with a fresh name, which is removed again on request or when the application ends."""
 

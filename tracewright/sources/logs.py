@@ -4,17 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from tracewright.trace import DAY_US, SECOND_US
+
 BIGINT, INT, DOUBLE, STRING = LongType(), IntegerType(), DoubleType(), StringType()
 
 
 @dataclass(frozen=True, eq=False)
 class Log:
-    """A log's name, its columns in file order, those that may not be empty, and its time column."""
+    """A log's name, its columns in file order, those that may not be empty, and its time column and its unit."""
 
     name: str
     columns: dict[str, DataType]
     required: tuple[str, ...]
     time_column: str = "ts_us"
+    day_length: int = DAY_US
 
     @property
     def schema(self) -> StructType:
@@ -110,6 +113,7 @@ MACHINE_META = Log(
     },
     required=("machine_id", "ts"),
     time_column="ts",
+    day_length=DAY_US // SECOND_US,
 )
 
 LOGS = {log.name: log for log in (MACHINE_EVENTS, JOB_EVENTS, TASK_EVENTS, TASK_USAGE, MACHINE_META)}

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.sources import files
 from tracewright.sources.logs import Log
-from tracewright.sources.scratch import scratch_folder
-from tracewright.sources.shards import FILES_PER_BATCH, Paths, read_shards, stream_shards, unpack_shards
+from tracewright.sources.shards import FILES_PER_BATCH, Delivery, Paths, fingerprints, read_shards, stream_shards
 from tracewright.sources.tables import Table
-from tracewright.sources.validation import good_rows
+from tracewright.sources.validation import good_rows, rows_and_bad_lines
 
 _ARCHIVE_SCHEMA = "file_path string, line_no bigint, log_name string, raw_text string"
 
@@ -42,7 +41,8 @@ def read_logs(spark: SparkSession, folder: str, *logs: Log) -> list[DataFrame]:
 def stream_log(spark: SparkSession, folder: str, log: Log, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow one log of a trace folder as Parquet files or CSV shards are added to it.
 
-    Bad CSV lines are skipped, since one of them would otherwise stop the stream for good.
+    A bad CSV line would stop the stream for good, so it is passed on in the column BAD_LINE instead.
+    Every streaming job writes such lines to its quarantine.
     """
     # File streams refuse the path of a single file. A pattern matches a file or a folder alike.
     pattern = f"{folder}/{{{log.name}}}"
@@ -53,7 +53,7 @@ def stream_log(spark: SparkSession, folder: str, log: Log, files_per_batch: int
         raise ValueError(f"{folder}/{log.name} is an ingested table; follow the shards it is loaded from")
     for suffix in (".csv", ""):
         if files.exists(spark, f"{folder}/{log.name}{suffix}"):
-            return good_rows(stream_shards(spark, pattern + suffix, log, files_per_batch), log)
+            return rows_and_bad_lines(stream_shards(spark, pattern + suffix, log, files_per_batch), log)
     raise FileNotFoundError(f"{folder} holds no {log.name} log")
 
 
@@ -62,9 +62,13 @@ def read_archived_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ARCHIVE_SCHEMA).parquet(f"{folder}/shard_lines.parquet")
 
 
-def restore_delivery(spark: SparkSession, folder: str, log: Log | None = None) -> str:
-    """Unpack the archived files, or those of one log, into the scratch area and return their folder."""
+def archived_delivery(spark: SparkSession, folder: str) -> Delivery:
+    """The archived lines as a delivery, under the file names and logs recorded with them."""
     lines = read_archived_lines(spark, folder)
-    delivery = f"{scratch_folder(spark)}/delivery"
-    unpack_shards(lines.where(lines.log_name == log.name) if log else lines, delivery)
-    return delivery
+    return Delivery(lines, fingerprints(lines))
+
+
+def stream_archived_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Follow the archive as files are added to it. Lines keep the names that they were delivered under."""
+    reader = spark.readStream.schema(_ARCHIVE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{{shard_lines}}.parquet")

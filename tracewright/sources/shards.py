@@ -1,11 +1,15 @@
 """CSV shards as frames of lines: (file_path, log_name, raw_text).
 
-A delivery is a folder in which every shard lies, at any depth, in a folder named after its log,
-such as `delivery-7/task_usage/shard-00002-of-00008.csv`. The form `log=task_usage` works too.
+A delivery is a folder in which every shard lies, at any depth, below a folder named after its log,
+such as `delivery-7/task_usage/monday/shard-00002-of-00008.csv`; `log=task_usage` works too. Or it is
+a mapping from logs to paths of any names. As everywhere in Spark, names that begin with . or _ are hidden.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +22,27 @@ FILES_PER_BATCH = 1000
 
 # Only a line feed ends a line. Spark's default would also cut a name at a stray carriage return.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+UNKNOWN_LOG = "unknown"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Delivered lines and, for each `log_folder` that has any, a text that changes whenever its shards do."""
+
+    lines: DataFrame
+    fingerprints: Mapping[str, str]
+
+
+DeliverySource = str | Mapping[str, Paths] | Delivery
 
 
 def read_shards(spark: SparkSession, paths: Paths, log: Log | None = None) -> DataFrame:
     """The lines of a file, folder, pattern or list of these, compressed or not.
 
-    All are taken to belong to `log`; without it, each file's folder names its log.
+    All are taken to belong to `log`; without it, the nearest folder named after a log decides.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return _as_lines(spark.read.options(**_TEXT_OPTIONS).text(paths), log)
+    return _as_lines(spark.read.options(**_TEXT_OPTIONS).text(_listed(paths)), log)
 
 
 def stream_shards(
@@ -38,52 +53,57 @@ def stream_shards(
     return _as_lines(reader.text(folder), log)
 
 
-def fingerprints(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Per log, a text that changes when a shard is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    by_log = listing.groupBy(_log_of(F.col("path")).alias("log_name")).agg(F.hex(digest))
-    found = dict(by_log.where(F.col("log_name").isin(*LOGS)).collect())
-    return {name: found.get(name, "none") for name in LOGS}
-
+def open_delivery(spark: SparkSession, source: DeliverySource) -> Delivery:
+    """A delivery folder, or paths by log name, without reading any content. A path with no file is an error."""
+    if isinstance(source, Delivery):
+        return source
+    if isinstance(source, str):
+        listing = _files_at(spark, source, None)
+        return Delivery(read_shards(spark, source), fingerprints(listing))
+    if not source or not source.keys() <= LOGS.keys():
+        raise ValueError(f"give paths for one or more of {', '.join(LOGS)}")
+    places = [(path, LOGS[name]) for name, paths in source.items() for path in _listed(paths)]
+    listing = reduce(DataFrame.union, (_files_at(spark, *place) for place in places))
+    lines = reduce(DataFrame.union, (read_shards(spark, paths, LOGS[name]) for name, paths in source.items()))
+    return Delivery(lines, fingerprints(listing))
 
-def log_folder() -> Column:
-    """A safe folder name for a line's log: the log's own, or `unknown`."""
-    return F.when(F.col("log_name").isin(*LOGS), F.col("log_name")).otherwise("unknown")
 
+def fingerprints(rows: DataFrame) -> dict[str, str]:
+    """A digest of the rows of each `log_folder`, whatever their order."""
+    return dict(rows.groupBy(log_folder()).agg(F.hex(F.bit_xor(F.xxhash64(*rows.columns)))).collect())
 
-def unpack_shards(lines: DataFrame, folder: str) -> None:
-    """Write a table of lines, such as an archived delivery or a repaired quarantine, as a delivery.
 
-    Nothing is shuffled: a large shard becomes several files in one folder, which is named by
-    `shard_id` because a recorded path need not be a valid folder name.
-    """
-    text = F.col("raw_text")
-    # Readers swallow a byte order mark at the start of a file. An empty line in front protects it.
-    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)
-    files = lines.select(text.alias("value"), shard_id().alias("shard"), log_folder().alias("log"))
-    files.write.partitionBy("shard", "log").text(folder)
+def log_folder() -> Column:
+    """A safe folder name for a line's log: the log's own, or UNKNOWN_LOG."""
+    return F.when(F.col("log_name").isin(*LOGS), F.col("log_name")).otherwise(UNKNOWN_LOG)
 
 
-def shard_id() -> Column:
-    """The name under which `unpack_shards` files a line."""
-    return F.md5(F.concat_ws("\n", "log_name", "file_path"))
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
 
 
-def unpacked_shard_id(path: str) -> Column:
-    """The `shard_id` of the lines in a file that `unpack_shards` wrote."""
-    return F.regexp_extract(path, r"/shard=(\w+)/log=\w+/[^/]+$", 1)
+def _files_at(spark: SparkSession, path: str, log: Log | None) -> DataFrame:
+    try:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as error:
+        raise FileNotFoundError(f"{path} does not exist") from error
+    if listing.drop("content").isEmpty() and not listing.inputFiles():
+        raise FileNotFoundError(f"{path} holds no file")
+    return listing.select("path", "length", "modificationTime", _log_of(F.col("path"), log).alias("log_name"))
 
 
-def _log_of(path: Column) -> Column:
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    return F.substring_index(parent, "=", -1)
+def _log_of(path: Column, log: Log | None) -> Column:
+    """The given log, else the nearest folder named after one, else the file's own folder."""
+    if log:
+        return F.lit(log.name)
+    nearest = F.regexp_extract(path, rf"(?s).*/(?:log=)?({'|'.join(LOGS)})/", 1)
+    return F.when(nearest != "", nearest).otherwise(F.substring_index(F.substring_index(path, "/", -2), "/", 1))
 
 
 def _as_lines(text: DataFrame, log: Log | None) -> DataFrame:
     path, line = F.col("_metadata.file_path"), F.col("value")
     return text.select(
         path.alias("file_path"),
-        (F.lit(log.name) if log else _log_of(path)).alias("log_name"),
+        _log_of(path, log).alias("log_name"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("raw_text"),
     )

@@ -1,28 +1,38 @@
-"""Parquet outputs whose writes become visible all at once.
+"""Parquet outputs that a stopped or repeated job can neither corrupt nor double.
 
-Every write goes to new folders, `[partition=value/]write=ID`, and then publishes a small manifest
-that lists the folders in force. A job that stops half-way leaves the table as it was, and a rerun
-doubles nothing. No existing file is ever changed or removed; `unused_folders` tells a retention
-job what may go. A table has one writer at a time.
+A write goes to a hidden work folder and is completed by publishing a small manifest. Only then are the
+folders that it replaces moved out of sight, and its own, `[partition=value/]write=ID`, into the table. So
+any Parquet reader that skips hidden names sees no row twice, and `Table.read` sees whole writes only. No
+file is ever removed; `unused_folders` tells a retention job what may go. A table has one writer at a time.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracewright.functions.time import period
 from tracewright.sources import files
+from tracewright.sources.logs import Log
 
 _log = logging.getLogger(__name__)
 
 _WRITE = "write"
 _REMOVED = "_removed"
+_WORK = "_work"
+_CHANGES = "_changes/"
+
+# Later days, the mark for "after the trace ended" among them, share one folder.
+_LAST_DAY = 3660
+
+_Keep = Callable[[str, set[str]], bool]
 
 
 @dataclass(frozen=True)
@@ -32,12 +42,29 @@ class _Manifest:
     tag: str | None = None
     schema: dict | None = None
     folders: Sequence[str] = ()
+    replaced: Sequence[str] = ()
+
+    @property
+    def added(self) -> list[str]:
+        return [folder for folder in self.folders if folder.endswith(self.write_id)]
 
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("/")[0].partition("=")[2]
 
 
+def _keep_all(partition: str, written: set[str]) -> bool:
+    return True
+
+
+def _keep_none(partition: str, written: set[str]) -> bool:
+    return False
+
+
+def _keep_unwritten(partition: str, written: set[str]) -> bool:
+    return partition not in written
+
+
 class Table:
     """A stored table, optionally with one folder per value of a column.
 
@@ -59,9 +86,8 @@ class Table:
         return self._manifest().tag
 
     def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not show in the returned frame."""
-        manifest = self._manifest()
-        return self._load(manifest, manifest.folders).drop(_WRITE)
+        """The rows as of now. The frame does not show later writes, and lasts until its rows are replaced."""
+        return self.read_partitions(lambda partition: True)
 
     def read_partitions(self, wanted: Callable[[str], bool]) -> DataFrame:
         """The rows of the partitions whose value, as text, is wanted. The others are not even listed."""
@@ -72,32 +98,47 @@ class Table:
     def read_last_write(self) -> DataFrame:
         """Only the rows that the last completed write brought."""
         manifest = self._manifest()
-        folders = [folder for folder in manifest.folders if folder.endswith(manifest.write_id)]
-        return self._load(manifest, folders).drop(_WRITE)
+        return self._load(manifest, manifest.added).drop(_WRITE)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make these rows the whole table."""
-        self._write(rows, tag, keep=lambda partition, written: False)
+        if self._is_new(tag):
+            self._write(rows, tag, _keep_none)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add these rows to the table."""
-        self._write(rows, tag, keep=lambda partition, written: True)
+        if self._is_new(tag):
+            self._write(rows, tag, _keep_all)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall in and leave the others untouched."""
-        self._write(rows, None, keep=lambda partition, written: partition not in written)
+        self._write(rows, None, _keep_unwritten)
+
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite as one each partition that is made of more than `max_writes` writes."""
+        manifest = self._manifest()
+        n_writes = Counter(map(_partition_of, manifest.folders))
+        if max(n_writes.values(), default=0) > max_writes:
+            rows = self.read_partitions(lambda partition: n_writes[partition] > max_writes)
+            self._write(rows.hint("rebalance", *filter(None, [self.partition_by])), manifest.tag, _keep_unwritten)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes. Ask only while no job is writing the table."""
-        patterns = (f"{_WRITE}=*", f"*=*/{_WRITE}=*")
-        found = {folder for pattern in patterns for folder in files.glob(self.spark, self.path, pattern)}
-        return [f"{self.path}/{folder}" for folder in sorted(found.difference(self._manifest().folders))]
+        self._manifest()
+        patterns = (f"{_WORK}/*/*/{_WRITE}=*", f"{_WORK}/*/*/*/{_WRITE}=*")
+        return [f"{self.path}/{name}" for pattern in patterns for name in files.glob(self.spark, self.path, pattern)]
+
+    def _is_new(self, tag: str | None) -> bool:
+        if tag is None or tag != self.last_tag():
+            return True
+        _log.info("%s already holds %s", self.path, tag)
+        return False
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
 
     def _manifest(self) -> _Manifest:
-        """The newest manifest. Versions have no gaps, so a few probes find it without listing them all."""
+        """The newest manifest, put into effect. Versions have no gaps, so a few probes find it without a listing."""
 
         def is_unwritten(version: int) -> bool:
             return not files.exists(self.spark, self._manifest_path(version))
@@ -108,71 +149,130 @@ class Table:
         if bound == 1:
             return _Manifest()
         newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unwritten) - 1
-        return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(newest))))
-
-    def _load(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+        manifest = _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(newest))))
+        self._swap_folders(manifest)
+        return manifest
+
+    def _swap_folders(self, manifest: _Manifest) -> None:
+        """Move the old folders out and then the new ones in, or finish doing so after a stop."""
+        work = f"{self.path}/{_WORK}/{manifest.write_id}"
+        moves = [(f"{self.path}/{folder}", f"{work}/old/{folder}") for folder in manifest.replaced]
+        moves += [(f"{work}/new/{folder}", f"{self.path}/{folder}") for folder in manifest.added]
+        if moves and files.exists(self.spark, moves[-1][0]):
+            for source, target in moves:
+                files.move(self.spark, source, target)
+
+    def _load(self, manifest: _Manifest, folders: Sequence[str], area: str = "") -> DataFrame:
         if manifest.schema is None:
             raise FileNotFoundError(f"no completed table at {self.path}")
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema).add(_WRITE, "string"))
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in folders))
+        rows = reader.option("basePath", f"{self.path}/{area}").parquet(*(f"{self.path}/{name}" for name in folders))
         return rows.select(*(field["name"] for field in manifest.schema["fields"]), _WRITE)
 
-    def _write(self, rows: DataFrame, tag: str | None, keep: Callable[[str, set[str]], bool]) -> None:
+    def _write(self, rows: DataFrame, tag: str | None, keep: _Keep, area: str = "") -> None:
         before = self._manifest()
-        if tag is not None and tag == before.tag:
-            _log.info("%s already holds %s", self.path, tag)
-            return
         version = before.version + 1
         write_id = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        added = self._write_files(rows, write_id)
+        added = self._write_files(rows, write_id, area)
         written = {_partition_of(folder) for folder in added}
         kept = [folder for folder in before.folders if keep(_partition_of(folder), written)]
-        manifest = _Manifest(version, write_id, tag, rows.schema.jsonValue(), kept + added)
+        replaced = sorted(set(before.folders).difference(kept))
+        manifest = _Manifest(version, write_id, tag, rows.schema.jsonValue(), kept + added, replaced)
         files.publish_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
+        self._swap_folders(manifest)
         _log.info("wrote version %d of %s", version, self.path)
 
-    def _write_files(self, rows: DataFrame, write_id: str) -> list[str]:
-        leaf = f"{_WRITE}={write_id}"
+    def _write_files(self, rows: DataFrame, write_id: str, area: str) -> list[str]:
+        staging, leaf = f"{self.path}/{_WORK}/{write_id}/new", f"{area}{_WRITE}={write_id}"
         if self.partition_by is None:
-            rows.write.parquet(f"{self.path}/{leaf}")
+            rows.write.parquet(f"{staging}/{leaf}")
             return [leaf]
-        writer = rows.withColumn(_WRITE, F.lit(write_id)).write
-        writer.mode("append").partitionBy(self.partition_by, _WRITE).parquet(self.path)
-        return files.glob(self.spark, self.path, f"{self.partition_by}=*/{leaf}")
+        rows.withColumn(_WRITE, F.lit(write_id)).write.partitionBy(self.partition_by, _WRITE).parquet(staging)
+        return files.glob(self.spark, staging, f"{self.partition_by}=*/{leaf}")
+
+
+class LogTable(Table):
+    """A log stored with one folder per trace day, which it adds as the column `day`."""
+
+    def __init__(self, spark: SparkSession, path: str, log: Log):
+        super().__init__(spark, path, partition_by="day")
+        self.log = log
+
+    def read(self) -> DataFrame:
+        return super().read().drop("day")
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days on which any of these rows fall. No other file is opened."""
+        days = {str(day) for (day,) in rows.select(self._day()).distinct().collect()}
+        return self.read_partitions(days.__contains__).drop("day")
+
+    def _day(self) -> Column:
+        return F.least(F.greatest(period(self.log.time_column, self.log.day_length), F.lit(0)), F.lit(_LAST_DAY))
+
+    def _write(self, rows: DataFrame, tag: str | None, keep: _Keep, area: str = "") -> None:
+        super()._write(rows.withColumn("day", self._day()), tag, keep, area)
 
 
 class KeyedTable(Table):
     """A table with one row per key, updated at the cost of the changed rows only.
 
-    Changes are appended and a reader takes each key's newest version. After `max_writes` of them
-    the next change rewrites the table instead, which keeps reading cheap.
+    Changes are appended to a hidden area, and `read` takes each key's newest version, or combines the
+    versions with `merge` if there is one. Every `max_writes` changes, and on `compact`, they are folded into
+    the visible table, which is what other Parquet readers see.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_writes: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_writes: int = 32,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.max_writes = max_writes
+        self.merge = merge
 
     def read(self) -> DataFrame:
+        return self.read_matching(None)
+
+    def read_matching(self, wanted: DataFrame | None) -> DataFrame:
+        """The rows that equal a wanted row in its columns, which are keys. Only their versions are merged."""
         manifest = self._manifest()
-        rows = self._load(manifest, manifest.folders)
-        if len(manifest.folders) > 1:
-            rows = self._newest(rows)
-        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _WRITE)
+        versions = self._versions(manifest)
+        if wanted is not None:
+            versions = versions.join(wanted, wanted.columns, "left_semi").select(versions.columns)
+        return self._current(versions) if len(manifest.folders) > 1 else versions.drop(_REMOVED, _WRITE)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, tag: str | None = None) -> None:
         """Insert or update `rows` and, in the same write, take out the other keys listed in `removed`."""
-        changes = rows.withColumn(_REMOVED, F.lit(False))
+        if not self._is_new(tag):
+            return
+        manifest, changes = self._manifest(), rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if len(self._manifest().folders) < self.max_writes:
-            self.append(changes, tag)
-            return
-        stored = self.read().withColumns({_REMOVED: F.lit(False), _WRITE: F.lit(0)})
-        merged = self._newest(stored.unionByName(changes.withColumn(_WRITE, F.lit(1))))
-        self.replace(merged.where(~F.col(_REMOVED)), tag)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
+        if not manifest.folders:
+            self._write(rows, tag, _keep_none)
+        elif len(manifest.folders) < self.max_writes:
+            self._write(changes, tag, _keep_all, _CHANGES)
+        else:
+            newest = changes.withColumn(_WRITE, F.lit(f"{manifest.version + 1:010d}"))
+            self._write(self._current(self._versions(manifest).unionByName(newest)), tag, _keep_none)
+
+    def compact(self, max_writes: int = 1) -> None:
+        if len(self._manifest().folders) > max_writes:
+            self._write(self.read(), self.last_tag(), _keep_none)
+
+    def _versions(self, manifest: _Manifest) -> DataFrame:
+        versions = self._load(manifest, manifest.folders[:1]).withColumn(_REMOVED, F.lit(False))
+        changes = manifest.folders[1:]
+        return versions.unionByName(self._load(manifest, changes, _CHANGES)) if changes else versions
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        if self.merge:
+            return self.merge(versions.drop(_REMOVED, _WRITE))
         row = F.struct(*versions.drop(_WRITE).columns)
-        return versions.groupBy(*self.keys).agg(F.max_by(row, _WRITE).alias("row")).select("row.*")
+        newest = versions.groupBy(*self.keys).agg(F.max_by(row, _WRITE).alias("row")).select("row.*")
+        return newest.where(~F.col(_REMOVED)).drop(_REMOVED)

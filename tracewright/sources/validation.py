@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tracewright.sources.logs import LOGS, Log
 
+BAD_LINE = "bad_line"
+
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _REAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -62,6 +64,12 @@ def bad_lines(lines: DataFrame, logs: Iterable[Log] = LOGS.values()) -> DataFram
     )
 
 
+def rows_and_bad_lines(lines: DataFrame, log: Log) -> DataFrame:
+    """One row per non-empty line: typed if it is good, and otherwise null but for the struct BAD_LINE."""
+    rejected = bad_lines(lines, [log]).select(F.struct("*").alias(BAD_LINE))
+    return good_rows(lines, log).unionByName(rejected, allowMissingColumns=True)
+
+
 def describe_fault(reason: Column) -> Column:
     """An error message for a bad line."""
     return F.format_string("bad %s line (%s) in %s: %s", "log_name", reason, "file_path", "raw_text")
