@@ -1,20 +1,26 @@
 """The streaming jobs under late rows, many batches, stops and restarts."""
 
 import random
+from collections import Counter
 from pathlib import Path
+from unittest import mock
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import arrow_log, assert_matches_sql, assert_rows, failing_writes
+from tests.support import arrow_log, assert_matches_sql, assert_rows, failing_writes, settings
+from tracewright.queries import live
 from tracewright.sources.logs import MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE, Log
 from tracewright.sources.readers import read_log, stream_log
 from tracewright.sources.shards import stream_shards
+from tracewright.streaming.history import BUCKETS_SETTING, History
 from tracewright.streaming.ingest import ShardIngest
 from tracewright.streaming.machines import EvictionContext, InterruptionBursts, MachineOutages, OverloadAlerts
 from tracewright.streaming.tasks import EvictionRates, TaskStates
-from tracewright.trace import ADD, AFTER_TRACE, DAY_US, EVICT, FAIL, REMOVE
+from tracewright.trace import ADD, AFTER_TRACE, DAY_US, EVICT, FAIL, HOUR_US, REMOVE, SLOT_US
 
 JOBS = {
     "stream_eviction_rate": (EvictionRates, [TASK_EVENTS]),
@@ -63,6 +69,73 @@ def test_result_is_right_after_every_batch_and_restart(spark, tangled, tmp_path,
         assert_matches_sql(restart(), name, landing)
 
 
+@pytest.mark.parametrize("name", list(JOBS)[2:])
+def test_revisions_are_right_when_hot_groups_are_split(spark, split_hot_groups, tangled, tmp_path, name):
+    kind, logs = JOBS[name]
+    for log in logs:
+        rows = pq.read_table(f"{tangled}/{log.name}.parquet")
+        for part in (rows[40:], rows[:40]):
+            deliver(tmp_path, log, part)
+    job = kind(spark, f"{tmp_path}/job", *[read_log(spark, tangled, MACHINE_EVENTS)] * (kind is OverloadAlerts))
+    feeds = (stream_log(spark, str(tmp_path), log, files_per_batch=1) for log in logs)
+    assert_matches_sql(job.catch_up(*feeds), name, tangled)
+
+
+def test_the_history_read_per_batch_does_not_grow_and_is_compacted(spark, tmp_path):
+    deliver(tmp_path, MACHINE_EVENTS, arrow_log(MACHINE_EVENTS, "machine_id cpu_capacity", [(1, 1.0)]))
+    columns = "machine_id job_id task_index start_us end_us mean_cpu"
+    for hour in range(20):
+        # Each batch brings its own hour, a row that is hours late, and one more for the very first hour.
+        starts = [hour * HOUR_US + slot * SLOT_US for slot in range(3, 9)] + [hour // 2 * HOUR_US + 5 * SLOT_US, 0]
+        rows = [(1, 1, hour, start, start + SLOT_US, 0.4) for start in starts]
+        deliver(tmp_path, TASK_USAGE, arrow_log(TASK_USAGE, columns, rows))
+    job = OverloadAlerts(spark, f"{tmp_path}/job", read_log(spark, str(tmp_path), MACHINE_EVENTS))
+    read_around, opened = job.history.read_around, []
+
+    def counting(*arguments):
+        cells = read_around(*arguments)
+        opened.append(Counter(Path(path).parents[1].name for path in cells.inputFiles()))
+        return cells
+
+    with mock.patch.object(job.history, "read_around", counting):
+        result = job.catch_up(stream_log(spark, str(tmp_path), TASK_USAGE, files_per_batch=1))
+    assert_matches_sql(result, "stream_overload_alerts", tmp_path)
+    assert len(opened) == 19 and all(len(cells) <= 3 and max(cells.values()) <= 5 for cells in opened)
+
+
+def test_history_is_read_by_machine_bucket_even_if_their_number_changes(spark, tmp_path):
+    history, rows = History(spark, str(tmp_path), HOUR_US), spark.range(200).toDF("machine_id")
+    for n_buckets in (4, 3):
+        with settings(spark, {BUCKETS_SETTING: n_buckets}):
+            history.append(rows, F.lit("row"), F.lit(0), f"in {n_buckets}")
+    cells = history.read_around(rows.where("machine_id = 7"), "row", F.lit(0), F.lit(0))
+    assert cells.where("machine_id = 7").count() == 2 and cells.count() < 160
+
+
+@pytest.mark.parametrize("name", ["stream_eviction_rate", "stream_machine_outages", "stream_eviction_context"])
+def test_bad_csv_lines_are_quarantined_once_in_their_own_batch(spark, tmp_path, name):
+    kind, logs = JOBS[name]
+    good = {MACHINE_EVENTS: "5,1,1,,,", TASK_EVENTS: "5,,1,0,1,2,,0,0,,,,", TASK_USAGE: "0,9,1,0,1" + "," * 15}
+    for log in logs:
+        (tmp_path / log.name).mkdir()
+        # The second line is made up to be corrupt.
+        (tmp_path / log.name / "a.csv").write_text(f"{good[log]}\n9,1,0,,n/a,\n\n")
+    job, feeds = kind(spark, f"{tmp_path}/job"), [stream_log(spark, str(tmp_path), log) for log in logs]
+    with failing_writes("job/result"):
+        job.catch_up(*feeds)
+    assert job.catch_up(*feeds).count() == 1
+    expected = [(f"file:{tmp_path}/{log.name}/a.csv", "9,1,0,,n/a,") for log in logs]
+    assert_rows(job.quarantine.read().select("file_path", "raw_text"), expected)
+
+
+def test_streamed_archive_lines_keep_their_delivered_names(spark, tangled, tmp_path):
+    with mock.patch.object(live, "scratch_folder", return_value=str(tmp_path)):
+        live.stream_shard_ingest(spark, tangled)
+    delivered = set(pd.read_parquet(f"{tangled}/shard_lines.parquet").file_path)
+    for output in ("task_events", "quarantine"):
+        assert set() < set(pd.read_parquet(tmp_path / output).file_path) <= delivered
+
+
 @pytest.mark.parametrize("name", ["stream_eviction_rate", "stream_machine_outages"])
 def test_a_batch_that_was_stored_but_not_marked_done_is_not_applied_twice(spark, tangled, tmp_path, name):
     kind, (log,) = JOBS[name]

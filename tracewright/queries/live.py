@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.sources.logs import MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
-from tracewright.sources.readers import read_archived_lines, read_log, restore_delivery, stream_log
+from tracewright.sources.readers import read_log, stream_archived_lines, stream_log
 from tracewright.sources.scratch import scratch_folder
-from tracewright.sources.shards import stream_shards
 from tracewright.streaming.ingest import ShardIngest
 from tracewright.streaming.machines import EvictionContext, InterruptionBursts, MachineOutages, OverloadAlerts
 from tracewright.streaming.tasks import EvictionRates, TaskStates
@@ -13,9 +12,7 @@ from tracewright.streaming.tasks import EvictionRates, TaskStates
 
 def stream_shard_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Good and bad lines per delivered file, after loading the shards of all logs as they land."""
-    job = ShardIngest(spark, scratch_folder(spark))
-    job.catch_up(stream_shards(spark, restore_delivery(spark, folder)))
-    return job.result_by_archived_file(read_archived_lines(spark, folder))
+    return ShardIngest(spark, scratch_folder(spark)).catch_up(stream_archived_lines(spark, folder))
 
 
 def stream_eviction_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +30,10 @@ def stream_machine_outages(spark: SparkSession, folder: str) -> DataFrame:
     return MachineOutages(spark, scratch_folder(spark)).catch_up(stream_log(spark, folder, MACHINE_EVENTS))
 
 
-def stream_interruption_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_interruption_bursts(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Bursts of evictions, failures, kills and losses on a machine, detected as events arrive."""
-    return InterruptionBursts(spark, scratch_folder(spark)).catch_up(stream_log(spark, folder, TASK_EVENTS))
+    job = InterruptionBursts(spark, scratch_folder(spark), **parameters)
+    return job.catch_up(stream_log(spark, folder, TASK_EVENTS))
 
 
 def stream_eviction_context(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +42,7 @@ def stream_eviction_context(spark: SparkSession, folder: str) -> DataFrame:
     return EvictionContext(spark, scratch_folder(spark)).catch_up(*feeds)
 
 
-def stream_overload_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_overload_alerts(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Sliding quarters of an hour in which a machine used more than half its CPU."""
-    job = OverloadAlerts(spark, scratch_folder(spark), read_log(spark, folder, MACHINE_EVENTS))
+    job = OverloadAlerts(spark, scratch_folder(spark), read_log(spark, folder, MACHINE_EVENTS), **parameters)
     return job.catch_up(stream_log(spark, folder, TASK_USAGE))

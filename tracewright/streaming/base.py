@@ -7,19 +7,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracewright.functions.time import period
+from tracewright.functions.time import later_by, period
 from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
-from tracewright.sources.scratch import materialize, materialize_with, scratch_scope
+from tracewright.sources.scratch import materialize, scratch_scope
 from tracewright.sources.tables import KeyedTable, Table
-from tracewright.trace import DAY_US
+from tracewright.sources.validation import BAD_LINE
+from tracewright.streaming.history import History
+from tracewright.trace import HOUR_US
+
+ROW = "row"
 
 
 class StreamJob(ABC):
     """A stream with its outputs and saved progress in one folder.
 
     Spark repeats the last batch after a stop. Appends carry the batch number as their tag, so those
-    that had already been completed are skipped.
+    that had already been completed are skipped. Bad CSV lines go to `quarantine` in the batch that met them.
     """
 
     output_mode = "append"
@@ -27,6 +31,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.quarantine = Table(spark, f"{folder}/quarantine")
 
     @abstractmethod
     def prepare(self, *feeds: DataFrame) -> DataFrame:
@@ -43,8 +48,10 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: a batch at each interval such as '1 minute', or until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        typed = (feed.where(F.isnull(BAD_LINE)).drop(BAD_LINE) if BAD_LINE in feed.columns else feed for feed in feeds)
+        rejected = (feed.select(BAD_LINE).where(F.isnotnull(BAD_LINE)) for feed in feeds if BAD_LINE in feed.columns)
         return (
-            self.prepare(*feeds)
+            stack(self.prepare(*typed), *rejected)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/progress")
@@ -63,8 +70,13 @@ class StreamJob(ABC):
             return self.result()
 
     def _process(self, batch: DataFrame, number: int) -> None:
+        tag = f"batch-{number}"
         with scratch_scope():
-            self.store(batch, f"batch-{number}")
+            if BAD_LINE in batch.columns:
+                judged = materialize(batch)
+                self.quarantine.append(judged.where(F.isnotnull(BAD_LINE)).select(f"{BAD_LINE}.*"), tag)
+                batch = judged.where(F.isnull(BAD_LINE)).drop(BAD_LINE)
+            self.store(batch, tag)
 
 
 class UpsertJob(StreamJob):
@@ -96,19 +108,20 @@ class RevisingJob(UpsertJob):
     """A job whose results a late row can split, join or withdraw.
 
     That takes the rows themselves, which would make one machine's whole history a single value in
-    the state store. They are kept in a table by day instead, and each batch derives again, with the
+    the state store. They are kept in a `History` instead, and each batch derives again, with the
     batch analysis, only the results that its rows can affect.
     """
 
     output_mode = "append"
+    history_period_us = HOUR_US
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = Table(spark, f"{folder}/history", partition_by="day")
+        self.history = History(spark, f"{folder}/history", self.history_period_us)
 
-    def filed_under(self) -> Column:
-        """The time that decides a row's day in the history."""
-        return F.col("ts_us")
+    def filed_as(self) -> tuple[Column, Column]:
+        """The kind and the time under which a row goes into the history."""
+        return F.lit(ROW), F.col("ts_us")
 
     @abstractmethod
     def derive(self, rows: DataFrame) -> DataFrame:
@@ -119,8 +132,7 @@ class RevisingJob(UpsertJob):
         """What the new rows of a batch, which are already in the history, do to the stored results."""
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        self.history.append(batch.withColumn("day", period(self.filed_under(), DAY_US)), tag)
-        arrivals = self.history.read_last_write()
+        arrivals = self.history.append(batch, *self.filed_as(), tag)
         if not self.table.exists():
             self.table.upsert(self.derive(arrivals), tag=tag)
         elif self.table.last_tag() != tag and not arrivals.isEmpty():
@@ -130,36 +142,9 @@ class RevisingJob(UpsertJob):
                 withdrawn = withdrawn.join(results, list(self.keys), "left_anti")
             self.table.upsert(results, removed=withdrawn, tag=tag)
 
-    def history_since(self, time_us: int) -> DataFrame:
-        """The rows filed under the day of that time or a later one."""
-        return self.history.read_partitions(lambda day: int(day) >= time_us // DAY_US)
-
-
-class ReplayingJob(RevisingJob):
-    """A revising job that replays each affected machine's events from the earliest result in doubt onwards.
-
-    The last of `keys` is the time at which a result begins.
-    """
-
-    def affects_from(self) -> Column:
-        """For a new event: the time before which it changes nothing, stored results that reach it aside."""
-        return F.col("ts_us")
-
-    @abstractmethod
-    def reach(self) -> Column:
-        """For a stored result: the latest time at which a new event could still change it."""
-
-    def revise(self, arrivals: DataFrame) -> Revision:
-        since = F.col("since_us")
-        earliest = arrivals.groupBy("machine_id").agg(F.min(self.affects_from()).alias("since_us"))
-        stored = self.table.read()
-        doubted = materialize(groups_of(stored, "machine_id").lookup(stored, earliest).where(self.reach() >= since))
-        starts, overall = materialize_with(
-            stack(earliest, doubted.select("machine_id", F.col(self.keys[-1]).alias("since_us")))
-            .groupBy("machine_id")
-            .agg(F.min(since).alias("since_us")),
-            since_us=F.min(since),
-        )
-        recent = self.history_since(overall["since_us"])
-        replayed = groups_of(recent, "machine_id").lookup(recent, starts).where(F.col("ts_us") >= since)
-        return Revision(self.derive(materialize(replayed)), withdrawn=doubted)
+    def history_in(self, slots: DataFrame, slot_us: int) -> DataFrame:
+        """The rows of the history that lie in some (machine_id, slot), for slots of the given length."""
+        start = F.col("slot") * slot_us
+        cells = self.history.read_around(slots, ROW, start, later_by(start, slot_us - 1))
+        cells = cells.withColumn("slot", period(self.filed_as()[1], slot_us))
+        return materialize(groups_of(cells, "machine_id", "slot").lookup(cells, slots, "left_semi").drop("slot"))

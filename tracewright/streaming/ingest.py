@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tracewright.operators.frames import stack
 from tracewright.session import run_together
 from tracewright.sources.logs import LOGS, Log
-from tracewright.sources.scratch import checkpoint
-from tracewright.sources.shards import shard_id, unpacked_shard_id
 from tracewright.sources.tables import Table
 from tracewright.sources.validation import bad_lines, good_rows
 from tracewright.streaming.base import StreamJob
@@ -18,13 +16,13 @@ from tracewright.streaming.base import StreamJob
 class ShardIngest(StreamJob):
     """Appends a stream of lines, each exactly once, to one typed table per log or to the quarantine.
 
-    Rows keep their source file in file_path. The job's folder can be read as a trace folder.
+    The feed is `stream_shards` over a landing folder, or `stream_archived_lines`. Rows keep their source
+    file in file_path. The job's folder can be read as a trace folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.tables = {log: Table(spark, f"{folder}/{name}") for name, log in LOGS.items()}
-        self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.where(F.col("raw_text") != "")
@@ -54,18 +52,12 @@ class ShardIngest(StreamJob):
             for log, table in self.tables.items()
         )
         rejected = self.quarantine.read().select("file_path", "log_name", F.lit(1).alias("n_bad"))
-        return _totals_per_file(stack(*loaded, rejected))
-
-    def result_by_archived_file(self, archive: DataFrame) -> DataFrame:
-        """`result` for shards that were unpacked from a table of lines, under the names recorded there."""
-        names = checkpoint(archive.select("file_path", "log_name").distinct()).withColumn("shard", shard_id())
-        parts = checkpoint(self.result()).withColumn("shard", unpacked_shard_id("file_path"))
-        return _totals_per_file(parts.drop("file_path", "log_name").join(names, "shard"))
-
-
-def _totals_per_file(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("file_path", "log_name").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_good", "n_bad")),
-        F.min("min_time").alias("min_time"),
-        F.max("max_time").alias("max_time"),
-    )
+        return (
+            stack(*loaded, rejected)
+            .groupBy("file_path", "log_name")
+            .agg(
+                *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_good", "n_bad")),
+                F.min("min_time").alias("min_time"),
+                F.max("max_time").alias("max_time"),
+            )
+        )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracewright.functions.events import is_event
 from tracewright.functions.statistics import TOLERANCE
-from tracewright.functions.time import before_trace_end, period
+from tracewright.functions.time import before_trace_end, later_by, period
 from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
 from tracewright.operators.intervals import level_changes, levels_at
@@ -14,16 +14,17 @@ from tracewright.plans.downtime import machine_outages
 from tracewright.plans.incidents import eviction_context, interruption_bursts, machine_interruptions
 from tracewright.plans.usage import resource_seconds, usage_windows
 from tracewright.sources.scratch import materialize
-from tracewright.streaming.base import ReplayingJob, RevisingJob, Revision
-from tracewright.trace import ADD, AFTER_TRACE, DAY_US, EVICT, REMOVE, SECOND_US, SLOT_US, TASK
+from tracewright.streaming.base import ROW, RevisingJob, Revision
+from tracewright.trace import ADD, AFTER_TRACE, DAY_US, EVICT, HOUR_US, REMOVE, SECOND_US, SLOT_US, TASK
 
 _SLOTS_PER_PERIOD = 3
 
 
-class MachineOutages(ReplayingJob):
+class MachineOutages(RevisingJob):
     """Machine outages, with up_us and downtime_us null while one is still going on."""
 
     keys = ("machine_id", "down_us")
+    history_period_us = DAY_US
 
     def prepare(self, machine_events: DataFrame) -> DataFrame:
         events = machine_events.where(before_trace_end() & is_event(ADD, REMOVE))
@@ -32,11 +33,24 @@ class MachineOutages(ReplayingJob):
     def derive(self, rows: DataFrame) -> DataFrame:
         return machine_outages(rows)
 
-    def reach(self) -> Column:
-        return F.coalesce("up_us", F.lit(AFTER_TRACE))
-
-
-class InterruptionBursts(ReplayingJob):
+    def revise(self, arrivals: DataFrame) -> Revision:
+        """Replay each machine from the outage that its first new event meets to the first add known after its last."""
+        since, until, end = F.col("since"), F.col("until"), F.nvl("up_us", F.lit(AFTER_TRACE))
+        news = arrivals.groupBy("machine_id").agg(F.min("ts_us").alias("since"), F.max("ts_us").alias("last"))
+        stored = materialize(self.table.read_matching(news.select("machine_id")))
+        machines = groups_of(stored, "machine_id")
+        bounds = machines.lookup(stored, news).where(end >= since)
+        bounds = bounds.withColumns({"since": F.col("down_us"), "until": F.when(end >= F.col("last"), end)})
+        spans = stack(news.withColumn("until", F.lit(AFTER_TRACE)), bounds).groupBy("machine_id")
+        spans = materialize(spans.agg(F.min(since).alias("since"), F.min(until).alias("until")))
+
+        events = self.history.read_around(spans, ROW, since, until)
+        replayed = groups_of(events, "machine_id").lookup(events, spans).where(F.col("ts_us").between(since, until))
+        doubted = machines.lookup(stored, spans).where(F.col("down_us").between(since, until))
+        return Revision(self.derive(materialize(replayed)), withdrawn=doubted)
+
+
+class InterruptionBursts(RevisingJob):
     """Bursts of interruptions on a machine. A late event can create a burst or join two."""
 
     keys = ("machine_id", "first_us")
@@ -52,12 +66,23 @@ class InterruptionBursts(ReplayingJob):
     def derive(self, rows: DataFrame) -> DataFrame:
         return interruption_bursts(rows, self.gap_us, self.min_interruptions)
 
-    def affects_from(self) -> Column:
-        # A series too short to have been stored can have begun this long before the event that completes it.
-        return F.col("ts_us") - (self.min_interruptions - 1) * self.gap_us
+    def revise(self, arrivals: DataFrame) -> Revision:
+        """Derive again the bursts that reach into the slot of a new event or a slot beside it."""
+        # A series too short to have been stored lies within one slot of the event that completes it.
+        slot_us = max(self.min_interruptions - 1, 1) * self.gap_us + 1
+        slots = arrivals.select("machine_id", period("ts_us", slot_us).alias("slot"))
+        touched = materialize(_shifted(slots, -1, 1).where(F.col("slot") <= AFTER_TRACE // slot_us).distinct())
+
+        def by_slot(bursts: DataFrame) -> DataFrame:
+            covered = F.sequence(period("first_us", slot_us), period("last_us", slot_us))
+            return bursts.withColumn("slot", F.explode(covered))
+
+        def touching(bursts: DataFrame) -> DataFrame:
+            return by_slot(bursts).join(touched, touched.columns, "left_semi").select(bursts.columns).distinct()
 
-    def reach(self) -> Column:
-        return F.coalesce(F.try_add("last_us", F.lit(self.gap_us)), F.lit(AFTER_TRACE))
+        doubted = materialize(touching(self.table.read_matching(touched.select("machine_id"))))
+        needed = stack(touched, by_slot(doubted).select(touched.columns))
+        return Revision(touching(self.derive(self.history_in(needed, slot_us))), withdrawn=doubted)
 
 
 class EvictionContext(RevisingJob):
@@ -72,21 +97,24 @@ class EvictionContext(RevisingJob):
             windows.select(*TASK, "machine_id", "start_us", "end_us", "max_cpu", "max_mem"),
         )
 
-    def filed_under(self) -> Column:
-        # Filed under its end, a window of any length is found from every time that it holds.
-        return F.coalesce("ts_us", "end_us")
+    def filed_as(self) -> tuple[Column, Column]:
+        # A window is filed under its end. For all but the few long ones, that is within an hour of what they hold.
+        kind = F.when(F.isnotnull("ts_us"), "eviction").when(F.col("end_us") - F.col("start_us") > HOUR_US, "long")
+        return kind.otherwise("short"), F.coalesce("ts_us", "end_us")
 
     def derive(self, rows: DataFrame) -> DataFrame:
         return eviction_context(*self._evictions_and_windows(rows))
 
     def revise(self, arrivals: DataFrame) -> Revision:
         """Match the new evictions, and the stored ones that a new window holds. A match is never lost."""
-        since_us = arrivals.agg(F.min(F.coalesce("ts_us", "start_us"))).first()[0]
-        evictions, windows = self._evictions_and_windows(self.history_since(since_us))
         new_evictions, new_windows = self._evictions_and_windows(arrivals)
+        evictions = self.history.read_around(new_windows, "eviction", F.col("start_us"), F.col("end_us"))
         openings = level_changes(new_windows, ["machine_id"], n_new=F.lit(1))
         covered = levels_at(evictions, openings, groups_of([evictions, new_windows], "machine_id"), "n_new")
         touched = materialize(stack(new_evictions, covered.where(F.col("n_new") > 0)))
+        time = F.col("ts_us")
+        reach = {"short": later_by(time, HOUR_US), "long": F.lit(AFTER_TRACE)}
+        windows = stack(*(self.history.read_around(touched, kind, time, until) for kind, until in reach.items()))
         return Revision(eviction_context(touched, windows))
 
     @staticmethod
@@ -112,8 +140,8 @@ class OverloadAlerts(RevisingJob):
         windows = task_usage.where(F.col("end_us") > F.col("start_us"))
         return windows.select(*TASK, "machine_id", "start_us", "end_us", "mean_cpu")
 
-    def filed_under(self) -> Column:
-        return F.col("start_us")
+    def filed_as(self) -> tuple[Column, Column]:
+        return F.lit(ROW), F.col("start_us")
 
     def derive(self, rows: DataFrame) -> DataFrame:
         slots = (
@@ -137,13 +165,11 @@ class OverloadAlerts(RevisingJob):
         """Sum again the periods that a new window starts in, from the slots around it."""
         touched = materialize(arrivals.select("machine_id", _slot()).distinct())
         needed = _shifted(touched, 1 - _SLOTS_PER_PERIOD, _SLOTS_PER_PERIOD - 1)
-        days = {day for (day,) in needed.select(period("slot", DAY_US // SLOT_US)).distinct().collect()}
-        rows = self.history.read_partitions(lambda day: int(day) in days).select("*", _slot())
-        alerts = self.derive(rows.join(needed, ["machine_id", "slot"], "left_semi"))
+        alerts = self.derive(self.history_in(needed, SLOT_US))
 
-        periods = _shifted(touched, 1 - _SLOTS_PER_PERIOD, 0).withColumn("from_us", F.col("slot") * SLOT_US)
-        keys = list(self.keys)
-        return Revision(alerts.join(periods, keys, "left_semi"), self.table.read().join(periods, keys, "left_semi"))
+        periods = _shifted(touched, 1 - _SLOTS_PER_PERIOD, 0)
+        periods = periods.select("machine_id", (F.col("slot") * SLOT_US).alias("from_us"))
+        return Revision(alerts.join(periods, periods.columns, "left_semi"), self.table.read_matching(periods))
 
 
 def _slot() -> Column:

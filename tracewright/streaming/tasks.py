@@ -1,12 +1,13 @@
 """Live tables over the task event feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.functions.events import is_event, life_cycle_rank
 from tracewright.functions.time import before_trace_end, period
 from tracewright.operators.frames import record
-from tracewright.streaming.base import UpsertJob
+from tracewright.sources.tables import KeyedTable
+from tracewright.streaming.base import StreamJob, UpsertJob
 from tracewright.trace import EVICT, HOUR_US, LIFE_CYCLE_ORDER, PENDING_EVENTS, RUNNING_EVENTS, TASK
 
 
@@ -24,27 +25,44 @@ class EvictionRates(UpsertJob):
         )
 
 
-class TaskStates(UpsertJob):
-    """Every task's latest event, state and machine. Event time decides, so a late row cannot undo a newer one."""
+class TaskStates(StreamJob):
+    """Every task's latest event, state and machine. Event time decides, so a late row cannot undo a newer one.
 
-    keys = TASK
+    Nothing is held in Spark's state store. A batch writes its own tasks' states, and the table merges them
+    with earlier ones by event time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/result", TASK, merge=_latest_states)
 
     def prepare(self, task_events: DataFrame) -> DataFrame:
-        # Inverting the bits makes the smallest machine the greatest, and leaves null below all.
-        event = record(
-            ts_us=F.col("ts_us"), rank=life_cycle_rank(), type=F.col("event_type"), machine=F.bitwise_not("machine_id")
-        )
-        state = F.when(is_event(*PENDING_EVENTS), "pending").when(is_event(*RUNNING_EVENTS), "running")
-        return (
-            task_events.where(before_trace_end() & is_event(*LIFE_CYCLE_ORDER))
-            .groupBy(*TASK)
-            .agg(F.min("ts_us").alias("first_us"), F.max(event).alias("latest"))
-            .select(
-                *TASK,
-                "first_us",
-                F.col("latest.ts_us").alias("last_us"),
-                F.col("latest.type").alias("event_type"),
-                F.bitwise_not("latest.machine").alias("machine_id"),
-            )
-            .withColumn("state", state.otherwise("ended"))
+        events = task_events.where(before_trace_end() & is_event(*LIFE_CYCLE_ORDER))
+        times = (F.col("ts_us").alias(name) for name in ("first_us", "last_us"))
+        return events.select(*TASK, *times, "event_type", "machine_id")
+
+    def store(self, batch: DataFrame, tag: str) -> None:
+        self.table.upsert(_latest_states(batch), tag=tag)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    # Inverting the bits makes the smallest machine the greatest, and leaves null below all.
+    event = record(
+        ts_us=F.col("last_us"), rank=life_cycle_rank(), type=F.col("event_type"), machine=F.bitwise_not("machine_id")
+    )
+    state = F.when(is_event(*PENDING_EVENTS), "pending").when(is_event(*RUNNING_EVENTS), "running")
+    return (
+        states.groupBy(*TASK)
+        .agg(F.min("first_us").alias("first_us"), F.max(event).alias("latest"))
+        .select(
+            *TASK,
+            "first_us",
+            F.col("latest.ts_us").alias("last_us"),
+            F.col("latest.type").alias("event_type"),
+            F.bitwise_not("latest.machine").alias("machine_id"),
         )
+        .withColumn("state", state.otherwise("ended"))
+    )
