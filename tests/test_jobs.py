@@ -1,6 +1,8 @@
 """The batch jobs that write: reruns, stops and resumptions."""
 
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pandas as pd
 import pytest
@@ -9,12 +11,17 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, failing_writes
 from tracewright.cli import main
 from tracewright.jobs.deliveries import MachineState, merge_delivery
-from tracewright.jobs.ingest import BadLineError, ingest_log, quarantine_bad_lines
+from tracewright.jobs.impact import delivery_impact_report
+from tracewright.jobs.ingest import BadLineError, bad_lines_of, ingest_log, quarantine_bad_lines
 from tracewright.jobs.report import run_report
+from tracewright.jobs.subtrace import extract_subtrace
+from tracewright.jobs.usage_series import store_usage_series
 from tracewright.jobs.usage_store import read_usage_days, store_usage_by_day
+from tracewright.queries import catalog, loading
 from tracewright.sources.logs import LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
 from tracewright.sources.readers import read_archived_lines, read_log
-from tracewright.sources.tables import Table
+from tracewright.sources.shards import read_shards
+from tracewright.sources.tables import LogTable, Table
 from tracewright.trace import DAY_US
 
 
@@ -34,6 +41,13 @@ def delivery(sample, tmp_path) -> Path:
     return tmp_path / "in"
 
 
+def write_shards(folder: Path, texts: dict[str, str]) -> list[str]:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    return [str(folder / name) for name in texts]
+
+
 def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
@@ -63,15 +77,49 @@ def test_quarantine_has_one_folder_per_log(spark, tangled, tmp_path):
 
 
 def test_merging_in_parts_again_and_after_a_stop_gives_the_same_log(spark, tangled, tmp_path):
-    target, quarantine = Table(spark, f"{tmp_path}/target"), Table(spark, f"{tmp_path}/bad")
+    target, quarantine = LogTable(spark, f"{tmp_path}/target", TASK_EVENTS), Table(spark, f"{tmp_path}/bad")
     target.replace(read_log(spark, tangled, TASK_EVENTS))
     lines = read_archived_lines(spark, tangled)
-    merge_delivery(target, lines.where(F.col("file_path").contains("00002")), TASK_EVENTS, quarantine)
+    merge_delivery(target, lines.where(F.col("file_path").contains("00002")), quarantine)
     with failing_writes(target.path):
-        merge_delivery(target, lines, TASK_EVENTS, quarantine)
+        merge_delivery(target, lines, quarantine)
     for _ in range(2):
-        assert_matches_sql(merge_delivery(target, lines, TASK_EVENTS, quarantine), "merge_task_event_delivery", tangled)
-    assert not quarantine.read().isEmpty()
+        assert_matches_sql(merge_delivery(target, lines, quarantine), "merge_task_event_delivery", tangled)
+    assert_rows(quarantine.read(), bad_lines_of(lines, TASK_EVENTS).collect())
+
+
+def test_a_merge_opens_only_the_delivered_days(spark, tangled, tmp_path):
+    target = LogTable(spark, f"{tmp_path}/target", MACHINE_EVENTS)
+    target.replace(read_log(spark, tangled, MACHINE_EVENTS))
+    for path in (tmp_path / "target/day=1").rglob("*.parquet"):
+        path.write_text("made unreadable for the test")
+    lines = write_shards(tmp_path, {"a.csv": f"0,99,0,,,\n{2 * DAY_US},99,1,,,"})
+    merge_delivery(target, read_shards(spark, lines, MACHINE_EVENTS), Table(spark, f"{tmp_path}/bad"))
+    assert target.read_last_write().count() == 2
+
+
+@pytest.mark.parametrize("job", ["merge", "upsert"])
+def test_the_bad_lines_of_every_delivered_file_are_kept_once(spark, tangled, tmp_path, job):
+    target, quarantine = LogTable(spark, f"{tmp_path}/target", MACHINE_EVENTS), Table(spark, f"{tmp_path}/bad")
+    target.replace(read_log(spark, tangled, MACHINE_EVENTS))
+    apply = partial(merge_delivery, target) if job == "merge" else MachineState(spark, f"{tmp_path}/now").apply_delivery
+
+    def deliver(name: str, text: str) -> list[str]:
+        apply(read_shards(spark, write_shards(tmp_path, {name: text}), MACHINE_EVENTS), quarantine)
+        return sorted(row.raw_text for row in quarantine.read().collect())
+
+    deliver("x.csv", "bad x")
+    assert deliver("y.csv", "bad y") == deliver("y.csv", "bad y") == ["bad x", "bad y"]
+    assert deliver("x.csv", "1,1,0,,,") == ["bad y"]
+
+
+@pytest.mark.parametrize("log_name", LOGS)
+def test_archived_lines_are_loaded_or_quarantined_under_their_delivered_names(spark, tangled, tmp_path, log_name):
+    with mock.patch.object(loading, "scratch_folder", return_value=str(tmp_path)):
+        n_loaded = catalog()[f"ingest_{log_name}"](spark, tangled).count()
+    lines = pd.read_parquet(f"{tangled}/shard_lines.parquet").query("log_name == @log_name and raw_text != ''")
+    rejected = pd.read_parquet(tmp_path / "quarantine" / log_name)
+    assert 0 < len(rejected) == len(rejected.merge(lines)) == len(lines) - n_loaded
 
 
 def test_machine_state_ignores_delivery_order_repeats_and_stops(spark, tangled, tmp_path):
@@ -132,6 +180,56 @@ def test_report_reads_only_the_logs_it_needs_and_notices_new_shards(spark, deliv
     assert n_machines() == before + 1
 
 
+def test_report_loads_nested_shards_and_keeps_every_other_line(spark, tmp_path, caplog):
+    # The line "oops" and the file of an unknown log are made up to be rejected.
+    shards = {"machine_events/a.csv": "1,1,0,,0.5,\noops", "machine_events/day2/b.csv": "1,2,0,,0.5,", "misc/c": "?"}
+    write_shards(tmp_path / "in", shards)
+    report = run_report(spark, f"{tmp_path}/in", f"{tmp_path}/out", ["cpu_capacity_histogram", "machine_size_density"])
+    assert_rows(report, [("cpu_capacity_histogram", 5, 2), ("machine_size_density", 0, None)])
+    kept = {path.name: list(pd.read_parquet(path).raw_text) for path in (tmp_path / "out/logs/quarantine").iterdir()}
+    assert kept == {"machine_events": ["oops"], "machine_meta": [], "unknown": ["?"]}
+    assert "no shard of machine_meta" in caplog.text
+
+
+def test_report_takes_paths_by_log_and_fails_on_one_without_files(spark, tmp_path):
+    write_shards(tmp_path, {"fleet/deep/a.txt": "1,1,0,,0.5,", "merged.csv": "1,2,0,,0.5,"})
+    (tmp_path / "hollow").mkdir()
+
+    def report(*names: str):
+        paths = {"machine_events": [f"{tmp_path}/{name}" for name in names]}
+        return run_report(spark, paths, f"{tmp_path}/out", ["cpu_capacity_histogram"])
+
+    assert report("fleet", "m*.csv").first().headline == 2
+    for name in ("hollow", "absent", "x*.csv"):
+        with pytest.raises(FileNotFoundError):
+            report("fleet", name)
+
+
+def test_impact_report_survives_a_stop_and_leaves_the_trace_alone(spark, tangled, tmp_path, caplog):
+    paths, before = {"machine_events": write_shards(tmp_path, {"a": "1,-1,0,,0.5,\n" * 2})}, files_in(Path(tangled))
+    with failing_writes("added/machine_meta"):
+        delivery_impact_report(spark, tangled, paths, f"{tmp_path}/out")
+    report = delivery_impact_report(spark, tangled, paths, f"{tmp_path}/out").toPandas().set_index("analysis")
+    changes = report.headline_after - report.headline_before
+    assert changes["cpu_capacity_histogram"] == 1 and list(changes[report.n_added == 0]) == [0] * 8
+    assert len(pd.read_parquet(tmp_path / "out/added/machine_events")) == 1
+    assert files_in(Path(tangled)) == before and "no shard of task_usage" in caplog.text
+
+
+def test_an_extract_is_a_trace_folder_that_a_rerun_replaces(spark, tangled, tmp_path):
+    extract_subtrace(spark, tangled, str(tmp_path), share=0.3)
+    extract_subtrace(spark, tangled, str(tmp_path), share=1)
+    assert_matches_sql(catalog()["requested_vs_used"](spark, str(tmp_path)), "requested_vs_used", tangled)
+    assert len(pd.read_parquet(tmp_path / "task_usage")) == read_log(spark, tangled, TASK_USAGE).count()
+
+
+def test_usage_series_keeps_unusable_windows_once(spark, tangled, tmp_path):
+    usage = read_log(spark, tangled, TASK_USAGE)
+    n_rows = [store_usage_series(usage, str(tmp_path), max_gap_slots).count() for max_gap_slots in (2, 0)]
+    assert n_rows[0] > n_rows[1] == len(pd.read_parquet(tmp_path / "series"))
+    assert len(pd.read_parquet(tmp_path / "quarantine")) == usage.where("end_us <= start_us").count()
+
+
 def test_command_line_loads_shards_and_queries_them(spark, delivery, tmp_path, capsys):
     def run(*arguments) -> str:
         main([str(argument) for argument in arguments])
@@ -146,5 +244,7 @@ def test_command_line_loads_shards_and_queries_them(spark, delivery, tmp_path, c
     assert "down_us" in run("stream", "machine_outages", next(delivery.iterdir()), tmp_path / "outages")
     run("query", "cpu_capacity_histogram", trace, "--output", tmp_path / "result")
     assert len(pd.read_parquet(tmp_path / "result")) == 5
+    assert "0.125" in run("query", "cpu_capacity_histogram", trace, "--set", "edges=[0, 0.125, 1]")
+    assert "capacity_loss" in run("report", f"machine_events={shards}", tmp_path / "report", "--only", "capacity_loss")
     with pytest.raises(SystemExit, match="no task_events log"):
         run("query", "task_runs", trace)

@@ -30,13 +30,14 @@ def plan(spark, data_dir):
         ("machine_status_history", 1, 1),
         ("cpu_memory_correlation", 1, 1),
         ("task_interruption_rate", 1, 2),
-        ("job_locality", 1, 3),
+        ("job_locality", 1, 2),
         ("requested_vs_used", 2, 2),
         ("machine_utilization_hourly", 2, 2),
-        ("job_rightsizing", 2, 2),
+        ("job_rightsizing", 2, 4),
+        ("job_cotenancy", 1, 2),
         ("usage_over_request", 2, 3),
-        ("eviction_load_correlation", 2, 3),
-        ("usage_by_event_count", 2, 4),
+        ("eviction_load_correlation", 2, 4),
+        ("usage_by_event_count", 2, 5),
     ],
 )
 def test_each_log_is_scanned_once_and_shuffles_are_shared(plan, name, scans, shuffles):
@@ -52,6 +53,12 @@ def test_scans_read_only_the_columns_needed(plan):
     ]
 
 
+@pytest.mark.parametrize("name", ["job_rightsizing", "usage_by_event_count"])
+def test_usage_rows_are_combined_before_any_shuffle(plan, name):
+    first_stage = re.split(r"FileScan.*task_usage", plan(name))[0].rpartition("Exchange")[2]
+    assert "partial_count" in first_stage
+
+
 def test_event_filters_reach_the_scan(plan):
     assert "In(event_type, [1,2,4])" in plan("eviction_recovery")
 

@@ -21,12 +21,15 @@ ORDERED = {
 }
 
 SKEW_AWARE = """
-    capacity_loss cpi_by_colocation crash_loops events_per_usage_window eviction_causes eviction_rate_by_priority
-    eviction_recovery eviction_survival job_colocation job_rightsizing machine_availability machine_downtime
-    machine_load_peaks machine_overcommit machine_status_history machine_utilization_hourly outage_impact
-    placement_violations preemption_cascades recurring_jobs request_usage_correlation scheduling_delay
-    shared_outage_groups straggler_tasks stream_eviction_context stream_interruption_bursts task_queue_timeline
-    task_runs task_transition_audit usage_by_eviction_count usage_over_request wasted_cpu_by_outcome
+    capacity_loss capacity_loss_by_day cpi_by_colocation crash_loops events_per_usage_window eviction_causes
+    eviction_load_correlation eviction_rate_by_load eviction_rate_by_priority eviction_recovery eviction_survival
+    extract_subtrace finding_uncertainty job_colocation job_cotenancy job_rightsizing machine_availability
+    machine_downtime machine_excess_failures machine_load_peaks machine_overcommit machine_status_history
+    machine_utilization_hourly outage_impact placement_violations platform_reliability preemption_cascades
+    priority_inversions reconcile_runs_with_usage recurring_jobs request_usage_correlation requested_vs_used_hourly
+    scheduling_delay shared_outage_groups straggler_tasks stream_eviction_context stream_interruption_bursts
+    stream_machine_outages stream_overload_alerts task_queue_timeline task_runs task_transition_audit
+    task_usage_series usage_by_event_count usage_by_eviction_count usage_over_request wasted_cpu_by_outcome
 """.split()
 
 

@@ -1,6 +1,7 @@
 """The command line: one subcommand per kind of job."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 
@@ -8,15 +9,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewright.jobs.deliveries import MachineState, merge_delivery, shard_inventory
-from tracewright.jobs.ingest import BadLineError, ingest_log
+from tracewright.jobs.impact import delivery_impact_report
+from tracewright.jobs.ingest import ingest_log
 from tracewright.jobs.report import ANALYSES, run_report
+from tracewright.jobs.subtrace import extract_subtrace
+from tracewright.jobs.usage_series import store_usage_series
 from tracewright.jobs.usage_store import store_usage_by_day
 from tracewright.queries import catalog
 from tracewright.session import build_session
 from tracewright.sources.logs import LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
 from tracewright.sources.readers import read_log, stream_log
-from tracewright.sources.shards import read_shards, stream_shards
-from tracewright.sources.tables import Table
+from tracewright.sources.shards import DeliverySource, read_shards, stream_shards
+from tracewright.sources.tables import LogTable, Table
 from tracewright.streaming.ingest import ShardIngest
 from tracewright.streaming.machines import EvictionContext, InterruptionBursts, MachineOutages, OverloadAlerts
 from tracewright.streaming.tasks import EvictionRates, TaskStates
@@ -44,13 +48,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         args.run(spark, args).show(args.rows, truncate=False)
-    except (AnalysisException, BadLineError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"tracewright: {error}") from error
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the listed queries on a trace folder."""
-    result = catalog()[args.name](spark, args.trace)
+    result = catalog()[args.name](spark, args.trace, **dict(args.set))
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -58,8 +62,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run the standard analyses on a folder of CSV shards, or resume a stopped run."""
-    return run_report(spark, args.delivery, args.output, args.only)
+    """Run the standard analyses on CSV shards, or resume a stopped run."""
+    return run_report(spark, _delivery_source(args.delivery), args.output, args.only)
+
+
+def _impact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show how a delivery would change the standard analyses of a trace folder."""
+    return delivery_impact_report(spark, args.trace, _delivery_source(args.delivery), args.output)
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a share of a trace folder's jobs, with their machines, as a new trace folder."""
+    return extract_subtrace(spark, args.trace, args.output, args.share)
+
+
+def _usage_series(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a trace folder's usage as regular five-minute series."""
+    return store_usage_series(read_log(spark, args.trace, TASK_USAGE), args.output, args.max_gap_slots)
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,8 +94,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the new rows of more shards to a log that was ingested into a trace folder."""
     log = LOGS[args.log]
-    target = Table(spark, f"{args.trace}/{log.name}")
-    return merge_delivery(target, read_shards(spark, args.shards, log), log, Table(spark, args.quarantine))
+    target = LogTable(spark, f"{args.trace}/{log.name}", log)
+    return merge_delivery(target, read_shards(spark, args.shards, log), Table(spark, args.quarantine))
 
 
 def _machine_state(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,7 +116,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         job, feeds = ShardIngest(spark, args.output), [stream_shards(spark, args.source)]
     else:
         kind, followed, static = _STREAMS[args.name]
-        job = kind(spark, args.output, *(read_log(spark, args.source, log) for log in static))
+        job = kind(spark, args.output, *(read_log(spark, args.source, log) for log in static), **dict(args.set))
         feeds = [stream_log(spark, args.source, log) for log in followed]
     if args.every:
         job.start(*feeds, every=args.every).awaitTermination()
@@ -105,6 +124,25 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.catch_up(*feeds)
 
 
+def _delivery_source(places: Sequence[str]) -> DeliverySource:
+    """One delivery folder, or any number of LOG=PATH."""
+    if len(places) == 1 and ("=" not in places[0] or places[0].partition("=")[0] not in LOGS):
+        return places[0]
+    paths = {}
+    for name, _, path in (place.partition("=") for place in places):
+        paths.setdefault(name, []).append(path)
+    return paths
+
+
+def _parameter(assignment: str) -> tuple[str, object]:
+    """NAME=VALUE, where the value is JSON or else plain text."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracewright", description="Analytics for compute-cluster traces.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
@@ -122,9 +160,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("trace")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
-    report = command("report", _report)
-    report.add_argument("delivery")
-    report.add_argument("output")
+    report, impact = command("report", _report), command("impact", _impact)
+    impact.add_argument("trace")
+    for reporter in (report, impact):
+        reporter.add_argument("delivery", nargs="+", help="a delivery folder, or any number of LOG=PATH")
+        reporter.add_argument("output")
     report.add_argument("--only", nargs="+", choices=ANALYSES, default=(), metavar="NAME", help="any of %(choices)s")
 
     command("inventory", _inventory).add_argument("delivery")
@@ -140,15 +180,20 @@ def _parser() -> argparse.ArgumentParser:
     for loader in (ingest, merge, state):
         loader.add_argument("shards", nargs="+", help="files, folders or patterns")
     for loader in (merge, state):
-        loader.add_argument("--quarantine", required=True, help="folder for this delivery's bad lines")
+        loader.add_argument("--quarantine", required=True, help="table that collects the bad lines")
 
-    store = command("store-usage", _store_usage)
-    store.add_argument("trace")
-    store.add_argument("output")
+    extract, series = command("extract", _extract), command("usage-series", _usage_series)
+    for writer in (command("store-usage", _store_usage), extract, series):
+        writer.add_argument("trace")
+        writer.add_argument("output")
+    extract.add_argument("--share", type=float, default=0.1, help="share of the jobs to keep")
+    series.add_argument("--max-gap-slots", type=int, default=2, help="longest gap to fill")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=["shard_ingest", *_STREAMS])
     stream.add_argument("source")
     stream.add_argument("output")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    for job in (query, stream):
+        job.add_argument("--set", nargs="+", type=_parameter, default=[], metavar="NAME=VALUE", help="job parameters")
     return parser

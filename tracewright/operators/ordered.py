@@ -73,6 +73,11 @@ def running_max(value: Column | str) -> Step:
     return Step(as_column(value), _over(F.max, _SO_FAR), F.max, _over(F.max, _EARLIER), F.greatest)
 
 
+def earlier_max(value: Column | str) -> Step:
+    """The greatest value on an earlier row."""
+    return Step(as_column(value), _over(F.max, _EARLIER), F.max, _over(F.max, _EARLIER), F.greatest)
+
+
 def group_sum(value: Column | str) -> Step:
     """The sum over the row's whole group."""
     whole = _over(F.sum, _WHOLE)

@@ -1,4 +1,4 @@
-"""What was happening on a machine when tasks were interrupted. The streaming jobs keep these up to date."""
+"""What was happening on a machine when tasks were interrupted, and whether the machine is to blame."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,10 @@ from tracewright.functions.events import is_event
 from tracewright.functions.time import before_trace_end
 from tracewright.operators.groups import groups_of
 from tracewright.operators.intervals import level_changes, levels_at, near_points, peaks_at, with_presence_changes
-from tracewright.operators.ordered import carried_forward, in_order, previous
+from tracewright.operators.ordered import carried_forward, group_sum, in_order, previous
+from tracewright.plans.lifecycle import runs
 from tracewright.sources.scratch import materialize
-from tracewright.trace import EVICT, INTERRUPTIONS, SLOT_US, TASK
+from tracewright.trace import EVICT, FAIL, FINISH, INTERRUPTIONS, SLOT_US, TASK
 
 
 def machine_interruptions(task_events: DataFrame) -> DataFrame:
@@ -59,3 +60,30 @@ def eviction_context(task_events: DataFrame, task_usage: DataFrame) -> DataFrame
     counted = levels_at(evictions, changes, machines, "n_tasks")
     peaks = peaks_at(events, near, machines, "peak_cpu", "peak_mem")
     return machines.subdivided("ts_us").lookup(counted, peaks).select(*counted.columns, "peak_cpu", "peak_mem")
+
+
+def machine_excess_failures(task_events: DataFrame) -> DataFrame:
+    """Per machine, its failed runs against the number that the same jobs' record on other machines predicts.
+
+    Only runs that failed or finished count, and only of jobs with such runs elsewhere. An excess_ratio
+    above 1 means more failures than the machine's jobs explain; 1 is added to both sides to damp small counts.
+    """
+    decided = runs(task_events, "machine_id").where(F.isnotnull("machine_id") & F.col("end_type").isin(FAIL, FINISH))
+    n_runs, n_failed = F.col("n_runs"), F.col("n_failed")
+    counts = F.count("*").alias("n_runs"), F.count_if(F.col("end_type") == FAIL).alias("n_failed")
+    sites = decided.groupBy("job_id", "machine_id").agg(*counts)
+    jobs = groups_of(task_events, "job_id")
+    totals = {"job_runs": group_sum(n_runs), "job_failed": group_sum(n_failed)}
+    compared = in_order(jobs.keep(sites), jobs, ["machine_id"], **totals)
+    share_elsewhere = (F.col("job_failed") - n_failed) / (F.col("job_runs") - n_runs)
+    return (
+        compared.where(F.col("job_runs") > n_runs)
+        .groupBy("machine_id")
+        .agg(
+            F.sum(n_runs).alias("n_runs"),
+            F.sum(n_failed).alias("n_failed"),
+            F.count_if(n_failed > 0).alias("n_failed_jobs"),
+            F.sum(n_runs * share_elsewhere).alias("expected"),
+        )
+        .withColumn("excess_ratio", (n_failed + 1) / (F.col("expected") + 1))
+    )

@@ -7,10 +7,12 @@ from tracewright.functions.events import is_event
 from tracewright.functions.time import before_trace_end, during_trace, next_tick
 from tracewright.operators.frames import stack
 from tracewright.operators.groups import groups_of
+from tracewright.operators.intervals import count_points_inside
 from tracewright.operators.ranks import distribution, percentile
 from tracewright.operators.timeline import totals_over_time
 from tracewright.plans.capacity import horizon
 from tracewright.plans.lifecycle import runs
+from tracewright.sources.scratch import materialize
 from tracewright.trace import EVICT, LIFE_CYCLE_ORDER, PENDING_EVENTS, RUNNING_EVENTS, SCHEDULE, SLOT_US, TASK
 
 _ENDED, _PENDING, _RUNNING = _STATES = range(3)
@@ -77,3 +79,24 @@ def task_queue_timeline(task_events: DataFrame, step_us: int = SLOT_US) -> DataF
         n_pending=(F.col("state") == _PENDING).cast("long"),
         n_running=(F.col("state") == _RUNNING).cast("long"),
     )
+
+
+def priority_inversions(task_events: DataFrame) -> DataFrame:
+    """For every wait from submission to placement, the less important placements strictly inside it.
+
+    Waits are not paired with placements. Each is counted once against the sequence of every lower
+    priority, of which a scheduler has about a dozen.
+    """
+    placements = runs(task_events.where(during_trace()), "priority", with_waits=True)
+    placed = F.col("start_us")
+    placements = placements.select(*TASK, "priority", placed - F.col("wait_us"), placed)
+    placements = materialize(placements.toDF(*TASK, "priority", "start_us", "end_us"))
+    waits = placements.dropna(subset="start_us")
+
+    lower = waits.withColumn("levels", placements.agg(F.collect_set("priority")).scalar())
+    lower = lower.select(*waits.columns, F.explode("levels").alias("level")).where(F.col("level") < F.col("priority"))
+    points = placements.select(F.col("priority").alias("level"), F.col("end_us").alias("ts_us"))
+    passed = count_points_inside(lower, points, groups_of([lower, points], "level"), keep_empty=False, n=F.lit(True))
+    wait = *TASK, F.col("end_us").alias("placed_us"), F.col("start_us").alias("submit_us"), "priority"
+    overtakers = F.zeroifnull(F.sum("n")).alias("n_overtakers"), F.min("level").alias("lowest_priority")
+    return stack(waits, passed).groupBy(*wait).agg(*overtakers)

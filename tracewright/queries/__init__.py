@@ -1,7 +1,7 @@
-"""Ready-made queries: each takes a session and a trace folder, and runs one job with its default parameters.
+"""Ready-made queries: each takes a session and a trace folder, and runs one job, passing on any keyword parameters.
 
 Those that write tables do so in a fresh folder of the shared scratch area and return what they read
-back. For lasting outputs or other parameters, call the job in `plans`, `jobs`, `streaming` or `models`.
+back. For lasting outputs, call the job in `plans`, `jobs`, `streaming` or `models`.
 """
 
 import inspect

@@ -7,24 +7,24 @@ from tracewright.sources.logs import JOB_EVENTS, MACHINE_EVENTS, TASK_EVENTS, TA
 from tracewright.sources.readers import read_log, read_logs
 
 
-def task_usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def task_usage_clusters(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Tasks grouped into five workload types."""
-    return clusters.task_usage_clusters(read_log(spark, folder, TASK_USAGE))
+    return clusters.task_usage_clusters(read_log(spark, folder, TASK_USAGE), **parameters)
 
 
-def predict_task_eviction(spark: SparkSession, folder: str) -> DataFrame:
+def predict_task_eviction(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """The predicted chance of eviction for the last quarter's tasks."""
-    return prediction.predict_task_eviction(read_log(spark, folder, TASK_EVENTS))
+    return prediction.predict_task_eviction(read_log(spark, folder, TASK_EVENTS), **parameters)
 
 
-def predict_task_usage(spark: SparkSession, folder: str) -> DataFrame:
+def predict_task_usage(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Predicted CPU and memory use for the last quarter's tasks."""
-    return prediction.predict_task_usage(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE))
+    return prediction.predict_task_usage(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE), **parameters)
 
 
-def predict_job_runtime(spark: SparkSession, folder: str) -> DataFrame:
+def predict_job_runtime(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Predicted run times for the last quarter's jobs."""
-    return prediction.predict_job_runtime(read_log(spark, folder, JOB_EVENTS))
+    return prediction.predict_job_runtime(read_log(spark, folder, JOB_EVENTS), **parameters)
 
 
 def forecast_cluster_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +32,6 @@ def forecast_cluster_demand(spark: SparkSession, folder: str) -> DataFrame:
     return demand.forecast_cluster_demand(read_log(spark, folder, TASK_USAGE))
 
 
-def machine_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def machine_anomalies(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Machine hours that depart from normal load, disk or failure behaviour."""
-    return anomalies.machine_anomalies(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS, MACHINE_EVENTS))
+    return anomalies.machine_anomalies(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS, MACHINE_EVENTS), **parameters)

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewright.jobs import deliveries, ingest, report, usage_store
+from tracewright.jobs import deliveries, impact, ingest, report, subtrace, usage_series, usage_store
 from tracewright.sources.logs import JOB_EVENTS, MACHINE_EVENTS, MACHINE_META, TASK_EVENTS, TASK_USAGE, Log
-from tracewright.sources.readers import read_archived_lines, read_log, restore_delivery
+from tracewright.sources.readers import archived_delivery, read_archived_lines, read_log
 from tracewright.sources.scratch import scratch_folder
-from tracewright.sources.shards import read_shards
-from tracewright.sources.tables import Table
+from tracewright.sources.tables import LogTable, Table
 
 
-def trace_report(spark: SparkSession, folder: str) -> DataFrame:
+def trace_report(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """The ten standard analyses, from the delivered CSV shards to saved result tables."""
-    return report.run_report(spark, restore_delivery(spark, folder), scratch_folder(spark))
+    return report.run_report(spark, archived_delivery(spark, folder), scratch_folder(spark), **parameters)
 
 
 def ingest_machine_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,10 +52,9 @@ def shard_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def merge_task_event_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the task event log with the delivery merged in, no event twice."""
     output = scratch_folder(spark)
-    target = Table(spark, f"{output}/{TASK_EVENTS.name}")
+    target = LogTable(spark, f"{output}/{TASK_EVENTS.name}", TASK_EVENTS)
     target.replace(read_log(spark, folder, TASK_EVENTS))
-    lines = read_shards(spark, restore_delivery(spark, folder, TASK_EVENTS), TASK_EVENTS)
-    return deliveries.merge_delivery(target, lines, TASK_EVENTS, Table(spark, f"{output}/quarantine"))
+    return deliveries.merge_delivery(target, read_archived_lines(spark, folder), Table(spark, f"{output}/quarantine"))
 
 
 def upsert_machine_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +62,7 @@ def upsert_machine_state(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark)
     state = deliveries.MachineState(spark, f"{output}/machine_state")
     state.apply_events(read_log(spark, folder, MACHINE_EVENTS))
-    lines = read_shards(spark, restore_delivery(spark, folder, MACHINE_EVENTS), MACHINE_EVENTS)
-    state.apply_delivery(lines, Table(spark, f"{output}/quarantine"))
+    state.apply_delivery(read_archived_lines(spark, folder), Table(spark, f"{output}/quarantine"))
     return state.read()
 
 
@@ -74,5 +71,20 @@ def store_usage_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return usage_store.store_usage_by_day(read_log(spark, folder, TASK_USAGE), scratch_folder(spark))
 
 
+def delivery_impact_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the delivery would change the answers of the ten standard analyses."""
+    return impact.delivery_impact_report(spark, folder, archived_delivery(spark, folder), scratch_folder(spark))
+
+
+def task_usage_series(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    """A regular five-minute CPU and memory series per task and machine, with short gaps filled."""
+    return usage_series.store_usage_series(read_log(spark, folder, TASK_USAGE), scratch_folder(spark), **parameters)
+
+
+def extract_subtrace(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    """The jobs and machines in a self-contained extract of a tenth of the jobs."""
+    return subtrace.extract_subtrace(spark, folder, scratch_folder(spark), **parameters)
+
+
 def _ingest(spark: SparkSession, folder: str, log: Log) -> DataFrame:
-    return ingest.ingest_log(spark, log, restore_delivery(spark, folder, log), scratch_folder(spark))
+    return ingest.ingest_lines(read_archived_lines(spark, folder), log, scratch_folder(spark))

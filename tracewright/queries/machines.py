@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewright.plans import capacity, downtime, inventory, load
+from tracewright.plans import capacity, downtime, incidents, inventory, load
 from tracewright.sources.logs import MACHINE_EVENTS, MACHINE_META, TASK_EVENTS, TASK_USAGE
 from tracewright.sources.readers import read_log, read_logs
 
 
-def cpu_capacity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def cpu_capacity_histogram(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Machines per CPU capacity band."""
-    return capacity.cpu_capacity_histogram(read_log(spark, folder, MACHINE_EVENTS))
+    return capacity.cpu_capacity_histogram(read_log(spark, folder, MACHINE_EVENTS), **parameters)
 
 
-def fleet_capacity_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_capacity_timeline(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Machines, CPU and memory online at each full hour."""
-    return capacity.fleet_capacity_timeline(read_log(spark, folder, MACHINE_EVENTS))
+    return capacity.fleet_capacity_timeline(read_log(spark, folder, MACHINE_EVENTS), **parameters)
 
 
 def machine_downtime(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,14 +47,14 @@ def outage_impact(spark: SparkSession, folder: str) -> DataFrame:
     return downtime.outage_impact(*read_logs(spark, folder, MACHINE_EVENTS, TASK_EVENTS))
 
 
-def shared_outage_groups(spark: SparkSession, folder: str) -> DataFrame:
+def shared_outage_groups(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Groups of machines that repeatedly go down together."""
-    return downtime.shared_outage_groups(read_log(spark, folder, MACHINE_EVENTS))
+    return downtime.shared_outage_groups(read_log(spark, folder, MACHINE_EVENTS), **parameters)
 
 
-def machine_size_density(spark: SparkSession, folder: str) -> DataFrame:
+def machine_size_density(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Density histograms of core count and memory size in the status records."""
-    return inventory.machine_size_density(read_log(spark, folder, MACHINE_META))
+    return inventory.machine_size_density(read_log(spark, folder, MACHINE_META), **parameters)
 
 
 def failure_domain_capacity(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +67,14 @@ def machine_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.machine_status_history(read_log(spark, folder, MACHINE_META))
 
 
-def events_per_usage_window(spark: SparkSession, folder: str) -> DataFrame:
+def events_per_usage_window(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Events and evictions inside each machine window, beside its peak load."""
-    return load.events_per_usage_window(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS))
+    return load.events_per_usage_window(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS), **parameters)
 
 
-def usage_by_event_count(spark: SparkSession, folder: str) -> DataFrame:
+def usage_by_event_count(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Peak load against the number of events in the same window."""
-    return load.usage_by_event_count(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS))
+    return load.usage_by_event_count(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS), **parameters)
 
 
 def usage_by_eviction_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,11 +97,16 @@ def machine_utilization_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return load.machine_utilization_hourly(*read_logs(spark, folder, TASK_USAGE, MACHINE_EVENTS))
 
 
-def machine_load_peaks(spark: SparkSession, folder: str) -> DataFrame:
+def machine_load_peaks(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Episodes of high CPU load and the evictions in them."""
-    return load.machine_load_peaks(*read_logs(spark, folder, TASK_USAGE, MACHINE_EVENTS, TASK_EVENTS))
+    return load.machine_load_peaks(*read_logs(spark, folder, TASK_USAGE, MACHINE_EVENTS, TASK_EVENTS), **parameters)
 
 
 def eviction_rate_by_load(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of an eviction by a machine's peak load."""
     return load.eviction_rate_by_load(*read_logs(spark, folder, TASK_USAGE, MACHINE_EVENTS, TASK_EVENTS))
+
+
+def machine_excess_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures on each machine, against what the same jobs suffer elsewhere."""
+    return incidents.machine_excess_failures(read_log(spark, folder, TASK_EVENTS))

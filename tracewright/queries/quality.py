@@ -1,8 +1,8 @@
-"""Audits of the logs themselves."""
+"""Audits of the logs, and of how far the findings can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewright.plans import audits
+from tracewright.plans import audits, reconciliation, uncertainty
 from tracewright.sources.logs import JOB_EVENTS, MACHINE_EVENTS, MACHINE_META, TASK_EVENTS, TASK_USAGE
 from tracewright.sources.readers import read_log, read_logs
 
@@ -16,3 +16,13 @@ def trace_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 def task_transition_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which task event follows which, and whether the life cycle allows it."""
     return audits.task_transition_audit(read_log(spark, folder, TASK_EVENTS))
+
+
+def reconcile_runs_with_usage(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    """The times in which a task ran unmeasured, or was measured while not running."""
+    return reconciliation.reconcile_runs_with_usage(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE), **parameters)
+
+
+def finding_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """Error bars on the main findings, and the job that moves each most."""
+    return uncertainty.finding_uncertainty(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE))

@@ -17,19 +17,19 @@ def cpu_memory_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return usage.cpu_memory_correlation(read_log(spark, folder, TASK_USAGE))
 
 
-def cpu_memory_scatter(spark: SparkSession, folder: str) -> DataFrame:
+def cpu_memory_scatter(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """A repeatable sample of tasks for charts of CPU against memory."""
-    return usage.cpu_memory_scatter(read_log(spark, folder, TASK_USAGE))
+    return usage.cpu_memory_scatter(read_log(spark, folder, TASK_USAGE), **parameters)
 
 
-def cpu_memory_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+def cpu_memory_heatmap(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """All tasks on a grid of CPU against memory."""
-    return usage.cpu_memory_heatmap(read_log(spark, folder, TASK_USAGE))
+    return usage.cpu_memory_heatmap(read_log(spark, folder, TASK_USAGE), **parameters)
 
 
-def usage_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def usage_correlation_matrix(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Which CPU, memory, cache, disk and instruction measures move together."""
-    return usage.usage_correlation_matrix(read_log(spark, folder, TASK_USAGE))
+    return usage.usage_correlation_matrix(read_log(spark, folder, TASK_USAGE), **parameters)
 
 
 def requested_vs_used(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,9 +42,9 @@ def requested_vs_used_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return requests.requested_vs_used_hourly(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE))
 
 
-def request_usage_scatter(spark: SparkSession, folder: str) -> DataFrame:
+def request_usage_scatter(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """A repeatable sample of tasks for charts of requests against use."""
-    return requests.request_usage_scatter(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE))
+    return requests.request_usage_scatter(*read_logs(spark, folder, TASK_EVENTS, TASK_USAGE), **parameters)
 
 
 def request_usage_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +57,9 @@ def usage_over_request(spark: SparkSession, folder: str) -> DataFrame:
     return requests.usage_over_request(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS))
 
 
-def job_rightsizing(spark: SparkSession, folder: str) -> DataFrame:
+def job_rightsizing(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Requests suggested for each job by what it really used."""
-    return requests.job_rightsizing(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS))
+    return requests.job_rightsizing(*read_logs(spark, folder, TASK_USAGE, TASK_EVENTS), **parameters)
 
 
 def wasted_cpu_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +72,9 @@ def user_resource_share(spark: SparkSession, folder: str) -> DataFrame:
     return accounting.user_resource_share(*read_logs(spark, folder, TASK_USAGE, JOB_EVENTS))
 
 
-def top_jobs_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def top_jobs_by_day(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """The ten jobs that consumed the most CPU time on each day."""
-    return accounting.top_jobs_by_day(read_log(spark, folder, TASK_USAGE))
+    return accounting.top_jobs_by_day(read_log(spark, folder, TASK_USAGE), **parameters)
 
 
 def cpi_by_colocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,14 +82,14 @@ def cpi_by_colocation(spark: SparkSession, folder: str) -> DataFrame:
     return interference.cpi_by_colocation(read_log(spark, folder, TASK_USAGE))
 
 
-def machine_slowdown_factors(spark: SparkSession, folder: str) -> DataFrame:
+def machine_slowdown_factors(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Machines on which jobs run slowly, allowing for the mix of jobs."""
-    return interference.machine_slowdown_factors(read_log(spark, folder, TASK_USAGE))
+    return interference.machine_slowdown_factors(read_log(spark, folder, TASK_USAGE), **parameters)
 
 
-def approx_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_usage_quantiles(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Approximate medians and tails of use, per day and overall."""
-    return sketches.approx_usage_quantiles(read_log(spark, folder, TASK_USAGE))
+    return sketches.approx_usage_quantiles(read_log(spark, folder, TASK_USAGE), **parameters)
 
 
 def approx_active_entities(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +97,6 @@ def approx_active_entities(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_active_entities(read_log(spark, folder, TASK_USAGE))
 
 
-def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Jobs and machines behind a large share of the usage records."""
-    return sketches.approx_heavy_hitters(read_log(spark, folder, TASK_USAGE))
+    return sketches.approx_heavy_hitters(read_log(spark, folder, TASK_USAGE), **parameters)

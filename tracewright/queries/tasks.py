@@ -17,9 +17,9 @@ def scheduling_delay(spark: SparkSession, folder: str) -> DataFrame:
     return scheduling.scheduling_delay(read_log(spark, folder, TASK_EVENTS))
 
 
-def task_queue_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def task_queue_timeline(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Pending and running tasks every five minutes."""
-    return scheduling.task_queue_timeline(read_log(spark, folder, TASK_EVENTS))
+    return scheduling.task_queue_timeline(read_log(spark, folder, TASK_EVENTS), **parameters)
 
 
 def task_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,14 +32,14 @@ def task_interruption_rate(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.task_interruption_rate(read_log(spark, folder, TASK_EVENTS))
 
 
-def crash_loops(spark: SparkSession, folder: str) -> DataFrame:
+def crash_loops(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Tasks that fail again and again."""
-    return lifecycle.crash_loops(read_log(spark, folder, TASK_EVENTS))
+    return lifecycle.crash_loops(read_log(spark, folder, TASK_EVENTS), **parameters)
 
 
-def straggler_tasks(spark: SparkSession, folder: str) -> DataFrame:
+def straggler_tasks(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Tasks that took much longer than the rest of their job."""
-    return lifecycle.straggler_tasks(read_log(spark, folder, TASK_EVENTS))
+    return lifecycle.straggler_tasks(read_log(spark, folder, TASK_EVENTS), **parameters)
 
 
 def eviction_rate_by_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,14 +62,14 @@ def eviction_survival(spark: SparkSession, folder: str) -> DataFrame:
     return evictions.eviction_survival(read_log(spark, folder, TASK_EVENTS))
 
 
-def eviction_causes(spark: SparkSession, folder: str) -> DataFrame:
+def eviction_causes(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Each eviction attributed to a machine removal, a preemption or neither."""
-    return preemption.eviction_causes(*read_logs(spark, folder, TASK_EVENTS, MACHINE_EVENTS))
+    return preemption.eviction_causes(*read_logs(spark, folder, TASK_EVENTS, MACHINE_EVENTS), **parameters)
 
 
-def preemption_cascades(spark: SparkSession, folder: str) -> DataFrame:
+def preemption_cascades(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Chains in which a displaced task displaces another."""
-    return preemption.preemption_cascades(read_log(spark, folder, TASK_EVENTS))
+    return preemption.preemption_cascades(read_log(spark, folder, TASK_EVENTS), **parameters)
 
 
 def job_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +82,9 @@ def job_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return workload.job_size_distribution(read_log(spark, folder, TASK_EVENTS))
 
 
-def recurring_jobs(spark: SparkSession, folder: str) -> DataFrame:
+def recurring_jobs(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Programs that are submitted again and again, and how regularly."""
-    return workload.recurring_jobs(read_log(spark, folder, JOB_EVENTS))
+    return workload.recurring_jobs(read_log(spark, folder, JOB_EVENTS), **parameters)
 
 
 def job_spread(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +92,9 @@ def job_spread(spark: SparkSession, folder: str) -> DataFrame:
     return placement.job_spread(read_log(spark, folder, TASK_EVENTS))
 
 
-def job_spread_preview(spark: SparkSession, folder: str) -> DataFrame:
+def job_spread_preview(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     """Task and machine counts for the twenty lowest job ids."""
-    return placement.job_spread_preview(read_log(spark, folder, TASK_EVENTS))
+    return placement.job_spread_preview(read_log(spark, folder, TASK_EVENTS), **parameters)
 
 
 def job_locality(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +110,13 @@ def job_colocation(spark: SparkSession, folder: str) -> DataFrame:
 def placement_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that shared a machine with their own job against their wish."""
     return placement.placement_violations(read_log(spark, folder, TASK_EVENTS))
+
+
+def job_cotenancy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each job shares a machine with others, and how crowded its machines are."""
+    return placement.job_cotenancy(read_log(spark, folder, TASK_USAGE))
+
+
+def priority_inversions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every wait, the less important tasks that were placed meanwhile."""
+    return scheduling.priority_inversions(read_log(spark, folder, TASK_EVENTS))
