@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows, components_of, make_frame
@@ -23,7 +24,7 @@ def test_traversal_gives_all_cells_within_the_slack_nearest_first():
     random = np.random.default_rng(0)
     index, points = MultiIndex(random.normal(size=(5, 3)), random.normal(size=(7, 2)), 4.0), random.normal(size=(40, 5))
     centres = np.array([[*first, *second] for first in index.first for second in index.second])
-    for point, cells in zip(points, index.traverse(points).to_pylist()):
+    for point, cells in zip(points, index.traverse(points)):
         distances = ((centres - point) ** 2).sum(axis=1)
         assert cells == [cell for cell in np.argsort(distances) if distances[cell] <= distances.min() + 4.0]
 
@@ -55,6 +56,13 @@ def test_recall_reaches_its_target_on_pairs_close_to_the_threshold(spark):
     assert (n_links <= degrees).all() and n_links.sum() >= 0.93 * degrees.sum() > 2000
 
 
+def test_a_large_group_of_near_copies_is_not_compared(spark):
+    """Comparing its members would take forty billion products."""
+    vector = F.array(F.lit(1.0), F.col("id") * 1e-7, F.col("id") % 7 * 1e-3).alias("embedding")
+    rows = spark.range(200_000).select(F.col("id").alias("vec_id"), vector, F.lit(1).alias("label"))
+    assert_rows(near_duplicate_vectors(rows).groupBy("n_links", "component_id").count(), [(199_999, 0, 200_000)])
+
+
 def test_odd_vectors_link_with_nothing_and_extreme_scales_do_no_harm(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [-float("inf"), 1.0]]
     rows = [(10 + key, vector, 1) for key, vector in enumerate(unusable * 2)]

@@ -3,8 +3,11 @@
 Each half of a unit vector has its own codebook, and a pair of code words is a cell. A vector lives in
 its nearest cell and visits further ones, nearest first, as far as the target recall demands. Equal
 vectors are folded into one and crowded cells are cut into blocks. A task multiplies a block with its
-visitors and emits link counts and a spanning forest, never pairs. Exact counts for n distinct vectors
-in one cell still take n * n products, spread over all blocks of the cell.
+visitors and emits link counts and a spanning forest, never pairs.
+
+A large group of near copies would fill its cells. It gets a cell of its own instead, a ball so narrow
+that all its members are linked without being compared. A crowd of n vectors too loose for that still
+takes n * n products for exact counts, spread over all its blocks.
 """
 
 from collections.abc import Iterator
@@ -22,9 +25,14 @@ from tracewright.sources.scratch import materialize
 
 _CELL = ["label", "width", "cell"]
 _KMEANS_STEPS = 12
+_MIN_VECTORS_PER_CODE = 40
 _RECALL_TRIALS = 20_000
 _ROWS_PER_PRODUCT = 1024
 
+# A ball is placed wherever this many of the first sampled vectors are linked with one of them.
+_BALL_SAMPLE, _MIN_BALL_VOTES = 4096, 16
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -44,7 +52,7 @@ class MultiIndex:
         distances = [_distances(half, codebook) for half, codebook in zip(halves, (self.first, self.second))]
         return [values - values.min(axis=1, keepdims=True) for values in distances]
 
-    def traverse(self, units: np.ndarray) -> pa.Array:
+    def traverse(self, units: np.ndarray) -> list[list[int]]:
         """Each vector's cells within the slack, nearest first, by the multi-sequence algorithm.
 
         With both halves' code words sorted by distance, the visited cells form a staircase, and the next
@@ -54,7 +62,7 @@ class MultiIndex:
         first_codes, second_codes = first.argsort(axis=1, kind="stable"), second.argsort(axis=1, kind="stable")
         first, second = np.sort(first), np.column_stack([np.sort(second), np.full(len(units), np.inf)])
         staircase = np.zeros(first.shape, np.int64)
-        rows, visits = np.arange(len(units)), []
+        rows, visits = np.arange(len(units)), [np.zeros((2, 0), np.int64)]
         while len(rows):
             steps = first[rows] + np.take_along_axis(second[rows], staircase[rows], axis=1)
             near = steps.min(axis=1) <= self.slack
@@ -64,7 +72,45 @@ class MultiIndex:
             staircase[rows, step] += 1
         rows, cells = np.concatenate(visits, axis=1)
         offsets = offsets_of(np.bincount(rows)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, cells[rows.argsort(kind="stable")])
+        return pa.ListArray.from_arrays(offsets, cells[rows.argsort(kind="stable")]).to_pylist()
+
+
+@dataclass(frozen=True)
+class Balls:
+    """The unit centres of dense groups. A ball's radius is half the angle of a link; its cell number is negative."""
+
+    centres: np.ndarray
+    min_cosine: float
+
+    @classmethod
+    def find(cls, sample: np.ndarray, min_cosine: float) -> "Balls":
+        voters = sample[:_BALL_SAMPLE]
+        linked = voters.astype(np.float32) @ voters.T.astype(np.float32) >= min_cosine
+        free, centres = np.ones(len(voters), bool), []
+        for neighbours in linked[np.argsort(-linked.sum(axis=1), kind="stable")]:
+            if (votes := neighbours & free).sum() >= _MIN_BALL_VOTES:
+                centres.append(voters[votes].sum(axis=0))
+                free &= ~votes
+        centres = np.reshape(centres, (-1, sample.shape[1]))
+        return cls(centres / np.linalg.norm(centres, axis=1, keepdims=True), min_cosine)
+
+    def within(self, units: np.ndarray, n_radii: int, margin: float) -> np.ndarray:
+        """Whether each vector (rows) lies within so many radii of each centre (columns)."""
+        return units @ self.centres.T >= np.cos(min(n_radii * np.arccos(self.min_cosine) / 2, np.pi)) + margin
+
+    def hold(self, units: np.ndarray) -> np.ndarray:
+        """Whether each vector lies in a ball."""
+        return self.within(units, 1, _ROUNDING).any(axis=1)
+
+    def itineraries(self, units: np.ndarray, index: MultiIndex) -> list[list[int]]:
+        """Each vector's cells, home first: its ball or its traversal, then every ball that could hold a link."""
+        inside, near = self.within(units, 1, _ROUNDING), self.within(units, 3, -_ROUNDING)
+        traversals = iter(index.traverse(units[~inside.any(axis=1)]))
+        routes = [[~int(balls.argmax())] if balls.any() else next(traversals) for balls in inside]
+        for row, ball in np.argwhere(near).tolist():
+            if routes[row][0] != ~ball:
+                routes[row].append(~ball)
+        return routes
 
 
 def fit_multi_index(sample: np.ndarray, n_codes: int, min_cosine: float, target_recall: float) -> MultiIndex:
@@ -114,8 +160,13 @@ def near_duplicate_vectors(
 
     usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("vector")))
     classes = materialize(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    index = _fit(classes, min_cosine, target_recall, sample_size, cell_vectors)
-    found = materialize(_verify(_placements(classes, index, block_vectors), min_cosine))
+    routed = materialize(_route(classes, *_fit(classes, min_cosine, target_recall, sample_size, cell_vectors)))
+    n_chunks = F.ceil(F.count("*") / block_vectors).alias("n_chunks")
+    cells = routed.groupBy("label", "width", F.col("home").alias("cell"))
+    cells = materialize(cells.agg(n_chunks, F.min("id").alias("first"), F.sum("copies").alias("n_vectors")))
+    compared = _verify(_placements(routed, cells.select(*_CELL, "n_chunks")), min_cosine)
+    in_balls = routed.where(F.col("home") < 0).withColumnRenamed("home", "cell").join(cells, _CELL)
+    found = materialize(compared.union(in_balls.select("id", "first", F.col("n_vectors") - F.col("copies"))))
 
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     forest = found.where(F.col("id") != F.col("other")).select("id", "other").toDF("a", "b")
@@ -183,33 +234,37 @@ def _needed_slack(
 
 def _fit(
     classes: DataFrame, min_cosine: float, target_recall: float, sample_size: int, cell_vectors: int
-) -> MultiIndex:
+) -> tuple[MultiIndex, Balls]:
     sizes = classes.groupBy("label", F.size("vector").alias("width")).count()
-    largest = sizes.agg(F.max(F.struct("count", "width"))).first()[0]
-    if largest is None:
-        return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)))
-    sample = classes.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()["vector"].combine_chunks()
-    n_codes = max(min(round((largest["count"] / cell_vectors) ** 0.5), len(sample) // 40), 2)
-    return fit_multi_index(unit_vectors(sample, largest["width"]), n_codes, min_cosine, target_recall)
+    n_vectors, width = sizes.agg(F.max(F.struct("count", "width"))).first()[0] or (0, 1)
+    drawn = classes.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()["vector"].combine_chunks()
+    sample = unit_vectors(drawn, width)
+    balls = Balls.find(sample, min_cosine)
+    # One more vector, so that there is something to fit even if the balls hold all.
+    scattered = np.concatenate([sample[~balls.hold(sample)], np.eye(1, width)])
+    n_codes = max(min(round((n_vectors / cell_vectors) ** 0.5), len(scattered) // _MIN_VECTORS_PER_CODE), 2)
+    return fit_multi_index(scattered, n_codes, min_cosine, target_recall), balls
 
 
-def _placements(classes: DataFrame, index: MultiIndex, block_vectors: int) -> DataFrame:
-    """One row per vector and block that it lives in or visits."""
-    shared = classes.sparkSession.sparkContext.broadcast(index)
+def _route(classes: DataFrame, index: MultiIndex, balls: Balls) -> DataFrame:
+    shared = classes.sparkSession.sparkContext.broadcast((index, balls))
 
     def route(vectors: pa.Array) -> Columns:
-        return [shared.value.traverse(unit_vectors(vectors, shared.value.width))]
+        its_index, its_balls = shared.value
+        return [its_balls.itineraries(unit_vectors(vectors, its_index.width), its_index)]
 
     routed = annotate(classes, [F.col("vector")], route, "cells array<long>", keep=None)
-    routed = materialize(routed.withColumns({"width": F.size("vector"), "home": F.col("cells")[0]}))
-    sizes = routed.groupBy("label", "width", F.col("home").alias("cell"))
-    sizes = materialize(sizes.agg(F.ceil(F.count("*") / block_vectors).alias("n_chunks")))
+    return routed.withColumns({"width": F.size("vector"), "home": F.col("cells")[0]})
 
-    arrivals = routed.withColumn("cell", F.explode("cells")).join(sizes, _CELL)
+
+def _placements(routed: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row per vector and block that it lives in or visits."""
+    arrivals = routed.withColumn("cell", F.explode("cells")).join(cells, _CELL)
     at_home, own_chunk = F.col("cell") == F.col("home"), F.pmod(F.xxhash64("id"), "n_chunks")
-    # Within a cell, only the vector from the later block travels.
-    chunks = F.sequence(F.lit(0), F.when(at_home, own_chunk).otherwise(F.col("n_chunks") - 1))
-    placed = arrivals.withColumn("chunk", F.explode(chunks))
+    # Within a cell only the vector from the later block travels, and within a ball none does.
+    first = F.when(at_home & (F.col("cell") < 0), own_chunk).otherwise(0)
+    last = F.when(at_home, own_chunk).otherwise(F.col("n_chunks") - 1)
+    placed = arrivals.withColumn("chunk", F.explode(F.sequence(first, last)))
     return placed.withColumn("visiting", ~at_home | (F.col("chunk") != own_chunk)).drop("n_chunks")
 
 
@@ -233,7 +288,8 @@ def _verify(placements: DataFrame, min_cosine: float) -> DataFrame:
                     roots[np.isin(roots, joined)] = joined[0]
             return np.array(found, np.int64).reshape(-1, 3).T
 
-        yield record(residents, np.tril(units @ units.T >= min_cosine, -1))
+        if cell >= 0:
+            yield record(residents, np.tril(units @ units.T >= min_cosine, -1))
         for batch in visitors:
             for start in range(0, len(batch), _ROWS_PER_PRODUCT):
                 part = batch.slice(start, _ROWS_PER_PRODUCT)
