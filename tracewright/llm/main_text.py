@@ -22,7 +22,7 @@ from tracewright.llm.html_blocks import HEADINGS, Block, Element, parse_page
 from tracewright.llm.min_cut import min_cut_labels
 from tracewright.llm.text import text_of
 
-# Tags, and words in classes, ids and roles, by which authors mark what surrounds an article.
+# Tags, and words in classes, ids and roles, by which authors mark an article and what surrounds it.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
@@ -31,6 +31,7 @@ _FURNITURE_NAMES = frozenset(
     "notification pager pagination popup promo promotion recommended related replies reply respond share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets".split()
 )
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 _TEXT_LEVEL_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 _SENTENCE_ENDS = tuple(".!?:;\"”»)。！？")
 
@@ -130,7 +131,7 @@ def locate(elements: list[Element], blocks: list[Block]) -> list[Place]:
     """The place of each block.
 
     The article is the container with the most prose outside furniture, widened to the `article` or
-    `main` element around it. Lacking one, what shares a close container with the headline is nearby.
+    `main` element around it. If the headline is just outside it, what shares that container is nearby.
     """
     furniture = _furniture(elements, blocks)
     container_of = _containers(elements, [block for block in blocks if block.element not in furniture])
@@ -150,11 +151,16 @@ def locate(elements: list[Element], blocks: list[Block]) -> list[Place]:
     for element in elements:
         outer = landmarks.get(element.parent)
         landmarks[element] = element if _is_landmark(element) and not (outer and outer.tag == "article") else outer
-    core = max(prose, key=lambda one: (bool(landmarks[one] and prose[one]), prose[one] * (1 + (one in headlined))))
-    marks = {landmarks[core] or core: Place.ARTICLE}
-    if not landmarks[core] and core not in headlined and core.parent:
-        outer = container_of[core.parent]
-        marks[outer] = Place.NEARBY if outer in headlined else Place.OUTSIDE
+
+    def merit(container: Element) -> tuple[bool, float]:
+        n_signs = (container in headlined) + (not container.names.isdisjoint(_CONTENT_NAMES))
+        return bool(landmarks[container] and prose[container]), prose[container] * (1 + n_signs)
+
+    core = max(prose, key=merit)
+    article = landmarks[core] or core
+    marks, outer = {article: Place.ARTICLE}, container_of.get(article.parent)
+    if outer in headlined and article not in headlined and (_is_landmark(outer) or not _is_landmark(article)):
+        marks[outer] = Place.NEARBY
     for element in elements:
         marks.setdefault(element, marks.get(element.parent, Place.OUTSIDE))
     return [Place.FURNITURE if block.element in furniture else marks[block.element] for block in blocks]
