@@ -1,5 +1,7 @@
 """Hashing, lookup and ragged lists in NumPy. A ragged list is flat values with the offsets of its rows."""
 
+from functools import cached_property
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -54,17 +56,18 @@ class SortedHashArray:
         order = np.argsort(hashes)
         self._hashes = np.append(hashes[order], ~np.uint64(0))
         self._values = np.concatenate([values[order], np.array([default], values.dtype)])
-        bits = len(keys).bit_length() + 2
-        self._shift = np.uint64(64 - bits)
-        slots = np.bincount((hashes >> self._shift).view(np.int64), minlength=1 << bits)
-        self._first_in_slot = offsets_of(slots).astype(np.int32)
+        self._slot_bits = len(keys).bit_length() + 2
+
+    def __getstate__(self) -> dict:
+        """The slots are larger than the content and quick to rebuild, so they are not sent along."""
+        return {name: value for name, value in vars(self).items() if name != "_first_in_slot"}
 
     def __len__(self) -> int:
         return len(self._hashes) - 1
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         hashes = self._hash(keys)
-        places = self._first_in_slot.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
+        places = self._first_in_slot.take(self._slots(hashes)).astype(np.int64)
         met = self._hashes.take(places)
         behind = np.flatnonzero(met < hashes)
         while len(behind):
@@ -74,6 +77,14 @@ class SortedHashArray:
         # A miss is pushed beyond the end, where clipping turns it into the default.
         return self._values.take(places + (met != hashes) * len(self), axis=0, mode="clip")
 
+    @cached_property
+    def _first_in_slot(self) -> np.ndarray:
+        bounds = np.diff(self._slots(self._hashes), prepend=-1)
+        return np.repeat(np.arange(len(self._hashes), dtype=np.int32), bounds)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
+
     @staticmethod
     def _hash(keys: np.ndarray) -> np.ndarray:
         hashes = keys.astype(np.uint64) * _MULTIPLIERS[0]

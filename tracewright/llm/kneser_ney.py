@@ -6,7 +6,7 @@ held in sorted hash arrays of bounded size, and the mass of pruned n-grams goes
 so every distribution still sums to one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,6 +106,7 @@ class KneserNeyModel:
 def fit_kneser_ney(
     training: DataFrame,
     languages: Sequence[str | None],
+    admits: Callable[[Texts, Words], np.ndarray] | None = None,
     order: int = 3,
     context_words: int = 2_000,
     max_words: int = 1_000_000,
@@ -113,7 +114,7 @@ def fit_kneser_ney(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> KneserNeyModel:
-    """Count all training texts, in two passes, and estimate a model for each of the `languages`.
+    """Count all texts, or all that `admits` accepts, in two passes and estimate a model for each of the `languages`.
 
     `context_words` words per language get their own token. The lexicon holds the most frequent words
     seen at least twice, at most `max_words`, and each level the most frequent n-grams, at most
@@ -124,20 +125,26 @@ def fit_kneser_ney(
         raise ValueError(f"order must be between 1 and {LANGUAGE_SHIFT // token_bits} for so many context words")
     rows = training.select(text_of(text_column), category_number(text_of(language_column), languages))
     n_languages = len(languages) + 1
+
+    def admitted(texts: pa.Array, numbers: pa.Array) -> tuple[Words, np.ndarray]:
+        content = Texts(texts)
+        words = content.words()
+        wanted = admits(content, words) if admits else np.ones(len(content), bool)
+        return words.of_texts(wanted), numbers.to_numpy()[wanted]
+
     with scratch_scope():
-        lexicon = _fit_lexicon(rows, n_languages, context_words, max_words, token_bits)
+        word_counts = materialize(count_keys(rows, lambda *columns: _word_keys(*admitted(*columns))))
+        lexicon = _fit_lexicon(word_counts, n_languages, context_words, max_words, token_bits)
     shared = rows.sparkSession.sparkContext.broadcast(lexicon)
 
-    def grams_of(texts: pa.Array, numbers: pa.Array) -> np.ndarray:
-        return shared.value.grams(Texts(texts).words(), numbers.to_numpy(), order)[0]
-
-    counts, levels = count_keys(rows, grams_of), []
+    counts, levels = count_keys(rows, lambda *columns: shared.value.grams(*admitted(*columns), order)[0]), []
     with scratch_scope():
         for length in range(order, 0, -1):
             counts = materialize(counts)
             levels.insert(0, _fit_level(counts, n_languages, token_bits, max_grams))
             # A shorter n-gram counts once for each distinct token that it follows.
             counts = counts.groupBy(F.col("key").bitwiseAND(lexicon.suffix_mask(length - 1)).alias("key")).count()
+    shared.destroy()
     return KneserNeyModel(languages, lexicon, levels)
 
 
@@ -146,8 +153,7 @@ def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
     return hashes | np.repeat(languages << LANGUAGE_SHIFT, np.diff(words.offsets))
 
 
-def _fit_lexicon(rows: DataFrame, n_languages: int, context_words: int, max_words: int, token_bits: int) -> Lexicon:
-    words = materialize(count_keys(rows, lambda texts, numbers: _word_keys(Texts(texts).words(), numbers.to_numpy())))
+def _fit_lexicon(words: DataFrame, n_languages: int, context_words: int, max_words: int, token_bits: int) -> Lexicon:
     listed = F.col("count") >= max(count_cutoff(words, max_words), 2)
     unseen = np.ones(n_languages)
     for language, count in words.where(~listed).groupBy(F.shiftright("key", LANGUAGE_SHIFT)).sum("count").collect():

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import SortedHashArray, mix, owners_of, row_sums
-from tracewright.llm.batches import Columns, annotate, map_batches, slices
+from tracewright.llm.batches import Columns, annotate
 from tracewright.llm.counts import MAX_LANGUAGES, categories, category_number
 from tracewright.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
 from tracewright.llm.text import Texts, Words, text_of
@@ -103,14 +103,11 @@ def fit_reference_model(
 ) -> KneserNeyModel:
     """Fit the n-gram model on every document that the rules take for prose."""
 
-    def references(batches):
-        for part in slices(batches):
-            content = Texts(part.column(0))
-            yield part.filter(rules.is_reference(measure(content, content.words()))).columns
+    def is_reference(texts: Texts, words: Words) -> np.ndarray:
+        return rules.is_reference(measure(texts, words))
 
-    language = text_of(language_column)
-    training = map_batches(documents.select(text_of(text_column), language), references, "text string, lang string")
-    return fit_kneser_ney(training, categories(documents, language, MAX_LANGUAGES))
+    languages = categories(documents, text_of(language_column), MAX_LANGUAGES)
+    return fit_kneser_ney(documents, languages, is_reference, text_column=text_column, language_column=language_column)
 
 
 def measure(texts: Texts, words: Words) -> Measures:

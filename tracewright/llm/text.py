@@ -47,6 +47,12 @@ class Words:
     hashes: np.ndarray
     offsets: np.ndarray
 
+    def of_texts(self, wanted: np.ndarray) -> "Words":
+        """The words of only the texts for which `wanted` is true."""
+        counts = np.diff(self.offsets)
+        kept = np.repeat(wanted, counts)
+        return Words(self.starts[kept], self.hashes[kept], offsets_of(counts[wanted]))
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each run of `width` words within a text: its hash, its first word, and the offsets of the texts."""
         counts = np.maximum(np.diff(self.offsets) - width + 1, 0)
