@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tracewright.llm.columns import carried_names, named
 from tracewright.sources import files
 from tracewright.sources.scratch import shared_folder
 
@@ -76,16 +76,6 @@ def annotate(
     return map_batches(narrow, run, schema).toDF(*carried, *added_fields.names)
 
 
-def carried_names(rows: DataFrame, keep: Sequence[str] | None, added: Sequence[str]) -> list[str]:
-    """The columns in `keep`, by default all, whose names are not taken by the added ones."""
-    return [name for name in (rows.columns if keep is None else keep) if name.lower() not in added]
-
-
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

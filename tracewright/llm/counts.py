@@ -1,11 +1,11 @@
 """Counting over a whole corpus, and bringing a bounded part of the counts into a model."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import mix
@@ -78,21 +78,6 @@ def to_arrays(rows: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in rows.toArrow().columns]
 
 
-def categories(rows: DataFrame, value: Column, limit: int) -> list[str | None]:
-    """The distinct values of a label, in order with null first. More than `limit` of them is an error."""
-    found = rows.select(value.alias("value")).distinct().orderBy("value").limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"{value} has more than {limit} distinct values")
-    return [row.value for row in found]
-
-
-def category_number(value: Column, known: Sequence[str | None]) -> Column:
-    """The place of a label among the `known` ones, or their number if it is none of them."""
-    place = F.array_position(F.lit(list(known)).cast("array<string>"), value)
-    of_null = known.index(None) if None in known else len(known)
-    return F.when(value.isNull(), of_null).when(place > 0, place - 1).otherwise(len(known)).cast("long")
-
-
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Rising keys as differences, with bytes of equal significance side by side, since most are zero."""
     numbers = np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8")

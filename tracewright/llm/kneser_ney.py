@@ -15,15 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import SortedHashArray, offsets_of, owners_of, ranges, row_sums
-from tracewright.llm.counts import (
-    LANGUAGE_BITS,
-    LANGUAGE_SHIFT,
-    category_number,
-    count_cutoff,
-    count_keys,
-    to_arrays,
-)
-from tracewright.llm.text import Texts, Words, text_of
+from tracewright.llm.columns import category_number, text_of
+from tracewright.llm.counts import LANGUAGE_BITS, LANGUAGE_SHIFT, count_cutoff, count_keys, to_arrays
+from tracewright.llm.text import Texts, Words
 from tracewright.sources.scratch import materialize, scratch_scope
 
 START, END, RARE = range(3)

@@ -15,17 +15,9 @@ from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import SortedHashArray, offsets_of, ranges, row_sums
 from tracewright.llm.batches import Columns, annotate
-from tracewright.llm.counts import (
-    LANGUAGE_BITS,
-    LANGUAGE_SHIFT,
-    MAX_LANGUAGES,
-    categories,
-    category_number,
-    count_cutoff,
-    count_keys,
-    to_arrays,
-)
-from tracewright.llm.text import Texts, text_of
+from tracewright.llm.columns import categories, category_number, text_of
+from tracewright.llm.counts import LANGUAGE_BITS, LANGUAGE_SHIFT, MAX_LANGUAGES, count_cutoff, count_keys, to_arrays
+from tracewright.llm.text import Texts
 from tracewright.sources.scratch import materialize
 
 UNDETERMINED = "und"

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import SortedHashArray, owners_of
-from tracewright.llm.batches import Batches, Columns, annotate, map_batches, named, slices
+from tracewright.llm.batches import Batches, Columns, annotate, map_batches, slices
+from tracewright.llm.columns import ascii_lower, named, split_words, text_of
 from tracewright.llm.counts import count_cutoff, to_arrays
-from tracewright.llm.text import Texts, ascii_lower, split_words, text_of
+from tracewright.llm.text import Texts
 from tracewright.llm.vocabulary import Vocabulary
 from tracewright.sources.scratch import materialize
 

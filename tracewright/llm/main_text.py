@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.llm.batches import Batches, Columns, annotate, map_batches
+from tracewright.llm.columns import text_of
 from tracewright.llm.counts import to_arrays
 from tracewright.llm.html_blocks import HEADINGS, Block, Element, parse_page
 from tracewright.llm.min_cut import min_cut_labels
-from tracewright.llm.text import text_of
 
 # Tags, and words in classes, ids and roles, by which authors mark an article and what surrounds it.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import SortedHashArray, mix, offsets_of, ranges
-from tracewright.llm.batches import Columns, annotate, named
-from tracewright.llm.text import Texts, text_of
+from tracewright.llm.batches import Columns, annotate
+from tracewright.llm.columns import named, text_of
+from tracewright.llm.text import Texts
 from tracewright.llm.vocabulary import Vocabulary
 
 _NONE = -1

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tracewright.llm.arrays import mix, offsets_of, owners_of, ranges, row_sums
-from tracewright.llm.batches import Batches, Columns, annotate, named, slices, visit_blocks
-from tracewright.llm.text import Texts, text_of
+from tracewright.llm.batches import Batches, Columns, annotate, slices, visit_blocks
+from tracewright.llm.columns import named, text_of
+from tracewright.llm.text import Texts
 from tracewright.operators.frames import stack
 from tracewright.operators.graphs import connected_components
 from tracewright.sources.scratch import materialize

@@ -15,9 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.batches import carried_names, named
-from tracewright.llm.counts import categories, category_number
-from tracewright.llm.text import split_words, text_of
+from tracewright.llm.columns import carried_names, categories, category_number, named, split_words, text_of
 from tracewright.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import offsets_of, owners_of, ranges
-from tracewright.llm.batches import Batches, Columns, annotate, named, visit_blocks
+from tracewright.llm.batches import Batches, Columns, annotate, visit_blocks
+from tracewright.llm.columns import named
 from tracewright.operators.graphs import connected_components
 from tracewright.sources.scratch import materialize
 

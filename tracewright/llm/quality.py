@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import SortedHashArray, mix, owners_of, row_sums
 from tracewright.llm.batches import Columns, annotate
-from tracewright.llm.counts import MAX_LANGUAGES, categories, category_number
+from tracewright.llm.columns import categories, category_number, text_of
+from tracewright.llm.counts import MAX_LANGUAGES
 from tracewright.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
-from tracewright.llm.text import Texts, Words, text_of
+from tracewright.llm.text import Texts, Words
 from tracewright.sources.scratch import materialize
 
 # Characters that are common in markup, tables and spam, and rare in prose.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracewright.llm.columns import fold_of
 from tracewright.llm.language import fit_context_trees, identify_language
 from tracewright.llm.lattice import score_documents
 from tracewright.llm.main_text import extract_main_text
@@ -11,7 +12,6 @@ from tracewright.llm.minhash import Similarity, near_duplicate_groups
 from tracewright.llm.mixing import fit_domain_classifier, plan_mix
 from tracewright.llm.multi_index import near_duplicate_vectors
 from tracewright.llm.quality import Measures, judge_quality
-from tracewright.llm.text import fold_of
 from tracewright.llm.vocabulary import load_vocabulary
 
 

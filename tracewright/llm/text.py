@@ -1,42 +1,12 @@
-"""Words, in NumPy and as columns. A word is a run of anything but space, tab, LF, VT, FF and CR."""
+"""Texts and their words in NumPy. A word is a run of anything but space, tab, LF, VT, FF and CR."""
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import GOLDEN_GAMMA, mix, offsets_of, ranges, row_sums
-from tracewright.llm.batches import named
-
-WHITE_SPACE = " \t\n\v\f\r"
-
-
-def text_of(column: str) -> Column:
-    """A column as text."""
-    return named(column).cast("string")
-
-
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
-def split_words(text: Column) -> Column:
-    """The words of a text, among which empty strings remain for the caller to drop. Null counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    # Plain replacements and a one-character separator are several times as fast as a regular expression.
-    for space in WHITE_SPACE[1:]:
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.split(text, " ")
-
-
-def fold_of(id_column: str, folds: int) -> Column:
-    """A row's fold for held-out evaluation: the CRC-32 of its id as text, modulo the number of folds."""
-    return F.crc32(text_of(id_column).cast("binary")) % folds
 
 
 @dataclass(frozen=True)

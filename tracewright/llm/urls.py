@@ -9,8 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.batches import carried_names, named
-from tracewright.llm.text import ascii_lower, text_of
+from tracewright.llm.columns import ascii_lower, carried_names, named, text_of
 from tracewright.operators.frames import record, stack
 from tracewright.sources.scratch import materialize
 
