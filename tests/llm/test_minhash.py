@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, lowered_words, prose, with_clashes
 from tests.support import assert_rows, components_of
 from tracewright.llm.arrays import mix
-from tracewright.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_groups, superminhash
+from tracewright.llm.minhash import drop_near_duplicates, near_duplicate_groups
+from tracewright.llm.signatures import Similarity, superminhash
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -83,10 +84,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_rows(kept, [(*rows[place], "mine", "mine", "mine") for place in (0, 3, 4, 6, 7)])
 
 
-def test_a_large_group_of_near_copies_is_not_paired(spark):
-    """Listing its links would take two hundred million rows."""
-    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 60)), "id").alias("text"))
-    assert_rows(near_duplicate_groups(rows).groupBy("component_id").count(), [(0, 20_000)])
+def test_large_buckets_are_not_paired_whether_their_members_are_linked_or_only_share_a_passage(spark):
+    """Each half holds fifty million candidate pairs."""
+    own_words = F.concat_ws(" ", *(F.concat(F.lit(letter), "id") for letter in "abcdefghij"))
+    near_copy, form_letter = F.concat(F.lit(prose(1, 60)), "id"), F.concat_ws(" ", F.lit(prose(2, 60)), own_words)
+    text = F.when(F.col("id") % 2 == 0, near_copy).otherwise(form_letter)
+    groups = near_duplicate_groups(spark.range(20_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert_rows(groups.groupBy("component_id").count().groupBy("count").agg(F.count("*")), [(10_000, 1), (1, 10_000)])
 
 
 def test_an_empty_table_has_no_groups(spark):

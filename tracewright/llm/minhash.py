@@ -1,113 +1,22 @@
-"""Near-duplicate documents by SuperMinHash (Ertl 2017), banding, exact verification and union-find.
+"""Near-duplicate documents by SuperMinHash, banding, exact verification and union-find.
 
-Documents that agree in a band of their signatures share a bucket. No bucket is expanded into pairs:
-
-1. Documents with equal shingle sets are folded into one.
-2. Each remaining one that shares a bucket moves to a block of bounded size with others that have the
-   same smallest bucket mate. A task links the block's residents, and that mate links its blocks.
-3. Where a bucket still spans several components, the members outside its largest component visit
-   the bucket's other blocks.
-
-So every two documents in a bucket are either connected already or compared on their full sets. A
-group of copies costs time linear in its size. A bucket of n documents that are mostly not linked costs
-n * n / BLOCK_DOCUMENTS visits, spread over all its blocks.
+Documents with equal shingle sets are folded into one. Those that then agree in a band of their
+signatures share a bucket, and only their texts are fetched again, to be compared on their full sets.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tracewright.llm.arrays import mix, offsets_of, owners_of, ranges, row_sums
-from tracewright.llm.batches import Batches, Columns, annotate, slices, visit_blocks
+from tracewright.llm.arrays import mix
+from tracewright.llm.batches import Columns, annotate
+from tracewright.llm.buckets import BLOCK_DOCUMENTS, assign_blocks, link_bucket_mates
 from tracewright.llm.columns import named, text_of
-from tracewright.llm.text import Texts
-from tracewright.operators.frames import stack
-from tracewright.operators.graphs import connected_components
+from tracewright.llm.signatures import Similarity, shingle_sets, superminhash
 from tracewright.sources.scratch import materialize
 
-# A block is meant to hold no more than either of these.
-BLOCK_DOCUMENTS = 512
-BLOCK_SHINGLES = 2_000_000
-
-_BLOCK = ["anchor", "chunk"]
-_UNSET = ~np.uint64(0)
-_HALF = np.uint64(32)
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how candidates are sought.
-
-    A pair of Jaccard similarity s shares no bucket with probability about (1 - s ** band_size) ** bands:
-    by default 2e-4 at 0.8 and 1e-6 at 0.85.
-    """
-
-    min_percent: int = 80
-    shingle_words: int = 5
-    bands: int = 36
-    band_size: int = 7
-    seed: int = 0
-
-
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of `width` words, A to Z lower-cased, as sorted 64-bit hashes.
-
-    A text with fewer words has its whole sequence as the only element, and one without words has none.
-    """
-    words = Texts(pc.ascii_lower(texts)).words()
-    hashes, _, offsets = words.windows(width)
-    sets = []
-    for row, n_words in enumerate(np.diff(words.offsets)):
-        if 0 < n_words < width:
-            sequence = words.hashes[words.offsets[row] : words.offsets[row + 1]]
-            sets.append(mix(sequence + np.arange(n_words, dtype=np.uint64)).sum(keepdims=True))
-        else:
-            ordered = np.sort(hashes[offsets[row] : offsets[row + 1]])
-            sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
-    return sets
-
-
-def superminhash(sets: list[np.ndarray], size: int, seed: int = 0) -> np.ndarray:
-    """One signature of `size` slots per set.
-
-    Every element shuffles the slots in its own way and offers the j-th of them the value j plus a
-    random fraction; a slot keeps its lowest offer. All elements take step j of their shuffles together,
-    and a set stops as soon as all its slots are taken, since later offers can only be higher.
-    """
-    lengths = np.array([len(members) for members in sets])
-    elements, owners = np.concatenate(sets), owners_of(offsets_of(lengths))
-    signatures = np.full((len(sets), size), _UNSET)
-    unfinished = lengths > 0
-    shuffles = rows = None
-    for rank, salt in enumerate(mix(np.arange(size) + seed * size)):
-        draws = mix(elements ^ salt)
-        slots = picks = rank + ((draws >> _HALF) * np.uint64(size - rank) >> _HALF).view(np.int64)
-        if rank:
-            slots = shuffles[rows + picks]
-            shuffles[rows + picks] = shuffles[rows + rank]
-        offers = draws & np.uint64(0xFFFFFFFF) | np.uint64(rank) << _HALF
-        np.minimum.at(signatures.reshape(-1), owners * size + slots, offers)
-
-        unfinished[unfinished] = (signatures[unfinished] == _UNSET).any(axis=1)
-        going = unfinished[owners]
-        elements, owners = elements[going], owners[going]
-        if not len(elements):
-            break
-        if rank:
-            rows = rows[going]
-        else:
-            # Large sets are done after one step, so shuffles are only ever written out for small ones.
-            shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(elements))
-            rows = np.arange(len(elements)) * size
-            shuffles[rows + picks[going]] = 0
-    return signatures
-
 
 def near_duplicate_groups(
     documents: DataFrame,
@@ -155,9 +64,9 @@ def _groups(rows: DataFrame, similarity: Similarity, block_documents: int) -> Da
     classes = sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint")
     classes = materialize(classes.agg(F.min("id").alias("id"), F.min_by("version", "id").alias("version"), *same))
 
-    homes = _homes(classes, block_documents)
+    homes = assign_blocks(classes, block_documents)
     suspects = materialize(rows.drop("row").join(homes, ["id", "version"]).dropDuplicates(["id", "version"]))
-    components = _link_suspects(suspects, similarity).toDF("first_copy", "component")
+    components = link_bucket_mates(suspects, similarity).toDF("first_copy", "component")
 
     placed = sketches.join(classes.select("fingerprint", F.col("id").alias("first_copy")), "fingerprint", "left")
     placed = placed.withColumn("first_copy", F.coalesce("first_copy", "id")).join(components, "first_copy", "left")
@@ -178,114 +87,3 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = annotate(rows, [F.col("text")], sketch, added, keep=["id", "version"])
     fullest = F.max(F.struct("n_shingles", "version", "fingerprint", "buckets"))
     return sketches.groupBy("id").agg(fullest.alias("sketch")).select("id", "sketch.*")
-
-
-def _homes(classes: DataFrame, block_documents: int) -> DataFrame:
-    """(id, version, buckets, anchor, chunk) for the sets that share a bucket, with only those buckets."""
-    members = classes.select("id", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-    shared = members.join(materialize(leaders.where(F.col("n") > 1).drop("n")), "bucket")
-    anchored = shared.groupBy("id").agg(F.min("leader").alias("anchor"), F.collect_list("bucket").alias("buckets"))
-    anchored = materialize(anchored.join(classes.select("id", "version", "n_shingles"), "id"))
-    needed = F.ceil(F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / BLOCK_SHINGLES))
-    sized = anchored.join(materialize(anchored.groupBy("anchor").agg(needed.alias("n_chunks"))), "anchor")
-    return sized.select("id", "version", "buckets", "anchor", F.pmod(F.xxhash64("id"), "n_chunks").alias("chunk"))
-
-
-def _link_suspects(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """(node, component) for the suspects that are linked with another."""
-    anchors = suspects.select(F.col("anchor").alias("id"), *_BLOCK).distinct()
-    links = _verify(suspects.withColumn("component", F.col("id")), anchors, similarity, among_residents=True)
-    components = materialize(connected_components(links))
-
-    labelled = suspects.join(components.withColumnRenamed("node", "id"), "id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    visits = materialize(_open_visits(labelled))
-    if visits.isEmpty():
-        return components
-    links = _verify(labelled, visits, similarity, among_residents=False)
-    return components if links.isEmpty() else connected_components(links.union(components))
-
-
-def _open_visits(suspects: DataFrame) -> DataFrame:
-    """(id, anchor, chunk): the other blocks in which a document may have a bucket mate of another component."""
-    members = suspects.select("id", "component", F.struct(*_BLOCK).alias("home"), F.explode("buckets").alias("bucket"))
-    parts = materialize(members.groupBy("bucket", "component", "home").count())
-    sizes = parts.groupBy("bucket", "component").agg(F.sum("count").alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*"))
-    mixed = materialize(mixed.toDF("bucket", "main", "n_components").where(F.col("n_components") > 1))
-
-    in_main = F.col("component") == F.col("main")
-    hosts = parts.join(mixed, "bucket").groupBy("bucket", F.col("home").alias("host"))
-    hosts = hosts.agg(F.bool_or(in_main).alias("holds_main"))
-    visits = members.join(mixed, "bucket").where(~in_main).join(hosts, "bucket")
-    # Of two documents outside the main component, only the one from the later block travels.
-    needed = (F.col("host") < F.col("home")) | (F.col("holds_main") & (F.col("host") != F.col("home")))
-    return visits.where(needed).select("id", "host.*").distinct()
-
-
-def _verify(suspects: DataFrame, visits: DataFrame, similarity: Similarity, among_residents: bool) -> DataFrame:
-    """Links (a, b) between components, enough to connect all that the visited blocks show to be similar."""
-
-    def compare(residents: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
-        block = _Block(residents, similarity)
-        if among_residents:
-            yield np.array(block.link_residents(), np.int64).reshape(-1, 2).T
-        for part in slices(visitors):
-            yield np.array(block.link_visitors(part), np.int64).reshape(-1, 2).T
-
-    residents = suspects if among_residents else suspects.join(visits.select(*_BLOCK).distinct(), _BLOCK, "semi")
-    visitors = visits.join(suspects.drop(*_BLOCK), "id")
-    rows = stack(residents.withColumn("visiting", F.lit(False)), visitors.withColumn("visiting", F.lit(True)))
-    rows = rows.select("text", "component", "buckets", "visiting", *_BLOCK)
-    return materialize(visit_blocks(rows, _BLOCK, compare, "a long, b long"))
-
-
-class _Block:
-    """The residents of a block, with a flat union-find over their components that spares needless comparisons."""
-
-    def __init__(self, residents: pa.RecordBatch, similarity: Similarity):
-        self._similarity = similarity
-        parts = slices(iter([residents]))
-        self._sets = [members for part in parts for members in shingle_sets(part["text"], similarity.shingle_words)]
-        self._sizes = np.array([len(members) for members in self._sets])
-        self._roots = residents["component"].to_numpy().copy()
-        self._buckets = residents["buckets"]
-        flat = self._buckets.flatten().to_numpy()
-        order = np.argsort(flat)
-        self._sorted_buckets = flat[order]
-        self._bucket_members = owners_of(offsets_of(self._buckets.value_lengths().to_numpy()))[order]
-
-    def link_residents(self) -> list[tuple[int, int]]:
-        links = []
-        for place, members in enumerate(self._sets):
-            mates = self._mates(self._buckets[place])
-            links += self._link(members, self._roots[place], mates[mates < place])
-        return links
-
-    def link_visitors(self, visitors: pa.RecordBatch) -> list[tuple[int, int]]:
-        sets = shingle_sets(visitors["text"], self._similarity.shingle_words)
-        arrivals = zip(sets, visitors["component"].to_numpy(), visitors["buckets"])
-        return [link for members, root, buckets in arrivals for link in self._link(members, root, self._mates(buckets))]
-
-    def _mates(self, buckets: pa.ListScalar) -> np.ndarray:
-        """The residents in any of these buckets, those in the most first."""
-        wanted = buckets.values.to_numpy()
-        starts, ends = (np.searchsorted(self._sorted_buckets, wanted, side) for side in ("left", "right"))
-        shared = np.bincount(self._bucket_members[ranges(starts, ends - starts)])
-        return np.argsort(-shared, kind="stable")[: np.count_nonzero(shared)]
-
-    def _link(self, members: np.ndarray, root: int, candidates: np.ndarray) -> list[tuple[int, int]]:
-        """Unite a set with every component that holds a similar candidate, trying ever more of them at once."""
-        links, at_once = [], 1
-        while len(candidates := candidates[self._roots[candidates] != root]):
-            tried, candidates, at_once = candidates[:at_once], candidates[at_once:], at_once * 4
-            for other in set(self._roots[tried[self._similar(members, tried)]]):
-                links.append((root, other))
-                self._roots[self._roots == other] = root
-        return links
-
-    def _similar(self, members: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        theirs, sizes = np.concatenate([self._sets[place] for place in candidates]), self._sizes[candidates]
-        common = row_sums(members.take(np.searchsorted(members, theirs), mode="clip") == theirs, offsets_of(sizes))
-        return 100 * common >= self._similarity.min_percent * (len(members) + sizes - common)

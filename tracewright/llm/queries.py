@@ -8,10 +8,11 @@ from tracewright.llm.language import fit_context_trees, identify_language
 from tracewright.llm.lattice import score_documents
 from tracewright.llm.main_text import extract_main_text
 from tracewright.llm.merge_dropout import encode_texts
-from tracewright.llm.minhash import Similarity, near_duplicate_groups
+from tracewright.llm.minhash import near_duplicate_groups
 from tracewright.llm.mixing import fit_domain_classifier, plan_mix
 from tracewright.llm.multi_index import near_duplicate_vectors
 from tracewright.llm.quality import Measures, judge_quality
+from tracewright.llm.signatures import Similarity
 from tracewright.llm.vocabulary import load_vocabulary
 
 
