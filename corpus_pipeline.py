@@ -14,7 +14,7 @@ from tracewright.llm.mixing import fit_domain_classifier, mix_documents
 from tracewright.llm.quality import judge_quality
 from tracewright.llm.queries import read_table
 from tracewright.llm.vocabulary import load_vocabulary
-from tracewright.sources.scratch import materialize
+from tracewright.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
