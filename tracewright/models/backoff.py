@@ -1,16 +1,17 @@
 """Predicting a value from the means of ever narrower groups.
 
 It suits features such as users and programs, which have too many values for one coefficient each
-in memory: the fitted model is one table per level, and predicting is a join.
+in memory: the fitted model is one table of group sums, and predicting is one join per level.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.operators.groups import groups_of
+from tracewright.sources.scratch import materialize_with
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,8 @@ class BackoffMeans:
     """
 
     overall: dict[str, float]
-    levels: list[tuple[Sequence[str], DataFrame]]
+    levels: Sequence[Sequence[str]]
+    sums: DataFrame
     prior_rows: float
 
     @classmethod
@@ -30,9 +32,12 @@ class BackoffMeans:
         cls, training: DataFrame, targets: Sequence[str], levels: Sequence[Sequence[str]], prior_rows: float = 0.5
     ) -> "BackoffMeans":
         """Learn the targets from rows that have all of them. Without any rows, every estimate is 0."""
-        overall = training.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in targets)).first().asDict()
-        sums = [F.count("*").alias("_n"), *(F.sum(name).alias(f"_sum_{name}") for name in targets)]
-        return cls(overall, [(keys, training.groupBy(*keys).agg(*sums)) for keys in levels], prior_rows)
+        keys = F.explode(F.array(*(F.when(_is_complete(level), _key(level)) for level in levels))).alias("_key")
+        totals = [F.count("*").alias("_n"), *(F.sum(name).alias(f"_sum_{name}") for name in targets)]
+        # Every row counts once on each level, so the sums over all levels give the overall means.
+        means = {name: F.zeroifnull(F.sum(f"_sum_{name}") / F.sum("_n")) for name in targets}
+        sums, overall = materialize_with(training.select(keys, *targets).groupBy("_key").agg(*totals), **means)
+        return cls(overall, levels, sums, prior_rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `expected_TARGET` for each target."""
@@ -43,11 +48,17 @@ class BackoffMeans:
             f"expected_{name}": (F.zeroifnull(f"_sum_{name}") + self.prior_rows * F.col(f"expected_{name}")) / weight
             for name in self.overall
         }
-        for keys, sums in self.levels:
-            # As one struct, rows with null keys are measured and spread like any other group.
-            key = F.struct(*keys)
-            table = sums.dropna(subset=list(keys)).withColumn("_key", key).drop(*keys)
-            groups = groups_of(rows.withColumn("_key", key), "_key")
-            matched = groups.lookup(estimates.withColumn("_key", key), table, "left")
+        groups = groups_of(rows.select(F.explode(F.array(*map(_key, self.levels))).alias("_key")), "_key")
+        for level in self.levels:
+            matched = groups.lookup(estimates.withColumn("_key", _key(level)), self.sums, "left")
             estimates = matched.withColumns(narrowed).select(columns)
         return estimates
+
+
+def _key(level: Sequence[str]) -> Column:
+    """A level's names and values as one text. Rows with null values are thus spread like any other group."""
+    return F.to_json(F.struct(*level), {"ignoreNullFields": "false"})
+
+
+def _is_complete(level: Sequence[str]) -> Column:
+    return F.array_min(F.array(*map(F.isnotnull, level)))
