@@ -41,25 +41,29 @@ def cpu_capacity_histogram(machine_events: DataFrame, edges: Sequence[float] = C
     return histogram(machines, "cpu_capacity", edges).withColumnsRenamed({"n": "n_machines", "total": "total_machines"})
 
 
-def fleet_capacity_timeline(machine_events: DataFrame, step_us: int = HOUR_US) -> DataFrame:
-    """The number of machines online at every full step, with their summed CPU and memory.
-
-    A capacity holds until the machine reports another; an unknown one counts as 0.
-    """
+def machine_states(machine_events: DataFrame, step_us: int) -> DataFrame:
+    """(machine_id, tick, power, cpu, mem) for each tick of the clock from which a machine has new readings."""
     readings = machine_readings()
     so_far = Window.partitionBy("machine_id").orderBy("tick")
-    states = (
+    return (
         machine_events.where(before_trace_end())
         .groupBy("machine_id", next_tick("ts_us", step_us).alias("tick"))
         .agg(*(reading.alias(name) for name, reading in readings.items()))
         .withColumns({name: F.min(name).over(so_far)["value"] for name in readings})
     )
 
+
+def fleet_capacity_timeline(machine_events: DataFrame, step_us: int = HOUR_US) -> DataFrame:
+    """The number of machines online at every full step, with their summed CPU and memory.
+
+    A capacity holds until the machine reports another; an unknown one counts as 0.
+    """
+
     def while_online(amount: Column) -> Column:
         return F.coalesce(F.when(F.col("power") == ADD, amount), F.lit(0))
 
     totals = totals_over_time(
-        states,
+        machine_states(machine_events, step_us),
         ["machine_id"],
         step_us,
         horizon(machine_events).first().horizon_us,

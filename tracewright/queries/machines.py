@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewright.plans import capacity, downtime, incidents, inventory, load
+from tracewright.plans import capacity, consolidation, downtime, incidents, inventory, load
 from tracewright.sources.logs import MACHINE_EVENTS, MACHINE_META, TASK_EVENTS, TASK_USAGE
 from tracewright.sources.readers import read_log, read_logs
 
@@ -110,3 +110,8 @@ def eviction_rate_by_load(spark: SparkSession, folder: str) -> DataFrame:
 def machine_excess_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Failures on each machine, against what the same jobs suffer elsewhere."""
     return incidents.machine_excess_failures(read_log(spark, folder, TASK_EVENTS))
+
+
+def consolidation_plan(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    """For each full hour, a packing of the running tasks onto few of the machines then online."""
+    return consolidation.consolidation_plan(*read_logs(spark, folder, TASK_EVENTS, MACHINE_EVENTS), **parameters)

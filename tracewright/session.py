@@ -1,11 +1,18 @@
-"""Starting a session for the command line, and running independent actions side by side."""
+"""Starting a session, running independent actions side by side, and equipping executors for Python tasks."""
 
+import io
+import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tracewright.sources import files
+from tracewright.sources.scratch import shared_folder
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,6 +25,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SUPPLIED_CONTEXTS = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Without `master`, the one given to spark-submit applies."""
@@ -36,3 +45,19 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for future in futures:
         future.result()
+
+
+def supply_package(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once, so that it need not be installed on them."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _SUPPLIED_CONTEXTS or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    folder = files.TemporaryFolder(spark, shared_folder(spark)).path
+    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
+    files.publish_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _SUPPLIED_CONTEXTS.add(spark.sparkContext)
