@@ -1,12 +1,8 @@
 """Running NumPy code over Arrow batches, in slices of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, groupby, pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tracewright.llm.columns import carried_names, named
-from tracewright.sources import files
-from tracewright.sources.scratch import shared_folder
+from tracewright.session import supply_package
 
 # Working arrays are some tens of times the size of the text they come from.
 SLICE_BYTES = 1 << 19
@@ -26,14 +21,12 @@ _BYTES_PER_ROW = 128
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
-_SUPPLIED_CONTEXTS = WeakSet()
-
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns, in the order of the schema."""
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -122,19 +115,3 @@ def _cut(batch: pa.RecordBatch, differs_from_next: np.ndarray) -> Batches:
     if len(batch):
         for start, end in pairwise([0, *(np.flatnonzero(differs_from_next) + 1), len(batch)]):
             yield batch.slice(start, end - start)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that it need not be installed on them."""
-    package = Path(__file__).parents[1]
-    if spark.sparkContext in _SUPPLIED_CONTEXTS or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    folder = files.TemporaryFolder(spark, shared_folder(spark)).path
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    files.publish_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _SUPPLIED_CONTEXTS.add(spark.sparkContext)
