@@ -21,6 +21,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def mix_one(value: int) -> int:
+    """`mix` for a single number, without the overhead of an array."""
+    value = (value + int(GOLDEN_GAMMA)) % 2**64
+    value = (value ^ value >> 30) * int(_MULTIPLIERS[0]) % 2**64
+    value = (value ^ value >> 27) * int(_MULTIPLIERS[1]) % 2**64
+    return value ^ value >> 31
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths begin, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

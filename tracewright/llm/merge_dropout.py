@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.arrays import SortedHashArray, mix, offsets_of, ranges
+from tracewright.llm.arrays import SortedHashArray, mix, mix_one, offsets_of, ranges
 from tracewright.llm.batches import Columns, annotate
 from tracewright.llm.columns import named, text_of
 from tracewright.llm.text import Texts
@@ -25,6 +25,9 @@ from tracewright.llm.vocabulary import Vocabulary
 
 _NONE = -1
 
+# A hash has this many more bits than a dropout rate.
+_UNUSED_BITS = 11
+
 # Stretches of up to this many characters are merged in lockstep; each longer one gets a heap.
 _LOCKSTEP_LENGTH = 256
 _IDLE = np.iinfo(np.int32).max
@@ -50,6 +53,7 @@ class MergeCodec:
             halves = ((pieces.get(piece[:cut]), pieces.get(piece[cut:])) for cut in range(1, len(piece)))
             merges.update((_pair(*both), piece_id) for both in halves if None not in both)
             neighbours.update(_pair(*both) for both in pairwise(map(pieces.get, piece)) if None not in both)
+        self.merge_of = merges
         self.merges = SortedHashArray(np.array(list(merges)), np.array(list(merges.values()), np.int64), _NONE)
         self.adjoins = SortedHashArray(np.array(list(neighbours)), np.ones(len(neighbours), bool), False)
 
@@ -95,7 +99,7 @@ class _Agenda:
         self, codec: MergeCodec, characters: np.ndarray, offsets: np.ndarray, keys: np.ndarray, dropout: float
     ):
         self._codec = codec
-        self._threshold = np.uint64(dropout * 2**53)
+        self._threshold = int(dropout * 2 ** (64 - _UNUSED_BITS))
         self._salts = mix(ranges(keys, np.diff(offsets)))
         self.symbols = characters.copy()
 
@@ -115,7 +119,8 @@ class _Agenda:
         """Merge until no candidate is left."""
         stretches = np.stack([self._bounds[:-1], self._bounds[1:]], axis=1)
         long = np.diff(self._bounds) > _LOCKSTEP_LENGTH
-        self._work_off_with_heaps(stretches[long])
+        for start, end in stretches[long]:
+            self._work_off_with_heap(slice(start, end))
         stretches = stretches[~long]
         while len(stretches):
             best = np.minimum.reduceat(self._priority, stretches.ravel())[::2]
@@ -123,36 +128,48 @@ class _Agenda:
             stretches = stretches.take(busy, axis=0)
             self._merge(stretches[:, 0] + best[busy] % _LOCKSTEP_LENGTH)
 
-    def _work_off_with_heaps(self, stretches: np.ndarray) -> None:
-        def entries(places: np.ndarray) -> list[tuple[int, int, int]]:
-            places = places[self._priority[places] != _IDLE]
-            merged = self._offered[places]
-            return list(zip(self._codec.ranks[merged].tolist(), places.tolist(), merged.tolist()))
-
-        for start, end in stretches:
-            heap = sorted(entries(np.arange(start, end)))
-            while heap:
-                _, place, merged = heapq.heappop(heap)
-                if self._priority[place] != _IDLE and self._offered[place] == merged:
-                    for entry in entries(self._merge(np.array([place]))):
-                        heapq.heappush(heap, entry)
-
-    def _merge(self, places: np.ndarray) -> np.ndarray:
-        """Join these symbols, one per stretch, with their right neighbours. Returns where offers changed."""
+    def _work_off_with_heap(self, stretch: slice) -> None:
+        """The same agenda for one long stretch, where an array step per merge would take quadratic time."""
+        symbols, salts, heap = self.symbols[stretch].tolist(), self._salts[stretch], []
+        left, right = list(range(_NONE, len(symbols) - 1)), [*range(1, len(symbols)), _NONE]
+
+        def merged_at(place: int) -> int | None:
+            if place == _NONE or right[place] == _NONE:
+                return None
+            return self._codec.merge_of.get(_pair(symbols[place], symbols[right[place]]))
+
+        def offer(place: int) -> None:
+            merged = merged_at(place)
+            if merged is not None and mix_one(salts.item(place) + merged) >> _UNUSED_BITS >= self._threshold:
+                heapq.heappush(heap, (self._codec.ranks.item(merged), place, merged))
+
+        for place in range(len(symbols)):
+            offer(place)
+        while heap:
+            _, place, merged = heapq.heappop(heap)
+            if merged_at(place) == merged:
+                absorbed = right[place]
+                symbols[place], symbols[absorbed], right[place] = merged, _NONE, right[absorbed]
+                if right[place] != _NONE:
+                    left[right[place]] = place
+                offer(left[place])
+                offer(place)
+        self.symbols[stretch] = symbols
+
+    def _merge(self, places: np.ndarray) -> None:
+        """Join these symbols, one per stretch, with their right neighbours."""
         absorbed = self._right[places]
         self.symbols[places], self.symbols[absorbed] = self._offered[places], _NONE
         self._priority[places] = self._priority[absorbed] = _IDLE
         self._right[places] = following = self._right[absorbed]
         self._left[following[following != _NONE]] = places[following != _NONE]
         preceding = self._left[places]
-        changed = np.concatenate([places, preceding[preceding != _NONE]])
-        self._offer(changed)
-        return changed
+        self._offer(np.concatenate([places, preceding[preceding != _NONE]]))
 
     def _offer(self, places: np.ndarray) -> None:
         places = places[self._right[places] != _NONE]
         merged = self._codec.merges[_pair(self.symbols[places], self.symbols[self._right[places]])]
-        skipped = mix(self._salts[places] + merged.view(np.uint64)) >> np.uint64(11) < self._threshold
+        skipped = mix(self._salts[places] + merged.view(np.uint64)) >> _UNUSED_BITS < self._threshold
         priority = self._codec.ranks[merged] * _LOCKSTEP_LENGTH + self._column[places]
         self._offered[places] = merged
         self._priority[places] = np.where(skipped | (merged == _NONE), _IDLE, priority)
