@@ -18,9 +18,11 @@ MAX_LANGUAGES = 2047
 LANGUAGE_BITS = MAX_LANGUAGES << LANGUAGE_SHIFT
 
 _KEYS_PER_FLUSH = 2_000_000
-_SHARDS_PER_PARTITION = 8
 _BINS_PER_DOUBLING = 16
 
+# Enough shards that one fits in memory even with billions of distinct keys, and few enough that runs stay long.
+_SHARDS_PER_PARTITION, _MAX_SHARDS = 8, 8192
+
 # Keys that differ only in these last bits go to one shard, which keeps their differences small.
 _NEIGHBOUR_BITS = 10
 
@@ -31,7 +33,7 @@ def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray]) -> DataFrame
     Tasks combine equal keys and shuffle them by shard as compressed runs, at about two bytes per n-gram,
     a quarter of what a row takes. A hot key is one entry per run, and a task sums one shard at a time.
     """
-    n_shards = _SHARDS_PER_PARTITION * spread_width(rows.sparkSession)
+    n_shards = min(_SHARDS_PER_PARTITION * spread_width(rows.sparkSession), _MAX_SHARDS)
 
     def deal(found: list[np.ndarray]) -> Columns:
         keys, counts = np.unique(np.concatenate(found), return_counts=True)

@@ -72,7 +72,7 @@ def judge_quality(
     language_column: str = "lang",
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add the `Measures`, `base_failed`, `is_reference`, `perplexity`, its band and `kept` to every row.
+    """Add the `Measures`, `base_failed`, `is_reference`, `perplexity`, its `model_number` and band, and `kept`.
 
     A row is kept if it passes the rules and lies in its language's band, ends included. Without a
     `model`, one is fitted on all reference documents. A null language is a language of its own, and one
