@@ -21,10 +21,14 @@ hypothesis_settings.register_profile(
 )
 hypothesis_settings.load_profile("spark")
 
+# Thousands of tiny queries never repay the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    jvm = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": JVM_OPTIONS}
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
