@@ -70,13 +70,13 @@ def _moment_parts(task_usage: DataFrame) -> DataFrame:
 
     n, overall, offsets, sums = F.col("n"), {}, {}, {}
     for side in "xy":
-        own, reference = F.col(side), F.col("overall")[side]
+        own, of_all = F.col(side), F.col("overall")[side]
         ends = {"first": F.min_by(own["low"], "unit"), "last": F.max_by(own["low"], "unit")}
         overall[side] = record(mean=F.sum(n * own["mean"]) / F.sum(n), **ends)
-        offsets[side] = own["mean"] - reference["mean"]
+        offsets[side] = own["mean"] - of_all["mean"]
         sums |= {side: n * offsets[side], side * 2: n * (own["variance"] + offsets[side] ** 2)}
         for end in ends:
-            is_unlike = (own["low"] != reference[end]) | (own["high"] != reference[end])
+            is_unlike = (own["low"] != of_all[end]) | (own["high"] != of_all[end])
             sums[f"{side}_unlike_{end}"] = is_unlike.cast("int")
     sums["xy"] = n * (F.col("covariance") + offsets["x"] * offsets["y"])
     named_sums = (value.alias(name) for name, value in sums.items())

@@ -11,7 +11,7 @@ from tracewright.sources.tables import Table
 # Into how many buckets the machines of one period are divided. It may be changed between runs.
 BUCKETS_SETTING = "spark.tracewright.historyBuckets"
 
-# A bucket is a range of this many hash values, which also bounds what a batch tells the driver per period.
+# A bucket is a range of this many hash values, which also bounds the rows that a batch collects per period.
 _HASH_VALUES = 64
 _MAX_WRITES_PER_CELL = 4
 
