@@ -112,7 +112,7 @@ def fit_kneser_ney(
 
     `context_words` words per language get their own token. The lexicon holds the most frequent words
     seen at least twice, at most `max_words`, and each level the most frequent n-grams, at most
-    `max_grams`. Only these reach the driver. A language without training text has a uniform model.
+    `max_grams`. Only these are collected. A language without training text has a uniform model.
     """
     token_bits = (context_words + _FIRST_WORD).bit_length()
     if not 1 <= order <= LANGUAGE_SHIFT // token_bits:
