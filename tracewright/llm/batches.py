@@ -18,6 +18,9 @@ from tracewright.session import supply_package
 SLICE_BYTES = 1 << 19
 _BYTES_PER_ROW = 128
 
+# Spark's default batches of 64 MB cost an executor hundreds of megabytes outside its heap, only to be sliced.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -25,8 +28,13 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields plain columns, in the order of the schema."""
-    supply_package(rows.sparkSession)
+    """`mapInArrow` for a function that yields plain columns, in the order of the schema.
+
+    A session that sets no size for Arrow batches is given a small one.
+    """
+    spark = rows.sparkSession
+    supply_package(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or str(_BATCH_BYTES))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
