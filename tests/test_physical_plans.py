@@ -36,8 +36,8 @@ def plan(spark, data_dir):
         ("job_rightsizing", 2, 4),
         ("job_cotenancy", 1, 2),
         ("usage_over_request", 2, 3),
-        ("eviction_load_correlation", 2, 4),
-        ("usage_by_event_count", 2, 5),
+        ("eviction_load_correlation", 2, 3),
+        ("usage_by_eviction_count", 2, 4),
     ],
 )
 def test_each_log_is_scanned_once_and_shuffles_are_shared(plan, name, scans, shuffles):
@@ -49,14 +49,22 @@ def test_scans_read_only_the_columns_needed(plan):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan("usage_by_event_count"))
     assert [re.findall(r"(\w+):", schema) for schema in schemas] == [
         ["start_us", "end_us", "machine_id", "max_mem", "max_cpu"],
+        ["machine_id", "_bitmap"],
         ["ts_us", "machine_id"],
     ]
 
 
-@pytest.mark.parametrize("name", ["job_rightsizing", "usage_by_event_count"])
-def test_usage_rows_are_combined_before_any_shuffle(plan, name):
-    first_stage = re.split(r"FileScan.*task_usage", plan(name))[0].rpartition("Exchange")[2]
-    assert "partial_count" in first_stage
+def stage_that_scans_usage(text: str) -> str:
+    return re.split(r"FileScan.*max_mem", text)[0].rpartition("Exchange")[2]
+
+
+def test_usage_values_are_counted_before_any_shuffle_by_job(plan):
+    assert "partial_count" in stage_that_scans_usage(plan("job_rightsizing"))
+
+
+def test_quiet_usage_rows_are_dropped_before_any_shuffle(spark, data_dir):
+    result = catalog()["usage_by_event_count"](spark, str(data_dir / "sf0.01"))
+    assert "BroadcastHashJoin" in stage_that_scans_usage(plan_of(result))
 
 
 def test_event_filters_reach_the_scan(plan):

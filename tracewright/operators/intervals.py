@@ -17,6 +17,7 @@ from tracewright.functions.time import period
 from tracewright.operators.frames import one_row_each, record, stack
 from tracewright.operators.groups import Groups
 from tracewright.operators.ordered import following, group_sum, in_order, running_count, running_max, running_sum
+from tracewright.sources.scratch import materialize
 
 _BITMAP_WORDS = 256
 
@@ -35,6 +36,7 @@ def near_points(intervals: DataFrame, points: DataFrame, groups: Groups, cell_us
 
     Each group marks the cells of its points in a bitmap of fixed size, which wraps around. An interval
     is left out only if its group has no points, or if it lies within one cell and that cell is unmarked.
+    The bitmaps are stored, so Spark knows their size and, if they are small, filters before any shuffle.
     """
 
     def word_and_bit(time: str) -> tuple[Column, Column]:
@@ -42,7 +44,7 @@ def near_points(intervals: DataFrame, points: DataFrame, groups: Groups, cell_us
         return period(cell, WORD_BITS) % _BITMAP_WORDS, single_bit(cell)
 
     word, bit = word_and_bit("ts_us")
-    bitmaps = (
+    bitmaps = materialize(
         groups.gather(points)
         .groupBy(*groups.keys, word.alias("_word"))
         .agg(F.bit_or(bit).alias("_bits"))

@@ -155,11 +155,13 @@ def eviction_rate_by_load(task_usage: DataFrame, machine_events: DataFrame, task
 def _window_activity(task_usage: DataFrame, task_events: DataFrame, keep_quiet: bool) -> DataFrame:
     events = task_events.where(F.col("machine_id").isNotNull())
     machines = groups_of([task_usage, events], "machine_id")
-    windows = task_usage.groupBy("machine_id", "start_us", "end_us").agg(
+    rows = task_usage.select("machine_id", "start_us", "end_us", "max_cpu", "max_mem")
+    if not keep_quiet:
+        rows = near_points(rows, events, machines, SLOT_US)
+    # Few rows share a window, so one shuffle by machine moves less than combining them first and shuffling twice.
+    windows = machines.gather(rows).groupBy("machine_id", "start_us", "end_us").agg(
         F.count("*").alias("n_rows"), F.avg("max_cpu").alias("avg_max_cpu"), F.avg("max_mem").alias("avg_max_mem")
     )
-    if not keep_quiet:
-        windows = near_points(windows, events, machines, SLOT_US)
     counts = {"n_events": F.lit(True), "n_evictions": is_event(EVICT)}
     counted = count_points_inside(windows, machines.gather(events), machines, keep_quiet, **counts)
     n_pairs = (F.col("n_rows") * F.col("n_events")).alias("n_pairs")
