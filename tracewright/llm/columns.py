@@ -1,4 +1,4 @@
-"""Column expressions that the operators share. A word is a run of anything but WHITE_SPACE."""
+"""Column expressions and small Spark steps that the operators share. A word is a run of anything but WHITE_SPACE."""
 
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+_OVERSAMPLING = 2
+
 
 def carried_names(rows: DataFrame, keep: Sequence[str] | None, added: Sequence[str]) -> list[str]:
     """The columns in `keep`, by default all, whose names are not taken by the added ones."""
@@ -43,6 +45,21 @@ def fold_of(id_column: str, folds: int) -> Column:
     return F.crc32(text_of(id_column).cast("binary")) % folds
 
 
+def uniform_draw(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the values, so that a retry repeats it."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """A repeatable sample of at most `size` distinct rows.
+
+    The rows are thinned first, since a limit alone would gather `size` of them from every partition.
+    """
+    draw = uniform_draw(*rows.columns)
+    thinned = rows.where(draw < _OVERSAMPLING * size / max(rows.count(), 1))
+    return thinned.distinct().orderBy(draw).limit(size)
+
+
 def categories(rows: DataFrame, value: Column, limit: int) -> list[str | None]:
     """The distinct values of a label, in order with null first. More than `limit` of them is an error."""
     found = rows.select(value.alias("value")).distinct().orderBy("value").limit(limit + 1).collect()

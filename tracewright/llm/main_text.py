@@ -14,10 +14,9 @@ from enum import Enum
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tracewright.llm.batches import Batches, Columns, annotate, map_batches
-from tracewright.llm.columns import text_of
+from tracewright.llm.columns import bounded_sample, text_of
 from tracewright.llm.counts import to_arrays
 from tracewright.llm.html_blocks import HEADINGS, Block, Element, parse_page
 from tracewright.llm.min_cut import min_cut_labels
@@ -79,8 +78,7 @@ def fit_block_classifier(
                 values = [list(map(float, features(block))) for block, _ in labelled]
                 yield values, [place is Place.ARTICLE for _, place in labelled]
 
-    sample = pages.select(text_of(html_column).alias("html")).dropna()
-    sample = sample.withColumn("draw", F.xxhash64("html")).orderBy("draw").limit(max_pages)
+    sample = bounded_sample(pages.select(text_of(html_column).alias("html")).fillna(""), max_pages)
     rows, labels = to_arrays(map_batches(sample, examples, "features array<double>, is_content boolean"))
     design = np.array(list(rows)).reshape(len(labels), len(PRIOR_WEIGHTS))
     # A quarter bounds the logistic curvature, so these steps never overshoot.

@@ -15,7 +15,15 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.columns import carried_names, categories, category_number, named, split_words, text_of
+from tracewright.llm.columns import (
+    carried_names,
+    categories,
+    category_number,
+    named,
+    split_words,
+    text_of,
+    uniform_draw,
+)
 from tracewright.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -106,7 +114,7 @@ def plan_mix(
     memberships = materialize(_memberships(documents.select(key, text.alias("text")), classifier))
     rated = fit_rates(memberships, targets.shares(classifier.domains), targets)
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), _KEY), 11) / float(1 << 53)
+    draw = uniform_draw(F.lit(seed), _KEY)
     names = F.lit(list(classifier.domains)).cast("array<string>")
     rated = rated.withColumn("posterior", F.map_from_arrays(names, "posterior"))
     rated = rated.withColumn("n_copies", F.floor(draw + F.col("rate")))
@@ -134,8 +142,8 @@ def fit_rates(memberships: DataFrame, shares: Sequence[float], targets: Targets)
 
     Each domain's squared error is divided by its tokens in the corpus, and each document's gradient by
     its own tokens. A step of size 1 then always descends, and solves hard memberships at once. Soft
-    ones are sped up by Barzilai-Borwein step sizes. Every step is one aggregate, with one number per
-    domain sent to the driver. Unreachable targets give the closest mix and a logged warning.
+    ones are sped up by Barzilai-Borwein step sizes. Every step is one aggregate, which collects one
+    number per domain. Unreachable targets give the closest mix and a logged warning.
     """
     tokens, rate = F.col("n_rows") * F.col("n_tokens"), F.col("rate")
     posterior = [F.col("posterior")[number] for number in range(len(shares))]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import offsets_of, owners_of, ranges
 from tracewright.llm.batches import Batches, Columns, annotate, visit_blocks
-from tracewright.llm.columns import named
+from tracewright.llm.columns import bounded_sample, named
 from tracewright.operators.graphs import connected_components
 from tracewright.sources.scratch import materialize
 
@@ -238,7 +238,7 @@ def _fit(
 ) -> tuple[MultiIndex, Balls]:
     sizes = classes.groupBy("label", F.size("vector").alias("width")).count()
     n_vectors, width = sizes.agg(F.max(F.struct("count", "width"))).first()[0] or (0, 1)
-    drawn = classes.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()["vector"].combine_chunks()
+    drawn = bounded_sample(classes.select("vector"), sample_size).toArrow()["vector"].combine_chunks()
     sample = unit_vectors(drawn, width)
     balls = Balls.find(sample, min_cosine)
     # One more vector, so that there is something to fit even if the balls hold all.

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.columns import ascii_lower, carried_names, named, text_of
+from tracewright.llm.columns import ascii_lower, bounded_sample, carried_names, named, text_of
 from tracewright.operators.frames import record, stack
 from tracewright.sources.scratch import materialize
 
@@ -59,9 +59,9 @@ def fit_url_classifier(
 
     Rows with a null URL or label are ignored. With no example at all, nothing is blocked.
     """
-    examples = labelled.select(text_of("url").alias("url"), F.col("blocked").cast("boolean")).dropna().distinct()
+    examples = labelled.select(text_of("url").alias("url"), F.col("blocked").cast("boolean")).dropna()
     kinds = (examples.where(F.col("blocked") == kind) for kind in (False, True))
-    sample = stack(*(kind.orderBy(F.xxhash64("url")).limit(max_per_class) for kind in kinds))
+    sample = stack(*(bounded_sample(kind, max_per_class) for kind in kinds))
     sample = materialize(sample.withColumns({**url_parts(F.col("url")), "label": F.col("blocked").cast("double")}))
     blocked_share = sample.agg(F.avg("label")).first()[0] or 0.0
     if blocked_share in (0, 1):
