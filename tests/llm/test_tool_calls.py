@@ -30,6 +30,12 @@ def answer(conversation, turn, call_id, text="ok"):
     return conversation, turn, "tool", text, None, call_id
 
 
+def assert_violations(spark, cases):
+    rows = make_frame(spark, "value string, schema string", [(json.dumps(a), json.dumps(b)) for a, b, _ in cases])
+    found = rows.select(violations(F.parse_json("value"), F.parse_json("schema"))).collect()
+    assert [row[0] for row in found] == [expected for _, _, expected in cases]
+
+
 ROWS = [
     say(1, 0, 'é "x"\n'),
     ask(1, 1, call("c", arguments='{ "b": {"z": [1, null], "y": 2.50}, "a": 1 }'), text="wait"),
@@ -126,6 +132,54 @@ def test_schema_keywords_hold_at_any_depth(spark):
         ({"a": 1, "b": 2}, {"properties": {"a": {}}, "additionalProperties": False}, ["$.b: not allowed"]),
         ({"a": [{"b": True}, {}, {"b": 0}]}, nested, ["$.a[1].b: required", "$.a[2].b: type"]),
     ]
-    rows = make_frame(spark, "value string, schema string", [(json.dumps(a), json.dumps(b)) for a, b, _ in cases])
-    found = rows.select(violations(F.parse_json("value"), F.parse_json("schema"))).collect()
-    assert [row[0] for row in found] == [expected for _, _, expected in cases]
+    assert_violations(spark, cases)
+
+
+def test_bounds_patterns_and_positional_items_hold(spark):
+    pair = [{"type": "number"}, {"type": "string"}]
+    cases = [
+        (2, {"exclusiveMinimum": 2, "exclusiveMaximum": 2}, ["$: exclusiveMinimum", "$: exclusiveMaximum"]),
+        (0.3, {"multipleOf": 0.1, "exclusiveMinimum": 0}, []),
+        (1_000_000_000_001, {"multipleOf": 2}, ["$: multipleOf"]),
+        (1, {"multipleOf": 0}, []),
+        ("ab12", {"pattern": "[0-9]+$", "format": "word"}, []),
+        ("12ab", {"pattern": "[0-9]+$"}, ["$: pattern"]),
+        ([{"a": 1, "b": 2}, {"b": 2, "a": 1.0}], {"uniqueItems": True}, ["$: uniqueItems"]),
+        ([1, "1"], {"uniqueItems": True, "prefixItems": pair}, []),
+        ([1, 2, 3], {"prefixItems": pair, "items": False}, ["$[1]: type", "$[2]: not allowed"]),
+        ([1, 2, 3], {"items": pair}, ["$[1]: type"]),
+        ({"a": 1}, {"minProperties": 2, "maxProperties": 0}, ["$: minProperties", "$: maxProperties"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_schemas_are_combined_and_references_followed(spark):
+    optional = {"properties": {"a": {"anyOf": [{"$ref": "#/$defs/count"}, {"type": "null"}]}}}
+    optional["$defs"] = {"count": {"type": "integer", "minimum": 0}}
+    either = {"oneOf": [{"type": "integer"}, {"minimum": 2}]}
+    tree = {"required": ["name"], "properties": {"parts": {"items": {"$ref": "#"}}}}
+    cases = [
+        ({"a": 3}, optional, []),
+        ({"a": None}, optional, []),
+        ({"a": -1}, optional, ["$.a: anyOf"]),
+        (1, either, []),
+        (3, either, ["$: oneOf"]),
+        (0.5, either, ["$: oneOf"]),
+        (3, {"allOf": [{"maximum": 2}, {"not": {"const": 3}}]}, ["$: maximum", "$: not"]),
+        (1, {"$ref": "#/definitions/word", "definitions": {"word": {"type": "string"}}}, ["$: type"]),
+        ({"name": 1, "parts": [{"name": 2, "parts": [{}]}]}, tree, ["$.parts[0].parts[0].name: required"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_no_value_passes_on_a_constraint_that_cannot_be_checked(spark):
+    cases = [
+        ([1], {"contains": {"const": 1}}, ["$: contains not checked"]),
+        ([1], {"not": {"contains": {"const": 1}}}, ["$: contains not checked"]),
+        ("a", {"pattern": "("}, ["$: pattern not checked"]),
+        (1, {"$ref": "other.json"}, ["$: $ref not checked"]),
+        (1, {"$ref": "#"}, ["$: $ref not checked"]),
+        (1, {"allOf": [{"$ref": "#"}]}, ["$: allOf not checked"]),
+        ({"if": 1}, {"properties": {"if": {"type": "integer"}}}, []),
+    ]
+    assert_violations(spark, cases)

@@ -1,92 +1,210 @@
 """Validating JSON values against JSON Schemas, both given as variant columns, in Spark SQL alone.
 
-Supported at any depth: type, enum, const, minimum, maximum, minLength, maxLength, minItems, maxItems,
-required, properties, additionalProperties and items. Other keywords are ignored.
+A constraint that cannot be checked is reported, so a value never passes because part of its schema was
+ignored. That concerns the keywords in `_UNSUPPORTED`, combinations (allOf, anyOf, oneOf, not) nested more
+than `_COMBINATION_DEPTH` deep, patterns that Java cannot compile, and any `$ref` that does not lead straight
+to the root or to an entry of its `$defs` or `definitions`. As in draft 7, keywords beside a `$ref` have
+no effect. Annotations, such as description and format, constrain nothing.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tracewright.operators.frames import record
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_NODES = "array<struct<path: string, value: variant, schema: variant, types: array<string>>>"
+
+_COMBINATIONS = ["allOf", "anyOf", "oneOf", "not"]
+_UNSUPPORTED = (
+    "$dynamicRef $ref additionalItems contains dependencies dependentRequired dependentSchemas if patternProperties "
+    "propertyNames unevaluatedItems unevaluatedProperties".split()
+)
+_UNCHECKED = " not checked"
+
+# An expression cannot call itself, so each level of combinations holds its own copy of the validator.
+_COMBINATION_DEPTH = 2
 
 
 def violations(value: Column, schema: Column) -> Column:
     """The ways in which a value breaks a schema, such as `$.limit: maximum`, outermost first."""
+    return _walk(_node(F.lit("$"), value, schema, schema), schema, _COMBINATION_DEPTH)
+
+
+def _walk(top: Column, root: Column, depth: int) -> Column:
+    """The violations of a node and of all below it, level by level."""
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _own_violations)))
-        return record(nodes=F.flatten(F.transform(state["nodes"], _children)), found=found)
+        own = F.transform(state["nodes"], lambda node: _own_violations(node, root, depth))
+        below = F.transform(state["nodes"], lambda node: _children(node, root))
+        return record(nodes=F.flatten(below), found=F.concat(state["found"], F.flatten(own)))
 
-    root = F.array(record(path="$", value=value, schema=schema))
-    start = record(nodes=root, found=F.array()).cast(f"struct<nodes: {_NODES}, found: array<string>>")
-    # A schema is nested no deeper than it has opening braces.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
+    start = record(nodes=F.array(top), found=F.array()).cast(f"struct<nodes: {_NODES}, found: array<string>>")
+    # A value is nested no deeper than it has opening brackets.
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(top["value"]), F.lit(r"[{\[]")))
     return F.aggregate(levels, start, descend, lambda state: state["found"])
 
 
-def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+def _node(path: Column, value: Column, schema: Column, root: Column) -> Column:
+    """A value at a path, with its types and the schema that applies to it once a reference is followed."""
+    reference = F.try_variant_get(schema, "$['$ref']", "string")
+    name, target = F.substring_index(reference, "/", -1), F.when(reference.isNull(), None).when(reference == "#", root)
+    for section in ("$defs", "definitions"):
+        entry = F.try_element_at(F.try_variant_get(root, f"$['{section}']", _OBJECT), name)
+        target = target.when(reference == F.concat(F.lit(f"#/{section}/"), name), entry)
+    return record(path=path, value=value, schema=F.coalesce(target, schema), types=_types(value))
 
 
-def _or_empty(values: Column) -> Column:
-    return F.coalesce(values, F.array())
+def _children(node: Column, root: Column) -> Column:
+    """The members or items of a value for which its schema has a schema."""
+
+    def member(entry: Column) -> Column:
+        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
+        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
+        return record(path=F.concat(node["path"], F.lit("."), entry["key"]), value=entry["value"], schema=schema)
+
+    def item(value: Column, place: Column) -> Column:
+        by_place = F.coalesce(_keyword(node, "prefixItems", _ARRAY), _keyword(node, "items", _ARRAY))
+        schema = F.coalesce(F.get(by_place, place), _keyword(node, "items", "variant"))
+        return record(path=F.format_string("%s[%d]", node["path"], place), value=value, schema=schema)
+
+    members = F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), member)
+    items = F.transform(node["value"].try_cast(_ARRAY), item)
+    described = F.filter(F.concat(_or_empty(members), _or_empty(items)), lambda child: child["schema"].isNotNull())
+    return F.transform(described, lambda child: _node(child["path"], child["value"], child["schema"], root))
 
 
 def _types(value: Column) -> Column:
     """The JSON types that a value has. A whole number has two."""
-    first = F.left(F.to_json(value), F.lit(1))
-    return (
-        F.when(first == "{", F.lit(["object"]))
-        .when(first == "[", F.lit(["array"]))
-        .when(first == '"', F.lit(["string"]))
-        .when(first.isin("t", "f"), F.lit(["boolean"]))
-        .when(first == "n", F.lit(["null"]))
-        .when(value.try_cast("double") % 1 == 0, F.lit(["number", "integer"]))
-        .otherwise(F.lit(["number"]))
+
+    def by_first_character(first: Column) -> Column:
+        return (
+            F.when(first == "{", F.lit(["object"]))
+            .when(first == "[", F.lit(["array"]))
+            .when(first == '"', F.lit(["string"]))
+            .when(first.isin("t", "f"), F.lit(["boolean"]))
+            .when(first == "n", F.lit(["null"]))
+            .when(value.try_cast("double") % 1 == 0, F.lit(["number", "integer"]))
+            .otherwise(F.lit(["number"]))
+        )
+
+    return _once(F.left(F.to_json(value), F.lit(1)), by_first_character)
+
+
+def _own_violations(node: Column, root: Column, depth: int) -> Column:
+    def broken(tests: Mapping[str, Column]) -> Column:
+        return F.array(*(F.when(test, name) for name, test in tests.items()))
+
+    kind = node["types"][0]
+    of_its_type = (
+        F.when(kind == "number", broken(_number_faults(node)))
+        .when(kind == "string", broken(_string_faults(node)))
+        .when(kind == "array", broken(_array_faults(node)))
+        .when(kind == "object", broken(_size_faults(node, "Properties", F.size(node["value"].try_cast(_OBJECT)))))
+    )
+    beyond_reach = F.lit(_UNSUPPORTED if depth else _UNSUPPORTED + _COMBINATIONS)
+    unchecked = F.array_intersect(F.map_keys(node["schema"].try_cast(_OBJECT)), beyond_reach)
+    required = _keyword(node, "required", "array<string>")
+    absent = F.array_except(required, F.map_keys(node["value"].try_cast(_OBJECT)))
+    return F.concat(
+        _worded(node, "%s: %s", F.concat(broken(_general_faults(node)), _or_empty(of_its_type))),
+        _worded(node, f"%s: %s{_UNCHECKED}", unchecked),
+        _worded(node, "%s.%s: required", absent),
+        _combined_violations(node, root, depth) if depth else F.array(),
     )
 
 
-def _own_violations(node: Column) -> Column:
-    value = node["value"]
-    types, canonical = _types(value), F.to_json(value)
-    number = F.when(F.array_contains(types, "number"), value.try_cast("double"))
-    length = F.when(F.array_contains(types, "string"), F.length(value.try_cast("string")))
-    n_items = F.array_size(value.try_cast(_ARRAY))
+def _general_faults(node: Column) -> dict[str, Column]:
     allowed_types = F.coalesce(_keyword(node, "type", "array<string>"), F.split(_keyword(node, "type", "string"), ","))
     choices = F.transform(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice))
-    broken = {
-        "not allowed": F.to_json(node["schema"]) == "false",
-        "type": ~F.arrays_overlap(types, allowed_types),
-        "enum": ~F.array_contains(choices, canonical),
-        "const": canonical != F.to_json(_keyword(node, "const", "variant")),
+    return {
+        "not allowed": ~node["schema"].try_cast("boolean"),
+        "type": ~F.arrays_overlap(allowed_types, node["types"]),
+        "enum": ~F.array_contains(choices, F.to_json(node["value"])),
+        "const": F.to_json(_keyword(node, "const", "variant")) != F.to_json(node["value"]),
+    }
+
+
+def _number_faults(node: Column) -> dict[str, Column]:
+    number = node["value"].try_cast("double")
+    times = F.try_divide(number, _keyword(node, "multipleOf", "double"))
+    return {
         "minimum": number < _keyword(node, "minimum", "double"),
         "maximum": number > _keyword(node, "maximum", "double"),
-        "minLength": length < _keyword(node, "minLength", "long"),
-        "maxLength": length > _keyword(node, "maxLength", "long"),
-        "minItems": n_items < _keyword(node, "minItems", "long"),
-        "maxItems": n_items > _keyword(node, "maxItems", "long"),
+        "exclusiveMinimum": number <= _keyword(node, "exclusiveMinimum", "double"),
+        "exclusiveMaximum": number >= _keyword(node, "exclusiveMaximum", "double"),
+        # Decimal fractions are not exact as doubles: 0.3 / 0.1 is just below 3.
+        "multipleOf": F.abs(times - F.rint(times)) > 1e-15 * F.abs(times),
     }
-    own = F.array(*(F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in broken.items()))
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT)))
-    required = F.transform(absent, lambda name: F.concat(node["path"], F.lit("."), name, F.lit(": required")))
-    return F.array_compact(F.concat(own, _or_empty(required)))
 
 
-def _children(node: Column) -> Column:
-    """The members or items of a value for which its schema has a schema."""
+def _string_faults(node: Column) -> dict[str, Column]:
+    text, pattern = node["value"].try_cast("string"), _keyword(node, "pattern", "string")
+    # Matching against a malformed pattern would fail the job, so it is compiled on trial first.
+    compiled = F.when(pattern.isNotNull(), F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern))
+    return {
+        **_size_faults(node, "Length", F.length(text)),
+        "pattern": ~F.regexp_like(text, compiled),
+        f"pattern{_UNCHECKED}": pattern.isNotNull() & compiled.isNull(),
+    }
 
-    def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return record(path=F.concat(node["path"], F.lit("."), entry["key"]), value=entry["value"], schema=schema)
 
-    def item(value: Column, place: Column) -> Column:
-        path = F.format_string("%s[%d]", node["path"], place)
-        return record(path=path, value=value, schema=_keyword(node, "items", "variant"))
+def _array_faults(node: Column) -> dict[str, Column]:
+    items = node["value"].try_cast(_ARRAY)
+    distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+    repeats = _keyword(node, "uniqueItems", "boolean") & (F.size(distinct) < F.size(items))
+    return {**_size_faults(node, "Items", F.size(items)), "uniqueItems": repeats}
 
-    members = F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), member)
-    items = F.transform(node["value"].try_cast(_ARRAY), item)
-    return F.filter(F.concat(_or_empty(members), _or_empty(items)), lambda child: child["schema"].isNotNull())
+
+def _size_faults(node: Column, unit: str, size: Column) -> dict[str, Column]:
+    least, most = f"min{unit}", f"max{unit}"
+    return {least: _keyword(node, least, "long") > size, most: _keyword(node, most, "long") < size}
+
+
+def _combined_violations(node: Column, root: Column, depth: int) -> Column:
+    """What allOf, anyOf, oneOf and not find, from holding the value against each of their schemas."""
+
+    def branches(keyword: str) -> Column:
+        single = F.array_compact(F.array(_keyword(node, keyword, "variant")))
+        schemas = single if keyword == "not" else _or_empty(_keyword(node, keyword, _ARRAY))
+        return F.transform(schemas, lambda schema: record(keyword=keyword, schema=schema))
+
+    def outcome(branch: Column) -> Column:
+        found = _walk(_node(node["path"], node["value"], branch["schema"], root), root, depth - 1)
+        return record(keyword=branch["keyword"], found=found)
+
+    def verdict(outcomes: Column) -> Column:
+        def found_by(*keywords: str) -> Column:
+            return F.filter(outcomes, lambda one: one["keyword"].isin(*keywords))["found"]
+
+        def n_met(keyword: str) -> Column:
+            met = F.filter(found_by(keyword), lambda found: F.size(found) == 0)
+            return F.when(F.size(found_by(keyword)) > 0, F.size(met))
+
+        tests = {"anyOf": n_met("anyOf") == 0, "oneOf": n_met("oneOf") != 1, "not": n_met("not") > 0}
+        broken = _worded(node, "%s: %s", F.array(*(F.when(test, name) for name, test in tests.items())))
+        # These two can hold because a branch fails, which is in doubt if the branch was not wholly checked.
+        doubts = F.filter(F.flatten(found_by("oneOf", "not")), lambda fault: fault.endswith(_UNCHECKED))
+        return F.when(F.size(outcomes) > 0, F.concat(F.flatten(found_by("allOf")), broken, doubts))
+
+    return _or_empty(_once(F.transform(F.concat(*map(branches, _COMBINATIONS)), outcome), verdict))
+
+
+def _keyword(node: Column, name: str, kind: str) -> Column:
+    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+
+
+def _worded(node: Column, template: str, names: Column) -> Column:
+    """One message per name that is not null, from a template for the node's path and the name."""
+    return F.transform(F.array_compact(_or_empty(names)), lambda name: F.format_string(template, node["path"], name))
+
+
+def _or_empty(values: Column) -> Column:
+    return F.coalesce(values, F.array())
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, evaluating the value a single time. Spark shares no subexpressions inside lambdas."""
+    return F.transform(F.array(value), use)[0]

@@ -27,10 +27,11 @@ def format_conversations(messages: DataFrame, tools: DataFrame, turns_per_part:
     has to fit one task, each `turns_per_part` turns make a row of their own; links cross these parts.
 
     Nothing is dropped. `problems` names unknown tools, arguments that are not JSON (kept as a string)
-    or break their schema, calls without an id or a result, reused ids, results without a call or after the
-    first, and dependencies that are unknown, later or cyclic. Equal rows count once, and different rows of
-    one turn are ordered by a hash of their content. A null conv_id is a conversation like any other, and
-    null turns make a null part. A result's own tool_calls and all other columns are ignored.
+    or break their schema, constraints that cannot be checked (see `json_schema`), calls without an id or a
+    result, reused ids, results without a call or after the first, and dependencies that are unknown, later
+    or cyclic. Equal rows count once, and different rows of one turn are ordered by a hash of their content.
+    A null conv_id is a conversation like any other, and null turns make a null part. A result's own
+    tool_calls and all other columns are ignored.
     """
     rows = _placed(messages)
     is_result, has_calls = F.col("tool_call_id").isNotNull(), F.coalesce(F.array_size("tool_calls") > 0, F.lit(False))
