@@ -34,6 +34,15 @@ PAGES = {
     "bare divisions": f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div><div>We use cookies here.</div>",
     "sections": f"<div><h1>Harbour news</h1><section><p>{FIRST}<p>Yes</section>"
     f"<section><p>{SECOND}</section></div>{MENU}",
+    "topics as classes": f"<article class='post category-social tag-ads has-comments'>{BODY}</article>"
+    f"<div id='comments'><p>{REMARK}</div>",
+    "teasers as articles": f"<div>{BODY}</div><div><article><h3>Ferry times</h3><p>They change in May.</article></div>",
+    "replies as articles": f"<article>{BODY}<section><article><p>Sam<p>{REMARK}</article></section></article>",
+    "header of a post": f"<div class='header'><h1>Site</h1></div><div class='post'><div class='post-header'>"
+    f"<h1>Harbour news</h1><p>By A. Writer</div><p>{FIRST}<p>Yes<p>{SECOND}</div>",
+    "long unmarked thread": f"<div>{BODY}</div><div>{f'<div><p>Sam<p>{SECOND}</div>' * 30}</div>",
+    "announced thread": f"<article>{BODY}<div><h2>2 Comments</h2><p>{REMARK}<p>{REMARK}</div></article>",
+    "form around a long thread": f"<form><div>{BODY}</div><div class='comments'><p>{REMARK}<p>{REMARK}</div></form>",
 }
 
 

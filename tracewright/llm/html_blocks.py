@@ -35,6 +35,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as `has-comments` and `tag-social` say what an element holds or is about, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_][\w-]*+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -134,7 +136,7 @@ def _read_attributes(source: str) -> tuple[frozenset[str], bool]:
     attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(source)}
     naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
-    return frozenset(map(str.lower, _NAME_WORD.findall(naming))), hidden
+    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", naming)))), hidden
 
 
 def _decode_references(text: str) -> str:

@@ -7,9 +7,7 @@ lone link or a short line inside an article, and drops a list of links or a stra
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from enum import Enum
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +16,9 @@ from pyspark.sql import DataFrame
 from tracewright.llm.batches import Batches, Columns, annotate, map_batches
 from tracewright.llm.columns import bounded_sample, text_of
 from tracewright.llm.counts import to_arrays
-from tracewright.llm.html_blocks import HEADINGS, Block, Element, parse_page
+from tracewright.llm.html_blocks import HEADINGS, Block, parse_page
 from tracewright.llm.min_cut import min_cut_labels
-
-# Tags, and words in classes, ids and roles, by which authors mark an article and what surrounds it.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice "
-    "notification pager pagination popup promo promotion recommended related replies reply respond share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets".split()
-)
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
-_TEXT_LEVEL_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
-_SENTENCE_ENDS = tuple(".!?:;\"”»)。！？")
+from tracewright.llm.page_layout import SENTENCE_ENDS, Place, locate
 
 # The classifier's weights before it has seen a page, in the order of `features`, and how firmly they are held.
 PRIOR_WEIGHTS = (-2.0, 1.0, -6.0, 1.0, 1.5)
@@ -45,19 +31,10 @@ _ADJACENCY, _KINSHIP = 0.5, 1.0
 _CAPACITY_UNITS = 100
 
 
-class Place(Enum):
-    """Where the markup puts a block, valued as log odds of content."""
-
-    ARTICLE = 5.0
-    NEARBY = 0.0
-    OUTSIDE = -5.0
-    FURNITURE = -12.0
-
-
 def features(block: Block) -> tuple[float, ...]:
     """A constant, the log of the length in words, the share of link text, a closing mark, and being a heading."""
     length = math.log1p(len(block.text) / 6)
-    return 1.0, length, block.link_share, block.text.endswith(_SENTENCE_ENDS), block.element.box.tag in HEADINGS
+    return 1.0, length, block.link_share, block.text.endswith(SENTENCE_ENDS), block.element.box.tag in HEADINGS
 
 
 def fit_block_classifier(
@@ -125,99 +102,10 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     return "\n".join(block.text for block, is_content in zip(blocks, labels) if is_content)
 
 
-def locate(elements: list[Element], blocks: list[Block]) -> list[Place]:
-    """The place of each block.
-
-    The article is the container with the most prose outside furniture, widened to the `article` or
-    `main` element around it. If the headline is just outside it, what shares that container is nearby.
-    """
-    furniture = _furniture(elements, blocks)
-    container_of = _containers(elements, [block for block in blocks if block.element not in furniture])
-    prose, headlined = Counter(), set()
-    for block in blocks:
-        if block.element not in furniture:
-            inner = container_of[block.element]
-            containers = [inner, container_of[inner.parent]] if inner.parent else [inner]
-            for container, share in zip(containers, (1, 0.5)):
-                prose[container] += share * len(block.text) * (1 - block.link_share)
-            if block.element.box.tag == "h1":
-                headlined.update(containers)
-    if not prose:
-        return [Place.FURNITURE] * len(blocks)
-
-    landmarks = {}
-    for element in elements:
-        outer = landmarks.get(element.parent)
-        landmarks[element] = element if _is_landmark(element) and not (outer and outer.tag == "article") else outer
-
-    def merit(container: Element) -> tuple[bool, float]:
-        n_signs = (container in headlined) + (not container.names.isdisjoint(_CONTENT_NAMES))
-        return bool(landmarks[container] and prose[container]), prose[container] * (1 + n_signs)
-
-    core = max(prose, key=merit)
-    article = landmarks[core] or core
-    marks, outer = {article: Place.ARTICLE}, container_of.get(article.parent)
-    if outer in headlined and article not in headlined and (_is_landmark(outer) or not _is_landmark(article)):
-        marks[outer] = Place.NEARBY
-    for element in elements:
-        marks.setdefault(element, marks.get(element.parent, Place.OUTSIDE))
-    return [Place.FURNITURE if block.element in furniture else marks[block.element] for block in blocks]
-
-
-def _is_landmark(element: Element) -> bool:
-    return element.tag in ("article", "main")
-
-
 def _is_clear_example(block: Block, place: Place) -> bool:
     return block.link_share < 0.5 if place is Place.ARTICLE else place is not Place.NEARBY
 
 
-def _containers(elements: list[Element], blocks: list[Block]) -> dict[Element, Element]:
-    """For each element, the nearest one at or above it that is a landmark or joins several parts with text."""
-    n_parts = Counter(block.element for block in blocks)
-    for element in reversed(elements):
-        n_parts[element.parent] += n_parts[element] > 0
-    container_of = {}
-    for element in elements:
-        groups = _is_landmark(element) or (n_parts[element] > 1 and element.tag not in _TEXT_LEVEL_TAGS)
-        container_of[element] = element if groups else container_of.get(element.parent, element)
-    return container_of
-
-
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements in or under a mark of furniture.
-
-    A mark on a wrapper of the whole page, such as the class `has-sidebar`, is void. So is that on the
-    headings in an article's own header.
-    """
-    sizes, with_headline, with_main = Counter(), set(), set()
-    for block in blocks:
-        sizes[block.element] += len(block.text) * (1 - block.link_share)
-    for element in reversed(elements):
-        sizes[element.parent] += sizes[element]
-        if element.tag == "h1" or element in with_headline:
-            with_headline.add(element.parent)
-        if element.tag == "main" or element in with_main:
-            with_main.add(element.parent)
-
-    furniture, in_landmark, own_header = set(), set(), set()
-    for element in elements:
-        marks = element.names & _FURNITURE_NAMES | {element.tag} & _FURNITURE_TAGS
-        is_most = element in with_headline and sizes[element] > sizes[None] / 2 and "header" not in marks
-        if element.tag in ("html", "body", "main") or element in with_main or is_most:
-            marks = set()
-        if element.parent in in_landmark or _is_landmark(element):
-            in_landmark.add(element)
-        opens_header = marks == {"header"} and element in in_landmark and element.parent not in furniture
-        if opens_header or (element.parent in own_header and marks <= {"header"}):
-            if element.tag in HEADINGS:
-                continue
-            own_header.add(element)
-        if marks or element.parent in furniture:
-            furniture.add(element)
-    return furniture
-
-
 def _smoothness(blocks: list[Block], places: list[Place]) -> Iterator[tuple[int, int, int]]:
     """Edges to the previous block and the previous sibling. None crosses the border of marked furniture."""
     last_child = {}
