@@ -73,5 +73,11 @@ def test_odd_vectors_link_with_nothing_and_extreme_scales_do_no_harm(spark):
     assert_rows(found, [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *alone])
 
 
+def test_copies_are_recognised_despite_signed_zeros_and_told_from_vectors_with_nulls(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, -0.0], 1), (3, [1.0, None, 0.0], 1), (4, [0.0, 1.0], 1), (5, [1.0, 0.0], 2)]
+    found = near_duplicate_vectors(make_frame(spark, COLUMNS, rows))
+    assert_rows(found, [(1, 1, 1, True), (2, 1, 1, False), *((key, 0, key, True) for key in (3, 4, 5))])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_vectors(make_frame(spark, COLUMNS, [])).collect() == []

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tracewright.llm.arrays import offsets_of, owners_of, ranges
 from tracewright.llm.batches import Batches, Columns, annotate, visit_blocks
 from tracewright.llm.columns import bounded_sample, named
+from tracewright.operators.frames import record, stack
 from tracewright.operators.graphs import connected_components
 from tracewright.sources.scratch import materialize
 
@@ -159,7 +160,8 @@ def near_duplicate_vectors(
     rows = embeddings.select(named(id_column).cast("long").alias("id"), content.alias("content")).dropna(subset="id")
     rows = materialize(rows.groupBy("id").agg(F.max("content").alias("content")).select("id", "content.*"))
 
-    usable = rows.where(F.col("label").isNotNull() & _has_direction(F.col("vector")))
+    is_usable = F.col("label").isNotNull() & _has_direction(F.col("vector")).eqNullSafe(True)
+    usable = rows.where(is_usable)
     classes = materialize(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     routed = materialize(_route(classes, *_fit(classes, min_cosine, target_recall, sample_size, cell_vectors)))
     n_chunks = F.ceil(F.count("*") / block_vectors).alias("n_chunks")
@@ -171,11 +173,13 @@ def near_duplicate_vectors(
 
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     forest = found.where(F.col("id") != F.col("other")).select("id", "other").toDF("a", "b")
-    linked = classes.join(degrees, "id", "left").join(connected_components(forest).toDF("id", "root"), "id", "left")
+    linked = classes.select("id", "copies", _fingerprint()).join(degrees, "id", "left")
+    linked = linked.join(connected_components(forest).toDF("id", "root"), "id", "left")
     n_links = F.zeroifnull("n_links") + F.col("copies") - 1
-    linked = materialize(linked.select("label", "vector", n_links.alias("n"), F.coalesce("root", "id").alias("root")))
+    linked = materialize(linked.select("fingerprint", n_links.alias("n"), F.coalesce("root", "id").alias("root")))
+    placed = usable.select("id", _fingerprint()).join(linked, "fingerprint")
     component = F.coalesce("root", "id")
-    return rows.join(linked, ["label", "vector"], "left").select(
+    return stack(placed, rows.where(~is_usable).select("id")).select(
         F.col("id").alias(id_column),
         F.zeroifnull("n").alias("n_links"),
         component.alias("component_id"),
@@ -196,6 +200,12 @@ def unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     return units
 
 
+def _fingerprint() -> Column:
+    """128 bits that stand for a usable vector and its label, so that results are joined back without the vectors."""
+    high, low = (F.xxhash64(F.lit(seed), "label", "vector") for seed in range(2))
+    return record(high=high, low=low).alias("fingerprint")
+
+
 def _has_direction(vector: Column) -> Column:
     # NaN counts as greater than infinity.
     largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
@@ -278,7 +288,7 @@ def _verify(placements: DataFrame, min_cosine: float) -> DataFrame:
         units = unit_vectors(residents["vector"], width)
         roots, degrees = ids.copy(), np.zeros(len(ids), np.int64)
 
-        def record(others: pa.RecordBatch, linked: np.ndarray) -> Columns:
+        def tally(others: pa.RecordBatch, linked: np.ndarray) -> Columns:
             found = []
             for row in np.flatnonzero(linked.any(axis=1)):
                 other, partners = others["id"][row].as_py(), np.flatnonzero(linked[row])
@@ -290,14 +300,14 @@ def _verify(placements: DataFrame, min_cosine: float) -> DataFrame:
             return np.array(found, np.int64).reshape(-1, 3).T
 
         if cell >= 0:
-            yield record(residents, np.tril(units @ units.T >= min_cosine, -1))
+            yield tally(residents, np.tril(units @ units.T >= min_cosine, -1))
         for batch in visitors:
             for start in range(0, len(batch), _ROWS_PER_PRODUCT):
                 part = batch.slice(start, _ROWS_PER_PRODUCT)
                 homes = part["home"].to_numpy()
                 # Two vectors that visit each other's cells are counted in the later of the two.
                 elsewhere = (homes > cell)[:, None] & _visits(residents["cells"], homes)
-                yield record(part, (unit_vectors(part["vector"], width) @ units.T >= min_cosine) & ~elsewhere)
+                yield tally(part, (unit_vectors(part["vector"], width) @ units.T >= min_cosine) & ~elsewhere)
         yield ids[degrees > 0], ids[degrees > 0], degrees[degrees > 0]
 
     return visit_blocks(placements, [*_CELL, "chunk"], compare, "id long, other long, n_links long")
