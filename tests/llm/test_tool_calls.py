@@ -70,7 +70,7 @@ def test_json_is_canonical_and_repeated_rows_count_once(formatted):
         {"role": "tool", "content": "ok", "tool_call_id": "c"},
     ]
     canonical = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert tuple(formatted[1, 0]) == (1, 0, canonical, 3, 1, 1, [], True)
+    assert tuple(formatted[1, 0]) == (1, 0, canonical, 3, 1, 1, [], True, 0)
 
 
 def test_calls_follow_their_dependencies_and_results_their_calls(formatted):
@@ -100,7 +100,7 @@ def test_every_fault_is_named_and_nothing_is_dropped(formatted):
 
 def test_nulls_ties_and_long_texts_are_kept(formatted):
     assert set(formatted) == {(1, 0), (2, 0), (3, 0), (None, 0), (4, None)}
-    assert formatted[None, 0][3:] == (5, 1, 1, [], True) and len(formatted[None, 0].json) > 2_000_000
+    assert formatted[None, 0][3:] == (5, 1, 1, [], True, 0) and len(formatted[None, 0].json) > 2_000_000
 
 
 def test_a_long_conversation_is_written_in_parts_by_hash_joins_without_python(spark):
@@ -113,6 +113,23 @@ def test_a_long_conversation_is_written_in_parts_by_hash_joins_without_python(sp
         assert "ShuffledHashJoin" in plan_of(parts) and "Python" not in plan_of(parts)
 
 
+def test_a_crowd_of_tied_turns_is_cut_into_pieces_that_keep_its_order(spark):
+    rows = [say(None, turn, f"remark {number}") for turn in (None, 0, 1) for number in range(200)]
+    rows += [ask(None, 1, call("a")), answer(None, 2, "a"), *[say(1, 0, "a"), say(1, 1, "b")] * 100]
+    messages, tools = make_frame(spark, MESSAGES, rows), make_frame(spark, "name string, parameters string", TOOLS)
+    cut, whole = (
+        format_conversations(messages, tools, messages_per_piece=size).orderBy("conv_id", "part", "piece").collect()
+        for size in (20, 1000)
+    )
+
+    def in_order(pieces):
+        return [message for piece in pieces for message in json.loads(piece.json)["messages"]]
+
+    assert len(whole) == 3 and in_order(cut) == in_order(whole) and len(in_order(cut)) == 604
+    assert max(piece.n_messages for piece in cut) <= 40
+    assert [piece.n_messages for piece in cut if piece.conv_id == 1] == [2]
+
+
 def test_empty_tables_give_no_conversations(spark):
     tools = make_frame(spark, "name string, parameters string", [])
     assert format_conversations(make_frame(spark, MESSAGES, []), tools).collect() == []

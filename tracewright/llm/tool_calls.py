@@ -18,13 +18,17 @@ CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_
 _OWN_RANK = -1
 
 
-def format_conversations(messages: DataFrame, tools: DataFrame, turns_per_part: int = 1024) -> DataFrame:
-    """One row (conv_id, part, json, n_messages, n_calls, n_linked, problems, valid) per conversation.
+def format_conversations(
+    messages: DataFrame, tools: DataFrame, turns_per_part: int = 1024, messages_per_piece: int = 4096
+) -> DataFrame:
+    """One row (conv_id, part, json, n_messages, n_calls, n_linked, problems, valid, piece) per conversation.
 
     `messages` has conv_id, turn, role, text, tool_calls (`CALLS_TYPE`) and, on results, tool_call_id.
     `tools` has a name and its JSON Schema in `parameters`; of several for one name the greatest counts.
     The JSON has sorted keys and no white space, and leaves out null fields. So that no conversation
     has to fit one task, each `turns_per_part` turns make a row of their own; links cross these parts.
+    A part in which ties put more than `messages_per_piece` messages is cut further. Its rows follow
+    each other by rising `piece`, which is otherwise 0.
 
     Nothing is dropped. `problems` names unknown tools, arguments that are not JSON (kept as a string)
     or break their schema, constraints that cannot be checked (see `json_schema`), calls without an id or a
@@ -43,8 +47,8 @@ def format_conversations(messages: DataFrame, tools: DataFrame, turns_per_part:
     entries = stack(plain, _call_entries(calls, links), _result_entries(results, links))
     problems = F.coalesce("problems", F.array()).alias("problems")
     entry = F.struct("place", "json", problems, *(F.zeroifnull(name).alias(name) for name in ("n_calls", "n_linked")))
-    part = F.floor(F.col("place.turn") / turns_per_part).alias("part")
-    parts = entries.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+    entries = _divided(entries, rows, turns_per_part, messages_per_piece)
+    parts = entries.groupBy("conv_id", "part", "piece").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
 
     problems = F.flatten("entries.problems")
     return parts.select(
@@ -55,6 +59,7 @@ def format_conversations(messages: DataFrame, tools: DataFrame, turns_per_part:
         *(_total(F.col("entries")[name]).alias(name) for name in ("n_calls", "n_linked")),
         problems.alias("problems"),
         (F.size(problems) == 0).alias("valid"),
+        "piece",
     )
 
 
@@ -83,6 +88,19 @@ def _placed(messages: DataFrame) -> DataFrame:
     return rows.withColumn("place", record(turn=F.col("turn").cast("long"), content=content, rank=_OWN_RANK))
 
 
+def _divided(entries: DataFrame, rows: DataFrame, turns_per_part: int, messages_per_piece: int) -> DataFrame:
+    """Add `part` and `piece`. A crowded part is cut by turn, and each turn by ranges of the hash that orders it."""
+    turn, n_ranges = F.col("place.turn"), F.col("n_ranges")
+    section = record(conv_id=F.col("conv_id"), part=F.floor(turn / turns_per_part)).alias("section")
+    sizes = rows.select(section, "place.turn", "place.content").distinct().groupBy("section")
+    crowded = materialize(sizes.agg(F.ceil(F.count("*") / messages_per_piece).alias("n_ranges")).where(n_ranges > 1))
+
+    share = F.shiftright("place.content", 32) / float(1 << 32) + 0.5
+    piece = F.zeroifnull(F.pmod(turn, F.lit(turns_per_part))) * n_ranges + F.floor(share * n_ranges)
+    sized = entries.select("*", section).join(crowded, "section", "left")
+    return sized.withColumns({"part": F.col("section.part"), "piece": F.zeroifnull(piece)})
+
+
 def _link(call_id: Column) -> Column:
     """The join key of a call. As fields of a struct, null conversation ids match each other."""
     return record(conv_id=F.col("conv_id"), id=call_id)
