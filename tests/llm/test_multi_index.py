@@ -79,5 +79,11 @@ def test_copies_are_recognised_despite_signed_zeros_and_told_from_vectors_with_n
     assert_rows(found, [(1, 1, 1, True), (2, 1, 1, False), *((key, 0, key, True) for key in (3, 4, 5))])
 
 
+def test_rows_that_share_an_id_count_once_by_their_greatest_vector(spark):
+    rows = [(1, [0.0, 1.0], 1), (1, [1.0, 0.0], 1), (1, None, None), (2, [1.0, 0.0], 1), (3, [0.0, 1.0], 1)]
+    found = near_duplicate_vectors(make_frame(spark, COLUMNS, rows))
+    assert_rows(found, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_vectors(make_frame(spark, COLUMNS, [])).collect() == []

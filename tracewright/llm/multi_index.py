@@ -158,9 +158,9 @@ def near_duplicate_vectors(
         vector = vector.cast("array<double>")
     content = F.struct(named(label_column).cast("string").alias("label"), vector.alias("vector"))
     rows = embeddings.select(named(id_column).cast("long").alias("id"), content.alias("content")).dropna(subset="id")
-    rows = materialize(rows.groupBy("id").agg(F.max("content").alias("content")).select("id", "content.*"))
+    rows = _one_per_id(rows).select("id", "content.*")
 
-    is_usable = F.col("label").isNotNull() & _has_direction(F.col("vector")).eqNullSafe(True)
+    is_usable = F.coalesce(F.col("label").isNotNull() & _has_direction(F.col("vector")), F.lit(False))
     usable = rows.where(is_usable)
     classes = materialize(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     routed = materialize(_route(classes, *_fit(classes, min_cosine, target_recall, sample_size, cell_vectors)))
@@ -200,6 +200,13 @@ def unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     return units
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """The greatest `content` of each id. Ids are counted on their own, so if few repeat, few vectors are shuffled."""
+    repeated = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    greatest = rows.join(repeated, "id", "semi").groupBy("id").agg(F.max("content").alias("content"))
+    return rows.join(repeated, "id", "anti").union(greatest)
+
+
 def _fingerprint() -> Column:
     """128 bits that stand for a usable vector and its label, so that results are joined back without the vectors."""
     high, low = (F.xxhash64(F.lit(seed), "label", "vector") for seed in range(2))
