@@ -22,6 +22,12 @@ def prose(seed: int, n_words: int = 120, lang: str = "aa") -> str:
     return "\n".join(" ".join(words[start : start + 15]) for start in range(0, n_words, 15))
 
 
+def gibberish(seed: int, n_words: int = 80, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
+    """Words of random letters, made up to be junk."""
+    dice = random.Random(seed)
+    return " ".join("".join(dice.choices(letters, k=7)) for _ in range(n_words))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, gibberish, prose, with_clashes, words_of
 from tracewright.llm.kneser_ney import END, START, fit_kneser_ney, modified_discounts
 from tracewright.llm.quality import judge_quality, measure
+from tracewright.llm.queries import document_quality
 from tracewright.llm.text import Texts
 
 
@@ -108,5 +109,21 @@ def test_text_that_is_too_predictable_falls_below_the_band(spark):
     assert rejected[0].perplexity < rejected[0].min_perplexity
 
 
+def test_a_junk_source_of_a_third_of_the_rows_does_not_lift_the_band(spark, tmp_path):
+    rows = [(key, prose(key) if key < 100 else gibberish(key), "aa") for key in range(150)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {row.doc_id for row in document_quality(spark, str(tmp_path)).collect() if row.kept} == set(range(100))
+
+
+def test_a_predictable_family_does_not_lower_the_band(spark, tmp_path):
+    # Form letters made up for the test, which differ only in their last word.
+    letter = " ".join(f"clause{number}" for number in range(200))
+    rows = [(key, prose(key) if key < 100 else f"{letter} clause{key}", "aa") for key in range(130)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    rejected = document_quality(spark, str(tmp_path)).where("not kept").collect()
+    assert {row.doc_id for row in rejected} == set(range(100, 130))
+    assert all(row.perplexity < row.min_perplexity and not row.base_failed for row in rejected)
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(documents(spark, [])).collect() == []

@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracewright.sources.scratch import materialize
+
 WHITE_SPACE = " \t\n\v\f\r"
 
 _OVERSAMPLING = 2
@@ -60,6 +62,13 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     return thinned.distinct().orderBy(draw).limit(size)
 
 
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row of each non-null key. Keys are counted on their own, so if few repeat, few whole rows are shuffled."""
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    folded = rows.join(repeated, key, "semi").dropDuplicates([key])
+    return rows.join(repeated, key, "anti").union(folded).select(*map(named, rows.columns))
+
+
 def categories(rows: DataFrame, value: Column, limit: int) -> list[str | None]:
     """The distinct values of a label, in order with null first. More than `limit` of them is an error."""
     found = rows.select(value.alias("value")).distinct().orderBy("value").limit(limit + 1).collect()

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import SortedHashArray, mix, owners_of, row_sums
+from tracewright.llm.bands import ordinary_bands
 from tracewright.llm.batches import Columns, annotate
-from tracewright.llm.columns import categories, category_number, text_of
+from tracewright.llm.columns import categories, category_number, one_per_key, text_of
 from tracewright.llm.counts import MAX_LANGUAGES
 from tracewright.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
 from tracewright.llm.text import Texts, Words
@@ -40,16 +41,14 @@ class Measures(NamedTuple):
 class Rules:
     """The limits that a document is held to.
 
-    The band of a language runs from the `low_quantile` of its reference documents' perplexities,
-    divided by `margin`, to their `high_quantile` times `margin`. The low quantile is extreme so that
-    texts which are predictable only because the corpus has many copies of them are left to deduplication.
+    The band of a language lies around the median perplexity of its distinct reference texts. It is as wide
+    as their median deviation suggests, and at least a factor of `margin` to either side, so junk cannot set
+    its own limit while it is a minority. Exact copies count once and are left to deduplication.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_reference_symbol_percent: int = 10
-    low_quantile: float = 0.001
-    high_quantile: float = 0.9
     margin: float = 6.0
     min_reference_documents: int = 5
 
@@ -77,22 +76,23 @@ def judge_quality(
     A row is kept if it passes the rules and lies in its language's band, ends included. Without a
     `model`, one is fitted on all reference documents. A null language is a language of its own, and one
     with too few reference documents has a null band, which rejects nothing. A null text has no words
-    and fails. Repeated rows are counted and returned each time. `keep` names the columns to carry
-    along, by default all; added columns replace their namesakes.
+    and fails. Rows of equal text and language share a `text_key`, count once and are returned each time.
+    `keep` names the columns to carry along, by default all; added columns replace their namesakes.
     """
     model = model or fit_reference_model(documents, rules, text_column, language_column)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def score(texts: pa.Array, numbers: pa.Array) -> Columns:
+    def score(texts: pa.Array, numbers: pa.Array, keys: pa.Array) -> Columns:
         content = Texts(texts)
         words = content.words()
         measures = measure(content, words)
         perplexities = shared.value.perplexities(words, numbers.to_numpy())
-        return *measures, rules.fails(measures), rules.is_reference(measures), perplexities, numbers
+        return *measures, rules.fails(measures), rules.is_reference(measures), perplexities, numbers, keys
 
     added = ", ".join(f"{name} long" for name in Measures._fields)
-    added += ", base_failed boolean, is_reference boolean, perplexity double, model_number long"
+    added += ", base_failed boolean, is_reference boolean, perplexity double, model_number long, text_key long"
     inputs = [text_of(text_column), category_number(text_of(language_column), model.languages)]
+    inputs.append(F.xxhash64(*inputs))
     scored = materialize(annotate(documents, inputs, score, added, keep))
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     banded = scored.withColumns(_bands(scored, len(model.languages), rules))
@@ -102,13 +102,15 @@ def judge_quality(
 def fit_reference_model(
     documents: DataFrame, rules: Rules = Rules(), text_column: str = "text", language_column: str = "lang"
 ) -> KneserNeyModel:
-    """Fit the n-gram model on every document that the rules take for prose."""
+    """Fit the n-gram model on every distinct text that the rules take for prose."""
 
     def is_reference(texts: Texts, words: Words) -> np.ndarray:
         return rules.is_reference(measure(texts, words))
 
     languages = categories(documents, text_of(language_column), MAX_LANGUAGES)
-    return fit_kneser_ney(documents, languages, is_reference, text_column=text_column, language_column=language_column)
+    rows = documents.select(text_of(text_column).alias("text"), text_of(language_column).alias("lang"))
+    distinct = one_per_key(rows.withColumn("text_key", F.xxhash64("text", "lang")), "text_key")
+    return fit_kneser_ney(distinct, languages, is_reference)
 
 
 def measure(texts: Texts, words: Words) -> Measures:
@@ -144,13 +146,10 @@ def _count_repeated_words(words: Words, width: int = 3) -> np.ndarray:
 
 
 def _bands(scored: DataFrame, n_languages: int, rules: Rules) -> dict[str, Column]:
-    # On a grid of one percent, the exact quantiles of all documents need a few thousand counters per language.
-    quantiles = F.percentile(F.round(F.log("perplexity"), 2), [rules.low_quantile, rules.high_quantile])
-    found = scored.where("is_reference").groupBy("model_number").agg(F.count("*"), quantiles)
-    lows, highs = [None] * n_languages, [None] * n_languages
-    for number, n_documents, (low, high) in found.collect():
-        if number < n_languages and n_documents >= rules.min_reference_documents:
-            lows[number], highs[number] = float(np.exp(low) / rules.margin), float(np.exp(high) * rules.margin)
+    reference = scored.where("is_reference").select("text_key", "model_number", "perplexity").distinct()
+    bands = ordinary_bands(reference, "model_number", "perplexity", rules.margin, rules.min_reference_documents)
+    lows = [bands[number].low if number in bands else None for number in range(n_languages)]
+    highs = [bands[number].high if number in bands else None for number in range(n_languages)]
     limits = {"min_perplexity": lows, "max_perplexity": highs}
     place = F.col("model_number").cast("int")
     return {name: F.get(F.lit(values).cast("array<double>"), place) for name, values in limits.items()}
