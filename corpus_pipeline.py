@@ -7,7 +7,7 @@ the last return documents with their columns unchanged.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewright.llm.language import fit_context_trees, identify_language
+from tracewright.llm.language import fit_held_out_trees, judge_language
 from tracewright.llm.merge_dropout import encode_texts
 from tracewright.llm.minhash import drop_near_duplicates
 from tracewright.llm.mixing import fit_domain_classifier, mix_documents
@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is clearly in one of the corpus's languages, whatever their own label says."""
-    identified = identify_language(_with_original(docs), fit_context_trees(docs), keep=["original"])
+    identified = judge_language(_with_original(docs), fit_held_out_trees(docs), keep=["original"])
     return identified.where("accepted").select("original.*")
 
 

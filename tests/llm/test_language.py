@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents, prose, with_clashes
+from corpus_pipeline import filter_language
+from tests.llm.corpus import documents, gibberish, prose, with_clashes
 from tests.support import assert_rows
-from tracewright.llm.language import fit_context_trees, identify_language
+from tracewright.llm.language import fit_context_trees, fit_held_out_trees, identify_language
+from tracewright.llm.queries import document_languages
 
 TRAINING = [(seed, prose(seed, lang=lang), lang) for seed in range(8) for lang in ("aa", "bb")]
 
@@ -73,6 +75,25 @@ def test_a_tie_and_an_unknown_script_are_not_accepted(spark, trees):
     assert not identify_language(documents(spark, [(4, "совсем другой язык", None)]), trees).first().accepted
 
 
+def test_held_out_trees_equal_those_fitted_without_the_fold(spark):
+    training, texts = documents(spark, TRAINING), pa.array([text for _, text, _ in TRAINING])
+    for fold, held_out in enumerate(fit_held_out_trees(training, folds=2)):
+        direct = fit_context_trees(training.where(f"pmod(xxhash64(text), 2) != {fold}"))
+        assert np.allclose(held_out.code_lengths(texts), direct.code_lengths(texts))
+
+
+def test_mixed_and_foreign_texts_are_rejected_although_they_are_labelled(spark, tmp_path):
+    clean = [(key, prose(key, lang=lang), lang) for key in range(200) for lang in ["aa" if key % 2 else "bb"]]
+    # Texts made up to be in no one language: half and half, random letters with copies, and another script.
+    foreign = [f"{prose(seed, 70)} {prose(seed, 50, 'bb')}" for seed in range(300, 305)]
+    foreign += [gibberish(seed) for seed in range(5)] * 4
+    foreign += [gibberish(seed, letters="абвгдежзийклмнопрстуфхцчшщыэюя") for seed in range(5)]
+    docs = documents(spark, clean + [(1000 + place, text, "aa") for place, text in enumerate(foreign)])
+    assert_rows(filter_language(spark, docs, ""), clean)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {row.doc_id for row in document_languages(spark, str(tmp_path)).collect() if row.accepted} == set(range(200))
+
+
 def test_empty_tables_fit_and_predict_nothing(spark):
     untrained = fit_context_trees(documents(spark, []))
     assert identify_language(documents(spark, []), untrained).collect() == []

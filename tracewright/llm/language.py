@@ -10,12 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.llm.arrays import SortedHashArray, offsets_of, ranges, row_sums
+from tracewright.llm.bands import ordinary_bands
 from tracewright.llm.batches import Columns, annotate
-from tracewright.llm.columns import categories, category_number, text_of
+from tracewright.llm.columns import carried_names, categories, category_number, named, text_of
 from tracewright.llm.counts import LANGUAGE_BITS, LANGUAGE_SHIFT, MAX_LANGUAGES, count_cutoff, count_keys, to_arrays
 from tracewright.llm.text import Texts
 from tracewright.sources.scratch import materialize
@@ -26,6 +27,12 @@ UNDETERMINED = "und"
 _DEPTH_SHIFT = 48
 _MAX_ORDER = 5
 
+# While the longest contexts are counted, the bits of their length hold a fold instead.
+_MAX_FOLDS = 1 << LANGUAGE_SHIFT - _DEPTH_SHIFT
+
+_MIN_TEXTS_FOR_LIMIT = 5
+_RESULTS = ("lang_pred", "score", "bits_per_byte", "margin", "accepted")
+
 
 @dataclass(frozen=True)
 class ContextTrees:
@@ -79,20 +86,51 @@ def fit_context_trees(
     The trees keep the most frequent (context, byte) entries, at most `max_entries`, which bounds what
     is broadcast; a pruned entry is reached by escaping to a shorter context. Repeated rows count each time.
     """
+    languages, entries = _count_entries(labelled, order, 1, text_column, language_column)
+    return _grow_trees(entries.select("key", "count"), languages, order, max_entries)
+
+
+def fit_held_out_trees(
+    labelled: DataFrame,
+    folds: int = 4,
+    order: int = 4,
+    max_entries: int = 1_000_000,
+    text_column: str = "text",
+    language_column: str = "lang",
+) -> list[ContextTrees]:
+    """For each fold, the trees that `fit_context_trees` gives on all other folds. Equal texts share a fold."""
+    if not 2 <= folds <= _MAX_FOLDS:
+        raise ValueError(f"folds must be between 2 and {_MAX_FOLDS}")
+    languages, entries = _count_entries(labelled, order, folds, text_column, language_column)
+    others = ((F.col("count") - F.col("by_fold")[fold]).alias("count") for fold in range(folds))
+    return [_grow_trees(entries.select("key", count), languages, order, max_entries) for count in others]
+
+
+def _count_entries(
+    labelled: DataFrame, order: int, folds: int, text_column: str, language_column: str
+) -> tuple[list[str], DataFrame]:
+    """The languages, and (key, count, by_fold) for contexts of every length."""
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be between 0 and {_MAX_ORDER}")
     text, language = text_of(text_column), text_of(language_column)
     labelled = labelled.where(language.isNotNull() & (text != ""))
     languages = categories(labelled, language, MAX_LANGUAGES)
 
-    def keys_of(texts: pa.Array, numbers: pa.Array) -> np.ndarray:
+    def keys_of(texts: pa.Array, numbers: pa.Array, its_folds: pa.Array) -> np.ndarray:
         grams, offsets = _byte_grams(texts, order)
-        return grams | np.repeat(numbers.to_numpy() << LANGUAGE_SHIFT, np.diff(offsets))
+        tags = numbers.to_numpy() << LANGUAGE_SHIFT | its_folds.to_numpy() << _DEPTH_SHIFT
+        return grams | np.repeat(tags, np.diff(offsets))
 
-    longest = count_keys(labelled.select(text, category_number(language, languages)), keys_of)
+    longest = count_keys(labelled.select(text, category_number(language, languages), _fold(text, folds)), keys_of)
     suffixes = [F.col("key").bitwiseAND(_mask(depth)).bitwiseOR(depth << _DEPTH_SHIFT) for depth in range(order + 1)]
-    entries = longest.select(F.explode(F.array(*suffixes)).alias("key"), "count")
-    entries = materialize(entries.groupBy("key").agg(F.sum("count").alias("count")))
+    its_fold = F.shiftright("key", _DEPTH_SHIFT).bitwiseAND(_MAX_FOLDS - 1).alias("fold")
+    entries = longest.select(its_fold, F.explode(F.array(*suffixes)).alias("key"), "count")
+    by_fold = F.array(*(F.sum(F.when(F.col("fold") == fold, F.col("count")).otherwise(0)) for fold in range(folds)))
+    return languages, materialize(entries.groupBy("key").agg(F.sum("count").alias("count"), by_fold.alias("by_fold")))
+
+
+def _grow_trees(entries: DataFrame, languages: Sequence[str], order: int, max_entries: int) -> ContextTrees:
+    entries = entries.where(F.col("count") > 0)
     keys, counts = to_arrays(entries.where(F.col("count") >= count_cutoff(entries, max_entries)))
 
     followers = SortedHashArray(keys, counts, 0)
@@ -103,41 +141,87 @@ def fit_context_trees(
     return ContextTrees(languages, order, followers, SortedHashArray(contexts, statistics, (0, 0, 0)))
 
 
+def judge_language(
+    documents: DataFrame,
+    trees: ContextTrees | Sequence[ContextTrees],
+    min_margin_share: float = 0.5,
+    rate_allowance: float = 1.3,
+    text_column: str = "text",
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """`identify_language`, accepting only texts that are ordinary among the distinct texts of their language.
+
+    The `margin` must reach `min_margin_share` of the language's median. No fixed margin would do, as all
+    margins shrink when growing trees learn other languages from mixed texts. The bits per byte must not
+    lie above the language's ordinary band, which reaches at least `rate_allowance` times the median.
+    A language with fewer than five texts has neither limit.
+
+    Trees memorise what they were fitted on, so such documents need those of `fit_held_out_trees`.
+    """
+    carried = {f"column_{place}": name for place, name in enumerate(carried_names(documents, keep, _RESULTS))}
+    text = text_of(text_column)
+    rows = documents.select(*map(named, carried.values()), F.xxhash64(text), text).toDF(*carried, "text_key", "text")
+    identified = materialize(identify_language(rows, trees, keep=[*carried, "text_key"]))
+
+    clear = identified.where("accepted").select("text_key", "lang_pred", "bits_per_byte", "margin").distinct()
+    margins = ordinary_bands(clear, "lang_pred", "margin", 1.0, _MIN_TEXTS_FOR_LIMIT)
+    rates = ordinary_bands(clear, "lang_pred", "bits_per_byte", rate_allowance, _MIN_TEXTS_FOR_LIMIT)
+    mixed = F.col("margin") < _by_language({name: min_margin_share * band.median for name, band in margins.items()})
+    foreign = F.col("bits_per_byte") > _by_language({name: band.high for name, band in rates.items()})
+    judged = identified.withColumn("accepted", F.col("accepted") & ~(mixed | foreign).eqNullSafe(True))
+    return judged.drop("text_key").toDF(*carried.values(), *_RESULTS)
+
+
 def identify_language(
     documents: DataFrame,
-    trees: ContextTrees,
+    trees: ContextTrees | Sequence[ContextTrees],
     min_score: float = 0.65,
     max_bits_per_byte: float = 8.0,
     text_column: str = "text",
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add `lang_pred`, `score`, `bits_per_byte` and `accepted` to every row, from its whole text alone.
+    """Add `lang_pred`, `score`, `bits_per_byte`, `margin` and `accepted` to every row, from its whole text alone.
 
+    Given the trees of `fit_held_out_trees`, a text is coded under those that exclude its fold. The margin
+    is the bits per byte that the best language saves over the second best, and null without a second.
     The score is the best language's posterior under equal priors; a tie goes to the first in
     alphabetical order. A row is accepted if it scores `min_score` and its code takes at most
     `max_bits_per_byte`, which text in an unknown script does not. A text that is null or has no
     letter, and any text under trees fitted on nothing, is `und` with score 0 and not accepted.
     `keep` names the columns to carry along, by default all; added columns replace their namesakes.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(trees)
+    models = [trees] if isinstance(trees, ContextTrees) else list(trees)
+    shared = documents.sparkSession.sparkContext.broadcast(models)
 
-    def identify(texts: pa.Array, has_letter: pa.Array) -> Columns:
-        model = shared.value
-        known = has_letter.fill_null(False).to_numpy(zero_copy_only=False) & bool(model.languages)
+    def identify(texts: pa.Array, has_letter: pa.Array, folds: pa.Array) -> Columns:
+        known = has_letter.fill_null(False).to_numpy(zero_copy_only=False) & bool(shared.value[0].languages)
         names = np.full(len(texts), UNDETERMINED, object)
-        score, rate = np.zeros(len(texts)), np.zeros(len(texts))
-        if known.any():
-            readable = texts.filter(known)
-            bits = model.code_lengths(readable)
+        score, rate, margin = np.zeros(len(texts)), np.zeros(len(texts)), np.full(len(texts), np.nan)
+        for fold in np.unique(folds.to_numpy()[known]):
+            model, chosen = shared.value[fold], known & (folds.to_numpy() == fold)
+            readable = texts.filter(chosen)
+            bits, n_bytes = model.code_lengths(readable), pc.binary_length(readable).to_numpy()
             shortest = bits.min(axis=1)
-            names[known] = np.array(model.languages, object)[bits.argmin(axis=1)]
-            score[known] = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
-            rate[known] = shortest / pc.binary_length(readable).to_numpy()
-        return names, score, pa.array(rate, mask=~known), known & (score >= min_score) & (rate <= max_bits_per_byte)
+            names[chosen] = np.array(model.languages, object)[bits.argmin(axis=1)]
+            score[chosen] = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
+            rate[chosen] = shortest / n_bytes
+            if len(model.languages) > 1:
+                margin[chosen] = (np.sort(bits)[:, 1] - shortest) / n_bytes
+        accepted = known & (score >= min_score) & (rate <= max_bits_per_byte)
+        return names, score, pa.array(rate, mask=~known), pa.array(margin, mask=np.isnan(margin)), accepted
 
     text = text_of(text_column)
-    added = "lang_pred string, score double, bits_per_byte double, accepted boolean"
-    return annotate(documents, [text, text.rlike(r"\p{L}")], identify, added, keep)
+    added = "lang_pred string, score double, bits_per_byte double, margin double, accepted boolean"
+    return annotate(documents, [text, text.rlike(r"\p{L}"), _fold(text, len(models))], identify, added, keep)
+
+
+def _by_language(limits: dict[str, float]) -> Column:
+    place = category_number(F.col("lang_pred"), list(limits)).cast("int")
+    return F.get(F.lit(list(limits.values())).cast("array<double>"), place)
+
+
+def _fold(text: Column, folds: int) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(folds))
 
 
 def _byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

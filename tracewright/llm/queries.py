@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewright.llm.columns import fold_of
-from tracewright.llm.language import fit_context_trees, identify_language
+from tracewright.llm.language import fit_held_out_trees, judge_language
 from tracewright.llm.lattice import score_documents
 from tracewright.llm.main_text import extract_main_text
 from tracewright.llm.merge_dropout import encode_texts
@@ -44,10 +44,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's predicted language, with a quarter held out from fitting."""
+    """Each document's predicted language, under trees that never saw it. A quarter is held out from all fitting."""
     documents = read_table(spark, folder, "documents").withColumn("held_out", fold_of("doc_id", 4).eqNullSafe(2))
-    trees = fit_context_trees(documents.where(~F.col("held_out")))
-    return identify_language(documents, trees, keep=["doc_id", "held_out"])
+    trees = fit_held_out_trees(documents.where(~F.col("held_out")))
+    return judge_language(documents, trees, keep=["doc_id", "held_out"])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
