@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import mix
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import assert_rows, make_frame, plan_of
 from tracewright.llm.mixing import Targets, fit_domain_classifier, fit_rates, mix_documents, plan_mix
+from tracewright.llm.queries import document_mix
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,20 @@ def test_an_unreachable_target_gives_the_closest_mix_and_a_warning(spark, caplog
     assert rates == pytest.approx([0.5, 2.0]) and "not reached" in caplog.text
 
 
+def test_a_domain_of_one_percent_reaches_its_share(spark, tmp_path):
+    rows = [(key, prose(key, lang=lang), lang) for key in range(200) for lang in ["bb" if key < 2 else "aa"]]
+    documents(spark, rows).selectExpr("*", "lang AS source").write.parquet(f"{tmp_path}/documents.parquet")
+    planned = document_mix(spark, str(tmp_path)).collect()
+    assert np.mean([row.rate * row.posterior["bb"] for row in planned]) == pytest.approx(0.5, abs=1e-4)
+    assert mix(spark, documents(spark, rows), "").where("lang = 'bb'").count() == pytest.approx(100, abs=2)
+
+
+def test_a_domain_without_documents_does_not_inflate_the_mix(spark, caplog):
+    tokens, posteriors = np.array([10_000, 100]), np.array([[1.0, 0.0], [0.99, 0.01]])
+    assert fitted(spark, tokens, posteriors, [0.5, 0.5], Targets()) @ tokens <= tokens.sum()
+    assert "not reached" in caplog.text
+
+
 def test_the_plan_classifies_held_out_rows_and_its_draw_follows_the_weights(spark, classifier):
     rows = [(key, prose(key, 40, lang), lang) for key in range(800) for lang in ["bb" if key % 4 == 0 else "aa"]]
     rows += [(None, text, None) for text in ODD_TEXTS * 2] + rows[:20] + [(900, prose(1, 3000, "bb"), "bb")]

@@ -51,13 +51,13 @@ class DomainClassifier:
 class Targets:
     """What a mix should hold: `budget` times the corpus's tokens, divided by `weights`, by default equally.
 
-    A domain without a weight gets none. No document is expected more than `max_rate` times. The fit
+    A domain without a weight gets none. Rates have no upper limit unless `max_rate` sets one. The fit
     ends when every total is within `tolerance` of the budget from its target, or comes no closer.
     """
 
     weights: Mapping[str, float] | None = None
     budget: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 200
 
@@ -140,10 +140,11 @@ def mix_documents(
 def fit_rates(memberships: DataFrame, shares: Sequence[float], targets: Targets) -> DataFrame:
     """Add a `rate` between 0 and the greatest allowed to stored rows (n_rows, n_tokens, posterior).
 
-    Each domain's squared error is divided by its tokens in the corpus, and each document's gradient by
-    its own tokens. A step of size 1 then always descends, and solves hard memberships at once. Soft
-    ones are sped up by Barzilai-Borwein step sizes. Every step is one aggregate, which collects one
-    number per domain. Unreachable targets give the closest mix and a logged warning.
+    Each domain's squared error is divided by the greater of its tokens in the corpus and its target, so
+    that a domain which no document really belongs to cannot inflate the mix. Each document's gradient is
+    divided by its own tokens. A step of size 1 then always descends, and Barzilai-Borwein step sizes speed
+    that up. Every step is one aggregate, which collects one number per domain. Unreachable targets give
+    the closest mix and a logged warning.
     """
     tokens, rate = F.col("n_rows") * F.col("n_tokens"), F.col("rate")
     posterior = [F.col("posterior")[number] for number in range(len(shares))]
@@ -154,7 +155,7 @@ def fit_rates(memberships: DataFrame, shares: Sequence[float], targets: Targets)
         return state
 
     goals = [share * targets.budget * n_tokens for share in shares]
-    scales = [1 / max(mass, 1) for mass in masses]
+    scales = [1 / max(mass, goal, 1) for mass, goal in zip(masses, goals)]
     allowed = targets.tolerance * targets.budget * n_tokens
 
     def distance(these: Sequence[float], those: Sequence[float]) -> float:
