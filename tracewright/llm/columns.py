@@ -56,9 +56,11 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """A repeatable sample of at most `size` distinct rows.
 
     The rows are thinned first, since a limit alone would gather `size` of them from every partition.
+    Equal rows stay or go together, so the rate follows from the number of distinct ones.
     """
     draw = uniform_draw(*rows.columns)
-    thinned = rows.where(draw < _OVERSAMPLING * size / max(rows.count(), 1))
+    n_distinct = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    thinned = rows.where(draw < _OVERSAMPLING * size / max(n_distinct, 1))
     return thinned.distinct().orderBy(draw).limit(size)
 
 
