@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, gibberish, prose, with_clashes, words_of
-from tracewright.llm.kneser_ney import END, START, fit_kneser_ney, modified_discounts
+from tracewright.llm.kneser_ney import UNSEEN_WORDS, fit_kneser_ney, modified_discounts, text_key
 from tracewright.llm.quality import judge_quality, measure
-from tracewright.llm.queries import document_quality
+from tracewright.llm.queries import document_quality, read_table
 from tracewright.llm.text import Texts
 
 
@@ -37,12 +37,18 @@ def test_discounts_follow_the_counts_of_counts():
     assert modified_discounts(np.array([3, 0, 0, 0])) == pytest.approx([0.5, 1.0, 1.5])
 
 
-def test_perplexities_match_the_interpolated_formula(spark):
-    dice = random.Random(0)
-    texts = [" ".join(dice.choices("abcdefghijkl", range(3, 15), k=40)) for _ in range(31)]
+@pytest.mark.parametrize(
+    ("n_words", "text_length", "sizes"),
+    [(12, 40, {}), (3000, 400, {}), (3000, 400, {"broadcast_words": 150, "broadcast_grams": 60})],
+    ids=["few_words", "many_words", "mostly_joined"],
+)
+def test_perplexities_match_the_interpolated_formula(spark, n_words, text_length, sizes):
+    dice, words = random.Random(0), [f"w{number}" for number in range(n_words)]
+    texts = [" ".join(dice.choices(words, range(3, n_words + 3), k=text_length)) for _ in range(31)]
+    known = {word for word, count in Counter(" ".join(texts[1:]).split()).items() if count > 1}
 
     def trigrams(text: str) -> list[tuple]:
-        tokens = ["<s>", "<s>", *text.split(), "</s>"]
+        tokens = ["<s>", "<s>", *(word if word in known else "<unk>" for word in text.split()), "</s>"]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     counts = {3: Counter(gram for text in texts[1:] for gram in trigrams(text))}
@@ -51,7 +57,7 @@ def test_perplexities_match_the_interpolated_formula(spark):
 
     def probability(gram: tuple) -> float:
         if not gram:
-            return 1 / 14
+            return 1 / (len(known) + 2)
         level = counts[len(gram)]
         discounts = [0, *modified_discounts(np.array([list(level.values()).count(n) for n in range(1, 5)]))]
         siblings = [count for other, count in level.items() if other[:-1] == gram[:-1]]
@@ -61,18 +67,18 @@ def test_perplexities_match_the_interpolated_formula(spark):
         return (level[gram] - discounts[min(level[gram], 3)] + freed * probability(gram[1:])) / sum(siblings)
 
     training = [(0, text, "aa") for text in texts[1:]] + [(0, "a a a a x x", "bb")]
-    model = fit_kneser_ney(documents(spark, training), ["bb", "aa"])
-    expected = [math.exp(-np.mean([math.log(probability(gram)) for gram in trigrams(text)])) for text in texts[:3]]
-    assert model.perplexities(Texts(pa.array(texts[:3])).words(), np.ones(3, int)) == pytest.approx(expected, rel=1e-5)
+    model = fit_kneser_ney(documents(spark, training), ["bb", "aa"], **sizes)
+    for table, size in zip((model.lexicon, model.weights), sizes.values()):
+        assert 0 < len(table.frequent.value) <= size < table.rest.count()
 
+    def perplexity(text: str) -> float:
+        shares = [probability(gram) / (UNSEEN_WORDS if gram[-1] == "<unk>" else 1) for gram in trigrams(text)]
+        return math.exp(-np.mean(np.log(shares)))
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    training = documents(spark, [(key, prose(key), "aa") for key in range(40)])
-    model = fit_kneser_ney(training, ["aa"], context_words=20, max_words=150, max_grams=60)
-    assert len(model.lexicon.entries) <= 150 and all(0 < len(level.discounted) <= 60 for level in model.levels)
-    bits, tokens = model.lexicon.token_bits, END + np.arange(model.lexicon.n_tokens[0])
-    for first, second in [(START, START), (2, 2), (3, 2), (20, 21)]:
-        assert model.probabilities((first << bits | second) << bits | tokens).sum() == pytest.approx(1, rel=1e-5)
+    cases = [*texts[:3], "", "w11 never seen", "w11 never seen"]
+    rows = documents(spark, [(key, text, "aa") for key, text in enumerate(cases)])
+    found = rows.select("doc_id", text_key()).join(model.perplexities(rows), "text_key").orderBy("doc_id").collect()
+    assert [row.perplexity for row in found] == pytest.approx(list(map(perplexity, cases)), rel=1e-5)
 
 
 def test_junk_goes_while_prose_and_its_copies_stay(spark):
@@ -115,14 +121,17 @@ def test_a_junk_source_of_a_third_of_the_rows_does_not_lift_the_band(spark, tmp_
     assert {row.doc_id for row in document_quality(spark, str(tmp_path)).collect() if row.kept} == set(range(100))
 
 
-def test_a_predictable_family_does_not_lower_the_band(spark, tmp_path):
-    # Form letters made up for the test, which differ only in their last word.
-    letter = " ".join(f"clause{number}" for number in range(200))
-    rows = [(key, prose(key) if key < 100 else f"{letter} clause{key}", "aa") for key in range(130)]
-    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    rejected = document_quality(spark, str(tmp_path)).where("not kept").collect()
-    assert {row.doc_id for row in rejected} == set(range(100, 130))
-    assert all(row.perplexity < row.min_perplexity and not row.base_failed for row in rejected)
+def test_a_predictable_family_goes_while_near_copies_of_prose_stay(spark, data_dir, tmp_path):
+    sample = read_table(spark, str(data_dir / "sf0.01"), "documents")
+    texts = [row.text for row in sample.where("lang = 'en'").orderBy("doc_id").collect()]
+    original = next(text for text in texts if 200 < len(words_of(text)) < 400 and not set(text) & set("#*$%&|<>"))
+    common = [word for word, _ in Counter(filter(str.isalpha, words_of(" ".join(texts)))).most_common(12)]
+    # Made up for the test: near copies of one text, and filler of the commonest words alone.
+    rows = [(1, f"{original} {word}", "en") for word in common]
+    rows += [(2, " ".join(random.Random(seed).choices(common, k=60)), "en") for seed in range(30)]
+    documents(spark, rows + [(0, text, "en") for text in texts]).write.parquet(f"{tmp_path}/documents.parquet")
+    judged = document_quality(spark, str(tmp_path)).where("doc_id > 0").select("doc_id", "base_failed", "kept")
+    assert Counter(judged.collect()) == {(1, False, True): 12, (2, False, False): 30}
 
 
 def test_an_empty_table_has_no_verdicts(spark):

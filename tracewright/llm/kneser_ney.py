@@ -1,27 +1,32 @@
 """Per-language n-gram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman 1998).
 
-Spark counts every n-gram of every training text. A language's most frequent words are tokens of
-their own; all others share one token, within which a word has its unigram probability. The model is
-held in sorted hash arrays of bounded size, and the mass of pruned n-grams goes to the back-off weights,
-so every distribution still sums to one.
+Spark counts every n-gram of every training text, and none is pruned. Every word seen at least twice is
+a token of its own; words seen once teach the model where unseen ones occur. The model is held in tables.
+Their frequent entries are broadcast and all others are joined, so broadcast sizes change no result.
+
+Each n-gram has a weight: the log of the factor by which it beats backing off, plus the log of its own
+back-off weight as a context. A text's log probability is then a plain sum over its n-grams of all lengths.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.arrays import SortedHashArray, offsets_of, owners_of, ranges, row_sums
-from tracewright.llm.columns import category_number, text_of
-from tracewright.llm.counts import LANGUAGE_BITS, LANGUAGE_SHIFT, count_cutoff, count_keys, to_arrays
+from tracewright.llm.arrays import SortedHashArray, mix, offsets_of, owners_of, ranges, row_sums
+from tracewright.llm.batches import Batches, Columns, map_batches, slices
+from tracewright.llm.columns import category_number, one_per_key, text_of
+from tracewright.llm.counts import LANGUAGE_SHIFT, count_cutoff, count_keys, to_arrays
 from tracewright.llm.text import Texts, Words
-from tracewright.sources.scratch import materialize, scratch_scope
+from tracewright.operators.frames import stack
+from tracewright.sources.scratch import materialize, scratch_folder, scratch_scope
 
-START, END, RARE = range(3)
-_FIRST_WORD = 3
+START, END, UNSEEN = range(3)
 
 # Words outside the lexicon share their probability as if a language had this many of them.
 UNSEEN_WORDS = 10_000_000
@@ -29,72 +34,77 @@ UNSEEN_WORDS = 10_000_000
 # Discounts of the counts 1, 2 and more, where too few n-grams are there to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0.5, 1.0, 1.5])
 
-_ENTRY = np.dtype([("token", np.int32), ("log_share", np.float32)])
-
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Each known word's token and the log of its share of that token; the other arrays are per language."""
-
-    entries: SortedHashArray
-    unseen_log_share: np.ndarray
-    n_tokens: np.ndarray
-    token_bits: int
+class SplitTable:
+    """Values by key. Those of `frequent` keys are broadcast, with NaN for a miss; the `rest`, if any, is a table."""
 
-    def grams(self, words: Words, languages: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at the end of each text, and each word's log share.
-
-        An n-gram is one number: the language, then the tokens with the last one lowest.
-        """
-        owners = owners_of(words.offsets)
-        entries = self.entries[_word_keys(words, languages)]
-        log_shares = entries["log_share"]
-        log_shares = np.where(np.isnan(log_shares), self.unseen_log_share[languages[owners]], log_shares)
+    frequent: Broadcast
+    rest: DataFrame | None
 
-        counts = np.diff(words.offsets) + 1
-        tokens = np.full(counts.sum(), END)
-        tokens[np.arange(len(owners)) + owners] = entries["token"]
-        position = ranges(0, counts)
-        grams = tokens | np.repeat(languages << LANGUAGE_SHIFT, counts)
-        for back in range(1, order):
-            grams |= np.where(position >= back, np.roll(tokens, back), START) << back * self.token_bits
-        return grams, log_shares
-
-    def suffix_mask(self, length: int) -> int:
-        """The bits of an n-gram that hold its language and its last `length` tokens."""
-        return LANGUAGE_BITS | (1 << length * self.token_bits) - 1
-
-
-@dataclass(frozen=True)
-class Level:
-    """The n-grams of one length: their discounted probabilities, and the back-off weights of their contexts."""
-
-    discounted: SortedHashArray
-    backoff: SortedHashArray
+    @classmethod
+    def of(cls, entries: DataFrame, broadcast_size: int) -> "SplitTable":
+        """Split stored rows (key, value, count)."""
+        cutoff = count_cutoff(entries, broadcast_size)
+        frequent = SortedHashArray(*to_arrays(entries.where(F.col("count") >= cutoff).select("key", "value")), np.nan)
+        rest = entries.where(F.col("count") < cutoff).select("key", "value").hint("merge") if cutoff > 1 else None
+        return cls(entries.sparkSession.sparkContext.broadcast(frequent), rest)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A fitted model. Languages are numbered by their place; one more number stands for any other."""
+    """A fitted model. Languages are numbered by their place; one more number stands for any other.
+
+    `log_floors` holds, for each language, the log probability of a token before any weight is added.
+    """
 
     languages: Sequence[str | None]
-    lexicon: Lexicon
-    levels: Sequence[Level]
+    order: int
+    lexicon: SplitTable
+    weights: SplitTable
+    unigram_weights: SplitTable
+    log_floors: np.ndarray
+    unseen_words: int = UNSEEN_WORDS
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last token after the others."""
-        probability = 1 / self.lexicon.n_tokens[grams >> LANGUAGE_SHIFT]
-        for length, level in enumerate(self.levels, start=1):
-            keys = grams & self.lexicon.suffix_mask(length)
-            probability = level.discounted[keys] + level.backoff[keys >> self.lexicon.token_bits] * probability
-        return probability
+    def without_context(self) -> "KneserNeyModel":
+        """The lowest level alone, under which copies do not make a text more predictable.
 
-    def perplexities(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """Each text's perplexity per word, with its end counted as a word."""
-        grams, log_shares = self.lexicon.grams(words, languages, len(self.levels))
-        counts = np.diff(words.offsets) + 1
-        of_tokens = row_sums(np.log(self.probabilities(grams)), offsets_of(counts), np.float64)
-        return np.exp(-(of_tokens + row_sums(log_shares, words.offsets, np.float64)) / counts)
+        A word counts once per distinct predecessor, and all unseen words are taken for a single word.
+        """
+        return replace(self, order=1, weights=self.unigram_weights, unseen_words=1)
+
+    def perplexities(self, documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+        """(text_key, perplexity) for each distinct text and language, per word and with the end counted as a word."""
+        lexicon, weights, log_floors, order = self.lexicon.frequent, self.weights.frequent, self.log_floors, self.order
+        rows = one_per_key(_keyed(documents, self.languages, text_column, language_column), "text_key")
+        unseen_cost = np.log(self.unseen_words)
+
+        def weigh(batches: Batches) -> Iterator[Columns]:
+            for part in slices(batches):
+                words, languages = Texts(part["text"]).words(), part["language"].to_numpy()
+                history, offsets, n_unseen = _histories(words, languages, lexicon.value, part["listed"], order)
+                keys = np.bitwise_xor.accumulate([_rotate(tokens, back) for back, tokens in enumerate(history)])
+                keys, n_tokens, offsets = keys.T.ravel(), np.diff(offsets) - 1, offsets * order
+                found = weights.value[keys]
+                missed = np.isnan(found)
+                partial = row_sums(np.where(missed, 0, found), offsets, np.float64)
+                partial += n_tokens * log_floors[languages] - n_unseen * unseen_cost
+                wanted = pa.ListArray.from_arrays(offsets_of(row_sums(missed, offsets)).astype(np.int32), keys[missed])
+                yield part["text_key"], n_tokens, partial, wanted
+
+        schema = "text_key long, n_tokens long, value double, wanted array<long>"
+        terms = map_batches(_with_listed_words(rows, self.lexicon), weigh, schema)
+        sums = terms.drop("wanted")
+        if self.weights.rest is not None:
+            joined = terms.select("text_key", F.explode("wanted").alias("key")).join(self.weights.rest, "key")
+            sums = sums.union(joined.select("text_key", F.lit(0), "value"))
+        return sums.groupBy("text_key").agg(F.exp(-F.sum("value") / F.sum("n_tokens")).alias("perplexity"))
+
+
+def text_key(text_column: str = "text", language_column: str = "lang") -> Column:
+    """A 64-bit hash that stands for a text and its language."""
+    language = text_of(language_column)
+    return F.xxhash64(text_of(text_column), language, language.isNull()).alias("text_key")
 
 
 def fit_kneser_ney(
@@ -102,23 +112,20 @@ def fit_kneser_ney(
     languages: Sequence[str | None],
     admits: Callable[[Texts, Words], np.ndarray] | None = None,
     order: int = 3,
-    context_words: int = 2_000,
-    max_words: int = 1_000_000,
-    max_grams: int = 1_000_000,
+    broadcast_words: int = 1_000_000,
+    broadcast_grams: int = 1_000_000,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> KneserNeyModel:
-    """Count all texts, or all that `admits` accepts, in two passes and estimate a model for each of the `languages`.
+    """Count all texts, or all that `admits` accepts, and estimate a model for each of the `languages`.
 
-    `context_words` words per language get their own token. The lexicon holds the most frequent words
-    seen at least twice, at most `max_words`, and each level the most frequent n-grams, at most
-    `max_grams`. Only these are collected. A language without training text has a uniform model.
+    At most `broadcast_words` words and `broadcast_grams` n-grams are collected. The others stay in scratch
+    tables, so the model lasts as long as those do. A language without training text has a uniform model.
     """
-    token_bits = (context_words + _FIRST_WORD).bit_length()
-    if not 1 <= order <= LANGUAGE_SHIFT // token_bits:
-        raise ValueError(f"order must be between 1 and {LANGUAGE_SHIFT // token_bits} for so many context words")
-    rows = training.select(text_of(text_column), category_number(text_of(language_column), languages))
-    n_languages = len(languages) + 1
+    if not 1 <= order <= 32:
+        raise ValueError("order must be between 1 and 32")
+    spark, n_languages = training.sparkSession, len(languages) + 1
+    rows, folder = _keyed(training, languages, text_column, language_column), scratch_folder(spark)
 
     def admitted(texts: pa.Array, numbers: pa.Array) -> tuple[Words, np.ndarray]:
         content = Texts(texts)
@@ -126,20 +133,33 @@ def fit_kneser_ney(
         wanted = admits(content, words) if admits else np.ones(len(content), bool)
         return words.of_texts(wanted), numbers.to_numpy()[wanted]
 
-    with scratch_scope():
-        word_counts = materialize(count_keys(rows, lambda *columns: _word_keys(*admitted(*columns))))
-        lexicon = _fit_lexicon(word_counts, n_languages, context_words, max_words, token_bits)
-    shared = rows.sparkSession.sparkContext.broadcast(lexicon)
+    word_counts = count_keys(rows.select("text", "language"), lambda *columns: _word_keys(*admitted(*columns)))
+    listed = materialize(word_counts.where(F.col("count") >= 2).withColumn("value", F.lit(0).cast("float")))
+    lexicon, n_tokens = SplitTable.of(listed, broadcast_words), np.full(n_languages, len((END, UNSEEN)))
+    for language, n_words in listed.groupBy(F.shiftright("key", LANGUAGE_SHIFT)).count().collect():
+        n_tokens[language] += n_words
+    frequent_words, names = lexicon.frequent, [f"back_{back}" for back in range(order)]
+
+    def list_grams(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches):
+            words, numbers = admitted(part["text"], part["language"])
+            history, offsets, _ = _histories(words, numbers, frequent_words.value, part["listed"], order)
+            yield np.repeat(numbers, np.diff(offsets) - 1), *(np.delete(tokens, offsets[:-1]) for tokens in history)
 
-    counts, levels = count_keys(rows, lambda *columns: shared.value.grams(*admitted(*columns), order)[0]), []
+    schema = ", ".join(f"{name} long" for name in ["language", *names])
     with scratch_scope():
-        for length in range(order, 0, -1):
-            counts = materialize(counts)
-            levels.insert(0, _fit_level(counts, n_languages, token_bits, max_grams))
-            # A shorter n-gram counts once for each distinct token that it follows.
-            counts = counts.groupBy(F.col("key").bitwiseAND(lexicon.suffix_mask(length - 1)).alias("key")).count()
-    shared.destroy()
-    return KneserNeyModel(languages, lexicon, levels)
+        grams = map_batches(_with_listed_words(rows, lexicon), list_grams, schema)
+        weights, unigrams, log_floors = _fit_weights(grams, names, n_tokens)
+        weights.write.parquet(f"{folder}/weights")
+        unigrams.write.parquet(f"{folder}/unigrams")
+    stored = (spark.read.schema(weights.schema).parquet(f"{folder}/{name}") for name in ("weights", "unigrams"))
+    tables = (SplitTable.of(entries, broadcast_grams) for entries in stored)
+    return KneserNeyModel(languages, order, lexicon, *tables, log_floors)
+
+
+def _keyed(documents: DataFrame, languages: Sequence[str | None], text_column: str, language_column: str) -> DataFrame:
+    number = category_number(text_of(language_column), languages).alias("language")
+    return documents.select(text_of(text_column).alias("text"), number, text_key(text_column, language_column))
 
 
 def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
@@ -147,52 +167,100 @@ def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
     return hashes | np.repeat(languages << LANGUAGE_SHIFT, np.diff(words.offsets))
 
 
-def _fit_lexicon(words: DataFrame, n_languages: int, context_words: int, max_words: int, token_bits: int) -> Lexicon:
-    listed = F.col("count") >= max(count_cutoff(words, max_words), 2)
-    unseen = np.ones(n_languages)
-    for language, count in words.where(~listed).groupBy(F.shiftright("key", LANGUAGE_SHIFT)).sum("count").collect():
-        unseen[language] += count
-
-    keys, counts = to_arrays(words.where(listed))
-    by_frequency = np.lexsort((keys, -counts, keys >> LANGUAGE_SHIFT))
-    keys, counts = keys[by_frequency], counts[by_frequency]
-    languages = keys >> LANGUAGE_SHIFT
-    sizes = np.bincount(languages, minlength=n_languages)
-    ranks = ranges(0, sizes)
-    rare = ranks >= context_words
-    rare_total = unseen + np.bincount(languages, counts * rare, minlength=n_languages)
-
-    entries = np.empty(len(keys), _ENTRY)
-    entries["token"] = np.where(rare, RARE, ranks + _FIRST_WORD)
-    entries["log_share"] = np.where(rare, np.log(counts / rare_total[languages]), 0)
-    return Lexicon(
-        SortedHashArray(keys, entries, (RARE, np.nan)),
-        np.log(unseen / rare_total / UNSEEN_WORDS),
-        np.minimum(sizes, context_words) + len((END, RARE)),
-        token_bits,
-    )
-
-
-def _fit_level(grams: DataFrame, n_languages: int, token_bits: int, max_grams: int) -> Level:
+def _with_listed_words(rows: DataFrame, lexicon: SplitTable) -> DataFrame:
+    """Add `listed`: the keys of a text's words that are in the lexicon but not in its broadcast part."""
+    if lexicon.rest is None:
+        return rows.withColumn("listed", F.array().cast("array<long>"))
+    frequent = lexicon.frequent
+
+    def ask(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches):
+            words = Texts(part["text"]).words()
+            keys = _word_keys(words, part["language"].to_numpy())
+            missed = np.isnan(frequent.value[keys])
+            yield part["text_key"].to_numpy()[owners_of(words.offsets)[missed]], keys[missed]
+
+    found = map_batches(rows, ask, "text_key long, key long").join(lexicon.rest, "key")
+    listed = found.groupBy("text_key").agg(F.collect_set("key").alias("listed"))
+    return rows.join(listed.hint("merge"), "text_key", "left").select(*rows.columns, "listed")
+
+
+def _histories(
+    words: Words, languages: np.ndarray, frequent: SortedHashArray, listed: pa.Array, order: int
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The tokens 0, 1, ... places before each start, word and end; the texts' offsets; and their unseen words."""
+    keys, owners, tags = _word_keys(words, languages), owners_of(words.offsets), languages << LANGUAGE_SHIFT
+    unseen = np.isnan(frequent[keys])
+    unseen[unseen] = ~np.isin(keys[unseen], listed.flatten().to_numpy())
+
+    counts = np.diff(words.offsets) + 2
+    offsets, tokens = offsets_of(counts), np.repeat(tags | END, counts)
+    tokens[offsets[:-1]] = tags | START
+    tokens[np.arange(len(keys)) + 2 * owners + 1] = np.where(unseen, tags[owners] | UNSEEN, keys)
+    tokens, places, depths = mix(tokens).view(np.int64), np.arange(len(tokens)), ranges(0, counts)
+    history = [tokens[places - np.minimum(depths, back)] for back in range(order)]
+    return history, offsets, row_sums(unseen, words.offsets)
+
+
+def _rotate(tokens: np.ndarray, bits: int) -> np.ndarray:
+    unsigned = tokens.view(np.uint64)
+    return (unsigned << np.uint64(bits) | unsigned >> np.uint64(-bits % 64)).view(np.int64)
+
+
+def _gram_key(names: Sequence[str]) -> Column:
+    """The key of the n-gram in these columns, last token first. That of the empty one is the language."""
+    rotated = [F.shiftleft(name, n).bitwiseOR(F.shiftrightunsigned(name, -n % 64)) for n, name in enumerate(names)]
+    return reduce(lambda key, token: key.bitwiseXOR(token), rotated) if names else F.col("language")
+
+
+def _fit_weights(grams: DataFrame, names: list[str], n_tokens: np.ndarray) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """The weights (key, value, count) of all levels, those of the lowest alone, and each language's log floor."""
+    levels = []
+    for length in range(len(names), 0, -1):
+        # A shorter n-gram counts once for each distinct token that it follows.
+        grams = materialize(grams.groupBy("language", *names[:length]).count())
+        levels.insert(0, grams)
+
+    lower = grams.sparkSession.range(len(n_tokens)).withColumnRenamed("id", "suffix")
+    lower = lower.withColumn("lower", F.get(F.lit((1 / n_tokens).tolist()), F.col("suffix").cast("int")))
+    log_floors, gains, backoffs = -np.log(n_tokens), [], []
+    for length, level in enumerate(levels, start=1):
+        keys = {"key": names[:length], "context": names[1:length], "suffix": names[: length - 1]}
+        discount = _discount(level, len(n_tokens)).alias("discount")
+        level = level.select(*(_gram_key(tokens).alias(name) for name, tokens in keys.items()), "count", discount)
+        contexts = level.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("freed"))
+        contexts = materialize(contexts)
+        level = level.join(contexts, "context").join(lower, "suffix")
+
+        own, inherited = F.col("count") - F.col("discount"), F.col("freed") * F.col("lower")
+        probability = ((own + inherited) / F.col("total")).alias("lower")
+        level = level.select("key", F.log1p(own / inherited).alias("value"), "count", probability)
+        if length < len(levels):
+            level = materialize(level)
+            lower = level.select(F.col("key").alias("suffix"), "lower")
+        gains.append(level.drop("lower"))
+
+        backoff = contexts.select("context", F.log(F.col("freed") / F.col("total")), "total")
+        if length > 1:
+            backoffs.append(backoff.toDF("key", "value", "count"))
+        else:
+            for language, log_backoff, _ in backoff.collect():
+                log_floors[language] += log_backoff
+
+    unigrams, weights = gains[0], gains.pop()
+    if gains:
+        weights = weights.union(stack(*gains, *backoffs).groupBy("key").agg(F.sum("value"), F.max("count")))
+    value = F.col("value").cast("float")
+    return weights.withColumn("value", value), unigrams.withColumn("value", value), log_floors
+
+
+def _discount(grams: DataFrame, n_languages: int) -> Column:
     frequencies = np.zeros((n_languages, 4))
-    seldom = grams.where(F.col("count") <= 4).groupBy(F.shiftright("key", LANGUAGE_SHIFT), "count").agg(F.count("*"))
+    seldom = grams.where(F.col("count") <= 4).groupBy("language", "count").agg(F.count("*"))
     for language, count, n_grams in seldom.collect():
         frequencies[language, count - 1] = n_grams
-    discounts = np.array([modified_discounts(row) for row in frequencies])
-
-    grams = grams.withColumn("context", F.shiftright("key", token_bits))
-    kept = grams.where(F.col("count") >= count_cutoff(grams, max_grams))
-    siblings = grams.join(F.broadcast(kept.select("context").distinct()), "context", "semi")
-    keys, counts = to_arrays(kept.select("key", "count"))
-    total = SortedHashArray(*to_arrays(siblings.groupBy("context").sum("count")), 0)[keys >> token_bits]
-
-    discounted = (counts - discounts[keys >> LANGUAGE_SHIFT, np.minimum(counts, 3) - 1]) / total
-    contexts, context_of = np.unique(keys >> token_bits, return_inverse=True)
-    backoff = np.maximum(1 - np.bincount(context_of, discounted), np.finfo(np.float64).eps)
-    return Level(
-        SortedHashArray(keys, discounted.astype(np.float32), 0),
-        SortedHashArray(contexts, backoff.astype(np.float32), 1),
-    )
+    discounts = np.concatenate([modified_discounts(row) for row in frequencies])
+    return F.get(F.lit(discounts.tolist()), (3 * F.col("language") + F.least("count", F.lit(3)) - 1).cast("int"))
 
 
 def modified_discounts(frequencies: np.ndarray) -> np.ndarray:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tracewright.llm.arrays import SortedHashArray, mix, owners_of, row_sums
 from tracewright.llm.bands import ordinary_bands
 from tracewright.llm.batches import Columns, annotate
-from tracewright.llm.columns import categories, category_number, one_per_key, text_of
+from tracewright.llm.columns import carried_names, categories, category_number, named, one_per_key, text_of
 from tracewright.llm.counts import MAX_LANGUAGES
-from tracewright.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
+from tracewright.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, text_key
 from tracewright.llm.text import Texts, Words
 from tracewright.sources.scratch import materialize
 
@@ -22,6 +22,8 @@ from tracewright.sources.scratch import materialize
 SYMBOLS = b"#*$%&|<>"
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
+_PERPLEXITIES = ("perplexity", "word_perplexity")
+
 
 class Measures(NamedTuple):
     """Counts per text. Words and lines are compared by 64-bit hashes of all their bytes, case included.
@@ -78,24 +80,31 @@ def judge_quality(
     with too few reference documents has a null band, which rejects nothing. A null text has no words
     and fails. Rows of equal text and language share a `text_key`, count once and are returned each time.
     `keep` names the columns to carry along, by default all; added columns replace their namesakes.
+
+    The model memorises reference texts, so good prose with near copies looks highly predictable. The lower
+    limit of a reference text is therefore `min_word_perplexity`, on its `word_perplexity` without context.
     """
     model = model or fit_reference_model(documents, rules, text_column, language_column)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    of_words = model.without_context().perplexities(documents, text_column, language_column)
+    perplexities = model.perplexities(documents, text_column, language_column)
+    perplexities = materialize(perplexities.join(of_words.toDF("text_key", "word_perplexity"), "text_key"))
 
     def score(texts: pa.Array, numbers: pa.Array, keys: pa.Array) -> Columns:
         content = Texts(texts)
-        words = content.words()
-        measures = measure(content, words)
-        perplexities = shared.value.perplexities(words, numbers.to_numpy())
-        return *measures, rules.fails(measures), rules.is_reference(measures), perplexities, numbers, keys
+        measures = measure(content, content.words())
+        return *measures, rules.fails(measures), rules.is_reference(measures), numbers, keys
 
     added = ", ".join(f"{name} long" for name in Measures._fields)
-    added += ", base_failed boolean, is_reference boolean, perplexity double, model_number long, text_key long"
+    added += ", base_failed boolean, is_reference boolean, model_number long, text_key long"
     inputs = [text_of(text_column), category_number(text_of(language_column), model.languages)]
-    inputs.append(F.xxhash64(*inputs))
-    scored = materialize(annotate(documents, inputs, score, added, keep))
-    in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    banded = scored.withColumns(_bands(scored, len(model.languages), rules))
+    inputs.append(text_key(text_column, language_column))
+    measured = materialize(annotate(documents, inputs, score, added, carried_names(documents, keep, _PERPLEXITIES)))
+    scored = measured.join(perplexities, "text_key").select(*map(named, measured.columns), *_PERPLEXITIES)
+    varied = F.when(F.col("is_reference"), F.col("word_perplexity") >= F.col("min_word_perplexity"))
+    varied = varied.otherwise(F.col("perplexity") >= F.col("min_perplexity"))
+    in_band = varied & (F.col("perplexity") <= F.col("max_perplexity"))
+    (low, high), (word_low, _) = (_band(scored, name, len(model.languages), rules) for name in _PERPLEXITIES)
+    banded = scored.withColumns({"min_perplexity": low, "max_perplexity": high, "min_word_perplexity": word_low})
     return banded.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(True)))
 
 
@@ -109,7 +118,7 @@ def fit_reference_model(
 
     languages = categories(documents, text_of(language_column), MAX_LANGUAGES)
     rows = documents.select(text_of(text_column).alias("text"), text_of(language_column).alias("lang"))
-    distinct = one_per_key(rows.withColumn("text_key", F.xxhash64("text", "lang")), "text_key")
+    distinct = one_per_key(rows.withColumn("text_key", text_key()), "text_key")
     return fit_kneser_ney(distinct, languages, is_reference)
 
 
@@ -145,11 +154,10 @@ def _count_repeated_words(words: Words, width: int = 3) -> np.ndarray:
     return row_sums(covered, words.offsets)
 
 
-def _bands(scored: DataFrame, n_languages: int, rules: Rules) -> dict[str, Column]:
-    reference = scored.where("is_reference").select("text_key", "model_number", "perplexity").distinct()
-    bands = ordinary_bands(reference, "model_number", "perplexity", rules.margin, rules.min_reference_documents)
+def _band(scored: DataFrame, name: str, n_languages: int, rules: Rules) -> list[Column]:
+    reference = scored.where("is_reference").select("text_key", "model_number", name).distinct()
+    bands = ordinary_bands(reference, "model_number", name, rules.margin, rules.min_reference_documents)
     lows = [bands[number].low if number in bands else None for number in range(n_languages)]
     highs = [bands[number].high if number in bands else None for number in range(n_languages)]
-    limits = {"min_perplexity": lows, "max_perplexity": highs}
     place = F.col("model_number").cast("int")
-    return {name: F.get(F.lit(values).cast("array<double>"), place) for name, values in limits.items()}
+    return [F.get(F.lit(limits).cast("array<double>"), place) for limits in (lows, highs)]

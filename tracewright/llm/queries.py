@@ -35,7 +35,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its perplexity, the band of its language, and whether it is kept."""
     judged = judge_quality(read_table(spark, folder, "documents"), keep=["doc_id"])
     verdict = "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity"
-    return judged.select("doc_id", *Measures._fields, *verdict)
+    return judged.select("doc_id", *Measures._fields, *verdict, "word_perplexity", "min_word_perplexity")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
