@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The customary outlier limit of 3.5 standard deviations (Iglewicz and Hoaglin 1993), in median absolute deviations.
 _DEVIATIONS = 3.5 * 1.4826
 
+# The relative standard error of a median absolute deviation, times the root of the number of values.
+_STANDARD_ERROR = 1.166
+
 
 class Band(NamedTuple):
     """The lowest, the median and the highest ordinary value."""
@@ -23,7 +26,8 @@ def ordinary_bands(rows: DataFrame, group: str, value: str, margin: float, min_r
     """The band of each group that has `min_rows` positive values.
 
     On a log scale, a band reaches 3.5 standard deviations to either side of the median, and at least
-    a factor of `margin`. The standard deviation is estimated from the median absolute deviation.
+    a factor of `margin`. The standard deviation is estimated from the median absolute deviation plus
+    its standard error, so that a small group does not get a narrow band by chance.
     """
     # On a grid of one percent, the exact medians of all rows need a few thousand counters per group.
     counted = rows.where(F.col(value) > 0).groupBy(group, F.round(F.log(value), 2)).count()
@@ -34,7 +38,8 @@ def ordinary_bands(rows: DataFrame, group: str, value: str, margin: float, min_r
         logs, counts = np.array(cells).T
         if counts.sum() >= min_rows:
             centre = _median(logs, counts)
-            reach = max(_DEVIATIONS * _median(np.abs(logs - centre), counts), np.log(margin))
+            deviation = _median(np.abs(logs - centre), counts) * (1 + _STANDARD_ERROR / np.sqrt(counts.sum()))
+            reach = max(_DEVIATIONS * deviation, np.log(margin))
             bands[name] = Band(*np.exp([centre - reach, centre, centre + reach]).tolist())
     return bands
 
