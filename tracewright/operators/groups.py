@@ -22,6 +22,10 @@ _log = logging.getLogger(__name__)
 MIN_HOT_ROWS_SETTING = "spark.tracewright.minHotGroupRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 
+# The sorts and hash tables of a chain of steps are all in memory at once, at some hundreds of bytes per row.
+ROWS_PER_TASK_SETTING = "spark.tracewright.gatheredRowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 250_000
+
 # Slices are a fraction of a shuffle partition, so that they spread evenly.
 SLICES_PER_PARTITION = 4
 
@@ -44,12 +48,13 @@ class Groups:
 
     `hot` maps the hash of each value of `measured_keys` that holds more rows than an average shuffle
     partition to the number of slices it needs, a power of two. It is thus shorter than `spread_width`,
-    however large the data.
+    however large the data. `n_rows` estimates the rows of all groups, and is 0 if they are few.
     """
 
     keys: tuple[str, ...]
     measured_keys: tuple[str, ...]
     hot: Mapping[int, int]
+    n_rows: float = 0
 
     @property
     def skewed(self) -> bool:
@@ -67,8 +72,16 @@ class Groups:
         """Let a chain of groupings and windows that all include these keys share one shuffle.
 
         With a hot group the rows are left alone, so that each step combines them before it shuffles.
+        Spark sizes partitions by compressed bytes and never adds any, whatever the chain needs. So large
+        inputs get partitions in proportion to their rows, and a task's memory does not grow with them.
         """
-        return rows if self.skewed else rows.repartition(*self.keys)
+        if self.skewed:
+            return rows
+        spark = rows.sparkSession
+        needed = math.ceil(self.n_rows / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK))))
+        if needed <= min(spread_width(spark), spark.sparkContext.defaultParallelism):
+            return rows.repartition(*self.keys)
+        return rows.repartition(needed, *self.keys)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store costly rows if there are hot groups, which are read apart from the others."""
@@ -120,7 +133,8 @@ def _measure(rows: DataFrame, keys: tuple[str, ...], weight: Column) -> Groups:
     hashed = rows.dropna(subset=keys).withColumn("_hash", F.xxhash64(*keys))
     sizes = hashed.rollup("_hash").agg(F.sum(weight).alias("size"))
     largest = dict(sizes.where(F.col("size") > floor).orderBy(F.desc("size")).limit(width + 1).collect())
-    limit = max(largest.pop(None, 0) / width, floor)
+    total = largest.pop(None, 0)
+    limit = max(total / width, floor)
     hot = {
         key_hash: 2 ** math.ceil(math.log2(n_rows * SLICES_PER_PARTITION / limit))
         for key_hash, n_rows in largest.items()
@@ -128,4 +142,4 @@ def _measure(rows: DataFrame, keys: tuple[str, ...], weight: Column) -> Groups:
     }
     if hot:
         _log.info("splitting %d hot groups by %s", len(hot), ", ".join(keys))
-    return Groups(keys, keys, hot)
+    return Groups(keys, keys, hot, total)
