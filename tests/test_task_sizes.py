@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tests.support import settings
 from tracewright.jobs.usage_series import usage_series
 from tracewright.operators.groups import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING
+from tracewright.plans.reconciliation import reconcile_runs_with_usage
 from tracewright.sources.scratch import materialize
-from tracewright.trace import SLOT_US
+from tracewright.trace import SCHEDULE, SLOT_US
 
 ROWS_PER_TASK = 200
 
@@ -30,3 +31,12 @@ def one_window_per_task(spark: SparkSession, n_tasks: int) -> DataFrame:
 def test_usage_series_are_built_in_tasks_of_bounded_size(spark, n_tasks):
     sizes = usage_series(one_window_per_task(spark, n_tasks)).rdd.glom().map(len).collect()
     assert sum(sizes) == n_tasks and max(sizes) < 1.5 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("n_tasks", [2000, 8000])
+def test_logs_are_reconciled_in_tasks_of_bounded_size(spark, n_tasks):
+    usage = one_window_per_task(spark, n_tasks)
+    events = usage.select("job_id", "task_index", "machine_id")
+    events = events.withColumns({"ts_us": F.lit(1), "event_type": F.lit(SCHEDULE)})
+    sizes = reconcile_runs_with_usage(events, usage).rdd.glom().map(len).collect()
+    assert sum(sizes) == n_tasks and max(sizes) < ROWS_PER_TASK
