@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The customary outlier limit of 3.5 standard deviations (Iglewicz and Hoaglin 1993), in median absolute deviations.
-_DEVIATIONS = 3.5 * 1.4826
+_OUTLIER_LIMIT = 3.5
+_DEVIATIONS = _OUTLIER_LIMIT * 1.4826
 
 # The relative standard error of a median absolute deviation, times the root of the number of values.
 _STANDARD_ERROR = 1.166
@@ -27,7 +28,7 @@ def ordinary_bands(rows: DataFrame, group: str, value: str, margin: float, min_r
 
     On a log scale, a band reaches 3.5 standard deviations to either side of the median, and at least
     a factor of `margin`. The standard deviation is estimated from the median absolute deviation plus
-    its standard error, so that a small group does not get a narrow band by chance.
+    its error, so that a small group does not get a narrow band by chance.
     """
     # On a grid of one percent, the exact medians of all rows need a few thousand counters per group.
     counted = rows.where(F.col(value) > 0).groupBy(group, F.round(F.log(value), 2)).count()
@@ -38,12 +39,22 @@ def ordinary_bands(rows: DataFrame, group: str, value: str, margin: float, min_r
         logs, counts = np.array(cells).T
         if counts.sum() >= min_rows:
             centre = _median(logs, counts)
-            deviation = _median(np.abs(logs - centre), counts) * (1 + _STANDARD_ERROR / np.sqrt(counts.sum()))
+            deviation = _median(np.abs(logs - centre), counts) * _allowance(counts.sum())
             reach = max(_DEVIATIONS * deviation, np.log(margin))
             bands[name] = Band(*np.exp([centre - reach, centre, centre + reach]).tolist())
     return bands
 
 
+def _allowance(n_values: float) -> float:
+    """The factor by which an estimated deviation is widened: by its standard error, or to Student's limit if larger.
+
+    A deviation with relative error e has 1 / (2 e^2) degrees of freedom, and Student's quantile exceeds the
+    normal one z by about (z^2 + 1) / 4 over that number. This is the larger share below sixty values.
+    """
+    error = _STANDARD_ERROR / np.sqrt(n_values)
+    return 1 + max(error, (_OUTLIER_LIMIT**2 + 1) * error**2 / 2)
+
+
 def _median(values: np.ndarray, counts: np.ndarray) -> float:
     order = np.argsort(values)
     return values[order][np.searchsorted(np.cumsum(counts[order]), counts.sum() / 2)]
