@@ -10,7 +10,7 @@ import pytest
 from corpus_pipeline import filter_language
 from tests.llm.corpus import documents, gibberish, prose, with_clashes
 from tests.support import assert_rows
-from tracewright.llm.language import fit_context_trees, fit_held_out_trees, identify_language
+from tracewright.llm.language import _count_table, fit_context_trees, fit_held_out_trees, identify_language
 from tracewright.llm.queries import document_languages
 
 TRAINING = [(seed, prose(seed, lang=lang), lang) for seed in range(8) for lang in ("aa", "bb")]
@@ -98,3 +98,9 @@ def test_empty_tables_fit_and_predict_nothing(spark):
     untrained = fit_context_trees(documents(spark, []))
     assert identify_language(documents(spark, []), untrained).collect() == []
     assert identify_language(documents(spark, [(1, "text", None)]), untrained).first().lang_pred == "und"
+
+
+def test_a_count_table_is_narrow_yet_holds_any_count():
+    for largest, width in [(255, 1), (256, 2), (2**32, 8)]:
+        found = _count_table(np.array([5, 6]), np.array([1, largest]), 0)[np.array([6, 7])]
+        assert found.tolist() == [largest, 0] and found.itemsize == width

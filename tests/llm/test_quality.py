@@ -39,8 +39,13 @@ def test_discounts_follow_the_counts_of_counts():
 
 @pytest.mark.parametrize(
     ("n_words", "text_length", "sizes"),
-    [(12, 40, {}), (3000, 400, {}), (3000, 400, {"broadcast_words": 150, "broadcast_grams": 60})],
-    ids=["few_words", "many_words", "mostly_joined"],
+    [
+        (12, 40, {}),
+        (3000, 400, {}),
+        (3000, 400, {"broadcast_words": 150, "broadcast_grams": 60}),
+        (3000, 400, {"broadcast_words": 150, "broadcast_grams": 60, "shard_tokens": 14}),
+    ],
+    ids=["few_words", "many_words", "mostly_joined", "split_words"],
 )
 def test_perplexities_match_the_interpolated_formula(spark, n_words, text_length, sizes):
     dice, words = random.Random(0), [f"w{number}" for number in range(n_words)]

@@ -57,14 +57,15 @@ class SortedHashArray:
     """A read-only map from distinct 64-bit keys to values, as two arrays sorted by the hash of the key.
 
     Hashes are uniform, so their leading bits tell to within a step or two where a key must be.
+    Each of the `spare_bits` doubles the table of those places, and halves the further steps.
     """
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float | tuple):
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float | tuple, spare_bits: int = 2):
         hashes = self._hash(keys)
         order = np.argsort(hashes)
         self._hashes = np.append(hashes[order], ~np.uint64(0))
         self._values = np.concatenate([values[order], np.array([default], values.dtype)])
-        self._slot_bits = len(keys).bit_length() + 2
+        self._slot_bits = len(keys).bit_length() + spare_bits
 
     def __getstate__(self) -> dict:
         """The slots are larger than the content and quick to rebuild, so they are not sent along."""

@@ -43,6 +43,8 @@ def map_batches(
             typed = zip(columns, fields.types, strict=True)
             arrays = [values if isinstance(values, pa.Array) else pa.array(values, kind) for values, kind in typed]
             yield pa.RecordBatch.from_arrays(arrays, names=fields.names)
+        # Workers are reused, and NumPy cannot use the memory that Arrow's allocator holds on to.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -56,6 +58,19 @@ def slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
         yield from _cut(batch, np.diff((np.cumsum(sizes) - sizes) // max_bytes))
 
 
+def bundles(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
+    """Lists of consecutive items, each closed as soon as its items reach `size` together."""
+    bundle, filled = [], 0
+    for item in items:
+        bundle.append(item)
+        filled += size_of(item)
+        if filled >= size:
+            yield bundle
+            bundle, filled = [], 0
+    if bundle:
+        yield bundle
+
+
 def annotate(
     rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., Columns], added: str, keep: Sequence[str] | None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tracewright.sources.scratch import materialize
 WHITE_SPACE = " \t\n\v\f\r"
 
 _OVERSAMPLING = 2
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def carried_names(rows: DataFrame, keep: Sequence[str] | None, added: Sequence[str]) -> list[str]:
@@ -67,6 +68,8 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One row of each non-null key. Keys are counted on their own, so if few repeat, few whole rows are shuffled."""
     repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if repeated.count() <= _MAX_BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
     folded = rows.join(repeated, key, "semi").dropDuplicates([key])
     return rows.join(repeated, key, "anti").union(folded).select(*map(named, rows.columns))
 

@@ -1,10 +1,12 @@
 """Counting over a whole corpus, and bringing a bounded part of the counts into a model."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ _SHARDS_PER_PARTITION, _MAX_SHARDS = 8, 8192
 _NEIGHBOUR_BITS = 10
 
 
+@dataclass(frozen=True)
+class SplitTable:
+    """Values by key. Those of `frequent` keys are broadcast; the `rest`, if any, is a table (key, value)."""
+
+    frequent: Broadcast
+    rest: DataFrame | None
+
+
 def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray]) -> DataFrame:
     """(key, count) for the 64-bit keys that `keys_of` finds in the columns.
 
@@ -80,6 +90,17 @@ def to_arrays(rows: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in rows.toArrow().columns]
 
 
+def pack_rows(rows: Sequence[np.ndarray]) -> bytes:
+    """Compress equally long rows of 32-bit integers, with bytes of equal significance side by side."""
+    return zstandard.compress(np.ascontiguousarray(rows, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_rows(packed: bytes, n_rows: int) -> np.ndarray:
+    """The rows that `pack_rows` was given."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<i4").reshape(n_rows, -1)
+
+
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Rising keys as differences, with bytes of equal significance side by side, since most are zero."""
     numbers = np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8")

@@ -1,32 +1,45 @@
 """Per-language n-gram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman 1998).
 
 Spark counts every n-gram of every training text, and none is pruned. Every word seen at least twice is
-a token of its own; words seen once teach the model where unseen ones occur. The model is held in tables.
-Their frequent entries are broadcast and all others are joined, so broadcast sizes change no result.
+a token of its own; words seen once teach the model where unseen ones occur.
 
-Each n-gram has a weight: the log of the factor by which it beats backing off, plus the log of its own
-back-off weight as a context. A text's log probability is then a plain sum over its n-grams of all lengths.
+Most n-grams occur once, so a table of them would be several times the size of the corpus. The model keeps
+the training texts as token blocks instead. To score texts, their n-grams and those of the training texts are
+shuffled by context; each shard counts its own and returns one sum per text.
+
+Only the n-grams that shards share are kept in a table, each with a weight: the log of the factor by which
+it beats backing off. Frequent entries are broadcast and all others are joined. Broadcast sizes change no
+result, and the size of shards only its rounding.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.arrays import SortedHashArray, mix, offsets_of, owners_of, ranges, row_sums
-from tracewright.llm.batches import Batches, Columns, map_batches, slices
+from tracewright.llm.arrays import SortedHashArray, mix, owners_of, row_sums
+from tracewright.llm.batches import Batches, Columns, map_batches, map_groups
 from tracewright.llm.columns import category_number, one_per_key, text_of
-from tracewright.llm.counts import LANGUAGE_SHIFT, count_cutoff, count_keys, to_arrays
-from tracewright.llm.text import Texts, Words
+from tracewright.llm.counts import SplitTable, count_cutoff, pack_rows, to_arrays, unpack_rows
+from tracewright.llm.gram_shards import TOKEN_MASK, Grams, Layout, count_runs, gram_keys, group, runs_of
+from tracewright.llm.token_blocks import (
+    END,
+    UNSEEN,
+    Admits,
+    Lexicon,
+    fit_lexicon,
+    mark,
+    read_blocks,
+    store_blocks,
+    texts_of,
+)
 from tracewright.operators.frames import stack
-from tracewright.sources.scratch import materialize, scratch_folder, scratch_scope
-
-START, END, UNSEEN = range(3)
+from tracewright.sources.scratch import materialize, scratch_folder, scratch_scope, short_lived_shuffles, store_in_waves
 
 # Words outside the lexicon share their probability as if a language had this many of them.
 UNSEEN_WORDS = 10_000_000
@@ -34,36 +47,31 @@ UNSEEN_WORDS = 10_000_000
 # Discounts of the counts 1, 2 and more, where too few n-grams are there to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0.5, 1.0, 1.5])
 
+# Discounts are estimated from the numbers of n-grams seen up to this many times.
+_SELDOM = 4
 
-@dataclass(frozen=True)
-class SplitTable:
-    """Values by key. Those of `frequent` keys are broadcast, with NaN for a miss; the `rest`, if any, is a table."""
-
-    frequent: Broadcast
-    rest: DataFrame | None
-
-    @classmethod
-    def of(cls, entries: DataFrame, broadcast_size: int) -> "SplitTable":
-        """Split stored rows (key, value, count)."""
-        cutoff = count_cutoff(entries, broadcast_size)
-        frequent = SortedHashArray(*to_arrays(entries.where(F.col("count") >= cutoff).select("key", "value")), np.nan)
-        rest = entries.where(F.col("count") < cutoff).select("key", "value").hint("merge") if cutoff > 1 else None
-        return cls(entries.sparkSession.sparkContext.broadcast(frequent), rest)
+# So many of the most frequent tokens are looked up once for a block, not at each occurrence.
+_COMMON_TOKENS = 1 << 15
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """A fitted model. Languages are numbered by their place; one more number stands for any other.
 
+    `weights` goes by `gram_keys`; a pair that ends in token 0 holds the log back-off weight of its context.
     `log_floors` holds, for each language, the log probability of a token before any weight is added.
+    `discounts` goes by the length of the context, the language and the count, from 0 to 3 or more.
     """
 
     languages: Sequence[str | None]
     order: int
-    lexicon: SplitTable
+    lexicon: Lexicon
+    training: DataFrame
+    layout: Broadcast
+    shard_tokens: int
     weights: SplitTable
-    unigram_weights: SplitTable
     log_floors: np.ndarray
+    discounts: np.ndarray
     unseen_words: int = UNSEEN_WORDS
 
     def without_context(self) -> "KneserNeyModel":
@@ -71,34 +79,153 @@ class KneserNeyModel:
 
         A word counts once per distinct predecessor, and all unseen words are taken for a single word.
         """
-        return replace(self, order=1, weights=self.unigram_weights, unseen_words=1)
+        return replace(self, order=1, unseen_words=1)
 
     def perplexities(self, documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
         """(text_key, perplexity) for each distinct text and language, per word and with the end counted as a word."""
-        lexicon, weights, log_floors, order = self.lexicon.frequent, self.weights.frequent, self.log_floors, self.order
+        return self.perplexities_of(self.tokenize(documents, text_column, language_column))
+
+    def tokenize(self, documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+        """Store the distinct texts as blocks for `perplexities_of`."""
         rows = one_per_key(_keyed(documents, self.languages, text_column, language_column), "text_key")
-        unseen_cost = np.log(self.unseen_words)
-
-        def weigh(batches: Batches) -> Iterator[Columns]:
-            for part in slices(batches):
-                words, languages = Texts(part["text"]).words(), part["language"].to_numpy()
-                history, offsets, n_unseen = _histories(words, languages, lexicon.value, part["listed"], order)
-                keys = np.bitwise_xor.accumulate([_rotate(tokens, back) for back, tokens in enumerate(history)])
-                keys, n_tokens, offsets = keys.T.ravel(), np.diff(offsets) - 1, offsets * order
-                found = weights.value[keys]
-                missed = np.isnan(found)
-                partial = row_sums(np.where(missed, 0, found), offsets, np.float64)
-                partial += n_tokens * log_floors[languages] - n_unseen * unseen_cost
-                wanted = pa.ListArray.from_arrays(offsets_of(row_sums(missed, offsets)).astype(np.int32), keys[missed])
-                yield part["text_key"], n_tokens, partial, wanted
-
-        schema = "text_key long, n_tokens long, value double, wanted array<long>"
-        terms = map_batches(_with_listed_words(rows, self.lexicon), weigh, schema)
-        sums = terms.drop("wanted")
-        if self.weights.rest is not None:
-            joined = terms.select("text_key", F.explode("wanted").alias("key")).join(self.weights.rest, "key")
-            sums = sums.union(joined.select("text_key", F.lit(0), "value"))
-        return sums.groupBy("text_key").agg(F.exp(-F.sum("value") / F.sum("n_tokens")).alias("perplexity"))
+        return store_blocks(rows, self.lexicon, lambda texts, _: np.zeros(len(texts), bool))
+
+    def perplexities_of(self, blocks: DataFrame | None = None) -> DataFrame:
+        """The `perplexities` of tokenized texts; by default of all that the fit was given, admitted or not."""
+        scored = self.training if blocks is None else blocks
+        terms = self._terms_of_words(scored) if self.order == 1 else self._terms_in_context(scored)
+        sums = terms.groupBy("block", "place").agg(F.sum("value").alias("value"))
+        perplexity = F.exp(-F.sum("value") / F.sum("n_tokens")).alias("perplexity")
+        return texts_of(scored).join(sums, ["block", "place"]).groupBy("text_key").agg(perplexity)
+
+    def _scorer(self) -> "_Scorer":
+        shared = self.layout, self.weights.frequent
+        return _Scorer(self.order, *shared, self.log_floors, self.discounts, math.log(self.unseen_words))
+
+    def _terms_of_words(self, scored: DataFrame) -> DataFrame:
+        scorer = self._scorer()
+        terms = map_batches(scored, scorer.weigh_words, "block long, place long, value double")
+        if self.weights.rest is None:
+            return terms
+        wanted = map_batches(scored, scorer.ask_for_words, "block long, place long, key long")
+        return stack(terms, wanted.join(self.weights.rest, "key").drop("key"))
+
+    def _terms_in_context(self, scored: DataFrame) -> DataFrame:
+        scorer, n_shards, n_copies = self._scorer(), self.layout.value.n_shards, 1
+        if scored is not self.training:
+            # The shards of a small model are copied, so that a large corpus does not pass through a few tasks.
+            n_tokens = texts_of(scored).agg(F.sum("n_tokens")).first()[0] or 1
+            n_copies = math.ceil(n_tokens / (n_shards * self.shard_tokens))
+        its_copy = F.pmod(F.xxhash64("block"), F.lit(n_copies)).alias("copy")
+
+        def terms(wave: int, n_waves: int) -> DataFrame:
+            runs = partial(runs_of, layout=self.layout, order=self.order, wave=wave, n_waves=n_waves)
+            parts = [runs(scored).select("*", its_copy)]
+            if scored is not self.training:
+                every_copy = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))).alias("copy")
+                parts.append(runs(self.training).select("shard", "run", every_copy))
+            if self.weights.rest is not None:
+                ask = partial(scorer.ask_for_shards, wave=wave, n_waves=n_waves)
+                wanted = map_batches(scored, ask, "shard long, block long, key long").select("shard", "key", its_copy)
+                parts.append(wanted.join(self.weights.rest, "key"))
+            replies = map_groups(stack(*parts), ["shard", "copy"], scorer.score_shard, "block long, sums binary")
+            return map_groups(replies, ["block"], _add_replies, "block long, place long, value double")
+
+        return store_in_waves(scored.sparkSession, terms, n_shards)
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of a model that tasks hold, and their steps in scoring."""
+
+    order: int
+    layout: Broadcast
+    weights: Broadcast
+    log_floors: np.ndarray
+    discounts: np.ndarray
+    unseen_cost: float
+
+    def weigh_words(self, batches: Batches) -> Iterator[Columns]:
+        """Each text's log probability without context, but for the weights that are not broadcast."""
+        for block in read_blocks(batches):
+            lengths, weights = np.diff(block.offsets), np.nan_to_num(self._broadcast_weights(block.tokens))
+            unseen = block.tokens == np.repeat(mark(block.languages, UNSEEN), lengths)
+            sums = row_sums(weights, block.offsets, np.float64) - self.unseen_cost * row_sums(unseen, block.offsets)
+            sums += (lengths - 1) * self.log_floors[block.languages]
+            yield np.full(len(sums), block.number), np.arange(len(sums)), sums
+
+    def ask_for_words(self, batches: Batches) -> Iterator[Columns]:
+        """The keys that `weigh_words` leaves out, by text."""
+        for block in read_blocks(batches):
+            missed = np.isnan(self._broadcast_weights(block.tokens))
+            missed[block.offsets[:-1]] = False
+            yield np.full(missed.sum(), block.number), owners_of(block.offsets)[missed], block.tokens[missed]
+
+    def ask_for_shards(self, batches: Batches, wave: int, n_waves: int) -> Iterator[Columns]:
+        """The keys that each shard of the wave will need and not find in the broadcast."""
+        layout = self.layout.value
+        for block in read_blocks(batches):
+            shards, _, history = layout.deal(block, 2, wave, n_waves)
+            split = layout.is_split(history[1])
+            pairs = gram_keys(history)[split]
+            keys = np.concatenate([history[0], pairs, pairs & ~TOKEN_MASK])
+            missed = np.isnan(self._broadcast_weights(keys))
+            keys, shards = keys[missed], np.concatenate([shards, shards[split], shards[split]])[missed]
+            distinct, _ = group(mix(keys).view(np.int64) ^ shards)
+            yield shards[distinct], np.full(len(distinct), block.number), keys[distinct]
+
+    def score_shard(self, batches: Batches) -> Iterator[Columns]:
+        """For each run that names its block, the log probability of its n-grams by text, packed."""
+        runs, blocks, keys, values = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+        for batch in batches:
+            sent = batch.filter(batch["run"].is_valid())
+            runs += sent["run"].to_pylist()
+            blocks += sent["block"].to_pylist()
+            if len(sent) < len(batch):
+                keys.append(batch["key"].drop_null().to_numpy())
+                values.append(batch["value"].drop_null().to_numpy())
+        keys, firsts = np.unique(np.concatenate(keys), return_index=True)
+        joined = SortedHashArray(keys, np.concatenate(values)[firsts], 0)
+        grams, found = count_runs(runs, self.order)
+        logs = np.log(self._probabilities(grams, joined))
+        logs[grams.history[0] == mark(grams.languages, UNSEEN)] -= self.unseen_cost
+        asking = [(block, texts, places) for block, (texts, places) in zip(blocks, found) if block is not None]
+        yield [block for block, _, _ in asking], [_pack_reply(texts, logs[places]) for _, texts, places in asking]
+
+    def _probabilities(self, grams: Grams, joined: SortedHashArray) -> np.ndarray:
+        history, languages, counts = grams
+        if len(history) == 1:
+            return np.exp(self.log_floors[languages] + self._weights(history[0], joined))
+        shorter, suffixes = grams.shortened()
+        lower = self._probabilities(shorter, joined)[suffixes]
+        del shorter, suffixes
+        contexts = group(gram_keys(history[1:]))[1]
+        discounts = self.discounts[len(history) - 1].take(self.discounts.shape[2] * languages + np.minimum(counts, 3))
+        total, freed = np.bincount(contexts, counts), np.bincount(contexts, discounts)
+        # A context that was never counted passes the lower probability on unchanged.
+        unknown = total == 0
+        total[unknown] = freed[unknown] = 1
+        probabilities = np.subtract(counts, discounts, out=discounts)
+        probabilities += freed[contexts] * lower
+        probabilities /= total[contexts]
+        if len(history) == 2:
+            split = self.layout.value.is_split(history[1])
+            pairs = gram_keys(history)[split]
+            weights = self._weights(pairs, joined) + self._weights(pairs & ~TOKEN_MASK, joined)
+            probabilities[split] = lower[split] * np.exp(weights)
+        return probabilities
+
+    def _broadcast_weights(self, keys: np.ndarray) -> np.ndarray:
+        weights = self.weights.value[np.arange(_COMMON_TOKENS)].take(keys, mode="clip")
+        others = np.flatnonzero(keys >= _COMMON_TOKENS)
+        weights[others] = self.weights.value[keys[others]]
+        return weights
+
+    def _weights(self, keys: np.ndarray, joined: SortedHashArray) -> np.ndarray:
+        weights = self.weights.value[keys].astype(np.float64)
+        missed = np.isnan(weights)
+        weights[missed] = joined[keys[missed]]
+        return weights
 
 
 def text_key(text_column: str = "text", language_column: str = "lang") -> Column:
@@ -110,51 +237,34 @@ def text_key(text_column: str = "text", language_column: str = "lang") -> Column
 def fit_kneser_ney(
     training: DataFrame,
     languages: Sequence[str | None],
-    admits: Callable[[Texts, Words], np.ndarray] | None = None,
+    admits: Admits | None = None,
     order: int = 3,
     broadcast_words: int = 1_000_000,
     broadcast_grams: int = 1_000_000,
     text_column: str = "text",
     language_column: str = "lang",
+    shard_tokens: int = 1_000_000,
 ) -> KneserNeyModel:
     """Count all texts, or all that `admits` accepts, and estimate a model for each of the `languages`.
 
     At most `broadcast_words` words and `broadcast_grams` n-grams are collected. The others stay in scratch
-    tables, so the model lasts as long as those do. A language without training text has a uniform model.
+    tables, so the model lasts as long as those do. A task counts about `shard_tokens` n-grams at a time.
+    A language without training text has a uniform model.
     """
     if not 1 <= order <= 32:
         raise ValueError("order must be between 1 and 32")
-    spark, n_languages = training.sparkSession, len(languages) + 1
-    rows, folder = _keyed(training, languages, text_column, language_column), scratch_folder(spark)
-
-    def admitted(texts: pa.Array, numbers: pa.Array) -> tuple[Words, np.ndarray]:
-        content = Texts(texts)
-        words = content.words()
-        wanted = admits(content, words) if admits else np.ones(len(content), bool)
-        return words.of_texts(wanted), numbers.to_numpy()[wanted]
-
-    word_counts = count_keys(rows.select("text", "language"), lambda *columns: _word_keys(*admitted(*columns)))
-    listed = materialize(word_counts.where(F.col("count") >= 2).withColumn("value", F.lit(0).cast("float")))
-    lexicon, n_tokens = SplitTable.of(listed, broadcast_words), np.full(n_languages, len((END, UNSEEN)))
-    for language, n_words in listed.groupBy(F.shiftright("key", LANGUAGE_SHIFT)).count().collect():
-        n_tokens[language] += n_words
-    frequent_words, names = lexicon.frequent, [f"back_{back}" for back in range(order)]
-
-    def list_grams(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches):
-            words, numbers = admitted(part["text"], part["language"])
-            history, offsets, _ = _histories(words, numbers, frequent_words.value, part["listed"], order)
-            yield np.repeat(numbers, np.diff(offsets) - 1), *(np.delete(tokens, offsets[:-1]) for tokens in history)
-
-    schema = ", ".join(f"{name} long" for name in ["language", *names])
-    with scratch_scope():
-        grams = map_batches(_with_listed_words(rows, lexicon), list_grams, schema)
-        weights, unigrams, log_floors = _fit_weights(grams, names, n_tokens)
-        weights.write.parquet(f"{folder}/weights")
-        unigrams.write.parquet(f"{folder}/unigrams")
-    stored = (spark.read.schema(weights.schema).parquet(f"{folder}/{name}") for name in ("weights", "unigrams"))
-    tables = (SplitTable.of(entries, broadcast_grams) for entries in stored)
-    return KneserNeyModel(languages, order, lexicon, *tables, log_floors)
+    spark, admits = training.sparkSession, admits or (lambda texts, _: np.ones(len(texts), bool))
+    rows, path = _keyed(training, languages, text_column, language_column), f"{scratch_folder(spark)}/weights"
+    with short_lived_shuffles(spark):
+        lexicon = fit_lexicon(rows, len(languages) + 1, admits, broadcast_words)
+        blocks = store_blocks(rows, lexicon, admits)
+        layout = spark.sparkContext.broadcast(Layout.of(blocks, lexicon.n_frequent, shard_tokens))
+        with scratch_scope():
+            shared, discounts = _count_shared(blocks, layout, order, len(languages) + 1)
+            entries, log_floors = _fit_weights(shared, discounts, lexicon.n_words + len((END, UNSEEN)))
+            entries.write.parquet(path)
+    weights = _split_weights(spark.read.schema(entries.schema).parquet(path), broadcast_grams)
+    return KneserNeyModel(languages, order, lexicon, blocks, layout, shard_tokens, weights, log_floors, discounts)
 
 
 def _keyed(documents: DataFrame, languages: Sequence[str | None], text_column: str, language_column: str) -> DataFrame:
@@ -162,105 +272,95 @@ def _keyed(documents: DataFrame, languages: Sequence[str | None], text_column: s
     return documents.select(text_of(text_column).alias("text"), number, text_key(text_column, language_column))
 
 
-def _word_keys(words: Words, languages: np.ndarray) -> np.ndarray:
-    hashes = (words.hashes >> np.uint64(64 - LANGUAGE_SHIFT)).view(np.int64)
-    return hashes | np.repeat(languages << LANGUAGE_SHIFT, np.diff(words.offsets))
-
-
-def _with_listed_words(rows: DataFrame, lexicon: SplitTable) -> DataFrame:
-    """Add `listed`: the keys of a text's words that are in the lexicon but not in its broadcast part."""
-    if lexicon.rest is None:
-        return rows.withColumn("listed", F.array().cast("array<long>"))
-    frequent = lexicon.frequent
-
-    def ask(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches):
-            words = Texts(part["text"]).words()
-            keys = _word_keys(words, part["language"].to_numpy())
-            missed = np.isnan(frequent.value[keys])
-            yield part["text_key"].to_numpy()[owners_of(words.offsets)[missed]], keys[missed]
-
-    found = map_batches(rows, ask, "text_key long, key long").join(lexicon.rest, "key")
-    listed = found.groupBy("text_key").agg(F.collect_set("key").alias("listed"))
-    return rows.join(listed.hint("merge"), "text_key", "left").select(*rows.columns, "listed")
-
-
-def _histories(
-    words: Words, languages: np.ndarray, frequent: SortedHashArray, listed: pa.Array, order: int
-) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The tokens 0, 1, ... places before each start, word and end; the texts' offsets; and their unseen words."""
-    keys, owners, tags = _word_keys(words, languages), owners_of(words.offsets), languages << LANGUAGE_SHIFT
-    unseen = np.isnan(frequent[keys])
-    unseen[unseen] = ~np.isin(keys[unseen], listed.flatten().to_numpy())
-
-    counts = np.diff(words.offsets) + 2
-    offsets, tokens = offsets_of(counts), np.repeat(tags | END, counts)
-    tokens[offsets[:-1]] = tags | START
-    tokens[np.arange(len(keys)) + 2 * owners + 1] = np.where(unseen, tags[owners] | UNSEEN, keys)
-    tokens, places, depths = mix(tokens).view(np.int64), np.arange(len(tokens)), ranges(0, counts)
-    history = [tokens[places - np.minimum(depths, back)] for back in range(order)]
-    return history, offsets, row_sums(unseen, words.offsets)
-
-
-def _rotate(tokens: np.ndarray, bits: int) -> np.ndarray:
-    unsigned = tokens.view(np.uint64)
-    return (unsigned << np.uint64(bits) | unsigned >> np.uint64(-bits % 64)).view(np.int64)
-
-
-def _gram_key(names: Sequence[str]) -> Column:
-    """The key of the n-gram in these columns, last token first. That of the empty one is the language."""
-    rotated = [F.shiftleft(name, n).bitwiseOR(F.shiftrightunsigned(name, -n % 64)) for n, name in enumerate(names)]
-    return reduce(lambda key, token: key.bitwiseXOR(token), rotated) if names else F.col("language")
-
-
-def _fit_weights(grams: DataFrame, names: list[str], n_tokens: np.ndarray) -> tuple[DataFrame, DataFrame, np.ndarray]:
-    """The weights (key, value, count) of all levels, those of the lowest alone, and each language's log floor."""
-    levels = []
-    for length in range(len(names), 0, -1):
-        # A shorter n-gram counts once for each distinct token that it follows.
-        grams = materialize(grams.groupBy("language", *names[:length]).count())
-        levels.insert(0, grams)
-
-    lower = grams.sparkSession.range(len(n_tokens)).withColumnRenamed("id", "suffix")
-    lower = lower.withColumn("lower", F.get(F.lit((1 / n_tokens).tolist()), F.col("suffix").cast("int")))
-    log_floors, gains, backoffs = -np.log(n_tokens), [], []
-    for length, level in enumerate(levels, start=1):
-        keys = {"key": names[:length], "context": names[1:length], "suffix": names[: length - 1]}
-        discount = _discount(level, len(n_tokens)).alias("discount")
-        level = level.select(*(_gram_key(tokens).alias(name) for name, tokens in keys.items()), "count", discount)
-        contexts = level.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("freed"))
-        contexts = materialize(contexts)
-        level = level.join(contexts, "context").join(lower, "suffix")
-
-        own, inherited = F.col("count") - F.col("discount"), F.col("freed") * F.col("lower")
-        probability = ((own + inherited) / F.col("total")).alias("lower")
-        level = level.select("key", F.log1p(own / inherited).alias("value"), "count", probability)
-        if length < len(levels):
-            level = materialize(level)
-            lower = level.select(F.col("key").alias("suffix"), "lower")
-        gains.append(level.drop("lower"))
-
-        backoff = contexts.select("context", F.log(F.col("freed") / F.col("total")), "total")
-        if length > 1:
-            backoffs.append(backoff.toDF("key", "value", "count"))
-        else:
-            for language, log_backoff, _ in backoff.collect():
-                log_floors[language] += log_backoff
-
-    unigrams, weights = gains[0], gains.pop()
-    if gains:
-        weights = weights.union(stack(*gains, *backoffs).groupBy("key").agg(F.sum("value"), F.max("count")))
-    value = F.col("value").cast("float")
-    return weights.withColumn("value", value), unigrams.withColumn("value", value), log_floors
-
-
-def _discount(grams: DataFrame, n_languages: int) -> Column:
-    frequencies = np.zeros((n_languages, 4))
-    seldom = grams.where(F.col("count") <= 4).groupBy("language", "count").agg(F.count("*"))
-    for language, count, n_grams in seldom.collect():
-        frequencies[language, count - 1] = n_grams
-    discounts = np.concatenate([modified_discounts(row) for row in frequencies])
-    return F.get(F.lit(discounts.tolist()), (3 * F.col("language") + F.least("count", F.lit(3)) - 1).cast("int"))
+def _count_shared(blocks: DataFrame, layout: Broadcast, order: int, n_languages: int) -> tuple[DataFrame, np.ndarray]:
+    """(language, length, key, count) for the n-grams that shards share, and the discounts of all levels."""
+
+    def count_shard(batches: Batches) -> Iterator[Columns]:
+        """Shared n-grams by key. The others are only tallied: the key -c counts those seen c times."""
+        grams = count_runs((run for batch in batches for run in batch["run"].to_pylist()), order)[0]
+        for length in range(order, 0, -1):
+            history, languages, counts = grams
+            shared = layout.value.is_split(history[1]) if length == 2 else np.full(len(counts), length == 1)
+            sent, own = shared & (counts > 0), np.where(shared, 0, counts)
+            yield languages[sent], np.full(sent.sum(), length), gram_keys(history[:, sent]), counts[sent]
+            tallies = np.bincount((languages * _SELDOM + own - 1)[(own > 0) & (own <= _SELDOM)])
+            cells = np.flatnonzero(tallies)
+            yield cells // _SELDOM, np.full(len(cells), length), -1 - cells % _SELDOM, tallies[cells]
+            if length > 1:
+                grams, _ = Grams(history, languages, own).shortened()
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("language", "length", "key").agg(F.sum("count").alias("count"))
+
+    def counted(wave: int, n_waves: int) -> DataFrame:
+        runs = runs_of(blocks, layout, order, wave, n_waves)
+        return summed(map_groups(runs, ["shard"], count_shard, "language long, length long, key long, count long"))
+
+    key, count = F.col("key"), F.col("count")
+    counts = materialize(summed(store_in_waves(blocks.sparkSession, counted, layout.value.n_shards)))
+    followers = counts.where((F.col("length") == 2) & (key > 0))
+    followers = followers.select("language", F.lit(1), key.bitwiseAND(TOKEN_MASK), F.lit(1))
+    shared = materialize(summed(counts.where(key > 0).union(followers)))
+
+    frequencies = np.zeros((order, n_languages, _SELDOM))
+    seldom = shared.where(count <= _SELDOM).select("language", "length", -count, F.lit(1))
+    for language, length, negated, n_grams in summed(counts.where(key < 0).union(seldom)).collect():
+        frequencies[length - 1, language, -negated - 1] = n_grams
+    return shared, np.array([[[0, *modified_discounts(row)] for row in level] for level in frequencies])
+
+
+def _fit_weights(shared: DataFrame, discounts: np.ndarray, n_tokens: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The weights (key, value, count) of the shared n-grams and their contexts, and each language's log floor."""
+    key, language, count = F.col("key"), F.col("language"), F.col("count")
+    own, inherited = count - F.col("discount"), F.col("freed") * F.col("lower")
+    gain, log_backoff = F.log1p(own / inherited), F.log(F.col("freed") / F.col("total"))
+
+    def level_of(length: int, context: Column) -> tuple[DataFrame, DataFrame]:
+        discount = _entry(discounts[length - 1].ravel(), discounts.shape[2] * language + F.least(count, F.lit(3)))
+        level = shared.where(F.col("length") == length).withColumns({"context": context, "discount": discount})
+        contexts = level.groupBy("context").agg(F.sum(count).alias("total"), F.sum("discount").alias("freed"))
+        return level.join(F.broadcast(contexts), "context"), contexts
+
+    words, contexts = level_of(1, language)
+    words, log_floors = words.withColumn("lower", _entry(1 / n_tokens, language)), -np.log(n_tokens)
+    for number, value in contexts.select("context", log_backoff).collect():
+        log_floors[number] += value
+
+    weights = words.select(key, gain.alias("value"), count)
+    if len(discounts) > 1:
+        lower = words.select(key.alias("word"), ((own + inherited) / F.col("total")).alias("lower"))
+        pairs, contexts = level_of(2, key.bitwiseAND(~TOKEN_MASK))
+        pairs = pairs.withColumn("word", key.bitwiseAND(TOKEN_MASK)).join(lower, "word")
+        weights = weights.union(pairs.select(key, gain, count)).union(contexts.select("context", log_backoff, "total"))
+    return weights.withColumn("value", F.col("value").cast("float")), log_floors
+
+
+def _entry(values: np.ndarray, place: Column) -> Column:
+    return F.get(F.lit(values.tolist()), place.cast("int"))
+
+
+def _split_weights(entries: DataFrame, broadcast_size: int) -> SplitTable:
+    """Split stored rows (key, value, count). The broadcast part gives NaN for a miss."""
+    cutoff = count_cutoff(entries, broadcast_size)
+    frequent = SortedHashArray(*to_arrays(entries.where(F.col("count") >= cutoff).select("key", "value")), np.nan)
+    rest = entries.where(F.col("count") < cutoff).select("key", "value").hint("merge") if cutoff > 1 else None
+    return SplitTable(entries.sparkSession.sparkContext.broadcast(frequent), rest)
+
+
+def _pack_reply(texts: np.ndarray, logs: np.ndarray) -> bytes:
+    steps = np.diff(texts, prepend=-1)
+    firsts = np.flatnonzero(steps)
+    return pack_rows([steps[firsts], np.add.reduceat(logs, firsts).astype(np.float32).view(np.int32)])
+
+
+def _add_replies(batches: Batches) -> Iterator[Columns]:
+    replies = []
+    for batch in batches:
+        block = batch["block"][0].as_py()
+        replies += (unpack_rows(packed, 2) for packed in batch["sums"].to_pylist())
+    texts = np.concatenate([np.cumsum(steps) - 1 for steps, _ in replies])
+    sums = np.bincount(texts, np.concatenate([values for _, values in replies]).view(np.float32))
+    yield np.full(len(sums), block), np.arange(len(sums)), sums
 
 
 def modified_discounts(frequencies: np.ndarray) -> np.ndarray:

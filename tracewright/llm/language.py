@@ -65,7 +65,7 @@ class ContextTrees:
         for depth in range(self.order, -1, -1):
             keys = _at_depth(grams[pending] | language << LANGUAGE_SHIFT, depth)
             count = self.followers[keys]
-            total, distinct, in_parent = self.nodes[keys >> 8].T
+            total, distinct, in_parent = self.nodes[keys >> 8].astype(np.float64).T
             escaped = count == 0
             weight, whole = np.where(escaped, distinct, count), total - excluded_count + distinct
             probability[pending] *= np.divide(weight, whole, out=np.ones(len(keys)), where=distinct > 0)
@@ -133,12 +133,18 @@ def _grow_trees(entries: DataFrame, languages: Sequence[str], order: int, max_en
     entries = entries.where(F.col("count") > 0)
     keys, counts = to_arrays(entries.where(F.col("count") >= count_cutoff(entries, max_entries)))
 
-    followers = SortedHashArray(keys, counts, 0)
+    followers = _count_table(keys, counts, 0)
     depths = (keys & ~LANGUAGE_BITS) >> _DEPTH_SHIFT
     in_parent = followers[_at_depth(keys, np.maximum(depths - 1, 0))]
     contexts, context_of = np.unique(keys >> 8, return_inverse=True)
     statistics = np.stack([np.bincount(context_of, weights) for weights in (counts, None, in_parent)], axis=1)
-    return ContextTrees(languages, order, followers, SortedHashArray(contexts, statistics, (0, 0, 0)))
+    return ContextTrees(languages, order, followers, _count_table(contexts, statistics, (0, 0, 0)))
+
+
+def _count_table(keys: np.ndarray, counts: np.ndarray, default: int | tuple) -> SortedHashArray:
+    """Whole numbers in as little memory as they need, since every task holds the trees of all folds."""
+    narrow = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+    return SortedHashArray(keys, narrow, default, spare_bits=1)
 
 
 def judge_language(

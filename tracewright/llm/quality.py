@@ -16,7 +16,7 @@ from tracewright.llm.columns import carried_names, categories, category_number,
 from tracewright.llm.counts import MAX_LANGUAGES
 from tracewright.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, text_key
 from tracewright.llm.text import Texts, Words
-from tracewright.sources.scratch import materialize
+from tracewright.sources.scratch import materialize, scratch_folder, scratch_scope, short_lived_shuffles
 
 # Characters that are common in markup, tables and spam, and rare in prose.
 SYMBOLS = b"#*$%&|<>"
@@ -84,10 +84,7 @@ def judge_quality(
     The model memorises reference texts, so good prose with near copies looks highly predictable. The lower
     limit of a reference text is therefore `min_word_perplexity`, on its `word_perplexity` without context.
     """
-    model = model or fit_reference_model(documents, rules, text_column, language_column)
-    of_words = model.without_context().perplexities(documents, text_column, language_column)
-    perplexities = model.perplexities(documents, text_column, language_column)
-    perplexities = materialize(perplexities.join(of_words.toDF("text_key", "word_perplexity"), "text_key"))
+    languages, perplexities = _store_perplexities(documents, model, rules, text_column, language_column)
 
     def score(texts: pa.Array, numbers: pa.Array, keys: pa.Array) -> Columns:
         content = Texts(texts)
@@ -96,14 +93,14 @@ def judge_quality(
 
     added = ", ".join(f"{name} long" for name in Measures._fields)
     added += ", base_failed boolean, is_reference boolean, model_number long, text_key long"
-    inputs = [text_of(text_column), category_number(text_of(language_column), model.languages)]
+    inputs = [text_of(text_column), category_number(text_of(language_column), languages)]
     inputs.append(text_key(text_column, language_column))
     measured = materialize(annotate(documents, inputs, score, added, carried_names(documents, keep, _PERPLEXITIES)))
     scored = measured.join(perplexities, "text_key").select(*map(named, measured.columns), *_PERPLEXITIES)
     varied = F.when(F.col("is_reference"), F.col("word_perplexity") >= F.col("min_word_perplexity"))
     varied = varied.otherwise(F.col("perplexity") >= F.col("min_perplexity"))
     in_band = varied & (F.col("perplexity") <= F.col("max_perplexity"))
-    (low, high), (word_low, _) = (_band(scored, name, len(model.languages), rules) for name in _PERPLEXITIES)
+    (low, high), (word_low, _) = (_band(scored, name, len(languages), rules) for name in _PERPLEXITIES)
     banded = scored.withColumns({"min_perplexity": low, "max_perplexity": high, "min_word_perplexity": word_low})
     return banded.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(True)))
 
@@ -114,7 +111,7 @@ def fit_reference_model(
     """Fit the n-gram model on every distinct text that the rules take for prose."""
 
     def is_reference(texts: Texts, words: Words) -> np.ndarray:
-        return rules.is_reference(measure(texts, words))
+        return rules.is_reference(_measure_for_rules(texts, words))
 
     languages = categories(documents, text_of(language_column), MAX_LANGUAGES)
     rows = documents.select(text_of(text_column).alias("text"), text_of(language_column).alias("lang"))
@@ -125,15 +122,38 @@ def fit_reference_model(
 def measure(texts: Texts, words: Words) -> Measures:
     """Take the counts of whole texts."""
     starts_character = (texts.bytes & 0xC0) != 0x80
-    return Measures(
-        n_words=np.diff(words.offsets),
+    return _measure_for_rules(texts, words)._replace(
         word_chars=row_sums(texts.in_word() & starts_character, texts.offsets),
-        n_symbols=np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL[texts.bytes]), texts.offsets)),
         n_dup_lines=_count_duplicate_lines(texts, words),
+    )
+
+
+def _measure_for_rules(texts: Texts, words: Words) -> Measures:
+    """Only the counts that `Rules` reads."""
+    return Measures(
+        n_words=np.diff(words.offsets),
+        word_chars=None,
+        n_symbols=np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL.take(texts.bytes)), texts.offsets)),
+        n_dup_lines=None,
         n_repeat_words=_count_repeated_words(words),
     )
 
 
+def _store_perplexities(
+    documents: DataFrame, model: KneserNeyModel | None, rules: Rules, text_column: str, language_column: str
+) -> tuple[Sequence[str | None], DataFrame]:
+    """The model's languages and both perplexities by text_key. Nothing else is left on disk."""
+    spark = documents.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(), short_lived_shuffles(spark):
+        blocks = model.tokenize(documents, text_column, language_column) if model else None
+        model = model or fit_reference_model(documents, rules, text_column, language_column)
+        of_words = model.without_context().perplexities_of(blocks).toDF("text_key", "word_perplexity")
+        both = model.perplexities_of(blocks).join(of_words, "text_key")
+        both.write.parquet(path)
+    return model.languages, spark.read.schema(both.schema).parquet(path)
+
+
 def _count_duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
     ends = np.flatnonzero(texts.bytes == ord("\n"))
     starts = np.concatenate([[0], ends[:-1] + 1])

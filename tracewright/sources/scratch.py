@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import math
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -11,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tracewright.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_MAX_WAVES = 4
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -65,6 +70,45 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict()
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str, n_buckets: int) -> Iterator[DataFrame]:
+    """Store the rows until the block ends, in buckets, so that a join on the key need not shuffle them."""
+    spark, name = rows.sparkSession, f"tracewright_{uuid.uuid4().hex}"
+    with scratch_scope():
+        rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def store_in_waves(spark: SparkSession, rows_of: Callable[[int, int], DataFrame], n_pieces: int) -> DataFrame:
+    """`materialize` `rows_of(wave, n_waves)` for each wave in turn, and read them all back together.
+
+    For a job of `n_pieces` independent pieces that shuffles far more than it returns: only one wave's
+    shuffle is on disk at a time. Pieces too few to occupy all cores make a single wave.
+    """
+    n_waves = min(math.ceil(max(n_pieces, 1) / spark.sparkContext.defaultParallelism), _MAX_WAVES)
+    folder = scratch_folder(spark)
+    paths = [f"{folder}/wave-{wave}" for wave in range(n_waves)]
+    with short_lived_shuffles(spark):
+        for wave, path in enumerate(paths):
+            rows = rows_of(wave, n_waves)
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(*paths)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a small result now and cut its lineage with a reliable checkpoint.
 
