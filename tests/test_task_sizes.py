@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import plan_of, settings
 from tracewright.jobs.usage_series import usage_series
+from tracewright.operators.frames import one_row_each, record
 from tracewright.operators.groups import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from tracewright.plans.reconciliation import reconcile_runs_with_usage
 from tracewright.sources.scratch import materialize
-from tracewright.trace import SCHEDULE, SLOT_US
+from tracewright.trace import FINISH, SCHEDULE, SLOT_US
 
 ROWS_PER_TASK = 200
 
@@ -40,3 +41,28 @@ def test_logs_are_reconciled_in_tasks_of_bounded_size(spark, n_tasks):
     events = events.withColumns({"ts_us": F.lit(1), "event_type": F.lit(SCHEDULE)})
     sizes = reconcile_runs_with_usage(events, usage).rdd.glom().map(len).collect()
     assert sum(sizes) == n_tasks and max(sizes) < ROWS_PER_TASK
+
+
+def runs_begun_early(usage: DataFrame) -> DataFrame:
+    events = one_row_each(record(ts_us=1, event_type=SCHEDULE), record(ts_us=F.col("end_us"), event_type=FINISH))
+    return materialize(usage.select("job_id", "task_index", "machine_id", events))
+
+
+def test_a_hot_task_leaves_the_others_to_be_reconciled_in_tasks_of_bounded_size(spark):
+    n_tasks = 2000
+    usage = one_window_per_task(spark, n_tasks)
+    start = F.col("job_id") * SLOT_US
+    hot = usage.withColumns({"job_id": F.lit(n_tasks), "start_us": start, "end_us": start + SLOT_US})
+    parts = reconcile_runs_with_usage(runs_begun_early(usage), usage.unionByName(hot)).rdd.glom().collect()
+    assert sorted(tuple(row) for part in parts for row in part) == [
+        *((job_id, 0, 1, 1, SLOT_US, "unmeasured") for job_id in range(n_tasks)),
+        (n_tasks, 0, 1, 0, n_tasks * SLOT_US, "unexplained"),
+    ]
+    assert max(map(len, parts)) < ROWS_PER_TASK
+
+
+def test_runs_and_windows_are_shuffled_before_they_become_two_rows_each(spark):
+    usage = one_window_per_task(spark, 10)
+    plan = plan_of(reconcile_runs_with_usage(runs_begun_early(usage), usage))
+    after_shuffles, _, before = plan.partition("Exchange")
+    assert "Generate" in after_shuffles and "Generate" not in before

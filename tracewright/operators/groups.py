@@ -7,7 +7,7 @@ and gives the same result.
 
 import logging
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +83,16 @@ class Groups:
             return rows.repartition(*self.keys)
         return rows.repartition(needed, *self.keys)
 
+    def run_chain(self, rows: DataFrame, chain: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
+        """`gather` the rows and pass them, with their grouping, through a chain that treats each group on its own.
+
+        Hot groups go through it apart, so that the others keep their one shuffle and tasks of bounded size.
+        """
+        if not self.skewed:
+            return chain(self.gather(rows), self)
+        ordinary = replace(self, hot={})
+        return stack(ordinary.run_chain(rows.where(~self.is_hot()), chain), chain(rows.where(self.is_hot()), self))
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store costly rows if there are hot groups, which are read apart from the others."""
         return materialize(rows) if self.skewed else rows

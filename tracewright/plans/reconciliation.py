@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewright.operators.frames import stack
-from tracewright.operators.groups import groups_of
+from tracewright.operators.groups import Groups, groups_of
 from tracewright.operators.intervals import level_changes
 from tracewright.operators.ordered import following, in_order, previous, running_sum
 from tracewright.plans.lifecycle import runs
@@ -24,12 +24,21 @@ def reconcile_runs_with_usage(task_events: DataFrame, task_usage: DataFrame, sla
     has_length = F.col("end_us") > F.col("start_us")
     last_measured = task_usage.agg(F.max("end_us")).scalar()
     placed = runs(task_events, "machine_id").withColumn("end_us", F.coalesce("end_us", last_measured))
-    changes = stack(
-        level_changes(placed.where(F.isnotnull("machine_id") & has_length), series.keys, n_runs=F.lit(1)),
-        level_changes(task_usage.where(has_length), series.keys, n_windows=F.lit(1)),
+    span = (*series.keys, "start_us", "end_us")
+    spans = stack(
+        placed.where(F.isnotnull("machine_id") & has_length).select(*span, F.lit(True).alias("is_run")),
+        task_usage.where(has_length).select(*span, F.lit(False).alias("is_run")),
     )
-    counts = ("n_runs", "n_windows")
-    moments = series.gather(changes).groupBy(*series.keys, "at_us").agg(*(F.sum(name).alias(name) for name in counts))
+    reported = (F.col("kind") != _AGREED) & (F.col("to_us") - F.col("from_us") > slack_us)
+    return series.run_chain(spans, _stretches).where(reported)
+
+
+def _stretches(spans: DataFrame, series: Groups) -> DataFrame:
+    """The maximal stretches of one kind in each series, agreed ones included."""
+    # A task may buffer all that it shuffles, so a span becomes its two ends only after it has been gathered.
+    counts = {"n_runs": F.col("is_run").cast("int"), "n_windows": (~F.col("is_run")).cast("int")}
+    changes = level_changes(spans, series.keys, **counts)
+    moments = changes.groupBy(*series.keys, "at_us").agg(*(F.sum(name).alias(name) for name in counts))
     levels = in_order(moments, series, ["at_us"], **{name: running_sum(name) for name in counts})
 
     running, measured = (F.col(name) > 0 for name in counts)
@@ -37,5 +46,4 @@ def reconcile_runs_with_usage(task_events: DataFrame, task_usage: DataFrame, sla
     kinds = in_order(levels.withColumn("kind", kind), series, ["at_us"], before=previous("kind"))
     turns = kinds.where(~F.col("kind").eqNullSafe(F.col("before")))
     turns = in_order(turns, series, ["at_us"], to_us=following("at_us"))
-    reported = (F.col("kind") != _AGREED) & (F.col("to_us") - F.col("at_us") > slack_us)
-    return turns.where(reported).select(*series.keys, F.col("at_us").alias("from_us"), "to_us", "kind")
+    return turns.select(*series.keys, F.col("at_us").alias("from_us"), "to_us", "kind")
