@@ -1,5 +1,7 @@
 """The array helpers under the operators."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import words_of
 from tests.support import make_frame
-from tracewright.llm.arrays import SortedHashArray
+from tracewright.llm.arrays import SortedHashArray, representatives
 from tracewright.llm.batches import slices
 from tracewright.llm.counts import count_cutoff
 from tracewright.llm.text import Texts
@@ -23,6 +25,31 @@ def test_sorted_hash_array_acts_as_a_dict(mapping, more_keys):
     assert table[np.array(asked, np.int64)].tolist() == [mapping.get(key, -1) for key in asked]
 
 
+def test_the_slots_of_a_large_map_take_less_memory_than_its_keys():
+    keys = np.arange(1_000_000)
+    table = SortedHashArray(keys, keys, -1)
+    tracemalloc.start()
+    try:
+        assert np.array_equal(table[keys], keys) and (table[keys + len(keys)] == -1).all()
+        assert tracemalloc.get_traced_memory()[0] < keys.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_keys_that_crowd_into_a_few_slots_are_all_found(monkeypatch):
+    monkeypatch.setattr(SortedHashArray, "_hash", staticmethod(lambda keys: keys.astype(np.uint64) << np.uint64(48)))
+    monkeypatch.setattr("tracewright.llm.arrays._MAX_UNPAGED_BITS", 0)
+    keys = np.arange(1000)
+    assert SortedHashArray(keys, keys, -1)[np.arange(1002)].tolist() == [*keys, -1, -1]
+
+
+@settings(max_examples=100)
+@given(st.lists(KEYS))
+def test_equal_keys_share_one_representative(keys):
+    places = representatives(np.array(keys, np.int64))
+    assert [keys[place] for place in places] == keys and len(set(places)) == len(set(keys))
+
+
 @settings(max_examples=100)
 @given(st.lists(st.none() | st.text("ab\x00é \n\x0b", max_size=40), min_size=2))
 def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):

@@ -1,13 +1,16 @@
 """The sharded n-gram model: what it keeps on disk, and that no way of cutting it changes a result."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tracewright.llm import gram_shards
+from tracewright.llm import gram_shards, kneser_ney
 from tracewright.llm.arrays import GOLDEN_GAMMA
 from tracewright.llm.counts import pack_rows
 from tracewright.llm.kneser_ney import fit_kneser_ney
+from tracewright.llm.token_blocks import END, START, Block
 from tracewright.sources import scratch
 
 
@@ -38,6 +41,34 @@ def test_a_small_model_scores_a_larger_corpus_through_copies_of_its_shards(spark
     assert len(found) == len(rows) and {key: found[key] for key in own} == pytest.approx(own, rel=1e-6)
 
 
+def test_waves_deal_every_gram_once_and_draw_shards_only_for_their_own(monkeypatch):
+    texts = np.random.default_rng(0).integers(3, 7, (20, 50), np.int32)
+    texts[:, 0], texts[:, -1] = START, END
+    block = Block(0, texts.ravel(), np.arange(0, texts.size + 1, 50), np.zeros(20, int), np.ones(20, int))
+    layout = gram_shards.Layout(np.array([11, 11, 11, 0, 3, 6, 9, 11]), np.array([1, 1, 1, 3, 3, 3, 2, 1]))
+    monkeypatch.setattr(gram_shards, "mix", Mock(wraps=gram_shards.mix))
+
+    def dealt(n_waves: int) -> list[list[int]]:
+        waves = [np.vstack(layout.deal(block, 2, wave, n_waves)) for wave in range(n_waves)]
+        return sorted(np.hstack(waves).T.tolist())
+
+    grams = dealt(4)
+    assert sum(len(call.args[0]) for call in gram_shards.mix.call_args_list) <= len(grams)
+    pairs = [[number, word, before] for number, text in enumerate(texts) for before, word in zip(text, text[1:])]
+    assert sorted(gram[1:] for gram in grams) == sorted(pairs)
+    assert grams == dealt(1) == dealt(3)
+
+
+def test_rare_weights_are_looked_up_once_for_all_waves(spark, monkeypatch):
+    training = documents(spark, [(key, prose(key), "aa") for key in range(16)])
+    expected = dict(fit_kneser_ney(training, ["aa"]).perplexities_of().collect())
+    model = fit_kneser_ney(training, ["aa"], broadcast_grams=10, shard_tokens=5)
+    assert model.layout.value.n_shards > spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(kneser_ney, "map_batches", Mock(wraps=kneser_ney.map_batches))
+    assert dict(model.perplexities_of().collect()) == pytest.approx(expected, rel=1e-5)
+    assert kneser_ney.map_batches.call_count == 1
+
+
 def test_keys_that_share_a_shortened_hash_stay_apart():
     twin = pow(int(GOLDEN_GAMMA), -1, 2**64)
     keys = np.array([0, twin, 0, twin, 7], np.uint64).view(np.int64)

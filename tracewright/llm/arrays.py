@@ -8,6 +8,9 @@ import numpy as np
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The slots of a large map are cut into pages with so few keys that a place within one fits in a byte.
+_PAGE_BITS, _MAX_UNPAGED_BITS = 6, 19
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
@@ -53,6 +56,24 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) ->
     return totals
 
 
+def representatives(keys: np.ndarray) -> np.ndarray:
+    """For each 64-bit key, the place of the one key that stands for all that equal it. Nothing is sorted.
+
+    One key stays in each slot of a hash table. Those that find a different key there try again under another hash.
+    """
+    slot_bits = len(keys).bit_length() + 1
+    slots = keys.view(np.uint64) * GOLDEN_GAMMA
+    slots >>= np.uint64(64 - slot_bits)
+    places, table = slots.view(np.int64), np.empty(1 << slot_bits, np.int32)
+    table[places] = np.arange(len(keys), dtype=np.int32)
+    places[:] = table[places]
+    del table
+    displaced = np.flatnonzero(keys[places] != keys)
+    if len(displaced):
+        places[displaced] = displaced[representatives(mix(keys[displaced]))]
+    return places
+
+
 class SortedHashArray:
     """A read-only map from distinct 64-bit keys to values, as two arrays sorted by the hash of the key.
 
@@ -68,7 +89,7 @@ class SortedHashArray:
         self._slot_bits = len(keys).bit_length() + spare_bits
 
     def __getstate__(self) -> dict:
-        """The slots are larger than the content and quick to rebuild, so they are not sent along."""
+        """The slots are quick to rebuild, so they are not sent along."""
         return {name: value for name, value in vars(self).items() if name != "_first_in_slot"}
 
     def __len__(self) -> int:
@@ -76,7 +97,10 @@ class SortedHashArray:
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         hashes = self._hash(keys)
-        places = self._first_in_slot.take(self._slots(hashes)).astype(np.int64)
+        of_page, in_page = self._first_in_slot
+        places = in_page.take(self._slots(hashes)).astype(np.int64)
+        if len(of_page) > 1:
+            places += of_page.take(self._slots(hashes) >> _PAGE_BITS)
         met = self._hashes.take(places)
         behind = np.flatnonzero(met < hashes)
         while len(behind):
@@ -87,9 +111,15 @@ class SortedHashArray:
         return self._values.take(places + (met != hashes) * len(self), axis=0, mode="clip")
 
     @cached_property
-    def _first_in_slot(self) -> np.ndarray:
-        bounds = np.diff(self._slots(self._hashes), prepend=-1)
-        return np.repeat(np.arange(len(self._hashes), dtype=np.int32), bounds)
+    def _first_in_slot(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the keys of each page of slots begin, and those of each slot within its page."""
+        page_size = 1 << (_PAGE_BITS if self._slot_bits > _MAX_UNPAGED_BITS else self._slot_bits)
+        pages = np.arange(0, 1 << self._slot_bits, page_size, np.uint64)
+        of_page = np.searchsorted(self._hashes, pages << np.uint64(64 - self._slot_bits))
+        narrow = np.min_scalar_type(np.diff(of_page, append=len(self._hashes)).max())
+        sizes = np.zeros((len(pages), page_size), narrow)
+        np.add.at(sizes.ravel(), self._slots(self._hashes), narrow.type(1))
+        return of_page, (np.cumsum(sizes, axis=1, dtype=narrow) - sizes).ravel()
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)

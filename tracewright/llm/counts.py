@@ -46,7 +46,7 @@ def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray]) -> DataFrame
     n_shards = min(_SHARDS_PER_PARTITION * spread_width(rows.sparkSession), _MAX_SHARDS)
 
     def deal(found: list[np.ndarray]) -> Columns:
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        keys, counts = _drain(found)
         shards = (mix(keys >> _NEIGHBOUR_BITS) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
         order = np.argsort(shards, kind="stable")
         used, firsts = np.unique(shards[order], return_index=True)
@@ -58,7 +58,6 @@ def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray]) -> DataFrame
             found.append(keys_of(*part.columns))
             if sum(map(len, found)) >= _KEYS_PER_FLUSH:
                 yield deal(found)
-                found = []
         if found:
             yield deal(found)
 
@@ -92,7 +91,7 @@ def to_arrays(rows: DataFrame) -> list[np.ndarray]:
 
 def pack_rows(rows: Sequence[np.ndarray]) -> bytes:
     """Compress equally long rows of 32-bit integers, with bytes of equal significance side by side."""
-    return zstandard.compress(np.ascontiguousarray(rows, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return _compress_planes(np.ascontiguousarray(rows, "<i4"))
 
 
 def unpack_rows(packed: bytes, n_rows: int) -> np.ndarray:
@@ -101,10 +100,25 @@ def unpack_rows(packed: bytes, n_rows: int) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i4").reshape(n_rows, -1)
 
 
+def _drain(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and their counts. The list is emptied first, so that only one copy is held."""
+    keys = np.concatenate(found)
+    found.clear()
+    keys.sort()
+    begins = np.ones(len(keys), bool)
+    begins[1:] = keys[1:] != keys[:-1]
+    firsts = np.flatnonzero(begins)
+    return keys[firsts], np.diff(firsts, append=len(keys))
+
+
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Rising keys as differences, with bytes of equal significance side by side, since most are zero."""
-    numbers = np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return _compress_planes(np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8"))
+
+
+def _compress_planes(numbers: np.ndarray) -> bytes:
+    # On a transposed array, `copy` is several times as fast as `tobytes`.
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.copy(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:

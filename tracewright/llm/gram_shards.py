@@ -7,6 +7,7 @@ that begin with a split word, are thus shared among shards; every other n-gram b
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tracewright.llm.arrays import GOLDEN_GAMMA, mix, offsets_of
+from tracewright.llm.arrays import mix, offsets_of, owners_of, representatives
 from tracewright.llm.batches import Batches, Columns, bundles, map_batches
 from tracewright.llm.counts import count_keys, pack_rows, to_arrays, unpack_rows
 from tracewright.llm.token_blocks import START, Block, mark, read_blocks
@@ -56,8 +57,10 @@ class Layout:
 
         def keys_of(packed: pa.Array, languages: pa.Array, lengths: pa.Array) -> np.ndarray:
             tokens = np.concatenate([unpack_rows(block.as_py(), 1)[0] for block in packed])
-            tags = np.repeat(languages.flatten().to_numpy() << TOKEN_BITS, lengths.flatten().to_numpy())
-            return np.where(tokens < n_frequent, tags | tokens, n_frequent)
+            keys = np.repeat(languages.flatten().to_numpy() << TOKEN_BITS, lengths.flatten().to_numpy())
+            keys |= tokens
+            keys[tokens >= n_frequent] = n_frequent
+            return keys
 
         keys, counts = to_arrays(count_keys(blocks.select("tokens", "languages", "lengths"), keys_of))
         order = np.argsort(keys)
@@ -72,7 +75,7 @@ class Layout:
         firsts[tokens[~alone]] = taken[-1] + offsets_of(counts[~alone])[:-1] // shard_tokens
         return cls(firsts, widths)
 
-    @property
+    @cached_property
     def n_shards(self) -> int:
         return int((self.firsts + self.widths).max())
 
@@ -80,21 +83,32 @@ class Layout:
         """Whether what follows each token lies in several shards."""
         return (self.widths.take(tokens, mode="clip") > 1) & (tokens < len(self.widths) - 1)
 
+    def shards_in(self, wave: int, n_waves: int) -> tuple[int, int]:
+        """The first and the last shard of a wave. They are consecutive, so that most split words fall to one wave."""
+        return self.n_shards * wave // n_waves, self.n_shards * (wave + 1) // n_waves - 1
+
+    def shards_at(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The shard of the n-gram that ends at each place, which is not the start of a text."""
+        previous = np.minimum(tokens[places - 1], len(self.widths) - 1, dtype=np.int64)
+        shards, widths = self.firsts[previous], self.widths[previous]
+        spread = np.flatnonzero(widths > 1)
+        steps_back = 1 + (previous[spread] < len(self.widths) - 1)
+        draws = mix(tokens[places[spread] - steps_back]) >> np.uint64(33)
+        shards[spread] += draws.astype(np.int32) % widths[spread]
+        return shards
+
     def deal(self, block: Block, order: int, wave: int, n_waves: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The shard, the text and the history of each n-gram of a block that falls to the wave."""
-        tokens, previous = block.tokens, np.roll(block.tokens, 1)
-        shards = self.firsts.take(previous, mode="clip")
-        spread = np.flatnonzero((self.widths > 1).take(previous, mode="clip"))
-        previous = previous[spread]
-        draws = mix(np.where(previous < len(self.widths) - 1, tokens[spread - 2], previous)) >> np.uint64(33)
-        shards[spread] += draws.astype(np.int32) % self.widths.take(previous, mode="clip")
-
-        chosen = (np.arange(self.n_shards) % n_waves == wave).take(shards)
-        chosen[block.offsets[:-1]] = False
-        places = np.flatnonzero(chosen)
-        texts = np.repeat(np.arange(len(block.languages)), np.diff(np.searchsorted(places, block.offsets)))
+        tokens, (first, last) = block.tokens, self.shards_in(wave, n_waves)
+        leads_in = ((self.firsts <= last) & (self.firsts + self.widths > first)).take(tokens, mode="clip")
+        leads_in[block.offsets[1:] - 1] = False
+        places = np.flatnonzero(leads_in) + 1
+        shards = self.shards_at(tokens, places)
+        inside = (shards >= first) & (shards <= last)
+        shards, places = shards[inside], places[inside]
+        texts = owners_of(np.searchsorted(places, block.offsets))
         starts = block.offsets[texts]
-        return shards[places], texts, np.stack([tokens[np.maximum(places - back, starts)] for back in range(order)])
+        return shards, texts, np.stack([tokens[np.maximum(places - back, starts)] for back in range(order)])
 
 
 def gram_keys(history: np.ndarray) -> np.ndarray:
@@ -109,23 +123,11 @@ def gram_keys(history: np.ndarray) -> np.ndarray:
 
 def group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of one member for each distinct key, and the number of every key's group."""
-    # Sorting hashes that carry their place in the low bits is several times as fast as an indirect sort.
-    low = np.uint64((1 << len(keys).bit_length()) - 1)
-    tagged = keys.view(np.uint64) * GOLDEN_GAMMA
-    tagged &= ~low
-    tagged |= np.arange(len(keys), dtype=np.uint32)
-    tagged.sort()
-    n_changes = np.count_nonzero(tagged[1:] ^ tagged[:-1] > low)
-    tagged &= low
-    order = tagged.view(np.int64)
-    begins = _begins(keys[order])
-    if np.count_nonzero(begins[1:]) > n_changes:
-        # Different keys share a shortened hash and may be interleaved.
-        order = np.argsort(keys)
-        begins = _begins(keys[order])
-    groups = np.empty(len(keys), np.int32)
-    groups[order] = np.cumsum(begins, dtype=np.int32) - 1
-    return order[begins], groups
+    chosen = representatives(keys)
+    members = np.flatnonzero(chosen == np.arange(len(keys), dtype=np.int32))
+    numbers = np.empty(len(keys), np.int32)
+    numbers[members] = np.arange(len(members), dtype=np.int32)
+    return members, numbers[chosen]
 
 
 def runs_of(blocks: DataFrame, layout: Broadcast, order: int, wave: int, n_waves: int) -> DataFrame:
@@ -166,9 +168,3 @@ def count_runs(runs: Iterable[bytes], order: int) -> tuple[Grams, list[tuple[np.
         grams, moved = Grams(*(np.concatenate(columns, axis=-1) for columns in zip(*parts))).merged()
         places = moved[places]
     return grams, list(zip(texts, np.split(places, np.cumsum(list(map(len, texts))))))
-
-
-def _begins(keys: np.ndarray) -> np.ndarray:
-    begins = np.ones(len(keys), bool)
-    begins[1:] = keys[1:] != keys[:-1]
-    return begins

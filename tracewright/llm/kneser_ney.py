@@ -15,14 +15,14 @@ result, and the size of shards only its rounding.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.arrays import SortedHashArray, mix, owners_of, row_sums
+from tracewright.llm.arrays import SortedHashArray, mix, row_sums
 from tracewright.llm.batches import Batches, Columns, map_batches, map_groups
 from tracewright.llm.columns import category_number, one_per_key, text_of
 from tracewright.llm.counts import SplitTable, count_cutoff, pack_rows, to_arrays, unpack_rows
@@ -31,6 +31,7 @@ from tracewright.llm.token_blocks import (
     END,
     UNSEEN,
     Admits,
+    Block,
     Lexicon,
     fit_lexicon,
     mark,
@@ -50,9 +51,6 @@ _FALLBACK_DISCOUNTS = np.array([0.5, 1.0, 1.5])
 # Discounts are estimated from the numbers of n-grams seen up to this many times.
 _SELDOM = 4
 
-# So many of the most frequent tokens are looked up once for a block, not at each occurrence.
-_COMMON_TOKENS = 1 << 15
-
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -117,6 +115,11 @@ class KneserNeyModel:
             n_tokens = texts_of(scored).agg(F.sum("n_tokens")).first()[0] or 1
             n_copies = math.ceil(n_tokens / (n_shards * self.shard_tokens))
         its_copy = F.pmod(F.xxhash64("block"), F.lit(n_copies)).alias("copy")
+        joined = None
+        if self.weights.rest is not None:
+            wanted = map_batches(scored, scorer.ask_for_shards, "shard long, block long, key long")
+            with short_lived_shuffles(scored.sparkSession):
+                joined = materialize(wanted.select("shard", "key", its_copy).join(self.weights.rest, "key"))
 
         def terms(wave: int, n_waves: int) -> DataFrame:
             runs = partial(runs_of, layout=self.layout, order=self.order, wave=wave, n_waves=n_waves)
@@ -124,10 +127,8 @@ class KneserNeyModel:
             if scored is not self.training:
                 every_copy = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))).alias("copy")
                 parts.append(runs(self.training).select("shard", "run", every_copy))
-            if self.weights.rest is not None:
-                ask = partial(scorer.ask_for_shards, wave=wave, n_waves=n_waves)
-                wanted = map_batches(scored, ask, "shard long, block long, key long").select("shard", "key", its_copy)
-                parts.append(wanted.join(self.weights.rest, "key"))
+            if joined is not None:
+                parts.append(joined.where(F.col("shard").between(*self.layout.value.shards_in(wave, n_waves))))
             replies = map_groups(stack(*parts), ["shard", "copy"], scorer.score_shard, "block long, sums binary")
             return map_groups(replies, ["block"], _add_replies, "block long, place long, value double")
 
@@ -157,20 +158,23 @@ class _Scorer:
     def ask_for_words(self, batches: Batches) -> Iterator[Columns]:
         """The keys that `weigh_words` leaves out, by text."""
         for block in read_blocks(batches):
-            missed = np.isnan(self._broadcast_weights(block.tokens))
-            missed[block.offsets[:-1]] = False
-            yield np.full(missed.sum(), block.number), owners_of(block.offsets)[missed], block.tokens[missed]
+            missed = self._missed_words(block)
+            yield np.full(len(missed), block.number), np.searchsorted(block.offsets, missed) - 1, block.tokens[missed]
 
-    def ask_for_shards(self, batches: Batches, wave: int, n_waves: int) -> Iterator[Columns]:
-        """The keys that each shard of the wave will need and not find in the broadcast."""
+    def ask_for_shards(self, batches: Batches) -> Iterator[Columns]:
+        """The keys that each shard will need and not find in the broadcast."""
         layout = self.layout.value
         for block in read_blocks(batches):
-            shards, _, history = layout.deal(block, 2, wave, n_waves)
-            split = layout.is_split(history[1])
-            pairs = gram_keys(history)[split]
-            keys = np.concatenate([history[0], pairs, pairs & ~TOKEN_MASK])
-            missed = np.isnan(self._broadcast_weights(keys))
-            keys, shards = keys[missed], np.concatenate([shards, shards[split], shards[split]])[missed]
+            tokens, missed = block.tokens, self._missed_words(block)
+            places, keys = [missed], [tokens[missed]]
+            after_split = np.flatnonzero(layout.is_split(tokens[:-1])) + 1
+            after_split = after_split[~np.isin(after_split, block.offsets, kind="table")]
+            pairs = gram_keys(np.stack([tokens[after_split], tokens[after_split - 1]]))
+            for needed in (pairs, pairs & ~TOKEN_MASK):
+                missed = np.isnan(self.weights.value[needed])
+                places.append(after_split[missed])
+                keys.append(needed[missed])
+            keys, shards = np.concatenate(keys), layout.shards_at(tokens, np.concatenate(places))
             distinct, _ = group(mix(keys).view(np.int64) ^ shards)
             yield shards[distinct], np.full(len(distinct), block.number), keys[distinct]
 
@@ -187,6 +191,7 @@ class _Scorer:
         keys, firsts = np.unique(np.concatenate(keys), return_index=True)
         joined = SortedHashArray(keys, np.concatenate(values)[firsts], 0)
         grams, found = count_runs(runs, self.order)
+        del runs
         logs = np.log(self._probabilities(grams, joined))
         logs[grams.history[0] == mark(grams.languages, UNSEEN)] -= self.unseen_cost
         asking = [(block, texts, places) for block, (texts, places) in zip(blocks, found) if block is not None]
@@ -215,12 +220,23 @@ class _Scorer:
             probabilities[split] = lower[split] * np.exp(weights)
         return probabilities
 
-    def _broadcast_weights(self, keys: np.ndarray) -> np.ndarray:
-        weights = self.weights.value[np.arange(_COMMON_TOKENS)].take(keys, mode="clip")
-        others = np.flatnonzero(keys >= _COMMON_TOKENS)
-        weights[others] = self.weights.value[keys[others]]
+    @cached_property
+    def _frequent_weights(self) -> np.ndarray:
+        """Frequent tokens are looked up once for a task, not at each occurrence."""
+        tokens = np.arange(len(self.layout.value.widths), dtype=np.int32)
+        return np.concatenate([self.weights.value[part] for part in np.array_split(tokens, 16)])
+
+    def _broadcast_weights(self, tokens: np.ndarray) -> np.ndarray:
+        weights = self._frequent_weights.take(tokens, mode="clip")
+        others = np.flatnonzero(tokens >= len(self._frequent_weights))
+        weights[others] = self.weights.value[tokens[others]]
         return weights
 
+    def _missed_words(self, block: Block) -> np.ndarray:
+        missed = np.isnan(self._broadcast_weights(block.tokens))
+        missed[block.offsets[:-1]] = False
+        return np.flatnonzero(missed)
+
     def _weights(self, keys: np.ndarray, joined: SortedHashArray) -> np.ndarray:
         weights = self.weights.value[keys].astype(np.float64)
         missed = np.isnan(weights)

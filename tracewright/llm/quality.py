@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracewright.llm.arrays import SortedHashArray, mix, owners_of, row_sums
+from tracewright.llm.arrays import mix, owners_of, representatives, row_sums
 from tracewright.llm.bands import ordinary_bands
 from tracewright.llm.batches import Columns, annotate
 from tracewright.llm.columns import carried_names, categories, category_number, named, one_per_key, text_of
@@ -20,7 +20,6 @@ from tracewright.sources.scratch import materialize, scratch_folder, scratch_sco
 
 # Characters that are common in markup, tables and spam, and rare in prose.
 SYMBOLS = b"#*$%&|<>"
-_IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
 _PERPLEXITIES = ("perplexity", "word_perplexity")
 
@@ -100,7 +99,9 @@ def judge_quality(
     varied = F.when(F.col("is_reference"), F.col("word_perplexity") >= F.col("min_word_perplexity"))
     varied = varied.otherwise(F.col("perplexity") >= F.col("min_perplexity"))
     in_band = varied & (F.col("perplexity") <= F.col("max_perplexity"))
-    (low, high), (word_low, _) = (_band(scored, name, len(languages), rules) for name in _PERPLEXITIES)
+    reference = measured.where("is_reference").select("text_key", "model_number").dropDuplicates(["text_key"])
+    reference = reference.join(perplexities, "text_key")
+    (low, high), (word_low, _) = (_band(reference, name, len(languages), rules) for name in _PERPLEXITIES)
     banded = scored.withColumns({"min_perplexity": low, "max_perplexity": high, "min_word_perplexity": word_low})
     return banded.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(True)))
 
@@ -133,7 +134,7 @@ def _measure_for_rules(texts: Texts, words: Words) -> Measures:
     return Measures(
         n_words=np.diff(words.offsets),
         word_chars=None,
-        n_symbols=np.diff(np.searchsorted(np.flatnonzero(_IS_SYMBOL.take(texts.bytes)), texts.offsets)),
+        n_symbols=_count_symbols(texts),
         n_dup_lines=None,
         n_repeat_words=_count_repeated_words(words),
     )
@@ -154,6 +155,13 @@ def _store_perplexities(
     return model.languages, spark.read.schema(both.schema).parquet(path)
 
 
+def _count_symbols(texts: Texts) -> np.ndarray:
+    is_symbol = np.zeros(len(texts.bytes), bool)
+    for symbol in SYMBOLS:
+        is_symbol |= texts.bytes == symbol
+    return np.diff(np.searchsorted(np.flatnonzero(is_symbol), texts.offsets))
+
+
 def _count_duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
     ends = np.flatnonzero(texts.bytes == ord("\n"))
     starts = np.concatenate([[0], ends[:-1] + 1])
@@ -166,16 +174,15 @@ def _count_duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
 
 def _count_repeated_words(words: Words, width: int = 3) -> np.ndarray:
     hashes, firsts, offsets = words.windows(width)
-    keys = hashes + owners_of(offsets).view(np.uint64)
-    distinct, counts = np.unique(keys, return_counts=True)
-    repeated = firsts[SortedHashArray(distinct[counts > 1], counts[counts > 1], 1)[keys] > 1]
+    twins = representatives(hashes + owners_of(offsets).view(np.uint64))
+    copies = np.flatnonzero(twins != np.arange(len(twins)))
+    repeated = firsts[np.concatenate([copies, twins[copies]])]
     covered = np.zeros(len(words.hashes), bool)
     covered[repeated[:, None] + np.arange(width)] = True
     return row_sums(covered, words.offsets)
 
 
-def _band(scored: DataFrame, name: str, n_languages: int, rules: Rules) -> list[Column]:
-    reference = scored.where("is_reference").select("text_key", "model_number", name).distinct()
+def _band(reference: DataFrame, name: str, n_languages: int, rules: Rules) -> list[Column]:
     bands = ordinary_bands(reference, "model_number", name, rules.margin, rules.min_reference_documents)
     lows = [bands[number].low if number in bands else None for number in range(n_languages)]
     highs = [bands[number].high if number in bands else None for number in range(n_languages)]

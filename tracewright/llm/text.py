@@ -64,9 +64,14 @@ class Texts:
         return eights[starts].astype(np.uint64) >> np.asarray(64 - 8 * widths, np.uint64)
 
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of all bytes of each span."""
+        """A 64-bit hash of all bytes of each non-empty span: a sum over limbs of eight. Most words have only one."""
         lengths = ends - starts
-        n_limbs = (lengths + 7) >> 3
-        remaining = np.repeat(lengths, n_limbs) - 8 * ranges(0, n_limbs)
-        limbs = self.leading_bytes(np.repeat(ends, n_limbs) - remaining, np.minimum(remaining, 8))
-        return row_sums(mix(limbs ^ mix(remaining)), offsets_of(n_limbs), np.uint64)
+        hashes, longer = self._hash_limbs(starts, lengths), np.flatnonzero(lengths > 8)
+        n_more = (lengths[longer] - 1) >> 3
+        remaining = np.repeat(lengths[longer], n_more) - 8 * ranges(1, n_more)
+        more = self._hash_limbs(np.repeat(ends[longer], n_more) - remaining, remaining)
+        hashes[longer] += row_sums(more, offsets_of(n_more), np.uint64)
+        return hashes
+
+    def _hash_limbs(self, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return mix(self.leading_bytes(starts, np.minimum(remaining, 8)) ^ mix(remaining))

@@ -35,6 +35,13 @@ Admits = Callable[[Texts, Words], np.ndarray]
 _BLOCK_TOKENS, _BLOCKS_PER_TASK = 2_000_000, 16
 _BLOCK_SCHEMA = "tokens binary, text_keys array<long>, languages array<long>, counted array<long>, lengths array<long>"
 
+# Tokens come compressed, megabytes to a value. Parquet's codec, dictionary and statistics would only copy them.
+_BLOCK_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary#tokens": "false",
+    "parquet.column.statistics.enabled#tokens": "false",
+}
+
 # Words that are not broadcast are numbered in so many interleaved series, so that no task numbers them all.
 _SERIES = 1024
 
@@ -101,10 +108,10 @@ def store_blocks(rows: DataFrame, lexicon: Lexicon, admits: Admits) -> DataFrame
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/blocks"
     if lexicon.rest is None:
-        drafts.drop("rare").write.parquet(path)
+        drafts.drop("rare").write.options(**_BLOCK_OPTIONS).parquet(path)
     else:
-        with bucketed(drafts, "block", spread_width(spark)) as stored:
-            _settled(stored, lexicon).write.parquet(path)
+        with bucketed(drafts, "block", spread_width(spark), **_BLOCK_OPTIONS) as stored:
+            _settled(stored, lexicon).write.options(**_BLOCK_OPTIONS).parquet(path)
     blocks = spark.read.schema(f"{_BLOCK_SCHEMA}, block long").parquet(path)
     # Starting a Python task costs about as much as reading a block.
     return blocks.coalesce(max(blocks.count() // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism))

@@ -71,11 +71,12 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
 
 
 @contextmanager
-def bucketed(rows: DataFrame, key: str, n_buckets: int) -> Iterator[DataFrame]:
+def bucketed(rows: DataFrame, key: str, n_buckets: int, **options: str) -> Iterator[DataFrame]:
     """Store the rows until the block ends, in buckets, so that a join on the key need not shuffle them."""
     spark, name = rows.sparkSession, f"tracewright_{uuid.uuid4().hex}"
     with scratch_scope():
-        rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+        writer = rows.write.options(**options).bucketBy(n_buckets, key)
+        writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
         try:
             yield spark.table(name)
         finally:
