@@ -17,6 +17,7 @@ from tracewright.jobs.report import run_report
 from tracewright.jobs.subtrace import extract_subtrace
 from tracewright.jobs.usage_series import store_usage_series
 from tracewright.jobs.usage_store import read_usage_days, store_usage_by_day
+from tracewright.plans import load
 from tracewright.queries import catalog, loading
 from tracewright.sources.logs import LOGS, MACHINE_EVENTS, TASK_EVENTS, TASK_USAGE
 from tracewright.sources.readers import read_archived_lines, read_log
@@ -216,6 +217,33 @@ def test_impact_report_survives_a_stop_and_leaves_the_trace_alone(spark, tangled
     assert files_in(Path(tangled)) == before and "no shard of task_usage" in caplog.text
 
 
+def test_impact_report_does_shared_steps_once_on_logs_with_nulls_and_repeats(spark, tangled, tmp_path, monkeypatch):
+    # Lines made up for the test: one that comes twice, and an eviction without machine or class.
+    lines = "5,,-7,0,1,1,,2,3,,,,\n" * 2 + "6,,-7,1,,2,,,3,,,,\n"
+    paths, out = {"task_events": write_shards(tmp_path, {"a": lines})}, tmp_path / "out"
+    replace, inputs = Table.replace, {}
+
+    def note_inputs(table: Table, rows, tag=None) -> None:
+        inputs[table.path] = rows.inputFiles()
+        replace(table, rows, tag)
+
+    monkeypatch.setattr(Table, "replace", note_inputs)
+    monkeypatch.setattr(load, "groups_of", mock.Mock(wraps=load.groups_of))
+    delivery_impact_report(spark, tangled, paths, str(out))
+    assert load.groups_of.call_count == 1
+
+    added, merged = Table(spark, f"{out}/added/task_events").read(), tmp_path / "merged"
+    assert added.count() == 2
+    for log in LOGS.values():
+        rows = read_log(spark, tangled, log)
+        (rows.unionByName(added) if log is TASK_EVENTS else rows).write.parquet(f"{merged}/{log.name}.parquet")
+    for phase, trace in [("before", tangled), ("after", merged)]:
+        for name in ("scheduling_class_distribution", "eviction_rate_by_class", "usage_by_event_count"):
+            assert_matches_sql(Table(spark, f"{out}/{phase}/{name}").read(), name, trace)
+            reads_logs = any(tangled in path for path in inputs[f"{out}/{phase}/{name}"])
+            assert reads_logs == (name == "usage_by_event_count")
+
+
 def test_an_extract_is_a_trace_folder_that_a_rerun_replaces(spark, tangled, tmp_path):
     extract_subtrace(spark, tangled, str(tmp_path), share=0.3)
     extract_subtrace(spark, tangled, str(tmp_path), share=1)

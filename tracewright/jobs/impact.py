@@ -1,5 +1,6 @@
 """What a delivery would change in the answers of the standard report, before it is merged."""
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,18 @@ from tracewright.jobs.deliveries import rows_not_in
 from tracewright.jobs.ingest import account_for_logs, bad_lines_of
 from tracewright.jobs.report import ANALYSES, summarise
 from tracewright.operators.frames import stack
+from tracewright.plans.load import machine_groups
+from tracewright.plans.scheduling import class_counts
 from tracewright.session import run_together
-from tracewright.sources.logs import LOGS, Log
+from tracewright.sources.logs import JOB_EVENTS, LOGS, TASK_EVENTS, TASK_USAGE, Log
 from tracewright.sources.readers import read_log
-from tracewright.sources.scratch import materialize, scratch_scope
+from tracewright.sources.scratch import checkpoint, materialize, scratch_scope
 from tracewright.sources.shards import DeliverySource, open_delivery
 from tracewright.sources.tables import Table
 from tracewright.sources.validation import good_rows
 
 _PHASES = ("before", "after")
+_BY_CLASS = ("scheduling_class_distribution", "eviction_rate_by_class")
 
 
 def delivery_impact_report(spark: SparkSession, trace_dir: str, source: DeliverySource, output_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def delivery_impact_report(spark: SparkSession, trace_dir: str, source: Delivery
     delivery = open_delivery(spark, source)
     stored = {log: read_log(spark, trace_dir, log) for log in LOGS.values()}
     account_for_logs(delivery, stored, f"{output_dir}/quarantine")
-    n_new = {}
+    n_new, shared = {}, defaultdict(dict)
 
     def table(area: str, name: str) -> Table:
         return Table(spark, f"{output_dir}/{area}/{name}")
@@ -45,17 +49,36 @@ def delivery_impact_report(spark: SparkSession, trace_dir: str, source: Delivery
     def n_added(name: str) -> int:
         return sum(n_new[log] for log in ANALYSES[name].logs)
 
+    def rows_of(log: Log, phase: str) -> DataFrame:
+        return stored[log] if phase == "before" else stored[log].unionByName(table("added", log.name).read())
+
+    def share_class_counts() -> None:
+        for phase in _PHASES if any(map(n_added, _BY_CLASS)) else ["before"]:
+            counts = checkpoint(class_counts(rows_of(JOB_EVENTS, phase), rows_of(TASK_EVENTS, phase)))
+            for name in _BY_CLASS:
+                # There is one row per level and class, so sorting them needs no shuffle.
+                shared[name, phase]["counts"] = counts.coalesce(1)
+
+    def share_machine_groups() -> None:
+        # The logs after include those before, so one estimate bounds the tasks of both phases.
+        machines = machine_groups(rows_of(TASK_USAGE, "after"), rows_of(TASK_EVENTS, "after"))
+        for phase in _PHASES:
+            shared["usage_by_event_count", phase]["machines"] = machines
+
+    def result(name: str, phase: str) -> DataFrame:
+        return ANALYSES[name].compute(*(rows_of(log, phase) for log in ANALYSES[name].logs), **shared[name, phase])
+
     def analyse(name: str) -> None:
-        analysis, before = ANALYSES[name], table("before", name)
-        before.replace(analysis.compute(*(stored[log] for log in analysis.logs)))
-        extended = (stored[log].unionByName(table("added", log.name).read()) for log in analysis.logs)
-        table("after", name).replace(analysis.compute(*extended) if n_added(name) else before.read())
+        before = table("before", name)
+        before.replace(result(name, "before"))
+        table("after", name).replace(result(name, "after") if n_added(name) else before.read())
 
     def summary(name: str, phase: str) -> DataFrame:
         labels = {"phase": F.lit(phase), "n_added": F.lit(n_added(name)).cast("long")}
         return summarise(name, table(phase, name).read()).withColumns(labels)
 
     run_together(spark, [partial(take_in, log) for log in stored])
+    run_together(spark, [share_class_counts, share_machine_groups])
     run_together(spark, [partial(analyse, name) for name in ANALYSES])
     side_by_side = (
         max_if(figure, F.col("phase") == phase).alias(f"{figure}_{phase}")

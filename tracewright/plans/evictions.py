@@ -14,14 +14,17 @@ from tracewright.plans.scheduling import class_counts
 from tracewright.trace import EVICT, FINISH, MINUTE_US, SCHEDULE, TASK
 
 
-def eviction_rate_by_class(job_events: DataFrame | None, task_events: DataFrame | None) -> DataFrame:
+def eviction_rate_by_class(
+    job_events: DataFrame | None, task_events: DataFrame | None, counts: DataFrame | None = None
+) -> DataFrame:
     """Per level and scheduling class, the share of events that are evictions and of entities ever evicted.
 
-    One log is enough; pass None for the other.
+    One log is enough; pass None for the other. A caller that already has the `class_counts` of these logs
+    can pass them as `counts`.
     """
+    counts = class_counts(job_events, task_events) if counts is None else counts
     return (
-        class_counts(job_events, task_events)
-        .withColumn("probability", F.col("n_evictions") / F.col("n_events"))
+        counts.withColumn("probability", F.col("n_evictions") / F.col("n_events"))
         .withColumn("entity_probability", F.col("n_evicted_entities") / F.col("n_entities"))
         .drop("n_entities", "n_evicted_entities")
         .orderBy("level", "scheduling_class")

@@ -9,7 +9,7 @@ from tracewright.functions.statistics import TOLERANCE, pearson
 from tracewright.functions.time import period
 from tracewright.operators.charts import mean_by
 from tracewright.operators.frames import stack
-from tracewright.operators.groups import groups_of
+from tracewright.operators.groups import Groups, groups_of
 from tracewright.operators.intervals import count_points_inside, level_changes, near_points, split_by_period
 from tracewright.operators.ordered import following, in_order, running_sum
 from tracewright.plans.capacity import greatest_capacity, horizon
@@ -32,14 +32,17 @@ def events_per_usage_window(task_usage: DataFrame, task_events: DataFrame, keep_
     return windows.orderBy(F.desc("n_pairs"), "machine_id", "start_us", "end_us")
 
 
-def usage_by_event_count(task_usage: DataFrame, task_events: DataFrame, by: str = "n_pairs") -> DataFrame:
+def usage_by_event_count(
+    task_usage: DataFrame, task_events: DataFrame, by: str = "n_pairs", machines: Groups | None = None
+) -> DataFrame:
     """Mean peak load of machine windows, quiet ones left out, by a count of `events_per_usage_window`.
 
-    `by` is n_pairs, the number of (usage row, event) pairs, or n_events or n_evictions.
+    `by` is n_pairs, the number of (usage row, event) pairs, or n_events or n_evictions. A caller that already
+    has the `machine_groups` of these logs, or of logs that include them, can pass them as `machines`.
     """
     if by not in ("n_pairs", "n_events", "n_evictions"):
         raise ValueError(f"windows have no count named {by}")
-    windows = _window_activity(task_usage, task_events, keep_quiet=False)
+    windows = _window_activity(task_usage, task_events, keep_quiet=False, machines=machines)
     return mean_by(windows.withColumnRenamed(by, "event_count"), "event_count", _PEAKS, count="n_windows")
 
 
@@ -152,9 +155,16 @@ def eviction_rate_by_load(task_usage: DataFrame, machine_events: DataFrame, task
     )
 
 
-def _window_activity(task_usage: DataFrame, task_events: DataFrame, keep_quiet: bool) -> DataFrame:
+def machine_groups(task_usage: DataFrame, task_events: DataFrame) -> Groups:
+    """How the rows of both logs spread over the machines. Measuring that takes a scan of each."""
+    return groups_of([task_usage, task_events.where(F.col("machine_id").isNotNull())], "machine_id")
+
+
+def _window_activity(
+    task_usage: DataFrame, task_events: DataFrame, keep_quiet: bool, machines: Groups | None = None
+) -> DataFrame:
     events = task_events.where(F.col("machine_id").isNotNull())
-    machines = groups_of([task_usage, events], "machine_id")
+    machines = machines or machine_groups(task_usage, task_events)
     rows = task_usage.select("machine_id", "start_us", "end_us", "max_cpu", "max_mem")
     if not keep_quiet:
         rows = near_points(rows, events, machines, SLOT_US)

@@ -37,9 +37,14 @@ def class_counts(job_events: DataFrame | None, task_events: DataFrame | None) ->
     )
 
 
-def scheduling_class_distribution(job_events: DataFrame | None, task_events: DataFrame | None) -> DataFrame:
-    """How jobs and tasks, and their events, are distributed over the scheduling classes. One log is enough."""
-    counts = class_counts(job_events, task_events)
+def scheduling_class_distribution(
+    job_events: DataFrame | None, task_events: DataFrame | None, counts: DataFrame | None = None
+) -> DataFrame:
+    """How jobs and tasks, and their events, are distributed over the scheduling classes. One log is enough.
+
+    A caller that already has the `class_counts` of these logs can pass them as `counts`.
+    """
+    counts = class_counts(job_events, task_events) if counts is None else counts
     return counts.select("level", "scheduling_class", "n_events", "n_entities").orderBy("level", "scheduling_class")
 
 
