@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import filter_language
-from tests.llm.corpus import documents, gibberish, prose, with_clashes
-from tests.support import assert_rows
+from tests.llm.corpus import ODD_TEXTS, documents, gibberish, prose, with_clashes
+from tests.support import assert_rows, settings
+from tracewright.llm.counts import count_keys
 from tracewright.llm.language import _count_table, fit_context_trees, fit_held_out_trees, identify_language
 from tracewright.llm.queries import document_languages
 
@@ -82,6 +84,25 @@ def test_held_out_trees_equal_those_fitted_without_the_fold(spark):
         assert np.allclose(held_out.code_lengths(texts), direct.code_lengths(texts))
 
 
+def test_the_counts_of_an_entry_meet_in_one_task_and_odd_rows_count_each_time(spark, monkeypatch):
+    counted = []
+
+    def count_and_keep(*arguments, **options):
+        counted.append(count_keys(*arguments, **options))
+        return counted[-1]
+
+    monkeypatch.setattr("tracewright.llm.language.count_keys", count_and_keep)
+    rows = [(1, text, "aa") for text in [*ODD_TEXTS, *map(prose, range(8))]] * 2 + [(None, "zzz", None)]
+    training = documents(spark, rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        held_out = fit_held_out_trees(training, folds=2)[0]
+        places = set(counted[0].select(F.col("key").bitwiseAND(2**32 - 1), F.spark_partition_id()).collect())
+    assert len(places) == len(dict(places)) and len({task for _, task in places}) > 1
+    others = [row.text for row in training.where("pmod(xxhash64(text), 2) = 1").dropna().collect()]
+    expected = code_length_by_brute_force(others, prose(50), held_out.order)
+    assert held_out.code_lengths(pa.array([prose(50)])).item() == pytest.approx(expected)
+
+
 def test_mixed_and_foreign_texts_are_rejected_although_they_are_labelled(spark, tmp_path):
     clean = [(key, prose(key, lang=lang), lang) for key in range(200) for lang in ["aa" if key % 2 else "bb"]]
     # Texts made up to be in no one language: half and half, random letters with copies, and another script.

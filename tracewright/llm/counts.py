document_languages: combine n-gram counts before they are shuffled

Symptom: Fitting the language trees shuffled the same byte n-grams many times, 474 MB for 0.51 GB of input.
Evidence: Tasks sent their counts after every two million bytes of text (350 MB), and the folds of one n-gram went to different tasks, so 5.8 million rows (109 MB) were shuffled to make 1.6 million entries.
Fix: A task keeps running totals until they fill the buffer it already had, and n-grams that add up to the same entries are sent to one task.
Effect: at 0.6 GB of input CPU 743 -> 703 s, shuffle 0.56 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 120 -> 72 MB; at 6 GB of input CPU 5895 -> 5026 s, shuffle 5.11 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 18.65 -> 18.64 GB, longest task 94 -> 86 s, peak JVM execution memory of a task 113 -> 120 MB; with hot keys, at 0.6 GB of input CPU 339 -> 342 s, shuffle 0.28 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 85 -> 76 MB.

@@ -19,7 +19,7 @@ LANGUAGE_SHIFT = 52
 MAX_LANGUAGES = 2047
 LANGUAGE_BITS = MAX_LANGUAGES << LANGUAGE_SHIFT
 
-_KEYS_PER_FLUSH = 2_000_000
+_KEYS_PER_SORT, _KEYS_PER_FLUSH = 400_000, 2_000_000
 _BINS_PER_DOUBLING = 16
 
 # Enough shards that one fits in memory even with billions of distinct keys, and few enough that runs stay long.
@@ -28,6 +28,9 @@ _SHARDS_PER_PARTITION, _MAX_SHARDS = 8, 8192
 # Keys that differ only in these last bits go to one shard, which keeps their differences small.
 _NEIGHBOUR_BITS = 10
 
+# Distinct keys in rising order, and their counts.
+_Totals = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SplitTable:
@@ -37,29 +40,38 @@ class SplitTable:
     rest: DataFrame | None
 
 
-def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray]) -> DataFrame:
+def count_keys(rows: DataFrame, keys_of: Callable[..., np.ndarray], minor_bits: int = 0) -> DataFrame:
     """(key, count) for the 64-bit keys that `keys_of` finds in the columns.
 
     Tasks combine equal keys and shuffle them by shard as compressed runs, at about two bytes per n-gram,
     a quarter of what a row takes. A hot key is one entry per run, and a task sums one shard at a time.
+    A task keeps its totals until they fill its buffer, so what it sends follows its distinct keys, not its input.
+
+    Keys that differ only in `minor_bits` come out of the same task, so a sum over those bits shuffles few rows.
     """
     n_shards = min(_SHARDS_PER_PARTITION * spread_width(rows.sparkSession), _MAX_SHARDS)
 
-    def deal(found: list[np.ndarray]) -> Columns:
-        keys, counts = _drain(found)
-        shards = (mix(keys >> _NEIGHBOUR_BITS) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    def deal(keys: np.ndarray, counts: np.ndarray) -> Columns:
+        shards = mix((keys & ~minor_bits) >> _NEIGHBOUR_BITS) % np.uint64(n_shards)
+        shards = shards.astype(np.min_scalar_type(n_shards))
         order = np.argsort(shards, kind="stable")
         used, firsts = np.unique(shards[order], return_index=True)
         return used, [_pack(keys[run], counts[run]) for run in np.split(order, firsts)[1:]]
 
     def tally(batches: Batches) -> Iterator[Columns]:
-        found = []
+        found, totals = [], None
         for part in slices(batches):
             found.append(keys_of(*part.columns))
-            if sum(map(len, found)) >= _KEYS_PER_FLUSH:
-                yield deal(found)
+            if (n_found := sum(map(len, found))) >= _KEYS_PER_SORT:
+                totals = _added(totals, *_drain(found))
+                # The totals, at two numbers each, share the buffer with the keys that come next.
+                if 2 * len(totals[0]) + n_found >= _KEYS_PER_FLUSH:
+                    yield deal(*totals)
+                    totals = None
         if found:
-            yield deal(found)
+            totals = _added(totals, *_drain(found))
+        if totals:
+            yield deal(*totals)
 
     def add_up(shard: Batches) -> Iterator[Columns]:
         runs, n_unmerged = [], 0
@@ -100,7 +112,7 @@ def unpack_rows(packed: bytes, n_rows: int) -> np.ndarray:
     return np.stack(planes, axis=1).view("<i4").reshape(n_rows, -1)
 
 
-def _drain(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _drain(found: list[np.ndarray]) -> _Totals:
     """The distinct keys in order, and their counts. The list is emptied first, so that only one copy is held."""
     keys = np.concatenate(found)
     found.clear()
@@ -111,6 +123,18 @@ def _drain(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return keys[firsts], np.diff(firsts, append=len(keys))
 
 
+def _added(totals: _Totals | None, keys: np.ndarray, counts: np.ndarray) -> _Totals:
+    """The totals with the counts of more distinct, rising keys. The given totals are used up."""
+    if totals is None:
+        return keys, counts
+    known, sums = totals
+    places = np.searchsorted(known, keys)
+    new = known.take(places, mode="clip") != keys
+    sums[places[~new]] += counts[~new]
+    places = places[new]
+    return np.insert(known, places, keys[new]), np.insert(sums, places, counts[new])
+
+
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Rising keys as differences, with bytes of equal significance side by side, since most are zero."""
     return _compress_planes(np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8"))

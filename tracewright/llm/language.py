@@ -121,7 +121,10 @@ def _count_entries(
         tags = numbers.to_numpy() << LANGUAGE_SHIFT | its_folds.to_numpy() << _DEPTH_SHIFT
         return grams | np.repeat(tags, np.diff(offsets))
 
-    longest = count_keys(labelled.select(text, category_number(language, languages), _fold(text, folds)), keys_of)
+    # Grams that differ only in fold or first byte add up to the same entries, so one task sums them before the shuffle.
+    fold_and_first_byte = (_MAX_FOLDS - 1) << _DEPTH_SHIFT | 0xFF << 8 * order
+    rows = labelled.select(text, category_number(language, languages), _fold(text, folds))
+    longest = count_keys(rows, keys_of, minor_bits=fold_and_first_byte)
     suffixes = [F.col("key").bitwiseAND(_mask(depth)).bitwiseOR(depth << _DEPTH_SHIFT) for depth in range(order + 1)]
     its_fold = F.shiftright("key", _DEPTH_SHIFT).bitwiseAND(_MAX_FOLDS - 1).alias("fold")
     entries = longest.select(its_fold, F.explode(F.array(*suffixes)).alias("key"), "count")
