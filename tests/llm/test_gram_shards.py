@@ -69,6 +69,32 @@ def test_rare_weights_are_looked_up_once_for_all_waves(spark, monkeypatch):
     assert kneser_ney.map_batches.call_count == 1
 
 
+@pytest.mark.parametrize("order, shard_tokens, share", [(1, 1_000_000, 0.8), (3, 3000, 0.8), (3, 1_000_000, 1)])
+def test_fitting_shuffles_less_than_scoring_for_the_same_counts(spark, monkeypatch, order, shard_tokens, share):
+    def admits(_, words) -> np.ndarray:
+        return np.diff(words.offsets) <= 1000
+
+    def counts_in(runs: list[bytes]) -> dict[tuple, int]:
+        grams, _ = gram_shards.count_runs(runs, order)
+        return dict(zip(zip(grams.languages, *grams.history), grams.counts))
+
+    rows = [(key, prose(key % 20, 1000 + (key == 0)), "aa") for key in range(22)]
+    rows += [(None, text, lang) for text in ODD_TEXTS for lang in ("aa", None)]
+    monkeypatch.setattr(kneser_ney, "map_groups", Mock(wraps=kneser_ney.map_groups))
+    model = fit_kneser_ney(documents(spark, rows), [None, "aa"], admits, order, shard_tokens=shard_tokens)
+    fitted = [row.run for call in kneser_ney.map_groups.call_args_list for row in call.args[0].collect()]
+    scored = [row.run for row in gram_shards.runs_of(model.training, model.layout, order, 0, 1).collect()]
+    assert counts_in(fitted) == {gram: count for gram, count in counts_in(scored).items() if count}
+    assert sum(map(len, fitted)) < share * sum(map(len, scored))
+
+
+def test_a_model_that_admits_no_text_still_scores_them_all(spark):
+    rows = [(1, text, None) for text in [prose(1), *ODD_TEXTS]]
+    model = fit_kneser_ney(documents(spark, rows), [None], lambda texts, _: np.zeros(len(texts), bool))
+    uniform = fit_kneser_ney(documents(spark, []), [None]).perplexities(documents(spark, rows))
+    assert dict(model.perplexities_of().collect()) == pytest.approx(dict(uniform.collect()))
+
+
 def test_keys_that_share_a_shortened_hash_stay_apart():
     twin = pow(int(GOLDEN_GAMMA), -1, 2**64)
     keys = np.array([0, twin, 0, twin, 7], np.uint64).view(np.int64)

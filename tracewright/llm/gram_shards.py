@@ -130,11 +130,17 @@ def group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return members, numbers[chosen]
 
 
-def runs_of(blocks: DataFrame, layout: Broadcast, order: int, wave: int, n_waves: int) -> DataFrame:
-    """(shard, block, run): the n-grams that a block sends to each shard of the wave, compressed together."""
+def runs_of(
+    blocks: DataFrame, layout: Broadcast, order: int, wave: int, n_waves: int, for_scoring: bool = True
+) -> DataFrame:
+    """(shard, block, run): the n-grams that a block sends to each shard of the wave, compressed together.
+
+    Scoring needs all n-grams, text by text. Counting needs only those of counted texts, in any order.
+    """
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for block in read_blocks(batches):
+            block = block if for_scoring else block.only_counted()
             shards, texts, history = layout.value.deal(block, order, wave, n_waves)
             kinds = 2 * block.languages + block.counted
             by_shard = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
@@ -142,7 +148,10 @@ def runs_of(blocks: DataFrame, layout: Broadcast, order: int, wave: int, n_waves
             sizes = np.bincount(shards)
             used, runs = np.flatnonzero(sizes), []
             for run in np.split(rows, np.cumsum(sizes[used]), axis=1)[:-1]:
-                run[0, 1:] = np.diff(run[0])
+                if for_scoring:
+                    run[0, 1:] = np.diff(run[0])
+                else:
+                    run = _for_counting(run)
                 runs.append(pack_rows(run))
             yield used, np.full(len(used), block.number), runs
 
@@ -168,3 +177,13 @@ def count_runs(runs: Iterable[bytes], order: int) -> tuple[Grams, list[tuple[np.
         grams, moved = Grams(*(np.concatenate(columns, axis=-1) for columns in zip(*parts))).merged()
         places = moved[places]
     return grams, list(zip(texts, np.split(places, np.cumsum(list(map(len, texts))))))
+
+
+def _for_counting(run: np.ndarray) -> np.ndarray:
+    """The run with all n-grams given to text 0 and sorted by their last two tokens, so that it compresses better.
+
+    Where a shard holds most of a language, most n-grams overlap the one before. Such a run is smaller unsorted.
+    """
+    run[0], history = 0, run[2:]
+    n_overlapping = np.count_nonzero(history[0, :-1] == history[1, 1:]) if len(history) > 1 else 0
+    return run if 2 * n_overlapping > run.shape[1] else run.take(np.argsort(gram_keys(history[:2])), axis=1)

@@ -309,7 +309,7 @@ def _count_shared(blocks: DataFrame, layout: Broadcast, order: int, n_languages:
         return counts.groupBy("language", "length", "key").agg(F.sum("count").alias("count"))
 
     def counted(wave: int, n_waves: int) -> DataFrame:
-        runs = runs_of(blocks, layout, order, wave, n_waves)
+        runs = runs_of(blocks, layout, order, wave, n_waves, for_scoring=False)
         return summed(map_groups(runs, ["shard"], count_shard, "language long, length long, key long, count long"))
 
     key, count = F.col("key"), F.col("count")

@@ -55,6 +55,12 @@ class Block(NamedTuple):
     languages: np.ndarray
     counted: np.ndarray
 
+    def only_counted(self) -> "Block":
+        """The block without the texts that a model does not learn from."""
+        wanted, lengths = self.counted > 0, np.diff(self.offsets)
+        tokens = self.tokens[np.repeat(wanted, lengths)]
+        return Block(self.number, tokens, offsets_of(lengths[wanted]), self.languages[wanted], self.counted[wanted])
+
 
 @dataclass(frozen=True)
 class Lexicon(SplitTable):
